@@ -55,8 +55,7 @@ def heavy_routes(trips: DataFrame, share: float = 0.002, tolerance: float = 0.00
 
 
 def build_route_sketches(run: Run) -> int:
-    sketches = daily_route_sketches(clean_trips(run.inputs.trips))
-    return run.publish(ROUTE_SKETCHES, sketches, sample=lambda stored: stored.drop("routes").limit(5))
+    return run.lake.replace(ROUTE_SKETCHES, daily_route_sketches(clean_trips(run.inputs.trips)))
 
 
 def approx_fare_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -33,12 +33,16 @@ def csv_fields(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(_CSV_FIELD))
 
 
-def leading_csv_fields(line: Column, count: Column) -> Column:
-    """At least the first ``count`` of :func:`csv_fields`; by a plain split when no quote is in the way."""
-    head = F.call_function("substring_index", line, F.lit(","), count)
-    return F.when(head.contains('"'), csv_fields(line)).otherwise(F.split(head, ","))
-
-
 def unquote(field: Column) -> Column:
     """A CSV field without the quotes that enclose it."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"(.*)"', "$1")).otherwise(field)
+    return F.regexp_replace(field, r'\A"(.*)"', "$1")
+
+
+def csv_field(line: str, place: str) -> Column:
+    """The field at a place counted from 1, without its quotes; empty or null if the line is shorter.
+
+    Where no quote comes before its end, it is cut out at the commas, which is several times faster.
+    """
+    head = F.expr(f"substring_index(concat({line}, repeat(',', {place})), ',', {place})")
+    quoted = unquote(F.get(csv_fields(F.col(line)), F.col(place) - 1))
+    return F.when(head.contains('"'), quoted).otherwise(F.substring_index(head, ",", -1))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlake.models.features import DEFAULT_SPLIT, ZONE_SLOTS, Features
 from meterlake.plans import views
-from meterlake.plans.run import log_rows
+from meterlake.reporting import report_rows
 from meterlake.sources.schemas import TRIP_IDENTITY
 
 SHORTEST_MINUTES, LONGEST_MINUTES, LONGEST_MILES = 1, 180, 100
@@ -57,9 +57,9 @@ def duration_errors(training: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def trip_duration_model(spark: SparkSession, input_dir: str, split: date = DEFAULT_SPLIT) -> DataFrame:
-    """Learn durations from the plausible trips before ``split``, predict the later ones, and log the error."""
+    """Learn durations from the plausible trips before ``split``, predict the later ones, and report the error."""
     trips = views.trips(spark, input_dir).where(PLAUSIBLE_TRIP)
     earlier = F.col("pickup_date") < split
     scored = predict_minutes(trips.where(earlier), trips.where(~earlier))
-    log_rows("Trip duration: mean absolute error in minutes", lambda: duration_errors(trips.where(earlier), scored))
+    report_rows("Trip duration: mean absolute error in minutes", lambda: duration_errors(trips.where(earlier), scored))
     return scored.select(*TRIP_IDENTITY, "trip_distance", "trip_duration_minutes", "predicted_minutes")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.labels import CARD_PAYMENT
 from meterlake.models.features import DEFAULT_SPLIT, ZONE_SLOTS, Features
 from meterlake.plans import views
-from meterlake.plans.run import log_rows
+from meterlake.reporting import report_rows
 from meterlake.sources.schemas import TRIP_IDENTITY
 
 _ROC_STEPS = 10_000
@@ -51,10 +51,10 @@ def tip_accuracy(scored: DataFrame) -> DataFrame:
 
 
 def tip_model(spark: SparkSession, input_dir: str, split: date = DEFAULT_SPLIT) -> DataFrame:
-    """Learn tipping from the card trips before ``split``, score the later ones, and log the accuracy."""
+    """Learn tipping from the card trips before ``split``, score the later ones, and report the accuracy."""
     paid_by_card = views.trips(spark, input_dir).where(f"payment_type = {CARD_PAYMENT} AND tip_amount IS NOT NULL")
     trips = paid_by_card.withColumn("tipped", F.expr("int(tip_amount > 0)"))
     earlier = F.col("pickup_date") < split
     scored = predict_tips(trips.where(earlier), trips.where(~earlier))
-    log_rows("Tip model: accuracy on the scored trips", lambda: tip_accuracy(scored))
+    report_rows("Tip model: accuracy on the scored trips", lambda: tip_accuracy(scored))
     return scored.select(*TRIP_IDENTITY, "tipped", "tip_probability")

@@ -121,7 +121,10 @@ def _transitions(edges: DataFrame, nodes: DataFrame, equal_share: float, damping
     )
     flows = union_all([driven, from_pool])
     dead_ends = nodes.where("weight_out = 0").selectExpr("node AS target")
-    return union_all([flows, flows.join(dead_ends, "target", "left_semi").drop("target")])
+    into_pool = flows.join(dead_ends, "target", "left_semi").drop("target")
+    # An empty edge from the pool to itself keeps it in existence when there are no dead ends.
+    pool_loop = nodes.sparkSession.range(1).selectExpr("0D AS share", "0D AS restart")
+    return union_all([flows, into_pool, pool_loop])
 
 
 def _store_and_count_changes(state: DataFrame) -> tuple[DataFrame, int]:

@@ -7,7 +7,7 @@ a hot value ever lands in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,22 +24,19 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
 
     Quantile p lies at position ``(n - 1) * p``, counted from 0, interpolated linearly between neighbours.
     """
+    places = {name: (F.col("group_rows") - 1) * p for name, p in quantiles.items()}
 
-    def neighbours(size: Column) -> Column:
-        return F.array(*(bound((size - 1) * p) for p in quantiles.values() for bound in (F.floor, F.ceil)))
-
-    def interpolated(p: float) -> Column:
-        place = (F.col("group_rows") - 1) * p
+    def interpolated(place: Column) -> Column:
         below, above = (F.max(F.when(F.col("_position") == bound(place), F.col(value))) for bound in (F.floor, F.ceil))
         return F.when(above == below, below).otherwise(below + (above - below) * (place - F.floor(place)))
 
-    found = _values_at(rows, keys, value, neighbours)
-    return found.groupBy(*keys, "group_rows").agg(*(interpolated(p).alias(name) for name, p in quantiles.items()))
+    found = _values_at(rows, keys, value, [bound(place) for place in places.values() for bound in (F.floor, F.ceil)])
+    return found.groupBy(*keys, "group_rows").agg(*(interpolated(place).alias(name) for name, place in places.items()))
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, its ``group_rows`` non-null values and their ``median``; the lower middle one if there are two."""
-    found = _values_at(rows, keys, value, lambda size: F.array(F.shiftright(size - 1, 1)))
+    found = _values_at(rows, keys, value, [F.expr("(group_rows - 1) DIV 2")])
     return found.select(*keys, "group_rows", F.col(value).alias("median"))
 
 
@@ -51,49 +48,55 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     order of the input nor on how it is split into files and tasks. The input is scanned twice, but only the
     few blocks that hold a drawn row are shuffled.
     """
-
-    def spaced(total: Column) -> Column:
-        drawn = F.least(total, F.lit(size))
-        start = F.pmod(F.xxhash64(F.lit(seed), *strata), total)
-        return F.transform(F.sequence(F.lit(0), drawn - 1), lambda i: F.call_function("div", start + i * total, drawn))
-
     shuffled = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *rows.columns)).withColumns(
         {"_block": F.shiftright("_hash", 64 - _SAMPLE_BLOCK_BITS), "_count": F.lit(1)}
     )
-    blocks = materialize(_blocks_holding(shuffled, strata, spaced))
-    candidates = join_null_safe(shuffled, blocks, [*strata, "_block"]).drop("_count")
-    copies = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("_count"))
-    return _rows_at_positions(copies, strata, ["_hash", *rows.columns]).select(*rows.columns, "group_rows")
+    # Draw i is at position (offset + i * n) DIV k. Solving that for i gives the draws that fall into a block.
+    first, beyond = (f"({edge} * _draws - _offset + group_rows - 1) DIV group_rows" for edge in ("_start", "_end"))
+    wanted = materialize(
+        _block_spans(shuffled, strata)
+        .withColumn("_draws", F.least("group_rows", F.lit(size)))
+        .withColumn("_offset", F.pmod(F.xxhash64(F.lit(seed), *strata), F.col("group_rows")))
+        .where(f"{first} < {beyond}")
+        .selectExpr("*", f"explode(sequence({first}, {beyond} - 1)) AS _draw")
+        .selectExpr(*strata, "_block", "group_rows", "_start", "(_offset + _draw * group_rows) DIV _draws AS _position")
+    )
+    # Copies are counted before they meet the positions, of which a row with very many copies may cover dozens.
+    candidates = join_null_safe(shuffled, wanted, [*strata, "_block"], "left_semi")
+    copies = candidates.groupBy("_hash", "_block", *rows.columns).agg(F.count("*").alias("_count"))
+    drawn = _rows_at_positions(copies, wanted, strata, ["_hash", *rows.columns])
+    return drawn.select(*rows.columns, "group_rows")
 
 
-def _values_at(rows: DataFrame, keys: Sequence[str], value: str, positions: Callable[[Column], Column]) -> DataFrame:
-    """One row per group and ``_position`` in ``positions(group size)``, with the value that stands there."""
+def _values_at(rows: DataFrame, keys: Sequence[str], value: str, positions: Sequence[Column]) -> DataFrame:
+    """One row per group and ``_position``, with the value there. ``positions`` are expressed in ``group_rows``."""
     histogram = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
         .agg(F.count("*").alias("_count"))
         .withColumn("_block", magnitude_block(value))
     )
-    candidates = join_null_safe(histogram, _blocks_holding(histogram, keys, positions), [*keys, "_block"])
-    return _rows_at_positions(candidates, keys, [value])
+    wanted = (
+        _block_spans(histogram, keys)
+        .withColumn("_position", F.explode(F.array_distinct(F.array(*positions))))
+        .where("_start <= _position AND _position < _end")
+    )
+    return _rows_at_positions(histogram, wanted, keys, [value])
 
 
-def _blocks_holding(counted: DataFrame, keys: Sequence[str], positions: Callable[[Column], Column]) -> DataFrame:
-    """One row per wanted ``_position``, with its ``_block`` and the position at which that block starts."""
+def _block_spans(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and ``_block``: the ``group_rows``, and the positions from ``_start`` to before ``_end`` in it."""
     group = Window.partitionBy(*keys)
-    spans = (
-        counted.groupBy(*keys, "_block")
-        .agg(F.sum("_count").alias("_size"))
-        .withColumns({"group_rows": F.sum("_size").over(group), "_end": F.sum("_size").over(group.orderBy("_block"))})
-        .withColumn("_start", F.expr("_end - _size"))
-    )
-    wanted = F.array_distinct(positions(F.col("group_rows")))
-    inside = F.filter(wanted, lambda place: (place >= F.col("_start")) & (place < F.col("_end")))
-    return spans.select(*keys, "_block", "group_rows", "_start", F.explode(inside).alias("_position"))
+    sizes = counted.groupBy(*keys, "_block").agg(F.sum("_count").alias("_size"))
+    ends = {"group_rows": F.sum("_size").over(group), "_end": F.sum("_size").over(group.orderBy("_block"))}
+    return sizes.withColumns(ends).withColumn("_start", F.expr("_end - _size"))
 
 
-def _rows_at_positions(candidates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of the counted rows in the block of each ``_position``, the one that covers it."""
+def _rows_at_positions(counted: DataFrame, wanted: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of the counted rows in the block of each wanted ``_position``, the one that covers it."""
     so_far = Window.partitionBy(*keys, "_position").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    ends = candidates.withColumn("_end", F.col("_start") + F.sum("_count").over(so_far))
-    return ends.where("_end - _count <= _position AND _position < _end")
+    return (
+        join_null_safe(counted, wanted, [*keys, "_block"])
+        .withColumn("_end", F.col("_start") + F.sum("_count").over(so_far))
+        .where("_end - _count <= _position AND _position < _end")
+    )

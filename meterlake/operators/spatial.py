@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.frames import materialize
@@ -43,51 +43,46 @@ class PolygonIndex:
 
     def locate(self, points: DataFrame, longitude: str, latitude: str, output: str) -> DataFrame:
         """Add the lowest id among the polygons that contain each point by the even-odd rule; null if none does."""
-        x, y = F.col(longitude), F.col(latitude)
-
-        def crosses_eastward_ray(edge: Column) -> Column:
-            a, b = edge["a"], edge["b"]
-            crossing = a["lon"] + F.try_divide((y - a["lat"]) * (b["lon"] - a["lon"]), b["lat"] - a["lat"])
-            return ((a["lat"] > y) != (b["lat"] > y)) & (x < crossing)
-
-        def contains(polygon: Column) -> Column:
-            return F.size(F.filter(polygon["edges"], crosses_eastward_ray)) % 2 == 1
-
+        # Count the edges that a ray from the point due east crosses.
+        crosses = f"{latitude} >= e.south AND {latitude} < e.north AND {longitude} < e.x + e.slope * ({latitude} - e.south)"
+        containing = f"filter(_candidates, polygon -> size(filter(polygon.edges, e -> {crosses})) % 2 = 1)"
         return (
-            points.withColumn("_cell", self._cell(self._column(x), self._row(y)))
+            points.withColumn("_cell", F.expr(self._cell(self._column(longitude), self._row(latitude))))
             .join(self.cells, "_cell", "left")
-            .select(*points.columns, F.array_min(F.filter("_candidates", contains)["id"]).alias(output))
+            .selectExpr(*points.columns, f"array_min({containing}.id) AS {output}")
         )
 
     def _candidates_by_cell(self, outlines: DataFrame) -> DataFrame:
+        """Per cell, each polygon that starts in it or west of it, with the edges that a ray from there can cross."""
         sound = "size(corners) >= 3 AND forall(corners, c -> nanvl(c.lon + c.lat, NULL) IS NOT NULL)"
-        edges = F.expr("transform(corners, (c, i) -> struct(c AS a, corners[(i + 1) % size(corners)] AS b))")
-        rows = F.sequence(self._row(F.array_min("corners.lat")), self._row(F.array_max("corners.lat")))
-        columns = F.sequence(self._column(F.array_min("corners.lon")), self._column(F.array_max("corners.lon")))
-
-        def reaches_row(edge: Column) -> Column:
-            # A ray due east stays in its row of the grid, and can meet no other edges.
-            ends = self._row(edge["a"]["lat"]), self._row(edge["b"]["lat"])
-            return F.col("row").between(F.least(*ends), F.greatest(*ends))
-
+        sides = "transform(corners, (c, i) -> struct(c AS p, corners[(i + 1) % size(corners)] AS q))"
+        edge = "struct(a.lat AS south, b.lat AS north, a.lon AS x, try_divide(b.lon - a.lon, b.lat - a.lat) AS slope)"
+        rows = f"sequence({self._row('a.lat')}, {self._row('b.lat')})"
+        columns = f"sequence({self._column('west')}, {self._column('greatest(a.lon, b.lon)')})"
         return (
             outlines.where(sound)
-            .withColumn("row", F.explode(rows))
-            .withColumn("edges", F.filter(edges, reaches_row))
-            .withColumn("column", F.explode(columns))
-            .groupBy(self._cell(F.col("column"), F.col("row")).alias("_cell"))
-            .agg(F.collect_list(F.struct("id", "edges")).alias("_candidates"))
+            .selectExpr("id", "array_min(corners.lon) AS west", f"inline({sides})")
+            .where("p.lat != q.lat")
+            .selectExpr("id", "west", "IF(p.lat < q.lat, p, q) AS a", "IF(p.lat < q.lat, q, p) AS b")
+            .selectExpr("*", f"explode({rows}) AS row_no")
+            .selectExpr("id", f"{edge} AS edge", "row_no", f"explode({columns}) AS column_no")
+            .repartition("row_no")
+            .groupBy("row_no", "column_no", "id")
+            .agg(F.collect_list("edge").alias("edges"))
+            .groupBy("row_no", "column_no")
+            .agg(F.expr("collect_list(struct(id, edges)) AS _candidates"))
+            .selectExpr(f"{self._cell('column_no', 'row_no')} AS _cell", "_candidates")
         )
 
-    def _cell(self, column: Column, row: Column) -> Column:
-        return row * self.cells_per_side + column
+    def _cell(self, column: str, row: str) -> str:
+        return f"{row} * {self.cells_per_side} + {column}"
 
-    def _column(self, longitude: Column) -> Column:
+    def _column(self, longitude: str) -> str:
         return self._slot(longitude, self.area.west, self.area.east)
 
-    def _row(self, latitude: Column) -> Column:
+    def _row(self, latitude: str) -> str:
         return self._slot(latitude, self.area.south, self.area.north)
 
-    def _slot(self, value: Column, low: float, high: float) -> Column:
-        slot = F.floor((value - low) * (self.cells_per_side / (high - low)))
-        return F.greatest(F.lit(0), F.least(slot, F.lit(self.cells_per_side - 1)))
+    def _slot(self, value: str, low: float, high: float) -> str:
+        slot = f"floor(({value} - {low}D) * {self.cells_per_side / (high - low)}D)"
+        return f"greatest(0, least({slot}, {self.cells_per_side - 1}))"

@@ -40,7 +40,8 @@ def recent_rates(downloads: DataFrame, as_of: date) -> DataFrame:
 def load_trips(run: Run) -> int:
     """Store every raw trip, with NaN as null. Files that do not fit the schema stop the load before it writes."""
     require_schema_in_every_file(run.inputs.trips)
-    return run.publish(BRONZE_TRIPS, run.stamp(nan_to_null(run.inputs.trips), INGESTED_AT))
+    trips = run.stamp(nan_to_null(run.inputs.trips), INGESTED_AT)
+    return run.publish(BRONZE_TRIPS, trips, sample=lambda stored: stored.limit(5))
 
 
 def load_gdp(run: Run) -> int:

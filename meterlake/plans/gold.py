@@ -12,8 +12,9 @@ from meterlake.functions.labels import PAYMENT_DESCRIPTIONS, PAYMENT_NAMES
 from meterlake.operators.frames import row_counts, union_all
 from meterlake.plans import silver
 from meterlake.plans.calendar import build_dim_date, with_calendar
-from meterlake.plans.run import Run, log_rows, run_together
+from meterlake.plans.run import Run, run_together
 from meterlake.plans.tables import AGGREGATED_AT, DIM_DATE, FACT_DAILY, FACT_ENRICHED, FACT_GRAIN, SILVER_TRIPS
+from meterlake.reporting import report_rows
 from meterlake.sources.lakehouse import Lakehouse
 from meterlake.sources.schemas import PICKUP
 
@@ -116,8 +117,8 @@ def build_enriched_fact(run: Run) -> int:
 STEPS = {DIM_DATE: build_dim_date, FACT_DAILY: build_fact, FACT_ENRICHED: build_enriched_fact}
 
 
-def log_quality_checks(lake: Lakehouse) -> None:
-    log_rows("Revenue by payment type", lambda: revenue_by_payment(lake.read(FACT_ENRICHED)))
+def report_quality(lake: Lakehouse) -> None:
+    report_rows("Revenue by payment type", lambda: revenue_by_payment(lake.read(FACT_ENRICHED)))
 
 
 def control_totals(lake: Lakehouse) -> DataFrame:
@@ -142,7 +143,7 @@ def run_gold(run: Run) -> DataFrame:
     """
     for step in STEPS.values():
         step(run)
-    log_quality_checks(run.lake)
+    report_quality(run.lake)
     return control_totals(run.lake)
 
 

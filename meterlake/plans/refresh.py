@@ -43,8 +43,8 @@ class _Attempt:
         self.record()
         for stage in _STAGES:
             run_together(self.run, {t: step for t, step in stage.items() if t.name not in finished}, self.record)
-        silver.log_quality_checks(self.run.lake)
-        gold.log_quality_checks(self.run.lake)
+        silver.report_quality(self.run.lake)
+        gold.report_quality(self.run.lake)
         return _built_tables(self.run.lake, self.refresh_no)
 
 

@@ -1,4 +1,4 @@
-"""What all steps of one run share, and how a run reports on them."""
+"""What all steps of one run share, and running independent steps side by side."""
 
 from __future__ import annotations
 
@@ -12,11 +12,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.reporting import report, report_rows
 from meterlake.sources.lakehouse import Lakehouse, Table
 from meterlake.sources.raw import RawInputs
 
-log = logging.getLogger("meterlake")
-
 # The reporting day and the range of the calendar dimension, unless a run names others.
 DEFAULT_AS_OF = date(2024, 12, 31)
 DEFAULT_CALENDAR = (date(2019, 1, 1), date(2026, 12, 31))
@@ -41,23 +40,22 @@ class Run:
         return rows.withColumn(audit_column, F.lit(self.started_at))
 
     def publish(self, table: Table, rows: DataFrame, sample: Callable[[DataFrame], DataFrame] | None = None) -> int:
-        """Replace a table, and log its row count and a sample: by default, any five of the stored rows."""
+        """Replace a table, and report its row count and the ``sample`` of its stored rows.
+
+        Without a ``sample``, any five rows are shown, but only when debugging.
+        """
         count = self.lake.replace(table, rows)
-        log.info("%s: %s rows stored", table.name, f"{count:,}")
-        choose = sample or (lambda stored: stored.limit(5))
-        log_rows(f"{table.name}: sample", lambda: choose(self.lake.read(table)))
+        report(f"{table.name}: {count:,} rows stored")
+        if sample:
+            report_rows(f"{table.name}: sample", lambda: sample(self.lake.read(table)))
+        else:
+            report_rows(f"{table.name}: sample", lambda: self.lake.read(table), logging.DEBUG, most=5)
         return count
 
 
 Step = Callable[[Run], int]
 
 
-def log_rows(title: str, query: Callable[[], DataFrame], most: int = 20) -> None:
-    """Log the first rows of a query. It costs a Spark job, so it only runs when the log is being kept."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", title, query().limit(most).toPandas().to_string(index=False))
-
-
 def run_together(run: Run, steps: Mapping[Table, Step], finished: Callable[[Table, int], None] | None = None) -> None:
     """Run independent steps side by side, and tell ``finished`` each table and its row count as it is stored.
 
@@ -69,7 +67,7 @@ def run_together(run: Run, steps: Mapping[Table, Step], finished: Callable[[Tabl
         pending = {pool.submit(inheritable_thread_target(run.lake.spark)(step), run): t for t, step in steps.items()}
         for outcome in as_completed(pending):
             if error := outcome.exception():
-                log.error("%s was not built: %s", pending[outcome].name, error)
+                report(f"{pending[outcome].name} was not built: {error}", logging.ERROR)
                 failures.append(error)
             elif finished:
                 finished(pending[outcome], outcome.result())

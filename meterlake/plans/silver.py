@@ -14,7 +14,7 @@ from meterlake.operators.ranking import top_per_group
 from meterlake.operators.series import along, carried_forward, densify, gap_report, trailing_mean
 from meterlake.operators.validation import keep_valid, with_rejection_rate
 from meterlake.plans import bronze
-from meterlake.plans.run import Run, log_rows, run_together
+from meterlake.plans.run import Run, run_together
 from meterlake.plans.tables import (
     AUDIT_COLUMNS,
     BRONZE_FX,
@@ -29,6 +29,7 @@ from meterlake.plans.tables import (
     SILVER_TRIPS_GEO,
 )
 from meterlake.plans.trip_rules import layout_of
+from meterlake.reporting import report_rows
 from meterlake.sources.fx_csv import PAIR
 from meterlake.sources.gdp_json import RECORD_ORDER
 from meterlake.sources.lakehouse import Lakehouse
@@ -124,7 +125,7 @@ def build_geo_trips(run: Run) -> int:
     """Clean the trips of the coordinate layout. These files no longer change, so they have no bronze copy."""
     trips = run.inputs.geo_trips
     require_schema_in_every_file(trips)
-    log_rows(f"{SILVER_TRIPS_GEO.name}: before cleaning", lambda: trips.selectExpr("count(*) AS rows_read"))
+    report_rows(f"{SILVER_TRIPS_GEO.name}: before cleaning", lambda: trips.selectExpr("count(*) AS rows_read"))
     cleaned = clean_trips(trips).select(*GEO_TRIP_COLUMNS)
     return run.publish(SILVER_TRIPS_GEO, run.stamp(run.stamp(cleaned, INGESTED_AT), CLEANED_AT))
 
@@ -138,8 +139,7 @@ def build_gdp(run: Run) -> int:
 
 
 def build_fx(run: Run) -> int:
-    series = run.stamp(daily_rates(run.lake.read(BRONZE_FX)), CLEANED_AT)
-    return run.publish(SILVER_FX, series, sample=lambda stored: stored.orderBy(F.desc("date"), *PAIR).limit(10))
+    return run.publish(SILVER_FX, run.stamp(daily_rates(run.lake.read(BRONZE_FX)), CLEANED_AT))
 
 
 STEPS = {SILVER_TRIPS: build_trips, SILVER_TRIPS_GEO: build_geo_trips, SILVER_GDP: build_gdp, SILVER_FX: build_fx}
@@ -151,16 +151,16 @@ def stored_rejection_rate(lake: Lakehouse) -> DataFrame:
     return with_rejection_rate(lake.spark.range(1).select(raw.alias("raw_count"), valid.alias("valid_count")))
 
 
-def log_quality_checks(lake: Lakehouse) -> None:
-    log_rows("Trips removed by validation", lambda: stored_rejection_rate(lake))
-    log_rows("Latest GDP growth", lambda: latest_growth(lake.read(SILVER_GDP)).orderBy("country_code", F.desc("year")))
-    log_rows("Days without a rate", lambda: rate_gaps(lake.read(SILVER_FX)).orderBy(F.desc("missing_original"), *PAIR))
+def report_quality(lake: Lakehouse) -> None:
+    report_rows("Trips removed by validation", lambda: stored_rejection_rate(lake))
+    report_rows("Latest GDP growth", lambda: latest_growth(lake.read(SILVER_GDP)).orderBy("country_code", F.desc("year")))
+    report_rows("Days without a rate", lambda: rate_gaps(lake.read(SILVER_FX)).orderBy(F.desc("missing_original"), *PAIR))
 
 
 def run_silver(run: Run) -> DataFrame:
     """Build all four tables from the stored bronze layer, check them, and report the rows read and stored."""
     run_together(run, STEPS)
-    log_quality_checks(run.lake)
+    report_quality(run.lake)
     sources = {
         SILVER_TRIPS.name: run.lake.read(BRONZE_TRIPS),
         SILVER_TRIPS_GEO.name: run.inputs.geo_trips,

@@ -6,10 +6,10 @@ the date and the rate stand.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.text import csv_fields, leading_csv_fields, parse_decimal, parse_iso_date, unquote
+from meterlake.functions.text import csv_field, csv_fields, parse_decimal, parse_iso_date, unquote
 from meterlake.operators.frames import computed_once, use_all_cores
 
 # The header names of the date and the rate.
@@ -28,14 +28,14 @@ def fx_lines(downloads: DataFrame) -> DataFrame:
     ``readable`` says whether the header names both columns. ``date`` and ``exchange_rate`` are null where
     the line holds no real date or no finite number.
     """
-    lines = (
-        _with_column_places(use_all_cores(downloads, "download_id"))
-        .select("*", F.posexplode_outer(F.split("body", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.rtrim("line", F.lit("\r")))
-        .withColumn("fields", leading_csv_fields(F.col("line"), F.greatest("date_place", "rate_place")))
+    texts = F.split(F.replace(F.rtrim("body", F.lit("\r")), F.lit("\r\n"), F.lit("\n")), "\n")
+    placed = _with_column_places(use_all_cores(downloads, "download_id"))
+    parsed = computed_once(
+        placed.select("*", F.posexplode_outer(texts).alias("line_no", "line")),
+        date_text=csv_field("line", "date_place"),
+        rate_text=csv_field("line", "rate_place"),
     )
-    parsed = computed_once(lines, date=parse_iso_date(_field("date_place")), rate_text=_field("rate_place"))
-    return parsed.select(
+    return computed_once(parsed, date=parse_iso_date(F.col("date_text"))).select(
         F.col("currency").alias("base_currency"),
         F.col("currency_denom").alias("target_currency"),
         "date",
@@ -62,7 +62,3 @@ def _with_column_places(downloads: DataFrame) -> DataFrame:
             "rate_place": F.array_position("names", RATE_HEADER).cast("int"),
         }
     )
-
-
-def _field(place: str) -> Column:
-    return unquote(F.get("fields", F.col(place) - 1))
