@@ -61,7 +61,7 @@ def export_dashboard(lake: Lakehouse, folder: str) -> DataFrame:
 
 def dashboard_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the tables behind the dashboard, export its files, and list them."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     run_together(run, {BRONZE_GDP: bronze.load_gdp, BRONZE_FX: bronze.load_fx, FACT_ENRICHED: gold.build_from_files})
     run_together(run, {SILVER_GDP: silver.build_gdp, SILVER_FX: silver.build_fx})
     return export_dashboard(run.lake, scratch_path(spark, "dashboard"))

@@ -69,7 +69,8 @@ def duration_profile(trips: DataFrame) -> DataFrame:
         "trip_type",
         F.expr("stack(2, true, trip_duration_minutes, false, total_amount) AS (is_minutes, value)"),
     )
-    quantiles = exact_quantiles(measured, ["pickup_month", "trip_type", "is_minutes"], "value", {"p50": 0.5, "p90": 0.9})
+    groups = ["pickup_month", "trip_type", "is_minutes"]
+    quantiles = exact_quantiles(measured, groups, "value", {"p50": 0.5, "p90": 0.9})
     medians = {
         "median_minutes": "max(p50) FILTER (WHERE is_minutes)",
         "p90_minutes": "max(p90) FILTER (WHERE is_minutes)",

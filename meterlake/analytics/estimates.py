@@ -65,7 +65,7 @@ def approx_fare_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_distinct_routes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store a route sketch per day, and estimate from these how many routes each day, month and year saw."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     build_route_sketches(run)
     return distinct_routes(run.lake.read(ROUTE_SKETCHES))
 

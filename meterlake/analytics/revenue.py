@@ -89,7 +89,8 @@ def in_euros(fact: DataFrame, rate_history: DataFrame) -> DataFrame:
     rates = rate_history.where(f"{views.DOLLARS_PER_EURO} AND exchange_rate > 0").selectExpr(
         *PAIR, "date AS rate_date", "exchange_rate"
     )
-    priced = join_as_of(fact.select(*FACT_GRAIN, "trip_count", "total_revenue"), "pickup_date", rates, PAIR, "rate_date")
+    totals = fact.select(*FACT_GRAIN, "trip_count", "total_revenue")
+    priced = join_as_of(totals, "pickup_date", rates, PAIR, "rate_date")
     return priced.withColumn("total_revenue_eur", F.expr("total_revenue / exchange_rate"))
 
 

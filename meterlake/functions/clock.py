@@ -6,6 +6,8 @@ those that fall into a daylight-saving gap. Nothing here depends on the zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def floor_time(time: str, seconds: int = 1) -> Column:
     return F.timestamp_add("SECOND", elapsed - F.pmod(elapsed, F.lit(seconds)), F.expr(_EPOCH))
 
 
+def wall_clock(moment: datetime) -> Column:
+    """A Python time as a wall-clock literal. ``lit`` would place it in this machine's time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def utc_wall_clock(instant: Column) -> Column:
     """What a clock in UTC shows at a zoned timestamp."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))

@@ -5,44 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-_ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
-_YEAR = r"\A[0-9]{4}\z"
+DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
+
 # Quoted runs (a doubled quote just starts the next run), then whatever is left before the comma.
-_CSV_FIELD = r'((?:"[^"]*+"?)*+[^,]*+),?'
+_CSV_FIELD = r'(?:"[^"\n]*"?)*+[^,\n]*'
+_START_OF_FILLED_LINE = r"\n(?=[^\S\n]*\S)"
+_END_OF_FIELD = r"(?=,|\r?\n|\r?\z)"
 
 
-def parse_decimal(text: Column) -> Column:
-    """A finite decimal number, with optional sign, exponent and surrounding spaces."""
+def finite_number(text: Column) -> Column:
+    """The double that a decimal text stands for; null if it is too large for one."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_iso_date(text: Column) -> Column:
-    """A real date written ``yyyy-MM-dd``, with optional surrounding spaces."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+def parse_decimal(text: Column) -> Column:
+    """A finite decimal number, with optional sign, exponent and surrounding spaces."""
+    return finite_number(F.when(text.rlike(rf"\A *{DECIMAL} *\z"), text))
 
 
 def parse_year(text: Column) -> Column:
     """A year written as exactly four digits."""
-    return F.when(text.rlike(_YEAR), text.try_cast("int"))
-
-
-def csv_fields(line: Column) -> Column:
-    """The fields of one comma-separated line, still in their quotes. There may be any number of them."""
-    return F.regexp_extract_all(line, F.lit(_CSV_FIELD))
+    return F.when(text.rlike(r"\A\d{4}\z"), text).cast("int")
 
 
-def unquote(field: Column) -> Column:
-    """A CSV field without the quotes that enclose it."""
-    return F.regexp_replace(field, r'\A"(.*)"', "$1")
+def csv_header(text: Column) -> Column:
+    """The names in the first line of a CSV text, without their quotes and any byte-order mark."""
+    line = F.regexp_replace(F.substring_index(text, "\n", 1), "\\A\N{BYTE ORDER MARK}|\r\\z", "")
+    fields = F.regexp_extract_all(line, F.lit(f"({_CSV_FIELD}),?"))
+    return F.transform(fields, lambda field: F.regexp_replace(field, r'\A"(.*)"\z', "$1"))
 
 
-def csv_field(line: str, place: str) -> Column:
-    """The field at a place counted from 1, without its quotes; empty or null if the line is shorter.
+def csv_column(text: Column, place: Column, form: str) -> Column:
+    """One column of a CSV text, with an element for each line after the header that is not blank.
 
-    Where no quote comes before its end, it is cut out at the commas, which is several times faster.
+    ``place`` counts from 1. An element is the field without its quotes and padding if that matches the regular
+    expression ``form``, and empty otherwise. One pass over the text finds and checks all the fields, which is
+    several times faster than cutting it into lines and those into fields.
     """
-    head = F.expr(f"substring_index(concat({line}, repeat(',', {place})), ',', {place})")
-    quoted = unquote(F.get(csv_fields(F.col(line)), F.col(place) - 1))
-    return F.when(head.contains('"'), quoted).otherwise(F.substring_index(head, ",", -1))
+    wanted = rf'(?:{_CSV_FIELD},){{%d}}+("?) *({form}) *\1{_END_OF_FIELD}'
+    line = F.format_string(rf"(?d){_START_OF_FILLED_LINE}(?:{wanted})?.*", place - 1)
+    return F.regexp_extract_all(text, line, 2)

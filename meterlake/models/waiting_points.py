@@ -28,7 +28,8 @@ def nearest_points(geo_trips: DataFrame, points: Sequence[Point]) -> DataFrame:
         squares.append(f"{east} * {east} + {north} * {north}")
     return (
         geo_trips.selectExpr("*", f"array({', '.join(squares)}) AS squares")
-        .selectExpr("*", "int(array_position(squares, array_min(squares))) - 1 AS place", "array_min(squares) AS squared_km")
+        .selectExpr("*", "array_min(squares) AS squared_km")
+        .selectExpr("*", "int(array_position(squares, squared_km)) - 1 AS place")
         .drop("squares")
     )
 

@@ -61,9 +61,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, unique_id: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. Larger inputs are not shuffled.
+    """Spread a scan whose splits would leave many cores idle. Larger inputs are not shuffled.
 
     Compressed text takes far more work per byte than Spark assumes when it sizes splits.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_id) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores, unique_id) if rows.rdd.getNumPartitions() < 0.75 * cores else rows

@@ -112,7 +112,7 @@ def _transitions(edges: DataFrame, nodes: DataFrame, equal_share: float, damping
     needs no separate total and no outer join.
     """
     driven = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share"), F.lit(0.0).alias("restart")
+        "source", "target", (damping * F.expr("weight / weight_out")).alias("share"), F.lit(0.0).alias("restart")
     )
     from_pool = nodes.select(
         F.col("node").alias("target"),

@@ -44,7 +44,8 @@ class PolygonIndex:
     def locate(self, points: DataFrame, longitude: str, latitude: str, output: str) -> DataFrame:
         """Add the lowest id among the polygons that contain each point by the even-odd rule; null if none does."""
         # Count the edges that a ray from the point due east crosses.
-        crosses = f"{latitude} >= e.south AND {latitude} < e.north AND {longitude} < e.x + e.slope * ({latitude} - e.south)"
+        level = f"{latitude} >= e.south AND {latitude} < e.north"
+        crosses = f"{level} AND {longitude} < e.x + e.slope * ({latitude} - e.south)"
         containing = f"filter(_candidates, polygon -> size(filter(polygon.edges, e -> {crosses})) % 2 = 1)"
         return (
             points.withColumn("_cell", F.expr(self._cell(self._column(longitude), self._row(latitude))))

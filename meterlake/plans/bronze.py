@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.dedup import latest_per_key
-from meterlake.operators.frames import literal_rows, nan_to_null, row_counts, union_all
+from meterlake.operators.frames import literal_rows, nan_to_null, row_counts
 from meterlake.plans.calendar import build_dim_date
-from meterlake.plans.run import Run, run_together
+from meterlake.plans.run import DEFAULT_AS_OF, Run, run_together
 from meterlake.plans.tables import BRONZE_FX, BRONZE_GDP, BRONZE_TRIPS, DIM_DATE, INGESTED_AT, RATE_KEY
+from meterlake.reporting import report
 from meterlake.sources.fx_csv import LINE_ORDER, PAIR, fx_quotes
 from meterlake.sources.gdp_json import gdp_records
 from meterlake.sources.lakehouse import Lakehouse, Table
@@ -72,45 +75,52 @@ def run_bronze(run: Run) -> DataFrame:
 
 def check_tables(lake: Lakehouse, prefix: str, expected: Iterable[Table]) -> DataFrame:
     """Count the rows of all tables that start with ``prefix`` or are expected. A missing table is only reported."""
-    readable, missing = {}, []
-    for name in sorted({*lake.table_names(prefix), *(table.name for table in expected)}):
-        try:
-            readable[name] = lake.read(Table(name))
-        except AnalysisException:
-            missing.append((name, None))
-    absent = literal_rows(lake.spark, missing, "table_name string, row_count bigint")
-    counts = union_all([absent, row_counts(readable)]) if readable else absent
-    return counts.selectExpr("table_name", "IF(row_count IS NULL, 'missing', 'ok') AS status", "row_count")
+    names = sorted({*lake.table_names(prefix), *(table.name for table in expected)})
+    counts = {name: _count_if_readable(lake, Table(name)) for name in names}
+    rows = [(name, "missing" if count is None else "ok", count) for name, count in counts.items()]
+    return literal_rows(lake.spark, rows, "table_name string, status string, row_count bigint")
 
 
 def bronze_trips_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the monthly trip files, and return the stored trips."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     load_trips(run)
     return run.lake.read(BRONZE_TRIPS).drop(INGESTED_AT)
 
 
 def bronze_gdp_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """Unpack the statistics service's answers, and return the stored GDP records."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     load_gdp(run)
     return run.lake.read(BRONZE_GDP).select("response_id", "fetched_at", "country_code", "year", "gdp_usd")
 
 
-def bronze_fx_load(spark: SparkSession, input_dir: str) -> DataFrame:
+def bronze_fx_load(spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Parse the rate downloads, and return the stored rates of the trailing year."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir, as_of=as_of)
     load_fx(run)
     return run.lake.read(BRONZE_FX).drop(INGESTED_AT)
 
 
-def bronze_layer_run(spark: SparkSession, input_dir: str) -> DataFrame:
+def bronze_layer_run(
+    spark: SparkSession, input_dir: str, namespace: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Build the whole bronze layer, and return its report."""
-    return run_bronze(Run.scratch(spark, input_dir))
+    return run_bronze(Run.open(spark, input_dir, namespace, as_of=as_of))
 
 
 def bronze_table_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check a lakehouse that has its trips, rates and calendar but still lacks its GDP."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     run_together(run, {BRONZE_TRIPS: load_trips, BRONZE_FX: load_fx, DIM_DATE: build_dim_date})
     return check_tables(run.lake, "bronze_", STEPS)
+
+
+def _count_if_readable(lake: Lakehouse, table: Table) -> int | None:
+    if not lake.exists(table):
+        return None
+    try:
+        return lake.read(table).count()
+    except (PySparkException, Py4JJavaError) as error:
+        report(f"{table.name} cannot be read: {error}", logging.WARNING)
+        return None

@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.text import parse_iso_date
 from meterlake.operators.frames import materialize, nan_to_null, union_all
 from meterlake.operators.joins import join_null_safe
 from meterlake.plans import gold, silver
@@ -32,6 +31,8 @@ from meterlake.sources import schemas
 from meterlake.sources.lakehouse import Lakehouse, overlay
 from meterlake.sources.parquet import read_drifted
 
+_MONTH_IN_FILE_NAME = r"(?<!\d)\d{4}-\d{2}(?!\p{Alnum})"
+
 
 def delivered_months(trips: DataFrame) -> list[date]:
     """The deliveries among the trips, oldest first."""
@@ -45,11 +46,13 @@ def deliveries(trips: DataFrame, months: Sequence[date]) -> DataFrame:
 def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read monthly files of any vintage into the declared schema.
 
-    Rows without a ``file_month`` take it from a ``yyyy-MM`` in their file's name.
+    Rows without a ``file_month`` take it from a ``yyyy-MM`` in their file's name. If that has none either, the
+    job fails, since no later load could replace such rows.
     """
-    named_month = F.concat(F.regexp_extract("source_file", r"(?<![0-9])[0-9]{4}-[0-9]{2}(?![0-9a-f])", 0), F.lit("-01"))
+    named_month = F.regexp_substr("source_file", F.lit(_MONTH_IN_FILE_NAME)).try_cast("date")
+    undated = F.raise_error(F.concat("source_file", F.lit(" has no file_month, and no yyyy-MM in its name.")))
     trips = read_drifted(spark, folder, schemas.TRIPS)
-    return trips.withColumn("file_month", F.coalesce("file_month", parse_iso_date(named_month))).drop("source_file")
+    return trips.withColumn("file_month", F.coalesce("file_month", named_month, undated)).drop("source_file")
 
 
 def load_bronze_deliveries(run: Run, trips: DataFrame) -> list[date]:
@@ -114,14 +117,14 @@ def delivery_report(lake: Lakehouse) -> DataFrame:
 def fact_changes(lake: Lakehouse, months: Sequence[date]) -> DataFrame:
     """The stored fact, saying of each row whether the given deliveries inserted it, updated it or left it."""
     added = gold.combine_subtotals(lake.read(FACT_SUBTOTALS, months)).selectExpr(*FACT_GRAIN, "trip_count AS added")
-    change = F.expr("CASE WHEN added IS NULL THEN 'unchanged' WHEN added < trip_count THEN 'updated' ELSE 'inserted' END")
+    change = "CASE WHEN added IS NULL THEN 'unchanged' WHEN added < trip_count THEN 'updated' ELSE 'inserted' END"
     fact = join_null_safe(lake.read(FACT_DAILY), added, FACT_GRAIN, "left")
-    return fact.withColumn("change_type", change).drop("added")
+    return fact.withColumn("change_type", F.expr(change)).drop("added")
 
 
 def trips_monthly_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the earlier deliveries, then the newest, then the newest once more, and report what is stored."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     months = delivered_months(run.inputs.trips)
     for batch in (months[:-1], months[-1:], months[-1:]):
         load_deliveries(run, deliveries(run.inputs.trips, batch))
@@ -130,10 +133,19 @@ def trips_monthly_load(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def fact_daily_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the fact of the earlier deliveries, merge the newest into it, and show what that changed."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     months = delivered_months(run.inputs.trips)
     trips = silver.clean_trips(run.inputs.trips)
     build_dim_date(run)
     start_fact(run, deliveries(trips, months[:-1]))
     merge_into_fact(run, trips, months[-1:])
     return fact_changes(run.lake, months[-1:]).drop("taxi_fact_key", AGGREGATED_AT)
+
+
+def _subtotals_match_fact(lake: Lakehouse) -> bool:
+    """Whether one run wrote both last. A full rebuild or a broken merge leaves the subtotals behind the fact."""
+    tables = (FACT_DAILY, FACT_SUBTOTALS)
+    if not all(lake.exists(table) for table in (*tables, DIM_DATE)):
+        return False
+    fact_written, subtotals_written = (lake.read(table).agg(F.max(AGGREGATED_AT)).first() for table in tables)
+    return fact_written == subtotals_written

@@ -53,14 +53,14 @@ def build_dim_gdp_country(run: Run) -> int:
 
 def dim_currency_build(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the currency dimension from all rates ever downloaded, and return it."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     build_dim_currency(run)
     return run.lake.read(DIM_CURRENCY)
 
 
 def dim_gdp_country_build(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the economy dimension from all GDP records, and return it."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     build_dim_gdp_country(run)
     return run.lake.read(DIM_GDP_COUNTRY)
 

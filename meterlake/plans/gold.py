@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.keys import date_and_code_key
-from meterlake.functions.labels import PAYMENT_DESCRIPTIONS, PAYMENT_NAMES
+from meterlake.functions.labels import CARD_PAYMENT, PAYMENT_DESCRIPTIONS, PAYMENT_NAMES
 from meterlake.operators.frames import row_counts, union_all
 from meterlake.plans import silver
 from meterlake.plans.calendar import build_dim_date, with_calendar
-from meterlake.plans.run import Run, run_together
+from meterlake.plans.run import DEFAULT_CALENDAR, Run, run_together
 from meterlake.plans.tables import AGGREGATED_AT, DIM_DATE, FACT_DAILY, FACT_ENRICHED, FACT_GRAIN, SILVER_TRIPS
 from meterlake.reporting import report_rows
 from meterlake.sources.lakehouse import Lakehouse
@@ -44,6 +46,7 @@ QUARTERLY_REVENUE_REPORT = """
     WHERE fact.payment_type_name = :payment_name
     GROUP BY day.year, day.quarter, day.is_weekend
 """
+CARD_PAYMENTS = {"payment_name": PAYMENT_NAMES.known[CARD_PAYMENT]}
 
 
 def subtotals(trips: DataFrame, keys: Sequence[str] = FACT_GRAIN) -> DataFrame:
@@ -106,10 +109,12 @@ def publish_fact(run: Run, totals: DataFrame) -> int:
 
 
 def build_fact(run: Run) -> int:
+    """Replace the daily fact by the totals of the stored silver trips."""
     return publish_fact(run, subtotals(run.lake.read(SILVER_TRIPS)))
 
 
 def build_enriched_fact(run: Run) -> int:
+    """Replace the enriched fact by the stored daily fact with its payment labels."""
     return run.publish(FACT_ENRICHED, with_payment_labels(run.lake.read(FACT_DAILY)))
 
 
@@ -118,6 +123,7 @@ STEPS = {DIM_DATE: build_dim_date, FACT_DAILY: build_fact, FACT_ENRICHED: build_
 
 
 def report_quality(lake: Lakehouse) -> None:
+    """Report the revenue of each payment type, in which a wrong label or a lost group would show."""
     report_rows("Revenue by payment type", lambda: revenue_by_payment(lake.read(FACT_ENRICHED)))
 
 
@@ -156,7 +162,7 @@ def build_from_files(run: Run) -> int:
 
 def fact_daily_build(spark: SparkSession, input_dir: str) -> DataFrame:
     """Aggregate stored silver trips per day and payment type, and return the stored fact."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     run_together(run, {SILVER_TRIPS: silver.build_trips_from_files, DIM_DATE: build_dim_date})
     build_fact(run)
     return run.lake.read(FACT_DAILY).drop(AGGREGATED_AT)
@@ -172,19 +178,27 @@ def payment_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return revenue_by_payment(_scratch_star_schema(spark, input_dir).read(FACT_ENRICHED))
 
 
-def gold_sql_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Card revenue on weekends and workdays per quarter, as SQL with a bound parameter over the stored tables."""
-    return _scratch_star_schema(spark, input_dir).sql(QUARTERLY_REVENUE_REPORT, {"payment_name": "Credit Card"})
+def gold_sql_report(
+    spark: SparkSession,
+    input_dir: str,
+    statement: str = QUARTERLY_REVENUE_REPORT,
+    parameters: Mapping[str, Any] = CARD_PAYMENTS,
+) -> DataFrame:
+    """Run SQL with bound parameters over the stored star schema; by default, card revenue per quarter."""
+    return _scratch_star_schema(spark, input_dir).sql(statement, parameters)
 
 
-def gold_layer_run(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the whole gold layer on freshly stored silver trips, and return its control totals."""
-    run = Run.scratch(spark, input_dir)
-    silver.build_trips_from_files(run)
+def gold_layer_run(
+    spark: SparkSession, input_dir: str, namespace: str | None = None, calendar: tuple[date, date] = DEFAULT_CALENDAR
+) -> DataFrame:
+    """Build the whole gold layer, and return its control totals. Silver trips are stored first if there are none."""
+    run = Run.open(spark, input_dir, namespace, calendar=calendar)
+    if not run.lake.exists(SILVER_TRIPS):
+        silver.build_trips_from_files(run)
     return run_gold(run)
 
 
 def _scratch_star_schema(spark: SparkSession, input_dir: str) -> Lakehouse:
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     build_from_files(run)
     return run.lake

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import wall_clock
 from meterlake.operators.dedup import latest_per_key, value_versions
 from meterlake.operators.frames import materialize
 from meterlake.plans.bronze import in_trailing_year, winning_quotes
@@ -62,6 +63,14 @@ def update_rates(run: Run, downloads: DataFrame) -> DataFrame:
     return changes.drop(*AUDIT_COLUMNS)
 
 
+def update_rates_since(run: Run, since: datetime | None) -> DataFrame:
+    """:func:`update_rates` with the input's downloads from a wall-clock time on; all of them for a new history."""
+    downloads = run.inputs.fx_downloads
+    if since and run.lake.exists(FX_HISTORY):
+        downloads = downloads.where(F.col("fetched_at") >= wall_clock(since))
+    return update_rates(run, downloads)
+
+
 def gdp_versions(records: DataFrame) -> DataFrame:
     """Every value that each GDP figure has had, with the period in which it was the published one."""
     fetched_at, *within_fetch = RECORD_ORDER
@@ -72,7 +81,7 @@ def gdp_versions(records: DataFrame) -> DataFrame:
 
 def gdp_as_known_at(versions: DataFrame, moment: datetime) -> DataFrame:
     """The GDP figures as they stood at a wall-clock time, for reproducing a report from then."""
-    then = F.lit(moment.isoformat()).cast("timestamp_ntz")
+    then = wall_clock(moment)
     in_force = (F.col("valid_from") <= then) & (F.col("is_current") | (then < F.col("valid_to")))
     return versions.where(in_force).select(*FIGURE_KEY, "gdp_usd")
 
@@ -83,7 +92,7 @@ def build_gdp_history(run: Run) -> int:
 
 def fx_history_upsert(spark: SparkSession, input_dir: str, batches: int = 3) -> DataFrame:
     """Apply all downloads to the rate history in batches, in order of arrival, and return the stored history."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     downloads = run.inputs.fx_downloads
     first, last = downloads.selectExpr("coalesce(min(download_id), 0)", "coalesce(max(download_id), 0)").first()
     width = (last - first) // batches + 1
@@ -95,14 +104,13 @@ def fx_history_upsert(spark: SparkSession, input_dir: str, batches: int = 3) ->
 
 def fx_series_repair(spark: SparkSession, input_dir: str, cutoff: datetime = datetime(2024, 10, 1)) -> DataFrame:
     """Store the rate series as it was known before ``cutoff``, bring it up to date, and list the changed days."""
-    run = Run.scratch(spark, input_dir)
-    known = F.col("fetched_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
-    update_rates(run, run.inputs.fx_downloads.where(known))
-    return update_rates(run, run.inputs.fx_downloads.where(~known))
+    run = Run.open(spark, input_dir)
+    update_rates(run, run.inputs.fx_downloads.where(F.col("fetched_at") < wall_clock(cutoff)))
+    return update_rates_since(run, cutoff)
 
 
 def gdp_revision_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store every published version of each GDP figure, and return them."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     build_gdp_history(run)
     return run.lake.read(GDP_HISTORY)

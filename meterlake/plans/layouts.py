@@ -34,7 +34,7 @@ def build_unified_trips(run: Run) -> int:
 
 def trips_unified_layouts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the valid trips of both layouts in one table, and return it."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     build_unified_trips(run)
     return run.lake.read(SILVER_TRIPS_ALL).drop(CLEANED_AT)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from meterlake.operators.dedup import latest_per_key
 from meterlake.operators.frames import literal_rows, row_counts
 from meterlake.plans import bronze, gold, silver
-from meterlake.plans.run import Run, run_together
-from meterlake.sources.lakehouse import Lakehouse, Table
+from meterlake.plans.run import DEFAULT_AS_OF, DEFAULT_CALENDAR, Run, run_together
+from meterlake.sources.lakehouse import DEFAULT_FORMAT, Lakehouse, Table
 
 REFRESH_LOG = Table("refresh_log")
 _LOG_COLUMNS = "refresh_no int, attempt int, settings string, layer string, table_name string, row_count bigint"
@@ -72,9 +73,17 @@ def resume_refresh(run: Run) -> DataFrame:
     return attempt.build_all_but(_intact_tables(run.lake, previous.refresh_no))
 
 
-def lakehouse_full_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+def lakehouse_full_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    namespace: str | None = None,
+    storage_format: str = DEFAULT_FORMAT,
+    as_of: date = DEFAULT_AS_OF,
+    calendar: tuple[date, date] = DEFAULT_CALENDAR,
+) -> DataFrame:
     """Run the whole project from the raw inputs to the gold tables, and return the size of each table."""
-    return full_refresh(Run.scratch(spark, input_dir)).drop("built_in_attempt")
+    run = Run.open(spark, input_dir, namespace, storage_format, as_of, calendar)
+    return full_refresh(run).drop("built_in_attempt")
 
 
 def _settings(run: Run) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.reporting import report, report_rows
-from meterlake.sources.lakehouse import Lakehouse, Table
+from meterlake.sources.lakehouse import DEFAULT_FORMAT, Lakehouse, Table
 from meterlake.sources.raw import RawInputs
 
 # The reporting day and the range of the calendar dimension, unless a run names others.
@@ -32,9 +32,21 @@ class Run:
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     @classmethod
-    def scratch(cls, spark: SparkSession, input_dir: str) -> Run:
-        """A run into a new, empty lakehouse."""
-        return cls(Lakehouse.scratch(spark), RawInputs(spark, input_dir))
+    def open(
+        cls,
+        spark: SparkSession,
+        input_dir: str,
+        namespace: str | None = None,
+        storage_format: str = DEFAULT_FORMAT,
+        as_of: date = DEFAULT_AS_OF,
+        calendar: tuple[date, date] = DEFAULT_CALENDAR,
+    ) -> Run:
+        """A run into the named namespace or, without a name, into a new one in the cluster's shared folder."""
+        if namespace:
+            lake = Lakehouse(spark, namespace, storage_format=storage_format)
+        else:
+            lake = Lakehouse.scratch(spark, storage_format)
+        return cls(lake, RawInputs(spark, input_dir), as_of, calendar)
 
     def stamp(self, rows: DataFrame, audit_column: str) -> DataFrame:
         return rows.withColumn(audit_column, F.lit(self.started_at))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from meterlake.operators.ranking import top_per_group
 from meterlake.operators.series import along, carried_forward, densify, gap_report, trailing_mean
 from meterlake.operators.validation import keep_valid, with_rejection_rate
 from meterlake.plans import bronze
-from meterlake.plans.run import Run, run_together
+from meterlake.plans.run import DEFAULT_AS_OF, Run, run_together
 from meterlake.plans.tables import (
     AUDIT_COLUMNS,
     BRONZE_FX,
@@ -113,6 +115,7 @@ def stored_trip_rows(run: Run, ingested: DataFrame) -> DataFrame:
 
 
 def build_trips(run: Run) -> int:
+    """Replace ``silver_trips`` by the valid trips of the stored bronze table."""
     return run.publish(SILVER_TRIPS, stored_trip_rows(run, run.lake.read(BRONZE_TRIPS)))
 
 
@@ -131,6 +134,7 @@ def build_geo_trips(run: Run) -> int:
 
 
 def build_gdp(run: Run) -> int:
+    """Replace ``silver_gdp`` by the current figures of the stored bronze records, in code and year order."""
     figures = current_figures(run.lake.read(BRONZE_GDP).drop("country_name"))
     # Ranges of codes serve both the growth window and the stored order, with a single shuffle.
     ordered = with_gdp_growth(figures.repartitionByRange("country_code")).sortWithinPartitions(*FIGURE_KEY)
@@ -139,6 +143,7 @@ def build_gdp(run: Run) -> int:
 
 
 def build_fx(run: Run) -> int:
+    """Replace ``silver_fx`` by the daily series of the stored bronze rates."""
     return run.publish(SILVER_FX, run.stamp(daily_rates(run.lake.read(BRONZE_FX)), CLEANED_AT))
 
 
@@ -152,9 +157,11 @@ def stored_rejection_rate(lake: Lakehouse) -> DataFrame:
 
 
 def report_quality(lake: Lakehouse) -> None:
+    """Report the share of rejected trips, the latest GDP growth, and the pairs with the most filled days."""
+    gdp, rates = lake.read(SILVER_GDP), lake.read(SILVER_FX)
     report_rows("Trips removed by validation", lambda: stored_rejection_rate(lake))
-    report_rows("Latest GDP growth", lambda: latest_growth(lake.read(SILVER_GDP)).orderBy("country_code", F.desc("year")))
-    report_rows("Days without a rate", lambda: rate_gaps(lake.read(SILVER_FX)).orderBy(F.desc("missing_original"), *PAIR))
+    report_rows("Latest GDP growth", lambda: latest_growth(gdp).orderBy("country_code", F.desc("year")))
+    report_rows("Days without a rate", lambda: rate_gaps(rates).orderBy(F.desc("missing_original"), *PAIR))
 
 
 def run_silver(run: Run) -> DataFrame:
@@ -173,7 +180,7 @@ def run_silver(run: Run) -> DataFrame:
 
 def silver_trips_clean(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load, validate and enrich the trips, and return the stored silver rows."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     bronze.load_trips(run)
     build_trips(run)
     return run.lake.read(SILVER_TRIPS).select(*TRIP_COLUMNS)
@@ -181,14 +188,14 @@ def silver_trips_clean(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def silver_trips_geo_clean(spark: SparkSession, input_dir: str) -> DataFrame:
     """Validate and enrich the coordinate-layout trips, and return the stored silver rows."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     build_geo_trips(run)
     return run.lake.read(SILVER_TRIPS_GEO).drop(*AUDIT_COLUMNS)
 
 
 def silver_gdp_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the GDP records, and return the stored figure and growth of each economy and year."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     bronze.load_gdp(run)
     build_gdp(run)
     return run.lake.read(SILVER_GDP).drop(*AUDIT_COLUMNS)
@@ -196,14 +203,16 @@ def silver_gdp_growth(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def silver_fx_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the rates, and return the stored gap-free series of each pair."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     bronze.load_fx(run)
     build_fx(run)
     return run.lake.read(SILVER_FX).drop(*AUDIT_COLUMNS)
 
 
-def silver_layer_run(spark: SparkSession, input_dir: str) -> DataFrame:
+def silver_layer_run(
+    spark: SparkSession, input_dir: str, namespace: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Build the bronze and then the silver layer, and return the silver layer's report."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir, namespace, as_of=as_of)
     run_together(run, bronze.STEPS)
     return run_silver(run)

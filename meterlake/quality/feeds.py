@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.series import null_runs
 from meterlake.plans import views
 from meterlake.plans.silver import latest_growth, rate_gaps
-from meterlake.sources.fx_csv import PAIR, fx_lines
+from meterlake.sources.fx_csv import PAIR, line_date, line_rate, with_lines
 from meterlake.sources.gdp_json import gdp_pages
 from meterlake.sources.raw import RawInputs
 
@@ -48,21 +48,24 @@ def audit_requests(responses: DataFrame) -> DataFrame:
 
 
 def audit_downloads(downloads: DataFrame) -> DataFrame:
-    """Per rate download: whether it could be read, and its lines with a bad date, no rate or a repeated date."""
-    is_data = F.expr("readable AND line_no > 0") & F.col("line").rlike(r"\S")
+    """Per rate download: whether it could be read, and its lines with a bad date, no rate or a repeated date.
+
+    A download is one row with all its lines, so they are counted in place and nothing is regrouped.
+    """
+    parsed = F.transform("lines", lambda line: F.struct(line_date(line).alias("date"), line_rate(line).alias("rate")))
+    dated = F.coalesce(F.filter(parsed, lambda line: line["date"].isNotNull()), F.array())
     return (
-        fx_lines(downloads)
-        .groupBy("download_id", "readable", F.when(F.col("readable"), F.col("date")).alias("date"))
-        .agg(F.count_if(is_data).alias("lines"), F.count("exchange_rate").alias("rates"))
-        .groupBy("download_id")
-        .agg(
-            F.expr("CASE WHEN NOT any(readable) THEN 'unreadable' WHEN sum(lines) = 0 THEN 'empty' ELSE 'ok' END AS status"),
-            F.sum("lines").alias("data_lines"),
-            F.expr("sum(IF(date IS NULL, lines, 0))").alias("bad_dates"),
-            F.expr("sum(IF(date IS NULL, 0, lines - rates))").alias("null_rates"),
-            F.expr("sum(IF(date IS NULL, 0, lines - 1))").alias("repeated_dates"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
+        with_lines(downloads)
+        .select("download_id", F.array_size("lines").alias("lines"), dated.alias("dated"))
+        .selectExpr(
+            "download_id",
+            "CASE WHEN lines IS NULL THEN 'unreadable' WHEN lines = 0 THEN 'empty' ELSE 'ok' END AS status",
+            "bigint(zeroifnull(lines)) AS data_lines",
+            "bigint(zeroifnull(lines) - size(dated)) AS bad_dates",
+            "bigint(size(dated) - size(array_compact(dated.rate))) AS null_rates",
+            "bigint(size(dated) - size(array_distinct(dated.date))) AS repeated_dates",
+            "array_min(dated.date) AS first_date",
+            "array_max(dated.date) AS last_date",
         )
     )
 

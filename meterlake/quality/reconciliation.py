@@ -44,7 +44,7 @@ def calendar_coverage(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reconcile a lakehouse in which the newest delivery has reached silver but not yet the fact."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     months = sorted(load_deliveries(run, run.inputs.trips))
     build_dim_date(run)
     gold.publish_fact(run, gold.subtotals(run.lake.read(SILVER_TRIPS, months[:-1])))

@@ -91,7 +91,7 @@ def trip_geo_rule_failures(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def trip_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put the invalid trips into quarantine, and return them with the rules they broke."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     build_quarantine(run)
     return run.lake.read(QUARANTINE_TRIPS)
 

@@ -7,6 +7,16 @@ from pyspark.sql import SparkSession
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern; none if it matches nothing."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def full_path(spark: SparkSession, name: str) -> str:
+    """A path with its scheme and from its root, so that two spellings of it compare as equal."""
+    file_system, path = _locate(spark, name)
+    return file_system.makeQualified(path).toString()
+
+
+def _locate(spark: SparkSession, name: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(name))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,10 +6,10 @@ the date and the rate stand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.text import csv_field, csv_fields, parse_decimal, parse_iso_date, unquote
+from meterlake.functions.text import DECIMAL, ISO_DATE, csv_column, csv_header, finite_number
 from meterlake.operators.frames import computed_once, use_all_cores
 
 # The header names of the date and the rate.
@@ -22,43 +22,46 @@ PAIR = ("base_currency", "target_currency")
 LINE_ORDER = ("fetched_at", "download_id", "line_no")
 
 
-def fx_lines(downloads: DataFrame) -> DataFrame:
-    """One row per line of text, the header (``line_no`` 0) included, and so at least one per download.
+def with_lines(downloads: DataFrame) -> DataFrame:
+    """Add each download's data ``lines``, for :func:`line_date` and :func:`line_rate` to read.
 
-    ``readable`` says whether the header names both columns. ``date`` and ``exchange_rate`` are null where
-    the line holds no real date or no finite number.
+    They are null if there is no header that names both columns.
     """
-    texts = F.split(F.replace(F.rtrim("body", F.lit("\r")), F.lit("\r\n"), F.lit("\n")), "\n")
-    placed = _with_column_places(use_all_cores(downloads, "download_id"))
-    parsed = computed_once(
-        placed.select("*", F.posexplode_outer(texts).alias("line_no", "line")),
-        date_text=csv_field("line", "date_place"),
-        rate_text=csv_field("line", "rate_place"),
-    )
-    return computed_once(parsed, date=parse_iso_date(F.col("date_text"))).select(
-        F.col("currency").alias("base_currency"),
-        F.col("currency_denom").alias("target_currency"),
-        "date",
-        parse_decimal(F.col("rate_text")).alias("exchange_rate"),
-        *LINE_ORDER,
-        "line",
-        F.expr("coalesce(date_place > 0 AND rate_place > 0, false)").alias("readable"),
+    body = F.col("body")
+    named = computed_once(use_all_cores(downloads, "download_id"), header=csv_header(body))
+    date_place, rate_place = (F.array_position("header", name) for name in (DATE_HEADER, RATE_HEADER))
+    lines = F.arrays_zip(
+        csv_column(body, date_place, ISO_DATE).alias("date"), csv_column(body, rate_place, DECIMAL).alias("rate")
     )
+    return named.withColumn("lines", F.when((date_place > 0) & (rate_place > 0), lines))
+
+
+def line_date(line: Column) -> Column:
+    """The line's date; null unless it is a real one, written ``yyyy-MM-dd``."""
+    return _unless_empty(line["date"]).try_cast("date")
+
+
+def line_rate(line: Column) -> Column:
+    """The line's rate; null unless it is a finite decimal number."""
+    return finite_number(_unless_empty(line["rate"]))
 
 
 def fx_quotes(downloads: DataFrame) -> DataFrame:
     """One row per line with a real date. Its rate may be null, and a date may come many times."""
-    dated = fx_lines(downloads).where("readable AND date IS NOT NULL")
-    return dated.select(*PAIR, "date", "exchange_rate", *LINE_ORDER)
-
-
-def _with_column_places(downloads: DataFrame) -> DataFrame:
-    """Add the places of the two columns in the header, counted from 1; 0 if the header lacks one."""
-    header = F.regexp_replace(F.substring_index("body", "\n", 1), "\\A\N{BYTE ORDER MARK}|\r\\z", "")
-    names = F.transform(csv_fields(header), unquote)
-    return computed_once(downloads, names=names).withColumns(
-        {
-            "date_place": F.array_position("names", DATE_HEADER).cast("int"),
-            "rate_place": F.array_position("names", RATE_HEADER).cast("int"),
-        }
+    return (
+        with_lines(downloads)
+        .selectExpr("*", "posexplode_outer(lines) AS (line_no, line)")
+        .select(
+            F.col("currency").alias("base_currency"),
+            F.col("currency_denom").alias("target_currency"),
+            line_date(F.col("line")).alias("date"),
+            line_rate(F.col("line")).alias("exchange_rate"),
+            *LINE_ORDER,
+        )
+        .where("date IS NOT NULL")
     )
+
+
+def _unless_empty(text: Column) -> Column:
+    # A failed cast costs Spark an exception, so texts that are known to fail do not get that far.
+    return F.when(text != "", text)

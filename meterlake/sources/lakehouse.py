@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.joins import join_null_safe
 from meterlake.session import scratch_path
-from meterlake.sources.files import matching_paths
+from meterlake.sources.files import full_path, matching_paths
 
+DEFAULT_FORMAT = "parquet"
 # Formats without a log of their own, whose partitions the catalog has to be told about.
 _PLAIN_FORMATS = ("parquet", "orc")
 
@@ -40,22 +42,24 @@ class Table:
 
 
 class Lakehouse:
-    """Reads and writes the tables of one namespace, which is created if need be."""
+    """Reads and writes the tables of one namespace.
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str, storage_format: str = "parquet"):
-        if not namespace.isidentifier():
-            raise ValueError(f"A namespace is made of letters, digits and underscores, unlike {namespace!r}.")
+    A new namespace is created at ``location`` or, without one, in the session's warehouse folder.
+    """
+
+    def __init__(
+        self, spark: SparkSession, namespace: str, location: str | None = None, storage_format: str = DEFAULT_FORMAT
+    ):
         self.spark = spark
         self.namespace = namespace
-        self.location = str(location).rstrip("/")
+        self.location = _open_namespace(spark, namespace, location)
         self.storage_format = storage_format
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {{folder}}", folder=self.location)
         self._register_stored_tables()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lakehouse:
+    def scratch(cls, spark: SparkSession, storage_format: str = DEFAULT_FORMAT) -> Lakehouse:
         """A new, empty lakehouse in the cluster's shared folder."""
-        return cls(spark, f"meterlake_{uuid.uuid4().hex}", scratch_path(spark, "lakehouse"))
+        return cls(spark, f"meterlake_{uuid.uuid4().hex}", scratch_path(spark, "lakehouse"), storage_format)
 
     def full_name(self, table: Table) -> str:
         return f"`{self.namespace}`.`{table.name}`"
@@ -189,3 +193,16 @@ def overlay(stored: DataFrame, updates: DataFrame, key: Iterable[str]) -> DataFr
     """The updates, and the stored rows whose key they do not have. A null in a key matches a null."""
     key = list(key)
     return join_null_safe(stored, updates.select(*key), key, "left_anti").unionByName(updates)
+
+
+def _open_namespace(spark: SparkSession, namespace: str, location: str | None) -> str:
+    """Create the namespace unless it exists, and return its folder."""
+    if not namespace.isidentifier():
+        raise ValueError(f"A namespace is made of letters, digits and underscores, unlike {namespace!r}.")
+    wanted = full_path(spark, location) if location else None
+    placement = "LOCATION {folder}" if wanted else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` {placement}", folder=wanted)
+    folder = full_path(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
+    if wanted and wanted != folder:
+        raise ValueError(f"The namespace {namespace} already keeps its tables in {folder}, not in {wanted}.")
+    return folder

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from meterlake.session import scratch_path
 from meterlake.sources.lakehouse import Lakehouse, Table
 
+StartStream = Callable[[Lakehouse, DataFrame], StreamingQuery]
+
 # The parts of a replay that arrive before the stream is stopped, and those that arrive after.
 _SHIFTS = ((0, 1), (2,))
 
@@ -21,9 +23,7 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType, batch_b
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay(
-    lake: Lakehouse, recorded: DataFrame, unit: str, start: Callable[[Lakehouse, DataFrame], StreamingQuery], table: Table
-) -> DataFrame:
+def replay(lake: Lakehouse, recorded: DataFrame, unit: str, start: StartStream, table: Table) -> DataFrame:
     """Feed recorded rows, unchanged, through a streaming job, and return the table that it keeps.
 
     This rehearses a job before it goes live. Rows with the same ``unit`` arrive together, but otherwise out

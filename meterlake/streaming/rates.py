@@ -54,5 +54,5 @@ def start_rate_board(lake: Lakehouse, arrivals: DataFrame, until_drained: bool =
 
 def stream_fx_latest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the rate downloads through the stream that keeps the board, and return the board."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     return replay(run.lake, run.inputs.fx_downloads, "download_id", start_rate_board, LIVE_RATE_BOARD).drop("quotes")

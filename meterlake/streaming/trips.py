@@ -88,19 +88,19 @@ def start_hourly_revenue(lake: Lakehouse, arrivals: DataFrame, until_drained: bo
 
 def stream_silver_trips(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the trip files through the cleaning stream, and return its silver table."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     return replay(run.lake, run.inputs.trips, "file_month", start_silver_trips, LIVE_TRIPS).select(*silver.TRIP_COLUMNS)
 
 
 def stream_trip_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the trip files through the stream that drops repeats, and return the distinct records."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     return replay(run.lake, run.inputs.trips, "file_month", start_distinct_records, LIVE_RECORDS)
 
 
 def stream_fact_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the trip files through the stream that keeps the daily fact, and return that fact."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     build_dim_date(run)
     fact = replay(run.lake, run.inputs.trips, "file_month", start_daily_fact, LIVE_FACT)
     return fact.drop("taxi_fact_key", AGGREGATED_AT)
@@ -108,13 +108,13 @@ def stream_fact_daily(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def stream_zone_demand(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the trip files through the sliding-hour stream, and return each zone's windows."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     return replay(run.lake, run.inputs.trips, "file_month", start_zone_demand, LIVE_DEMAND)
 
 
 def stream_revenue_eur(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the daily rates, replay the trip files against them, and return hourly revenue in both currencies."""
-    run = Run.scratch(spark, input_dir)
+    run = Run.open(spark, input_dir)
     bronze.load_fx(run)
     silver.build_fx(run)
     return replay(run.lake, run.inputs.trips, "file_month", start_hourly_revenue, LIVE_REVENUE)
