@@ -31,9 +31,13 @@ def forecast_demand(trips: DataFrame, start: date, weeks: int = 2) -> DataFrame:
     counts = materialize(placed.groupBy("pulocationid", week, F.pmod(offset, F.lit(7)).alias("day")).count())
 
     past = counts.where("week < 0")
-    volume = past.groupBy("day").agg(_recent_mean(VOLUME_HALF_LIFE_WEEKS).alias("volume"))
-    zones = past.groupBy("pulocationid").agg(_recent_mean(SHARE_HALF_LIFE_WEEKS).alias("weekly_trips"))
-    share = F.try_divide("weekly_trips", past.agg(_recent_mean(SHARE_HALF_LIFE_WEEKS)).scalar())
+    # A day without a single trip in the city is a day without data, and takes no part in the mean.
+    weight = _week_weight(VOLUME_HALF_LIFE_WEEKS)
+    mean = F.try_divide(F.sum(weight * F.col("count")), F.sum_distinct(weight))
+    volume = past.groupBy("day").agg(mean.alias("volume"))
+    recent_trips = F.sum(_week_weight(SHARE_HALF_LIFE_WEEKS) * F.col("count"))
+    zones = past.groupBy("pulocationid").agg(recent_trips.alias("recent_trips"))
+    share = F.try_divide("recent_trips", past.agg(recent_trips).scalar())
     last_week = counts.where("week = -1").selectExpr("pulocationid", "day", "count AS baseline")
     return (
         zones.selectExpr("*", f"explode(sequence(0, {7 * weeks - 1})) AS ahead")
@@ -56,9 +60,6 @@ def zone_demand_forecast(spark: SparkSession, input_dir: str, start: date = date
     return forecast_demand(views.trips(spark, input_dir), start)
 
 
-def _recent_mean(half_life: float) -> Column:
-    """The mean of the weekly counts, with weights that halve every ``half_life`` weeks into the past."""
-    fading = 0.5 ** (1 / half_life)
-    all_weights = sum(fading**age for age in range(1, HISTORY_WEEKS + 1))
-    weight = F.when(F.col("week") >= -HISTORY_WEEKS, F.pow(F.lit(fading), -F.col("week")))
-    return F.sum(weight * F.col("count")) / all_weights
+def _week_weight(half_life: float) -> Column:
+    """A weight that halves every ``half_life`` weeks into the past."""
+    return F.when(F.col("week") >= -HISTORY_WEEKS, F.pow(F.lit(2), F.col("week") / half_life))

@@ -69,7 +69,8 @@ def _fit_to_cells(geo_trips: DataFrame, count: int, seed: int) -> list[Point]:
     )
     # A fixed order makes the seeded choice of starting points repeatable.
     cells = materialize(cells.sortWithinPartitions("column", "row"))
-    if cells.isEmpty():
-        return []
-    model = KMeans(k=count, weightCol="trips", seed=seed, maxIter=30, tol=_CELL_KM / 2).fit(cells)
-    return sorted({(float(x) / KM_PER_LONGITUDE, float(y) / KM_PER_LATITUDE) for x, y in model.clusterCenters()})
+    centres = [cell.features for cell in cells.take(count + 1)]
+    if len(centres) > count:
+        k_means = KMeans(k=count, weightCol="trips", seed=seed, maxIter=30, tol=_CELL_KM / 2)
+        centres = k_means.fit(cells).clusterCenters()
+    return sorted({(float(x) / KM_PER_LONGITUDE, float(y) / KM_PER_LATITUDE) for x, y in centres})

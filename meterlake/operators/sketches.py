@@ -22,16 +22,16 @@ def heavy_hitters(rows: DataFrame, item: Column, share: float, tolerance: float)
     if not 0 < tolerance < share:
         raise ValueError("The tolerance must lie between zero and the share.")
     error = tolerance / 2
-    tracked = math.ceil(_SKETCH_ERROR_FACTOR / error)
     most_reportable = math.ceil(1 / (share - tolerance))
-    tracked = max(tracked, most_reportable)
+    tracked = max(math.ceil(_SKETCH_ERROR_FACTOR / error), most_reportable)
     return (
         rows.select(item.alias("item"))
         .where("item IS NOT NULL")
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("*").alias("total"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
-        .where("total > 0")
+        # Combining no sketches at all is an error, which grouping spares the tasks that receive none.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reportable})) AS (item, estimate)", "total")
         .where(F.col("estimate") >= (share - error) * F.col("total"))
     )

@@ -44,10 +44,11 @@ def gdp_pages(responses: DataFrame) -> DataFrame:
 
 def _with_answer(responses: DataFrame) -> DataFrame:
     """Add the parsed body as ``answer``; null unless the whole body is one JSON value."""
-    # The parser stops after the first value and ignores what follows. Inside a list it has to read on,
-    # and reaches the end marker only if nothing does follow.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]')))
-    complete = F.try_variant_get("wrapped", "$[1]", "string") == "end"
+    # The parser stops after the first value and ignores what follows. Inside a list it has to read on, and
+    # finds the end marker in second place only if nothing does follow. No body can forge its own hash.
+    marker = F.xxhash64("body")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), marker.cast("string"), F.lit("]")))
+    complete = F.try_variant_get("wrapped", "$[1]", "bigint") == marker
     parsed = computed_once(use_all_cores(responses, "response_id"), wrapped=wrapped)
     return parsed.withColumn("answer", F.when(complete, F.try_variant_get("wrapped", "$[0]", "variant")))
 

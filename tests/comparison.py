@@ -1,4 +1,4 @@
-"""Comparing a Spark result with what DuckDB gives for the same input."""
+"""Comparing a Spark result with expected values, or with what DuckDB gives for the same input."""
 
 from __future__ import annotations
 
@@ -9,13 +9,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-RAW_TABLES = ("taxi_trips", "taxi_trips_geo", "taxi_zones", "gdp_responses", "fx_downloads")
+from tests.builders import RAW_SCHEMAS
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows as tuples, or one column's bare values, in ascending order with nulls last."""
+    table = rows.select(*columns or rows.columns).toArrow()
+    ordered = table.sort_by([(name, "ascending") for name in table.column_names]).to_pydict().values()
+    return list(*ordered) if len(ordered) == 1 else list(zip(*ordered, strict=True))
 
 
 def run_sql(statement: str, input_dir: str) -> pa.Table:
     """Run a statement in-process, with the raw tables of an input folder as views."""
     with duckdb.connect() as connection:
-        for name in RAW_TABLES:
+        for name in RAW_SCHEMAS:
             path = Path(input_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
@@ -35,7 +42,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, toleranc
     for name in got.column_names:
         if name in doubles:
             assert got[name].is_null().equals(wanted[name].is_null()), f"{name} is null in other rows"
-            np.testing.assert_allclose(got[name].to_numpy(), wanted[name].to_numpy(), tolerance, tolerance, err_msg=name)
+            np.testing.assert_allclose(got[name], wanted[name], tolerance, tolerance, err_msg=name)
         elif not got[name].equals(wanted[name]):
             pairs = zip(got.to_pylist(), wanted.to_pylist(), strict=True)
-            raise AssertionError(next(f"{name}: {mine} instead of {theirs}" for mine, theirs in pairs if mine[name] != theirs[name]))
+            mine, theirs = next(pair for pair in pairs if pair[0][name] != pair[1][name])
+            raise AssertionError(f"{name}: {mine} instead of {theirs}")
