@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.analytics.measures import pickup_month, revenue, trip_count
-from meterlake.functions.clock import MINUTE, epoch_seconds, month_number
+from meterlake.functions.clock import month_number
 from meterlake.functions.numbers import growth_pct, percent
-from meterlake.operators.long_series import running_totals
+from meterlake.operators.intervals import daily_peak_overlap
 from meterlake.operators.order_statistics import exact_quantiles
 from meterlake.operators.series import along, densify, steps_before, trailing_mean
 from meterlake.plans import views
@@ -84,24 +84,8 @@ def duration_profile(trips: DataFrame) -> DataFrame:
 
 
 def daily_peaks(trips: DataFrame) -> DataFrame:
-    """Per day, the most trips under way at any of its pickups, and the first moment with that many.
-
-    The number under way is the running count of pickups minus that of dropoffs, so no trip is compared with
-    another, and a trip that spans days needs no special care.
-    """
-    moments = (
-        trips.selectExpr(f"stack(2, {PICKUP}, 1, 0, {DROPOFF}, 0, 1) AS (moment, starts, ends)")
-        .groupBy("moment")
-        .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-    )
-    minute, day = F.floor(epoch_seconds("moment") / MINUTE), F.col("moment").cast("date")
-    counted = running_totals(moments, [], "moment", {"started": "starts", "ended": "ends"}, [minute, day])
-    return (
-        counted.where("starts > 0")
-        .groupBy(day.alias("pickup_date"))
-        .agg(F.sum("starts").alias("trips_started"), F.expr("min(struct(ended - started AS negated, moment)) AS peak"))
-        .selectExpr("pickup_date", "trips_started", "-peak.negated AS peak_trips", "peak.moment AS peak_time")
-    )
+    """Per day, the most trips under way at any of its pickups, and the first moment with that many."""
+    return daily_peak_overlap(trips, PICKUP, DROPOFF).toDF("pickup_date", "trips_started", "peak_trips", "peak_time")
 
 
 def zone_daily_series(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def heavy_routes(trips: DataFrame, share: float = 0.002, tolerance: float = 0.00
 
 
 def build_route_sketches(run: Run) -> int:
-    return run.lake.replace(ROUTE_SKETCHES, daily_route_sketches(clean_trips(run.inputs.trips)))
+    """Replace the table of daily route sketches."""
+    return run.publish(ROUTE_SKETCHES, daily_route_sketches(clean_trips(run.inputs.trips)))
 
 
 def approx_fare_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:

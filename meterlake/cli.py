@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.analytics.dashboard import export_dashboard
 from meterlake.analytics.estimates import build_route_sketches
-from meterlake.jobs import JOBS
+from meterlake.jobs import JOBS, STORED_REPORTS, stored_report
 from meterlake.plans import bronze, deliveries, dimensions, gold, history, layouts, refresh, silver, tables
 from meterlake.plans.run import DEFAULT_AS_OF, DEFAULT_CALENDAR, Run
 from meterlake.quality.reconciliation import reconcile
@@ -33,10 +33,12 @@ _RUNS = {
     "gold": gold.run_gold,
 }
 _STEPS = {
-    **{table.name: step for table, step in (bronze.STEPS | silver.STEPS | gold.STEPS).items()},
+    **{table.name: step for table, step in refresh.STEPS.items()},
     tables.SILVER_TRIPS_ALL.name: layouts.build_unified_trips,
     tables.QUARANTINE_TRIPS.name: build_quarantine,
+    tables.FX_HISTORY.name: history.build_fx_history,
     tables.GDP_HISTORY.name: history.build_gdp_history,
+    tables.DIM_ZONE.name: dimensions.build_dim_zone,
     tables.DIM_CURRENCY.name: dimensions.build_dim_currency,
     tables.DIM_GDP_COUNTRY.name: dimensions.build_dim_gdp_country,
     tables.ROUTE_SKETCHES.name: build_route_sketches,
@@ -101,6 +103,11 @@ def _sql(options: Namespace) -> DataFrame:
     return _lake(options).sql(options.statement, dict(options.param))
 
 
+def _report(options: Namespace) -> DataFrame:
+    """Run a report on the stored tables."""
+    return stored_report(_lake(options), options.name)
+
+
 def _dashboard(options: Namespace) -> DataFrame:
     """Export the CSV files behind a dashboard."""
     return export_dashboard(_lake(options), options.folder)
@@ -167,6 +174,7 @@ def _parser() -> ArgumentParser:
     sql.add_argument("statement", help="may name the tables without their namespace, and hold :name markers")
     sql.add_argument("--param", action="append", type=_pair, default=[], metavar="NAME=VALUE", help="a marker's value")
 
+    add("report", _report, lake).add_argument("name", choices=STORED_REPORTS, metavar="NAME", help="%(choices)s")
     add("dashboard", _dashboard, lake).add_argument("folder", help="a folder that holds no earlier export")
 
     stream = add("stream", _stream, lake)

@@ -1,4 +1,4 @@
-"""The list of self-contained jobs: the functions that take a session and an input folder and return a frame."""
+"""What can be run by name: self-contained jobs on an input folder, and reports on a stored lakehouse."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.analytics import dashboard, demand, economies, estimates, hotspots, rates, revenue, routes
 from meterlake.models import anomalies, duration, forecast, tariff, tips, waiting_points
-from meterlake.plans import bronze, deliveries, dimensions, gold, history, layouts, refresh, silver
+from meterlake.plans import bronze, deliveries, dimensions, gold, history, layouts, refresh, silver, tables
 from meterlake.quality import feeds, reconciliation
 from meterlake.quality import trips as trip_checks
+from meterlake.sources.lakehouse import Lakehouse
 from meterlake.streaming import rates as rate_streams
 from meterlake.streaming import trips as trip_streams
 
@@ -25,9 +26,54 @@ _MODULES = (
     *(tariff, duration, tips, waiting_points, forecast, anomalies),
 )
 
+# A job is a public function of a session and an input folder.
 JOBS: dict[str, Job] = {
     name: function
     for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
 }
+
+# For the jobs that can also run on stored tables: the transformation, and the tables that it takes.
+STORED_REPORTS = {
+    "payment_summary": (gold.revenue_by_payment, tables.FACT_ENRICHED),
+    "payment_mix_monthly": (revenue.payment_mix, tables.FACT_DAILY),
+    "revenue_calendar_rollup": (revenue.roll_up_calendar, tables.FACT_DAILY, tables.DIM_DATE),
+    "dim_date_coverage": (reconciliation.calendar_coverage, tables.DIM_DATE, tables.FACT_DAILY),
+    "daily_revenue_eur": (revenue.in_euros, tables.FACT_DAILY, tables.FX_HISTORY),
+    "monthly_revenue_by_currency": (revenue.in_every_currency, tables.FACT_DAILY, tables.SILVER_FX),
+    "annual_revenue_vs_gdp": (economies.revenue_against_gdp, tables.SILVER_TRIPS_ALL, tables.SILVER_GDP),
+    "zone_daily_series": (demand.daily_demand_by_zone, tables.SILVER_TRIPS),
+    "zone_monthly_growth": (demand.monthly_growth_by_zone, tables.SILVER_TRIPS),
+    "weekday_hour_demand": (demand.demand_by_hour_of_week, tables.SILVER_TRIPS),
+    "trip_type_profile": (demand.duration_profile, tables.SILVER_TRIPS),
+    "peak_concurrent_trips": (demand.daily_peaks, tables.SILVER_TRIPS),
+    "fare_long_series": (revenue.fare_per_mile_by_second, tables.SILVER_TRIPS),
+    "fare_model_monthly": (tariff.monthly_tariffs, tables.SILVER_TRIPS),
+    "top_routes_monthly": (routes.busiest_routes, tables.SILVER_TRIPS, tables.DIM_ZONE),
+    "borough_flows": (routes.flows_between_boroughs, tables.SILVER_TRIPS, tables.DIM_ZONE),
+    "route_fare_outliers": (routes.fare_outliers, tables.SILVER_TRIPS),
+    "zone_flow_rank": (routes.rank_zones, tables.SILVER_TRIPS),
+    "pickup_hotspots": (hotspots.hotspots, tables.SILVER_TRIPS_GEO),
+    "trip_dedup": (trip_checks.one_record_per_trip, tables.SILVER_TRIPS),
+    "trip_late_arrivals": (trip_checks.late_arrivals, tables.SILVER_TRIPS),
+    "trip_file_drift": (trip_checks.file_drift, tables.SILVER_TRIPS),
+    "trip_charge_mismatches": (trip_checks.charge_mismatches, tables.SILVER_TRIPS),
+    "fx_latest_rates": (rates.latest_days, tables.SILVER_FX),
+    "fx_gap_report": (silver.rate_gaps, tables.SILVER_FX),
+    "fx_stale_runs": (feeds.stale_runs, tables.SILVER_FX),
+    "fx_monthly_summary": (rates.monthly_rates, tables.FX_HISTORY),
+    "fx_exponential_smoothing": (rates.smoothed_rates, tables.FX_HISTORY),
+    "fx_cross_rate_check": (feeds.cross_rate_deviations, tables.FX_HISTORY),
+    "gdp_latest_growth": (silver.latest_growth, tables.SILVER_GDP),
+    "gdp_year_grid": (economies.complete_years, tables.SILVER_GDP),
+    "gdp_eur_ranking": (economies.rank_economies, tables.SILVER_GDP, tables.FX_HISTORY),
+}
+
+
+def stored_report(lake: Lakehouse, name: str) -> DataFrame:
+    """What the job of that name returns, from the stored tables instead of the raw inputs."""
+    transformation, *inputs = STORED_REPORTS[name]
+    if missing := [table.name for table in inputs if not lake.exists(table)]:
+        raise LookupError(f"{name} needs {' and '.join(missing)} to be built first.")
+    return transformation(*(lake.read(table).drop(*tables.AUDIT_COLUMNS) for table in inputs))

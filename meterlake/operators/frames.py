@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlake.session import scratch_path
+from meterlake.session import scratch_path, shared_folder
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -51,6 +51,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but keeps the partitions and their order in place of the measured size."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters will read rather than compute again.
 

@@ -1,12 +1,14 @@
-"""Column profiles."""
+"""Column profiles, and how they shift over time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.numbers import magnitude_block
+
 
 def profile_numbers(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and double column: nulls, NaNs, negatives, exact distinct values, least, greatest and mean.
@@ -30,3 +32,33 @@ def profile_numbers(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
         F.max("number").alias("max_value"),
         F.expr("sum(number * times) / sum(times) FILTER (WHERE number IS NOT NULL)").alias("mean_value"),
     )
+
+
+def distribution_shifts(rows: DataFrame, month: str, columns: Sequence[str]) -> DataFrame:
+    """Per month and double column, how far the distribution of its numbers lies from that of the month before.
+
+    ``distance`` is the Kolmogorov-Smirnov distance: the greatest difference between the two months in the share
+    of numbers up to some value. It is read off histograms of bounded size, so it can fall short of the exact one
+    by the share of one bin. It is null if the month before has no numbers.
+    """
+    histograms = (
+        rows.select(F.trunc(month, "month").alias(month), F.posexplode(F.array(*columns)).alias("place", "value"))
+        .where("value IS NOT NULL AND NOT isnan(value)")
+        .groupBy(month, "place", magnitude_block("value").alias("bin"))
+        .count()
+    )
+    # Each histogram is listed under its own month and, as the one before, under the next.
+    twice = f"stack(2, {month}, count, 0L, add_months({month}, 1), 0L, count) AS ({month}, now, before)"
+    pair = Window.partitionBy(month, "place")
+    now, before = (
+        F.try_divide(F.sum(side).over(pair.orderBy("bin")), F.sum(side).over(pair)) for side in ("now", "before")
+    )
+    return (
+        histograms.selectExpr("place", "bin", twice)
+        .withColumn("gap", F.abs(now - before))
+        .groupBy(month, "place")
+        .agg(F.sum("now").alias("numbers"), F.sum("before").alias("numbers_before"), F.max("gap").alias("distance"))
+        .where("numbers > 0")
+        .withColumn("place", F.get(F.lit(list(columns)), "place"))
+        .withColumnRenamed("place", "column_name")
+    )

@@ -46,4 +46,5 @@ def with_calendar(rows: DataFrame, dim_date: DataFrame, *attributes: str) -> Dat
 
 
 def build_dim_date(run: Run) -> int:
+    """Replace ``dim_date`` by the days of the run's calendar."""
     return run.publish(DIM_DATE, calendar_days(run.lake.spark, *run.calendar))

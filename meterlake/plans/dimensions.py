@@ -1,4 +1,4 @@
-"""The currency and economy dimensions."""
+"""The zone, currency and economy dimensions."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from meterlake.functions.keys import text_key
 from meterlake.operators.dedup import latest_per_key
 from meterlake.plans.run import Run
 from meterlake.plans.silver import current_figures
-from meterlake.plans.tables import DIM_CURRENCY, DIM_GDP_COUNTRY
+from meterlake.plans.tables import DIM_CURRENCY, DIM_GDP_COUNTRY, DIM_ZONE
 from meterlake.sources.fx_csv import PAIR, fx_quotes
 from meterlake.sources.gdp_json import RECORD_ORDER, gdp_records
 from meterlake.sources.lakehouse import Table
@@ -43,11 +43,18 @@ def economies(records: DataFrame) -> DataFrame:
     return newest.select(text_key("country_code").alias("country_key"), "country_code", "country_name", *spans)
 
 
+def build_dim_zone(run: Run) -> int:
+    """Replace the zone dimension, from which reports take names and boroughs."""
+    return run.publish(DIM_ZONE, run.inputs.zones)
+
+
 def build_dim_currency(run: Run) -> int:
+    """Replace the currency dimension. It covers all downloads, not only the trailing year."""
     return _publish_with_unique_key(run, DIM_CURRENCY, currencies(fx_quotes(run.inputs.fx_downloads)))
 
 
 def build_dim_gdp_country(run: Run) -> int:
+    """Replace the economy dimension."""
     return _publish_with_unique_key(run, DIM_GDP_COUNTRY, economies(gdp_records(run.inputs.gdp_responses)))
 
 

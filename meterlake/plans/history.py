@@ -58,8 +58,12 @@ def update_rates(run: Run, downloads: DataFrame) -> DataFrame:
     pairs = downloads.selectExpr("currency AS base_currency", "currency_denom AS target_currency").distinct()
     rates = lake.read(FX_HISTORY).where(in_trailing_year(run.as_of)).join(pairs, list(PAIR), "left_semi")
     series = run.stamp(daily_rates(run.stamp(rates.select(*RATE_KEY, "exchange_rate"), INGESTED_AT)), CLEANED_AT)
-    changes = materialize(changed_days(series, lake.read(SILVER_FX) if lake.exists(SILVER_FX) else series.limit(0)))
-    lake.upsert(SILVER_FX, changes.drop("change_type"))
+    if lake.exists(SILVER_FX):
+        changes = materialize(changed_days(series, lake.read(SILVER_FX)))
+        lake.upsert(SILVER_FX, changes.drop("change_type"))
+    else:
+        run.publish(SILVER_FX, series)
+        changes = lake.read(SILVER_FX).withColumn("change_type", F.lit("inserted"))
     return changes.drop(*AUDIT_COLUMNS)
 
 
@@ -86,7 +90,13 @@ def gdp_as_known_at(versions: DataFrame, moment: datetime) -> DataFrame:
     return versions.where(in_force).select(*FIGURE_KEY, "gdp_usd")
 
 
+def build_fx_history(run: Run) -> int:
+    """Replace ``fx_history`` by the newest quotes in all saved downloads."""
+    return run.publish(FX_HISTORY, winning_quotes(fx_quotes(run.inputs.fx_downloads)))
+
+
 def build_gdp_history(run: Run) -> int:
+    """Replace ``gdp_history`` by the versions in all saved answers."""
     return run.publish(GDP_HISTORY, gdp_versions(gdp_records(run.inputs.gdp_responses)))
 
 

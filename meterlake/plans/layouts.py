@@ -14,6 +14,8 @@ from meterlake.plans.trip_rules import CITY, layout_of
 from meterlake.sources.raw import RawInputs
 from meterlake.sources.schemas import COORDINATES, DROPOFF, PICKUP
 
+UNIFIED_COLUMNS = ("layout", *TRIP_COLUMNS, *COORDINATES)
+
 
 def unify_layouts(*sources: DataFrame) -> DataFrame:
     """The valid trips of all sources, each judged by the rules of its own ``layout``, which its columns reveal."""
@@ -28,7 +30,8 @@ def with_zones(geo_trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def build_unified_trips(run: Run) -> int:
-    trips = unify_layouts(run.inputs.trips, run.inputs.geo_trips).select("layout", *TRIP_COLUMNS, *COORDINATES)
+    """Replace the table that holds the valid trips of both layouts."""
+    trips = unify_layouts(run.inputs.trips, run.inputs.geo_trips).select(*UNIFIED_COLUMNS)
     return run.publish(SILVER_TRIPS_ALL, run.stamp(trips, CLEANED_AT))
 
 
@@ -36,7 +39,7 @@ def trips_unified_layouts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the valid trips of both layouts in one table, and return it."""
     run = Run.open(spark, input_dir)
     build_unified_trips(run)
-    return run.lake.read(SILVER_TRIPS_ALL).drop(CLEANED_AT)
+    return run.lake.read(SILVER_TRIPS_ALL).select(*UNIFIED_COLUMNS)
 
 
 def trips_geo_zone_backfill(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.dedup import latest_per_key
 from meterlake.operators.frames import literal_rows, row_counts
-from meterlake.plans import bronze, gold, silver
+from meterlake.plans import bronze, gold, silver, tables
 from meterlake.plans.run import DEFAULT_AS_OF, DEFAULT_CALENDAR, Run, run_together
 from meterlake.sources.lakehouse import DEFAULT_FORMAT, Lakehouse, Table
 
@@ -24,8 +24,14 @@ _LOG_COLUMNS = "refresh_no int, attempt int, settings string, layer string, tabl
 
 _LAYERS = {"bronze": bronze.STEPS, "silver": silver.STEPS, "gold": gold.STEPS}
 LAYER_OF = {table: layer for layer, steps in _LAYERS.items() for table in steps}
-# The steps of a stage are independent of each other, and read only the tables of earlier stages.
-_STAGES = (bronze.STEPS, silver.STEPS, *({table: step} for table, step in gold.STEPS.items()))
+STEPS = bronze.STEPS | silver.STEPS | gold.STEPS
+# The tables of a stage are independent of each other, and built only from those of earlier stages.
+_STAGES = (
+    (tables.BRONZE_TRIPS, tables.BRONZE_GDP, tables.BRONZE_FX, tables.DIM_DATE),
+    (tables.SILVER_TRIPS, tables.SILVER_TRIPS_GEO, tables.SILVER_GDP, tables.SILVER_FX),
+    (tables.FACT_DAILY,),
+    (tables.FACT_ENRICHED,),
+)
 
 
 @dataclass(frozen=True)
@@ -43,7 +49,7 @@ class _Attempt:
     def build_all_but(self, finished: set[str]) -> DataFrame:
         self.record()
         for stage in _STAGES:
-            run_together(self.run, {t: step for t, step in stage.items() if t.name not in finished}, self.record)
+            run_together(self.run, {table: STEPS[table] for table in stage if table.name not in finished}, self.record)
         silver.report_quality(self.run.lake)
         gold.report_quality(self.run.lake)
         return _built_tables(self.run.lake, self.refresh_no)

@@ -36,16 +36,14 @@ from meterlake.sources.fx_csv import PAIR
 from meterlake.sources.gdp_json import RECORD_ORDER
 from meterlake.sources.lakehouse import Lakehouse
 from meterlake.sources.parquet import require_schema_in_every_file
-from meterlake.sources.schemas import COORDINATES, DROPOFF, PICKUP, ROUTE
+from meterlake.sources.schemas import CHARGES, COORDINATES, DROPOFF, PICKUP, ROUTE
 
 # The published columns of the two trip tables and of the rate series.
 _RIDE = ("vendorid", PICKUP, DROPOFF, "pickup_date", "pickup_hour", "passenger_count", "trip_distance")
-_PAYMENT = ("payment_type", "payment_type_desc", "fare_amount")
-_CHARGES = ("extra", "mta_tax", "tip_amount", "tolls_amount")
-_SURCHARGES = ("improvement_surcharge", "congestion_surcharge", "airport_fee")
+_PAYMENT = ("payment_type", "payment_type_desc")
 _OUTCOME = ("total_amount", "trip_duration_minutes", "trip_type")
-TRIP_COLUMNS = (*_RIDE, "ratecodeid", "store_and_fwd_flag", *ROUTE, *_PAYMENT, *_CHARGES, *_SURCHARGES, *_OUTCOME)
-GEO_TRIP_COLUMNS = (*_RIDE, *COORDINATES, *_PAYMENT, "tip_amount", "tolls_amount", *_OUTCOME)
+TRIP_COLUMNS = (*_RIDE, "ratecodeid", "store_and_fwd_flag", *ROUTE, *_PAYMENT, *CHARGES, *_OUTCOME)
+GEO_TRIP_COLUMNS = (*_RIDE, *COORDINATES, *_PAYMENT, "fare_amount", "tip_amount", "tolls_amount", *_OUTCOME)
 RATE_COLUMNS = ("exchange_rate", "exchange_rate_filled", "exchange_rate_7d_avg")
 
 

@@ -19,15 +19,16 @@ BRONZE_GDP = Table("bronze_gdp")
 BRONZE_FX = Table("bronze_fx", RATE_KEY)
 
 SILVER_TRIPS = Table("silver_trips", partition="file_month")
-SILVER_TRIPS_GEO = Table("silver_trips_geo")
-SILVER_TRIPS_ALL = Table("silver_trips_all_layouts")
+SILVER_TRIPS_GEO = Table("silver_trips_geo", partition="pickup_year", partition_from="year(pickup_date)")
+SILVER_TRIPS_ALL = Table("silver_trips_all_layouts", partition="layout")
 SILVER_GDP = Table("silver_gdp", FIGURE_KEY)
 SILVER_FX = Table("silver_fx", RATE_KEY, "rate_quarter", "trunc(date, 'quarter')")
-QUARANTINE_TRIPS = Table("quarantine_trips")
+QUARANTINE_TRIPS = Table("quarantine_trips", partition="file_year", partition_from="year(file_month)")
 FX_HISTORY = Table("fx_history", RATE_KEY, "rate_year", "year(date)")
 GDP_HISTORY = Table("gdp_history", (*FIGURE_KEY, "version_no"))
 
 DIM_DATE = Table("dim_date", ("date_id",))
+DIM_ZONE = Table("dim_zone", ("locationid",))
 DIM_CURRENCY = Table("dim_currency", ("currency_key",))
 DIM_GDP_COUNTRY = Table("dim_gdp_country", ("country_key",))
 FACT_DAILY = Table("fact_taxi_daily", FACT_GRAIN, "pickup_year", "year(pickup_date)")

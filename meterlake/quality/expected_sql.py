@@ -3,6 +3,7 @@
 from meterlake.plans.expected_sql import (
     BRONZE_TRIPS_SQL,
     CALENDAR_SQL,
+    FX_HISTORY_SQL,
     FX_LINES_SQL,
     RAW_GEO_TRIPS_SQL,
     SILVER_FX_SQL,
@@ -95,6 +96,35 @@ SELECT *, least(reversals, charges) AS matched, least(reversals, charges) * amou
 FROM sides WHERE reversals > 0
 """
 
+CHARGE_MISMATCHES_SQL = f"""
+WITH trips AS (
+    SELECT *, total_amount - list_sum([0, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+                                       congestion_surcharge, airport_fee]) AS rest
+    FROM ({VALID_TRIPS_SQL})
+)
+SELECT file_month, vendorid, count(*) AS trips, count(*) FILTER (WHERE round(rest, 2) <> 0) AS mismatched_trips,
+       coalesce(sum(rest) FILTER (WHERE round(rest, 2) <> 0), 0) AS unexplained_amount
+FROM trips GROUP BY file_month, vendorid
+"""
+
+FILE_DRIFT_SQL = f"""
+WITH cells AS MATERIALIZED (
+    SELECT date_trunc('month', file_month)::DATE AS file_month, column_name,
+           floor(sign(cell) * ln(1 + abs(cell)) * 64) AS bin
+    FROM ({VALID_TRIPS_SQL})
+    UNPIVOT (cell FOR column_name IN (passenger_count, trip_distance, trip_duration_minutes, fare_amount, tip_amount))
+), months AS (
+    SELECT file_month, column_name, list(bin) AS bins FROM cells GROUP BY ALL
+)
+SELECT now.file_month, now.column_name, len(now.bins) AS numbers, coalesce(len(prior.bins), 0) AS numbers_before,
+       list_max([abs(len([b FOR b IN now.bins IF b <= edge]) / len(now.bins)
+                     - len([b FOR b IN prior.bins IF b <= edge]) / len(prior.bins))
+                 FOR edge IN list_distinct(now.bins || prior.bins)]) AS distance,
+       distance > 0.05 AND distance > 1.95 * sqrt(1 / numbers + 1 / numbers_before) AS has_shifted
+FROM months now
+LEFT JOIN months prior ON prior.column_name = now.column_name AND prior.file_month + INTERVAL 1 MONTH = now.file_month
+"""
+
 STALE_FACT_RECONCILIATION_SQL = f"""
 WITH bronze AS (
     SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month, count(*) AS bronze_rows
@@ -166,3 +196,28 @@ SELECT base_currency, target_currency, min(date) AS date_from, max(date) AS date
        max(exchange_rate_filled) AS carried_rate, max(tomorrow) AS next_rate
 FROM gaps GROUP BY base_currency, target_currency, island HAVING count(*) >= 4
 """
+
+RATE_REVISIONS_SQL = f"""
+WITH fetches AS (
+    FROM ({FX_LINES_SQL}) WHERE date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY base_currency, target_currency, date, fetched_at
+                               ORDER BY download_id DESC, line_no DESC) = 1
+)
+SELECT base_currency, target_currency, date, fetched_at AS revised_at, lag(exchange_rate) OVER day AS previous_rate,
+       exchange_rate, (exchange_rate - previous_rate) / nullif(previous_rate, 0) * 100 AS change_pct
+FROM fetches WINDOW day AS (PARTITION BY base_currency, target_currency, date ORDER BY fetched_at)
+QUALIFY row_number() OVER day > 1 AND exchange_rate IS DISTINCT FROM previous_rate
+"""
+
+CROSS_RATES_SQL = f"""
+WITH rates AS MATERIALIZED (FROM ({FX_HISTORY_SQL}) WHERE exchange_rate > 0), compared AS (
+    SELECT direct.base_currency AS currency_code, date_trunc('month', direct.date)::DATE AS rate_month,
+           100 * abs(direct.exchange_rate * dollar.exchange_rate / euro.exchange_rate - 1) AS deviation
+    FROM rates direct JOIN rates euro USING (base_currency, date) JOIN rates dollar USING (date)
+    WHERE direct.target_currency = 'USD' AND euro.target_currency = 'EUR'
+      AND dollar.base_currency = 'USD' AND dollar.target_currency = 'EUR'
+)
+SELECT currency_code, rate_month, count(*) AS days_compared, count(*) FILTER (WHERE deviation > 1) AS days_off,
+       max(deviation) AS worst_deviation_pct
+FROM compared GROUP BY currency_code, rate_month
+"""

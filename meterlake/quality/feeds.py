@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.series import null_runs
+from meterlake.functions.clock import month_start
+from meterlake.functions.numbers import growth_pct
+from meterlake.operators.dedup import latest_per_key, value_versions
+from meterlake.operators.series import along, null_runs
 from meterlake.plans import views
 from meterlake.plans.silver import latest_growth, rate_gaps
-from meterlake.sources.fx_csv import PAIR, line_date, line_rate, with_lines
+from meterlake.plans.tables import RATE_KEY
+from meterlake.sources.fx_csv import LINE_ORDER, PAIR, fx_quotes, line_date, line_rate, with_lines
 from meterlake.sources.gdp_json import gdp_pages
 from meterlake.sources.raw import RawInputs
 
@@ -76,6 +80,42 @@ def stale_runs(series: DataFrame, tolerated_days: int = LONG_WEEKEND_DAYS) -> Da
     return runs.withColumnsRenamed({"value_before": "carried_rate", "value_after": "next_rate"})
 
 
+def rate_revisions(quotes: DataFrame) -> DataFrame:
+    """Each fetch that changed, withdrew or first gave the rate of a date that an earlier fetch had covered."""
+    fetched_at, *within_fetch = LINE_ORDER
+    per_fetch = latest_per_key(quotes, [*RATE_KEY, fetched_at], within_fetch)
+    rate = F.col("exchange_rate")
+    return (
+        value_versions(per_fetch, RATE_KEY, fetched_at, "exchange_rate")
+        .withColumn("previous_rate", F.lag(rate).over(along(RATE_KEY, "valid_from")))
+        .where("version_no > 1")
+        .selectExpr(*RATE_KEY, "valid_from AS revised_at", "previous_rate", "exchange_rate")
+        .withColumn("change_pct", growth_pct(rate, F.col("previous_rate")))
+    )
+
+
+def cross_rate_deviations(history: DataFrame, tolerated_pct: float = 1.0) -> DataFrame:
+    """Per currency and month, how far its dollar rates lie from what its and the dollar's euro rates imply."""
+    rates = history.where("exchange_rate > 0 AND target_currency IN ('EUR', 'USD')")
+    dollars = rates.where(views.DOLLARS_PER_EURO).selectExpr("date", "exchange_rate AS dollars_per_euro")
+    quoted = rates.groupBy(F.col("base_currency").alias("currency_code"), "date").agg(
+        F.expr("max(exchange_rate) FILTER (WHERE target_currency = 'EUR') AS per_euro"),
+        F.expr("max(exchange_rate) FILTER (WHERE target_currency = 'USD') AS per_dollar"),
+    )
+    deviation = F.abs(growth_pct(F.col("per_dollar"), F.expr("per_euro / dollars_per_euro")))
+    return (
+        quoted.dropna()
+        # One narrow row per day of one rate series.
+        .join(F.broadcast(dollars), "date")
+        .groupBy("currency_code", month_start("date").alias("rate_month"))
+        .agg(
+            F.count("*").alias("days_compared"),
+            F.count_if(deviation > tolerated_pct).alias("days_off"),
+            F.max(deviation).alias("worst_deviation_pct"),
+        )
+    )
+
+
 def gdp_response_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which GDP requests failed or lack pages, and so have to be fetched again."""
     return audit_requests(RawInputs(spark, input_dir).gdp_responses)
@@ -99,3 +139,13 @@ def fx_gap_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def fx_stale_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where a filled rate was carried for longer than a long weekend."""
     return stale_runs(views.daily_rates(spark, input_dir))
+
+
+def fx_rate_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every change to a rate that had already been published, which explains why converted revenue moved."""
+    return rate_revisions(fx_quotes(RawInputs(spark, input_dir).fx_downloads))
+
+
+def fx_cross_rate_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether converting through the euro gives the same as the direct dollar rate, where there is one."""
+    return cross_rate_deviations(views.rate_history(spark, input_dir))

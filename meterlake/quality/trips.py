@@ -11,14 +11,19 @@ from meterlake.functions.clock import month_number
 from meterlake.operators.dedup import latest_per_key
 from meterlake.operators.frames import nan_to_null
 from meterlake.operators.order_statistics import stratified_sample
-from meterlake.operators.profile import profile_numbers
+from meterlake.operators.profile import distribution_shifts, profile_numbers
 from meterlake.operators.validation import count_valid, keep_invalid, rule_failures, with_rejection_rate
 from meterlake.plans import views
 from meterlake.plans.run import DEFAULT_CALENDAR, Run
 from meterlake.plans.tables import QUARANTINE_TRIPS
 from meterlake.plans.trip_rules import GEO_LAYOUT, ZONE_LAYOUT
 from meterlake.sources.raw import RawInputs
-from meterlake.sources.schemas import DROPOFF, PICKUP, ROUTE, TRIP_IDENTITY
+from meterlake.sources.schemas import CHARGES, DROPOFF, PICKUP, ROUTE, TRIP_IDENTITY
+
+_HALF_A_CENT = 0.005
+_WATCHED_MEASURES = ("passenger_count", "trip_distance", "trip_duration_minutes", "fare_amount", "tip_amount")
+# The factor in the Kolmogorov-Smirnov distance that two samples of one distribution exceed once in a thousand times.
+_KS_ONE_IN_A_THOUSAND = 1.95
 
 
 def one_record_per_trip(trips: DataFrame) -> DataFrame:
@@ -61,6 +66,30 @@ def late_arrivals(trips: DataFrame, calendar: tuple[date, date] = DEFAULT_CALEND
     )
 
 
+def charge_mismatches(trips: DataFrame) -> DataFrame:
+    """Per monthly file and vendor, the valid trips whose total is a cent or more off the sum of their charges.
+
+    A missing charge counts as zero, so a lost fare shows as an amount that nothing explains.
+    """
+    unexplained = F.expr(f"total_amount - ({' + '.join(f'zeroifnull({charge})' for charge in CHARGES)})")
+    mismatched = F.abs(unexplained) > _HALF_A_CENT
+    return trips.groupBy("file_month", "vendorid").agg(
+        F.count("*").alias("trips"),
+        F.count_if(mismatched).alias("mismatched_trips"),
+        F.sum(F.when(mismatched, unexplained).otherwise(0)).alias("unexplained_amount"),
+    )
+
+
+def file_drift(trips: DataFrame, least_shift: float = 0.05) -> DataFrame:
+    """Per monthly file and measure, how far the valid trips' distribution moved since the file before.
+
+    It ``has_shifted`` if the distance is both larger than ``least_shift`` and more than chance would explain.
+    """
+    by_chance = _KS_ONE_IN_A_THOUSAND * F.expr("sqrt(1 / numbers + try_divide(1, numbers_before))")
+    shifts = distribution_shifts(trips, "file_month", _WATCHED_MEASURES)
+    return shifts.withColumn("has_shifted", F.col("distance") > F.greatest(by_chance, F.lit(least_shift)))
+
+
 def inspection_sample(trips: DataFrame, size: int = 50, seed: int = 42) -> DataFrame:
     """A repeatable sample of every monthly file and payment type, weighted so that it adds up to all trips."""
     strata = ["file_month", "payment_type"]
@@ -107,6 +136,16 @@ def trip_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return profile_numbers(trips, ["file_month"], [name for name, kind in trips.dtypes if kind == "double"])
 
 
+def trip_file_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which monthly files differ from the one before, as after a change of tariff, unit or meter."""
+    return file_drift(views.trips(spark, input_dir))
+
+
+def trip_charge_mismatches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which vendors send totals that their charges do not add up to, and how much revenue that concerns."""
+    return charge_mismatches(views.trips(spark, input_dir))
+
+
 def trip_late_arrivals(spark: SparkSession, input_dir: str) -> DataFrame:
     """How late trips arrive, and so how far back each monthly load restates the fact."""
     return late_arrivals(views.trips(spark, input_dir))

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.operators.frames import checkpointed
 from meterlake.operators.joins import join_null_safe
 from meterlake.session import scratch_path
 from meterlake.sources.files import full_path, matching_paths
@@ -92,22 +93,27 @@ class Lakehouse:
             self.spark.catalog.setCurrentDatabase(previous)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace all that the table holds, and return the row count, which is taken during the write.
+        """Replace all that the table holds, and return the row count, which is taken on the way.
 
-        The catalog lists the table again only once the write has succeeded.
+        If the rows cannot be computed, the earlier table stays as it was.
         """
-        written = Observation()
-        counted = table.with_partition(rows).observe(written, F.count("*").alias("rows"))
-        self._writer(table, counted).saveAsTable(
-            self.full_name(table), mode="overwrite", path=self.path(table), partitionOverwriteMode="static"
-        )
-        return written.get["rows"]
+        counted = Observation()
+        rows = table.with_partition(rows).observe(counted, F.count("*").alias("rows"))
+        if self.storage_format not in _PLAIN_FORMATS or not self.exists(table):
+            self._create(table, rows)
+        elif table.partition and set(rows.dtypes) == set(self.spark.table(self.full_name(table)).dtypes):
+            self.replace_partitions(table, rows, expected=self._partitions(table))
+        else:
+            # Spark removes the old files before it runs the query, so the query has to be finished by then.
+            self._create(table, checkpointed(rows))
+        return counted.get["rows"]
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table, which is created if need be."""
         if self.exists(table):
             self._writer(table, table.with_partition(rows)).saveAsTable(self.full_name(table), mode="append")
         else:
-            self.replace(table, rows)
+            self._create(table, table.with_partition(rows))
 
     def replace_partitions(self, table: Table, rows: DataFrame, expected: Iterable[Any] = ()) -> list[Any]:
         """Replace the partitions in which ``rows`` fall, leave the others alone, and return the replaced ones.
@@ -116,17 +122,16 @@ class Lakehouse:
         computed from the table itself. Partitions that are ``expected`` but receive no rows are emptied.
         """
         written = Observation()
-        rows = table.with_partition(rows)
-        observed = rows.observe(written, F.collect_set(table.partition).alias("partitions"))
+        rows = table.with_partition(rows).observe(written, F.collect_set(table.partition).alias("partitions"))
         if not self.exists(table):
-            self.replace(table, observed)
+            self._create(table, rows)
             return list(written.get["partitions"])
 
-        self._writer(table, observed).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
+        self._writer(table, rows).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
         if self.storage_format in _PLAIN_FORMATS:
             self.spark.catalog.recoverPartitions(self.full_name(table))
         replaced = list(written.get["partitions"])
-        for partition in set(expected).difference(replaced):
+        for partition in set(map(str, expected)).difference(map(str, replaced)):
             self._empty_partition(table, partition, len(rows.columns) - 1)
         self.spark.catalog.refreshTable(self.full_name(table))
         return replaced
@@ -155,6 +160,12 @@ class Lakehouse:
         finally:
             updates.unpersist()
 
+    def _create(self, table: Table, rows: DataFrame) -> None:
+        """The catalog lists the table only once the write has succeeded."""
+        self._writer(table, rows).saveAsTable(
+            self.full_name(table), mode="overwrite", path=self.path(table), partitionOverwriteMode="static"
+        )
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         if not table.partition:
             return rows.write.format(self.storage_format)
@@ -167,10 +178,13 @@ class Lakehouse:
         """Gather each partition into few files. Unlike a repartition, a rebalance splits large ones."""
         return table.with_partition(rows).hint("rebalance", table.partition)
 
-    def _empty_partition(self, table: Table, partition: Any, data_columns: int) -> None:
+    def _partitions(self, table: Table) -> list[str]:
+        return [path.rpartition("=")[2] for path in matching_paths(self.spark, f"{self.path(table)}/*=*")]
+
+    def _empty_partition(self, table: Table, partition: str, data_columns: int) -> None:
         nothing = f"SELECT {', '.join(['NULL'] * data_columns)} WHERE false"
         target = f"{self.full_name(table)} PARTITION (`{table.partition}` = {{value}})"
-        self.spark.sql(f"INSERT OVERWRITE {target} {nothing}", value=str(partition))
+        self.spark.sql(f"INSERT OVERWRITE {target} {nothing}", value=partition)
 
     def _register_stored_tables(self) -> None:
         """List the completely written tables of an earlier application, whose catalog may not have outlived it."""
@@ -185,7 +199,7 @@ class Lakehouse:
                 if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                     raise
                 continue
-            if self.storage_format in _PLAIN_FORMATS and matching_paths(self.spark, f"{self.path(table)}/*=*"):
+            if self.storage_format in _PLAIN_FORMATS and self._partitions(table):
                 self.spark.catalog.recoverPartitions(self.full_name(table))
 
 

@@ -8,6 +8,17 @@ PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 ROUTE = ("pulocationid", "dolocationid")
 COORDINATES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+# The parts of total_amount.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+)
 # Trip records carry no id. Records that agree in these columns describe the same trip.
 TRIP_IDENTITY = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 

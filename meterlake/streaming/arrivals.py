@@ -14,8 +14,7 @@ from meterlake.sources.lakehouse import Lakehouse, Table
 
 StartStream = Callable[[Lakehouse, DataFrame], StreamingQuery]
 
-# The parts of a replay that arrive before the stream is stopped, and those that arrive after.
-_SHIFTS = ((0, 1), (2,))
+_BATCHES = 3
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = 2**38) -> DataFrame:
@@ -23,19 +22,22 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType, batch_b
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay(lake: Lakehouse, recorded: DataFrame, unit: str, start: StartStream, table: Table) -> DataFrame:
-    """Feed recorded rows, unchanged, through a streaming job, and return the table that it keeps.
+def replay(lake: Lakehouse, recorded: DataFrame, arrival: str, start: StartStream, table: Table) -> DataFrame:
+    """Feed all recorded rows, unchanged, through a streaming job, and return the table that it keeps.
 
-    This rehearses a job before it goes live. Rows with the same ``unit`` arrive together, but otherwise out
-    of order and in several batches, and on the way the job is stopped and restarted from its checkpoint.
+    This rehearses a job before it goes live. The months of the ``arrival`` column, which is never null, are
+    dealt out to three batches and so come out of order. Before the last batch, the job is stopped and
+    restarted from its checkpoint.
     """
     landing = scratch_path(lake.spark, "landing")
-    part = F.pmod(F.xxhash64(unit), F.lit(sum(map(len, _SHIFTS))))
-    for shift in _SHIFTS:
+    month = F.trunc(F.col(arrival).cast("date"), "month")
+    months = recorded.agg(F.array_sort(F.collect_set(month))).first()[0]
+    *early, last = (recorded.where(month.isin(months[turn::_BATCHES])) for turn in range(_BATCHES))
+    for batches in (early, [last]):
         query = None
         try:
-            for number in shift:
-                recorded.where(part == number).write.parquet(landing, mode="append")
+            for batch in batches:
+                batch.write.parquet(landing, mode="append")
                 query = query or start(lake, arriving_files(lake.spark, landing, recorded.schema))
                 query.processAllAvailable()
         finally:

@@ -3,10 +3,12 @@
 import pytest
 
 from meterlake.analytics import expected_sql as analytics_sql
-from meterlake.jobs import JOBS
+from meterlake.cli import main
+from meterlake.jobs import JOBS, STORED_REPORTS, stored_report
 from meterlake.models import expected_sql as models_sql
 from meterlake.plans import expected_sql as plans_sql
 from meterlake.quality import expected_sql as quality_sql
+from meterlake.sources.lakehouse import Lakehouse
 from meterlake.streaming import expected_sql as streaming_sql
 from tests.comparison import assert_same_rows, run_sql, values
 
@@ -40,6 +42,8 @@ STATEMENTS = {
     "trip_quarantine": quality_sql.QUARANTINE_SQL,
     "trip_dedup": quality_sql.DISTINCT_TRIPS_SQL,
     "trip_column_profile": quality_sql.COLUMN_PROFILE_SQL,
+    "trip_file_drift": quality_sql.FILE_DRIFT_SQL,
+    "trip_charge_mismatches": quality_sql.CHARGE_MISMATCHES_SQL,
     "trip_late_arrivals": quality_sql.LATE_ARRIVALS_SQL,
     "trip_reversal_matching": quality_sql.REVERSALS_SQL,
     "gdp_response_audit": quality_sql.REQUEST_AUDIT_SQL,
@@ -47,6 +51,8 @@ STATEMENTS = {
     "fx_download_audit": quality_sql.DOWNLOAD_AUDIT_SQL,
     "fx_gap_report": quality_sql.RATE_GAPS_SQL,
     "fx_stale_runs": quality_sql.STALE_RUNS_SQL,
+    "fx_rate_revisions": quality_sql.RATE_REVISIONS_SQL,
+    "fx_cross_rate_check": quality_sql.CROSS_RATES_SQL,
     "layer_reconciliation": quality_sql.STALE_FACT_RECONCILIATION_SQL,
     "dim_date_coverage": quality_sql.CALENDAR_COVERAGE_SQL,
     "zone_daily_series": analytics_sql.ZONE_DAYS_SQL,
@@ -122,3 +128,22 @@ def test_dimension_agrees_with_its_sql_and_keeps_its_keys(spark, odd_input, name
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_input(spark, empty_input, name):
     assert len(JOBS[name](spark, empty_input).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.fixture(scope="module")
+def stored_lake(spark, odd_input):
+    lake = Lakehouse.scratch(spark)
+    options = ["--input", odd_input, "--namespace", lake.namespace, "--log-level", "WARNING"]
+    main(["refresh", *options])
+    main(["build", "dim_zone", "fx_history", "silver_trips_all_layouts", *options])
+    return lake
+
+
+@pytest.mark.parametrize("name", STORED_REPORTS)
+def test_report_on_stored_tables_agrees_with_the_same_sql(stored_lake, odd_input, name):
+    assert_same_rows(stored_report(stored_lake, name), run_sql(STATEMENTS[name], odd_input))
+
+
+def test_a_report_names_the_tables_that_it_lacks(lake):
+    with pytest.raises(LookupError, match="silver_trips and dim_zone"):
+        stored_report(lake, "borough_flows")

@@ -46,6 +46,22 @@ def test_a_failed_partition_write_changes_nothing(lake):
     assert values(lake.read(SPLIT)) == [(1, 1, "a")]
 
 
+@pytest.mark.parametrize("table", [FLAT, SPLIT], ids=lambda table: table.name)
+def test_a_failed_replacement_keeps_the_earlier_table(lake, table):
+    lake.replace(table, rows(lake, (1, 1, "a"), (20, 1, "b")))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        lake.replace(table, failing(lake))
+    assert values(lake.read(table), "label") == ["a", "b"]
+
+
+@pytest.mark.parametrize("table", [FLAT, SPLIT], ids=lambda table: table.name)
+def test_a_table_can_be_replaced_by_no_rows_and_by_other_columns(lake, table):
+    lake.replace(table, rows(lake, (1, 1, "a")))
+    assert lake.replace(table, rows(lake)) == lake.read(table).count() == 0
+    assert lake.replace(table, rows(lake, (8, 1, "b")).withColumn("code", F.lit("text"))) == 1
+    assert values(lake.read(table)) == [(8, "text", "b")]
+
+
 def test_an_expected_partition_without_rows_is_emptied(lake):
     lake.replace(SPLIT, rows(lake, (1, 1, "a"), (8, 1, "b"), (15, 1, "c")))
     assert lake.replace_partitions(SPLIT, rows(lake, (9, 1, "d")), expected=[0, 1]) == [1]

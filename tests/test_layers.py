@@ -92,10 +92,12 @@ def test_the_silver_layer_is_built_from_stored_bronze_and_stamped_once(new_run,
     assert all(text in reports.text for text in ("33.3", "Latest GDP growth", "Days without a rate"))
 
 
-def test_silver_gdp_is_stored_in_order_with_growth_across_missing_years(new_run, lake):
+@pytest.mark.parametrize("builds", [1, 2])
+def test_silver_gdp_is_stored_in_order_with_growth_across_missing_years(new_run, lake, builds):
     run = new_run(**ALL_SOURCES)
     bronze.load_gdp(run)
-    silver.build_gdp(run)
+    for _ in range(builds):
+        silver.build_gdp(run)
     columns = ["country_code", "year", "gdp_usd_billions", "yoy_growth_pct"]
     files = [pq.read_table(path, columns=columns) for path in stored_files(lake, tables.SILVER_GDP)]
     in_stored_order = [tuple(row.values()) for rows in files for row in rows.to_pylist()]
