@@ -1,9 +1,14 @@
-"""Looking at folders on whichever file system the session can reach."""
+"""Folders on whichever file system the session can reach."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from meterlake.session import scratch_path
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern; none if it matches nothing."""
@@ -17,6 +22,19 @@ def full_path(spark: SparkSession, name: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, uniquely named folder that all executors can reach, and remove it when the block ends."""
+    name = scratch_path(spark, "working")
+    file_system, path = _locate(spark, name)
+    if file_system.exists(path) or not file_system.mkdirs(path):
+        raise OSError(f"Could not make the new folder {name}.")
+    try:
+        yield name
+    finally:
+        file_system.delete(path, True)
+
+
 def _locate(spark: SparkSession, name: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(name))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

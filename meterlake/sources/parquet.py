@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import types as T
 from meterlake.functions.clock import utc_wall_clock
 from meterlake.operators.frames import literal_rows, nan_to_null, union_all
 
+_FEW_FILES = 64
+_FOOTER_THREADS = 16
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -45,26 +49,17 @@ def require_schema_in_every_file(rows: DataFrame) -> None:
 
 
 def group_by_schema(spark: SparkSession, uris: list[str]) -> list[list[str]]:
-    """Group the paths of Parquet files that have the same columns and types. Executors read the footers."""
-
-    def describe(batches):
-        # Self-contained, so that executors need pyarrow but not this package.
-        import pyarrow as pa
-        from pyarrow import fs, parquet
+    """Group the paths of Parquet files that have the same columns and types.
 
-        def columns(uri):
-            system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-            footer = parquet.read_metadata(path, filesystem=system)
-            return repr([(column.path, column.physical_type, str(column.logical_type)) for column in footer.schema])
-
-        for batch in batches:
-            yield batch.append_column("columns", pa.array(map(columns, batch["uri"].to_pylist()), pa.string()))
-
-    files = literal_rows(spark, [(uri,) for uri in uris], "uri string")
-    described = files.mapInArrow(describe, "uri string, columns string").select("uri", F.md5("columns"))
+    Executors read the footers. For many files that is one job with pyarrow. A few files, and those on a file
+    system that only Spark can reach, get a small job each.
+    """
+    forms = _footer_digests(spark, uris) if len(uris) > _FEW_FILES else {}
     groups: dict[str, list[str]] = {}
-    for uri, digest in described.collect():
-        groups.setdefault(digest, []).append(unquote(uri))
+    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
+        described = pool.map(lambda uri: forms.get(uri) or spark.read.parquet(unquote(uri)).schema.json(), uris)
+        for uri, form in zip(uris, described, strict=True):
+            groups.setdefault(form, []).append(unquote(uri))
     return list(groups.values())
 
 
@@ -83,6 +78,29 @@ def read_drifted(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     )
 
 
+def _footer_digests(spark: SparkSession, uris: list[str]) -> dict[str, str | None]:
+    """A digest of each file's columns and types; None if pyarrow cannot read it."""
+
+    def describe(batches):
+        # Self-contained, so that executors need pyarrow but not this package.
+        import pyarrow as pa
+        from pyarrow import fs, parquet
+
+        def columns(uri):
+            try:
+                system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+                footer = parquet.read_metadata(path, filesystem=system)
+            except (OSError, pa.ArrowException):
+                return None
+            return repr([(column.path, column.physical_type, str(column.logical_type)) for column in footer.schema])
+
+        for batch in batches:
+            yield batch.append_column("columns", pa.array(map(columns, batch["uri"].to_pylist()), pa.string()))
+
+    files = literal_rows(spark, [(uri,) for uri in uris], "uri string")
+    return dict(files.mapInArrow(describe, "uri string, columns string").select("uri", F.md5("columns")).collect())
+
+
 def _conformed(found: T.StructType, declared: T.StructField) -> Column:
     """The column of that name in any case, in the declared type; null if the file lacks it."""
     matches = [field for field in found if field.name.lower() == declared.name]

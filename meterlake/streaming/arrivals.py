@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,39 +10,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterlake.session import scratch_path
+from meterlake.sources.files import matching_paths, working_folder
 from meterlake.sources.lakehouse import Lakehouse, Table
 
-StartStream = Callable[[Lakehouse, DataFrame], StreamingQuery]
+# Takes the lakehouse, the arriving rows, and whether to stop once it has caught up.
+StartStream = Callable[[Lakehouse, DataFrame, bool], StreamingQuery]
 
-_BATCHES = 3
+_REPLAY_PARTS = 3
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = 2**38) -> DataFrame:
-    """The rows of Parquet files as they appear in a folder. A backlog is worked off ``batch_bytes`` at a time."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+def arriving_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 2000) -> DataFrame:
+    """The rows of Parquet files as they appear in a folder. A backlog is worked off in several batches."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(lake: Lakehouse, recorded: DataFrame, arrival: str, start: StartStream, table: Table) -> DataFrame:
     """Feed all recorded rows, unchanged, through a streaming job, and return the table that it keeps.
 
     This rehearses a job before it goes live. The months of the ``arrival`` column, which is never null, are
-    dealt out to three batches and so come out of order. Before the last batch, the job is stopped and
-    restarted from its checkpoint.
+    dealt out to three parts and so come out of order. The job works off two parts in two batches, stops, and
+    is restarted from its checkpoint for the third.
     """
-    landing = scratch_path(lake.spark, "landing")
+    spark = lake.spark
     month = F.trunc(F.col(arrival).cast("date"), "month")
     months = recorded.agg(F.array_sort(F.collect_set(month))).first()[0]
-    *early, last = (recorded.where(month.isin(months[turn::_BATCHES])) for turn in range(_BATCHES))
-    for batches in (early, [last]):
-        query = None
-        try:
-            for batch in batches:
-                batch.write.parquet(landing, mode="append")
-                query = query or start(lake, arriving_files(lake.spark, landing, recorded.schema))
-                query.processAllAvailable()
-        finally:
-            if query:
-                query.stop()
-    lake.spark.catalog.refreshTable(lake.full_name(table))
+    *early, last = (recorded.where(month.isin(months[turn::_REPLAY_PARTS])) for turn in range(_REPLAY_PARTS))
+    with working_folder(spark) as landing:
+        for parts in (early, [last]):
+            for part in parts:
+                part.write.parquet(landing, mode="append")
+            files_per_batch = math.ceil(len(matching_paths(spark, f"{landing}/*.parquet")) / len(parts))
+            start(lake, arriving_files(spark, landing, recorded.schema, files_per_batch), True).awaitTermination()
+    spark.catalog.refreshTable(lake.full_name(table))
     return lake.read(table)

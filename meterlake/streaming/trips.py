@@ -25,7 +25,9 @@ from meterlake.streaming.sinks import append_stream, update_stream
 LIVE_TRIPS = Table("live_silver_trips", partition="file_month")
 LIVE_RECORDS = Table("live_distinct_records")
 LIVE_FACT = Table("live_fact_taxi_daily", FACT_GRAIN, "pickup_year", "year(pickup_date)")
-LIVE_DEMAND = Table("live_zone_demand", ("pulocationid", "window_start"), "quarter", "trunc(window_start, 'quarter')")
+LIVE_DEMAND = Table(
+    "live_zone_demand", ("pulocationid", "window_start"), "quarter", "year(window_start) * 10 + quarter(window_start)"
+)
 LIVE_REVENUE = Table("live_hourly_revenue", ("hour_start",), "pickup_year", "year(hour_start)")
 
 

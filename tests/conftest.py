@@ -30,7 +30,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run in one with daylight-saving time.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

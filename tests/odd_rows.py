@@ -46,6 +46,7 @@ def _trips() -> list[dict]:
         trip("2024-11-03 00:55", 7200),
         *(trip(day) for day in ("2018-12-31 23:59:59.9", "2019-01-01", "2026-12-31 23:59", "2027-01-01")),
         trip("1969-12-31 23:59:58.5", 2),
+        trip("0001-01-01 00:40"),
         trip("2099-01-01"),
         # A file without a valid trip, and months whose fares no single tariff explains better than another.
         trip(file_month=date(2022, 12, 1), total_amount=0.0),

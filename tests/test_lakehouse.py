@@ -3,10 +3,12 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from meterlake.operators.frames import literal_rows, materialize
 from meterlake.session import session_settings, shared_folder
+from meterlake.sources.files import matching_paths, working_folder
 from meterlake.sources.lakehouse import Lakehouse, Table
 from tests.comparison import values
 
@@ -62,6 +64,19 @@ def test_a_table_can_be_replaced_by_no_rows_and_by_other_columns(lake, table):
     assert values(lake.read(table)) == [(8, "text", "b")]
 
 
+def test_tasks_that_die_halfway_neither_double_rows_nor_counts(spark, lake):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost executor made up for the test")
+
+    days = spark.range(600, numPartitions=2).selectExpr("int(id % 21) AS day")
+    table = Table("retried", partition="week", partition_from="int(day DIV 7)")
+    for _ in range(2):
+        assert lake.replace(table, days.mapInArrow(die_on_first_attempt, days.schema)) == 600
+        assert values(lake.read(table)) == values(days)
+
+
 def test_an_expected_partition_without_rows_is_emptied(lake):
     lake.replace(SPLIT, rows(lake, (1, 1, "a"), (8, 1, "b"), (15, 1, "c")))
     assert lake.replace_partitions(SPLIT, rows(lake, (9, 1, "d")), expected=[0, 1]) == [1]
@@ -102,6 +117,13 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark, lake):
     assert all(folder in path for path in [lake.location, *materialize(spark.range(3)).inputFiles()])
 
 
+def test_a_working_folder_takes_only_itself_away(spark):
+    neighbour = materialize(spark.range(3))
+    with working_folder(spark) as folder:
+        neighbour.write.parquet(f"{folder}/copy")
+    assert matching_paths(spark, folder) == [] and neighbour.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_temporary_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

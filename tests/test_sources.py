@@ -107,9 +107,11 @@ def test_the_strict_reader_names_every_column_that_does_not_fit(spark, tmp_path)
         read_declared(spark, str(tmp_path), schemas.TRIPS)
 
 
-def test_a_column_that_only_one_file_lacks_is_noticed(spark, tmp_path):
+@pytest.mark.parametrize("files", [1, 100])
+def test_a_column_that_only_one_file_lacks_is_noticed(spark, tmp_path, files):
     trips = arrow_table([trip()], schemas.TRIPS)
-    pq.write_table(trips, tmp_path / "whole.parquet")
+    for number in range(files):
+        pq.write_table(trips, tmp_path / f"{number}.parquet")
     pq.write_table(trips.drop_columns("extra"), tmp_path / "short one.parquet")
     with pytest.raises(SchemaMismatch, match="short one.parquet: extra"):
         require_schema_in_every_file(read_declared(spark, str(tmp_path), schemas.TRIPS))
