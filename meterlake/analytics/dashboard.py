@@ -11,6 +11,7 @@ from meterlake.plans import bronze, gold, silver, views
 from meterlake.plans.calendar import with_calendar
 from meterlake.plans.run import Run, run_together
 from meterlake.plans.tables import AUDIT_COLUMNS, BRONZE_FX, BRONZE_GDP, DIM_DATE, FACT_ENRICHED, SILVER_FX, SILVER_GDP
+from meterlake.reporting import report
 from meterlake.session import scratch_path
 from meterlake.sources.lakehouse import Lakehouse
 
@@ -56,12 +57,13 @@ def export_dashboard(lake: Lakehouse, folder: str) -> DataFrame:
         one_file = rows.repartition(1).sortWithinPartitions(rows.columns[0])
         one_file.observe(size, F.count("*").alias("rows")).write.csv(f"{folder}/{name}", header=True, escape='"')
         written.append((name, ",".join(rows.columns), size.get["rows"]))
+    report(f"Dashboard files written to {folder}")
     return literal_rows(lake.spark, written, "extract_name string, column_names string, row_count bigint")
 
 
-def dashboard_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
+def dashboard_extracts(spark: SparkSession, input_dir: str, folder: str | None = None) -> DataFrame:
     """Build the tables behind the dashboard, export its files, and list them."""
     run = Run.open(spark, input_dir)
     run_together(run, {BRONZE_GDP: bronze.load_gdp, BRONZE_FX: bronze.load_fx, FACT_ENRICHED: gold.build_from_files})
     run_together(run, {SILVER_GDP: silver.build_gdp, SILVER_FX: silver.build_fx})
-    return export_dashboard(run.lake, scratch_path(spark, "dashboard"))
+    return export_dashboard(run.lake, folder or scratch_path(spark, "dashboard"))

@@ -79,7 +79,7 @@ def _load_trips(options: Namespace) -> DataFrame:
     """Take monthly trip files through all layers. A file delivered again replaces only itself."""
     run = _run(options)
     trips = deliveries.read_trip_files(run.lake.spark, options.input) if options.any_vintage else run.inputs.trips
-    return deliveries.update_trips(run, deliveries.deliveries(trips, options.months) if options.months else trips)
+    return deliveries.update_trips(run, trips, options.months)
 
 
 def _load_rates(options: Namespace) -> DataFrame:

@@ -17,8 +17,3 @@ def date_and_code_key(day: str, code: str) -> Column:
     """Pack a date and a nullable int into one bigint. Different pairs never collide."""
     slot = F.coalesce(F.pmod(F.col(code), F.lit(_INT_VALUES)), F.lit(_INT_VALUES))
     return F.unix_date(day) * (2 * _INT_VALUES) + slot
-
-
-def text_key(code: str) -> Column:
-    """A 64-bit hash of a text code."""
-    return F.xxhash64(code)

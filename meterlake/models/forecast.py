@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.frames import materialize
@@ -15,6 +15,8 @@ HISTORY_WEEKS = 16
 # zone's share of it is steadier but measured by fewer trips, so older weeks fade more slowly there.
 VOLUME_HALF_LIFE_WEEKS = 1.0
 SHARE_HALF_LIFE_WEEKS = 8.0
+# No day weighs more than this many times its zone's third busiest.
+SPIKE_FACTOR = 2
 
 
 def forecast_demand(trips: DataFrame, start: date, weeks: int = 2) -> DataFrame:
@@ -30,7 +32,7 @@ def forecast_demand(trips: DataFrame, start: date, weeks: int = 2) -> DataFrame:
     placed = trips.where(F.col("pulocationid").isNotNull() & (offset < 7 * weeks))
     counts = materialize(placed.groupBy("pulocationid", week, F.pmod(offset, F.lit(7)).alias("day")).count())
 
-    past = counts.where("week < 0")
+    past = _with_spikes_damped(counts.where("week < 0"))
     # A day without a single trip in the city is a day without data, and takes no part in the mean.
     weight = _week_weight(VOLUME_HALF_LIFE_WEEKS)
     mean = F.try_divide(F.sum(weight * F.col("count")), F.sum_distinct(weight))
@@ -60,6 +62,14 @@ def zone_demand_forecast(spark: SparkSession, input_dir: str, start: date = date
     return forecast_demand(views.trips(spark, input_dir), start)
 
 
+def _with_spikes_damped(past: DataFrame) -> DataFrame:
+    """Keep a one-off crowd, or a record sent over and over, from passing for a zone's usual demand."""
+    daily = F.when(F.col("week") >= -HISTORY_WEEKS, F.col("count"))
+    busiest_first = F.sort_array(F.collect_list(daily).over(Window.partitionBy("pulocationid")), asc=False)
+    third_busiest = F.coalesce(F.get(busiest_first, 2), F.lit(1))
+    return past.withColumn("count", F.least("count", SPIKE_FACTOR * third_busiest))
+
+
 def _week_weight(half_life: float) -> Column:
     """A weight that halves every ``half_life`` weeks into the past."""
     return F.when(F.col("week") >= -HISTORY_WEEKS, F.pow(F.lit(2), F.col("week") / half_life))

@@ -39,8 +39,9 @@ def delivered_months(trips: DataFrame) -> list[date]:
     return trips.agg(F.array_sort(F.collect_set("file_month"))).first()[0]
 
 
-def deliveries(trips: DataFrame, months: Sequence[date]) -> DataFrame:
-    return trips.where(F.col("file_month").isin(list(months)))
+def deliveries(trips: DataFrame, months: Sequence[date] | None) -> DataFrame:
+    """The trips of the given deliveries, or of all."""
+    return trips if months is None else trips.where(F.col("file_month").isin(list(months)))
 
 
 def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +61,12 @@ def load_bronze_deliveries(run: Run, trips: DataFrame) -> list[date]:
     return run.lake.replace_partitions(BRONZE_TRIPS, run.stamp(nan_to_null(trips), INGESTED_AT))
 
 
-def load_deliveries(run: Run, trips: DataFrame) -> list[date]:
-    """Store whole deliveries of raw trips in the bronze and the silver table, and return their months."""
-    months = load_bronze_deliveries(run, trips)
-    valid = silver.stored_trip_rows(run, run.lake.read(BRONZE_TRIPS, months))
-    run.lake.replace_partitions(SILVER_TRIPS, valid, expected=months)
-    return months
+def load_deliveries(run: Run, trips: DataFrame, months: Sequence[date] | None = None) -> list[date]:
+    """Store the given deliveries of raw trips, or all, in bronze and silver, and return those that had rows."""
+    loaded = load_bronze_deliveries(run, deliveries(trips, months))
+    valid = silver.stored_trip_rows(run, run.lake.read(BRONZE_TRIPS, loaded))
+    run.lake.replace_partitions(SILVER_TRIPS, valid, expected=loaded)
+    return loaded
 
 
 def start_fact(run: Run, trips: DataFrame) -> None:
@@ -93,17 +94,17 @@ def merge_into_fact(run: Run, trips: DataFrame, months: Sequence[date]) -> None:
     lake.replace_partitions(FACT_SUBTOTALS, incoming, expected=months)
 
 
-def update_trips(run: Run, trips: DataFrame) -> DataFrame:
-    """The monthly job: take whole deliveries of raw trips through all three layers, and report on them."""
+def update_trips(run: Run, trips: DataFrame, months: Sequence[date] | None = None) -> DataFrame:
+    """The monthly job: take the given deliveries of raw trips, or all, through the three layers and report on them."""
     mergeable = _subtotals_match_fact(run.lake)
-    months = load_deliveries(run, trips)
+    loaded = load_deliveries(run, trips, months)
     if mergeable:
-        merge_into_fact(run, run.lake.read(SILVER_TRIPS), months)
+        merge_into_fact(run, run.lake.read(SILVER_TRIPS), loaded)
     else:
         build_dim_date(run)
         start_fact(run, run.lake.read(SILVER_TRIPS))
     gold.build_enriched_fact(run)
-    return deliveries(delivery_report(run.lake), months)
+    return deliveries(delivery_report(run.lake), loaded)
 
 
 def delivery_report(lake: Lakehouse) -> DataFrame:
@@ -127,7 +128,7 @@ def trips_monthly_load(spark: SparkSession, input_dir: str) -> DataFrame:
     run = Run.open(spark, input_dir)
     months = delivered_months(run.inputs.trips)
     for batch in (months[:-1], months[-1:], months[-1:]):
-        load_deliveries(run, deliveries(run.inputs.trips, batch))
+        load_deliveries(run, run.inputs.trips, batch)
     return delivery_report(run.lake)
 
 

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.keys import text_key
 from meterlake.operators.dedup import latest_per_key
+from meterlake.operators.surrogate_keys import with_surrogate_key
 from meterlake.plans.run import Run
 from meterlake.plans.silver import current_figures
 from meterlake.plans.tables import DIM_CURRENCY, DIM_GDP_COUNTRY, DIM_ZONE
 from meterlake.sources.fx_csv import PAIR, fx_quotes
 from meterlake.sources.gdp_json import RECORD_ORDER, gdp_records
-from meterlake.sources.lakehouse import Table
 
 
 def currencies(quotes: DataFrame) -> DataFrame:
     """Each currency on either side of a quoted pair, with the number of its pairs and the span of their dates."""
     pairs = quotes.groupBy(*PAIR).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    return (
+    codes = (
         pairs.withColumn("currency_code", F.explode(F.array_distinct(F.array(*PAIR))))
         .groupBy("currency_code")
         .agg(
@@ -26,8 +25,8 @@ def currencies(quotes: DataFrame) -> DataFrame:
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )
-        .select(text_key("currency_code").alias("currency_key"), "*")
     )
+    return with_surrogate_key(codes, "currency_code", "currency_key")
 
 
 def economies(records: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def economies(records: DataFrame) -> DataFrame:
     }
     measures = (measure.alias(name) for name, measure in spans.items())
     newest = latest_per_key(current_figures(records), ["country_code"], RECORD_ORDER, *measures)
-    return newest.select(text_key("country_code").alias("country_key"), "country_code", "country_name", *spans)
+    return with_surrogate_key(newest.select("country_code", "country_name", *spans), "country_code", "country_key")
 
 
 def build_dim_zone(run: Run) -> int:
@@ -50,12 +49,12 @@ def build_dim_zone(run: Run) -> int:
 
 def build_dim_currency(run: Run) -> int:
     """Replace the currency dimension. It covers all downloads, not only the trailing year."""
-    return _publish_with_unique_key(run, DIM_CURRENCY, currencies(fx_quotes(run.inputs.fx_downloads)))
+    return run.publish(DIM_CURRENCY, currencies(fx_quotes(run.inputs.fx_downloads)))
 
 
 def build_dim_gdp_country(run: Run) -> int:
     """Replace the economy dimension."""
-    return _publish_with_unique_key(run, DIM_GDP_COUNTRY, economies(gdp_records(run.inputs.gdp_responses)))
+    return run.publish(DIM_GDP_COUNTRY, economies(gdp_records(run.inputs.gdp_responses)))
 
 
 def dim_currency_build(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -70,11 +69,3 @@ def dim_gdp_country_build(spark: SparkSession, input_dir: str) -> DataFrame:
     run = Run.open(spark, input_dir)
     build_dim_gdp_country(run)
     return run.lake.read(DIM_GDP_COUNTRY)
-
-
-def _publish_with_unique_key(run: Run, table: Table, rows: DataFrame) -> int:
-    """Hashed keys all but never collide. If two ever do, fail rather than let joins mix up their rows."""
-    count = run.publish(table, rows)
-    if run.lake.read(table).select(*table.key).distinct().count() != count:
-        raise ValueError(f"{table.name}: two rows share the key {table.key}.")
-    return count

@@ -18,7 +18,7 @@ UNIFIED_COLUMNS = ("layout", *TRIP_COLUMNS, *COORDINATES)
 
 
 def unify_layouts(*sources: DataFrame) -> DataFrame:
-    """The valid trips of all sources, each judged by the rules of its own ``layout``, which its columns reveal."""
+    """The valid trips of all sources, each checked by the rules of the ``layout`` that its columns reveal."""
     return union_all(clean_trips(trips).withColumn("layout", F.lit(layout_of(trips).name)) for trips in sources)
 
 

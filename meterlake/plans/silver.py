@@ -127,7 +127,7 @@ def build_geo_trips(run: Run) -> int:
     trips = run.inputs.geo_trips
     require_schema_in_every_file(trips)
     report_rows(f"{SILVER_TRIPS_GEO.name}: before cleaning", lambda: trips.selectExpr("count(*) AS rows_read"))
-    cleaned = clean_trips(trips).select(*GEO_TRIP_COLUMNS)
+    cleaned = clean_trips(trips).select(*GEO_TRIP_COLUMNS, "file_month")
     return run.publish(SILVER_TRIPS_GEO, run.stamp(run.stamp(cleaned, INGESTED_AT), CLEANED_AT))
 
 
@@ -188,7 +188,7 @@ def silver_trips_geo_clean(spark: SparkSession, input_dir: str) -> DataFrame:
     """Validate and enrich the coordinate-layout trips, and return the stored silver rows."""
     run = Run.open(spark, input_dir)
     build_geo_trips(run)
-    return run.lake.read(SILVER_TRIPS_GEO).drop(*AUDIT_COLUMNS)
+    return run.lake.read(SILVER_TRIPS_GEO).select(*GEO_TRIP_COLUMNS)
 
 
 def silver_gdp_growth(spark: SparkSession, input_dir: str) -> DataFrame:

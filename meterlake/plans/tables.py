@@ -13,13 +13,14 @@ FACT_GRAIN = ("pickup_date", "payment_type")
 RATE_KEY = (*PAIR, "date")
 FIGURE_KEY = ("country_code", "year")
 
-# Trips are split by the monthly file that delivered them, since that is the unit which is loaded again.
+# Trips are split by the monthly file that delivered them, since that is the unit which is loaded again. Split by
+# pickup, late trips and wrong clocks would make every task write many tiny files.
 BRONZE_TRIPS = Table("bronze_trips", partition="file_month")
 BRONZE_GDP = Table("bronze_gdp")
 BRONZE_FX = Table("bronze_fx", RATE_KEY)
 
 SILVER_TRIPS = Table("silver_trips", partition="file_month")
-SILVER_TRIPS_GEO = Table("silver_trips_geo", partition="pickup_year", partition_from="year(pickup_date)")
+SILVER_TRIPS_GEO = Table("silver_trips_geo", partition="file_year", partition_from="year(file_month)")
 SILVER_TRIPS_ALL = Table("silver_trips_all_layouts", partition="layout")
 SILVER_GDP = Table("silver_gdp", FIGURE_KEY)
 SILVER_FX = Table("silver_fx", RATE_KEY, "rate_quarter", "trunc(date, 'quarter')")

@@ -12,24 +12,24 @@ from meterlake.plans.expected_sql import (
 )
 
 _SAME_TRIP = "vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid"
-_COMMON_VERDICTS = """
+_COMMON_OUTCOMES = """
     'pickup_present': tpep_pickup_datetime IS NOT NULL, 'dropoff_present': tpep_dropoff_datetime IS NOT NULL,
     'pickup_before_dropoff': tpep_pickup_datetime < tpep_dropoff_datetime,
     'total_positive': total_amount > 0, 'passengers_positive': passenger_count > 0
 """
-_FAILED = "[verdict.key FOR verdict IN map_entries(verdicts) IF verdict.value IS NOT TRUE] AS failed"
-_JUDGED_TRIPS = f"""
+_FAILED = "[outcome.key FOR outcome IN map_entries(outcomes) IF outcome.value IS NOT TRUE] AS failed"
+_TESTED_TRIPS = f"""
 SELECT *, {_FAILED} FROM (
-    SELECT *, MAP {{{_COMMON_VERDICTS}, 'distance_not_negative': trip_distance >= 0}} AS verdicts
+    SELECT *, MAP {{{_COMMON_OUTCOMES}, 'distance_not_negative': trip_distance >= 0}} AS outcomes
     FROM ({BRONZE_TRIPS_SQL})
 )
 """
-_JUDGED_GEO_TRIPS = f"""
+_TESTED_GEO_TRIPS = f"""
 SELECT *, {_FAILED} FROM (
-    SELECT *, MAP {{{_COMMON_VERDICTS},
+    SELECT *, MAP {{{_COMMON_OUTCOMES},
         'pickup_in_city': pickup_longitude BETWEEN -74.05 AND -73.75 AND pickup_latitude BETWEEN 40.58 AND 40.90,
         'dropoff_in_city': dropoff_longitude BETWEEN -74.05 AND -73.75 AND dropoff_latitude BETWEEN 40.58 AND 40.90
-    }} AS verdicts
+    }} AS outcomes
     FROM ({RAW_GEO_TRIPS_SQL})
 )
 """
@@ -37,16 +37,16 @@ _FAILURE_COUNTS = """
 SELECT file_month, rule_name, count(*) AS checked_rows,
        count(*) FILTER (WHERE list_contains(failed, rule_name)) AS failed_rows,
        count(*) FILTER (WHERE failed = [rule_name]) AS sole_failures, 100 * failed_rows / checked_rows AS failed_pct
-FROM (SELECT file_month, failed, unnest(map_keys(verdicts)) AS rule_name FROM judged) GROUP BY file_month, rule_name
+FROM (SELECT file_month, failed, unnest(map_keys(outcomes)) AS rule_name FROM tested) GROUP BY file_month, rule_name
 """
 
-RULE_FAILURES_SQL = f"WITH judged AS ({_JUDGED_TRIPS}) {_FAILURE_COUNTS}"
+RULE_FAILURES_SQL = f"WITH tested AS ({_TESTED_TRIPS}) {_FAILURE_COUNTS}"
 
-GEO_RULE_FAILURES_SQL = f"WITH judged AS ({_JUDGED_GEO_TRIPS}) {_FAILURE_COUNTS}"
+GEO_RULE_FAILURES_SQL = f"WITH tested AS ({_TESTED_GEO_TRIPS}) {_FAILURE_COUNTS}"
 
 QUARANTINE_SQL = f"""
-SELECT * EXCLUDE (verdicts, failed), array_to_string(failed, ',') AS failed_rules
-FROM ({_JUDGED_TRIPS}) WHERE len(failed) > 0
+SELECT * EXCLUDE (outcomes, failed), array_to_string(failed, ',') AS failed_rules
+FROM ({_TESTED_TRIPS}) WHERE len(failed) > 0
 """
 
 REJECTION_RATE_SQL = f"""

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import clock, keys, labels, numbers, text
 from meterlake.operators.frames import literal_rows
+from meterlake.operators.surrogate_keys import with_surrogate_key
 from tests.builders import at
+from tests.comparison import values
 
 
 def apply(spark, expression, inputs, ddl):
@@ -61,6 +63,19 @@ def test_fact_keys_differ_even_for_extreme_dates_and_codes(spark):
     assert len(set(found) - {None}) == len(grains)
 
 
+def test_dimension_keys_differ_even_when_hashes_collide(spark):
+    codes = spark.range(100).selectExpr("string(id) AS code")
+    # Only two bits are left for the hash.
+    keyed = values(with_surrogate_key(codes, "code", "key", tie_bits=62))
+    assert len({key for key, _ in keyed}) == 100
+    assert values(with_surrogate_key(codes.repartition(3), "code", "key", tie_bits=62)) == keyed
+
+
+def test_dimension_keys_stay_when_other_codes_are_added(spark):
+    few, many = (with_surrogate_key(spark.range(n).selectExpr("string(id) AS code"), "code", "key") for n in (5, 500))
+    assert set(values(few)) < set(values(many))
+
+
 def test_growth_needs_two_values_and_a_previous_one_other_than_zero(spark):
     cases = {(3.0, 2.0): 50.0, (1.0, -2.0): -150.0, (1.0, 0.0): None, (1.0, None): None, (None, 1.0): None}
     assert_maps(spark, numbers.growth_pct(F.col("now"), F.col("before")), cases, "now double, before double")

@@ -107,6 +107,14 @@ def test_a_steady_week_is_forecast_to_go_on(spark, weeks):
     ]
 
 
+def test_one_freak_day_hardly_moves_the_forecast(spark):
+    monday = at("2024-06-03")
+    steady = [trip(monday - timedelta(weeks=ago)) for ago in range(1, 17) for _ in range(4)]
+    freak = [trip(monday - timedelta(weeks=3))] * 5000
+    result = forecast.forecast_demand(cleaned(spark, steady + freak), monday.date())
+    assert 4 < max(values(result, "forecast_trips")) < 5
+
+
 def test_planted_anomalies_stand_out_and_are_explained(spark):
     chance = random.Random(10)
 

@@ -1,7 +1,7 @@
 """Series operators, against hand-worked examples and plain loops."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from itertools import accumulate
 from statistics import fmean
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.dedup import latest_per_key, value_versions
 from meterlake.operators.frames import literal_rows
+from meterlake.operators.intervals import daily_peak_overlap
 from meterlake.operators.joins import join_as_of
 from meterlake.operators.long_series import fill_and_average, running_totals
 from meterlake.operators.series import densify, null_runs, smooth_exponentially
@@ -72,6 +73,22 @@ def test_running_totals_in_blocks_equal_one_pass(spark, block_sizes):
     assert len(found) == len(rows) and set(found) == expected
 
 
+def test_daily_peaks_equal_counting_the_open_intervals_at_every_start(spark):
+    chance = random.Random(11)
+    starts = [at("2024-03-09") + timedelta(seconds=30 * chance.randrange(3 * 2880)) for _ in range(1200)]
+    burst = [at("2024-03-10 02:30") + timedelta(microseconds=n) for n in range(40)]
+    intervals = [(start, start + timedelta(seconds=chance.choice([30, 60, 900, 900, 7200]))) for start in starts]
+    intervals += [(start, start + timedelta(microseconds=25)) for start in burst * 3]
+    intervals += [(at("2024-03-01"), at("2024-03-21")), (at("2024-03-20"), at("2024-03-20 00:00:01"))]
+
+    days = {}
+    for start, _ in intervals:
+        days.setdefault(start.date(), []).append((-sum(a <= start < b for a, b in intervals), start))
+    expected = [(day, len(counts), -min(counts)[0], min(counts)[1]) for day, counts in sorted(days.items())]
+    rows = literal_rows(spark, intervals, "a timestamp_ntz, b timestamp_ntz")
+    assert values(daily_peak_overlap(rows, "a", "b")) == expected
+
+
 def test_as_of_join_never_looks_ahead_and_never_expires(spark):
     days = [(date(2024, 1, day),) for day in (1, 2, 4, 5)] + [(date(2099, 1, 1),), (None,)]
     observed = [("a", date(2024, 1, 2), 1.0), ("a", date(2024, 1, 5), 2.0)]
