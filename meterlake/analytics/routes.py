@@ -10,6 +10,7 @@ from meterlake.functions.clock import seconds_between
 from meterlake.functions.numbers import percent
 from meterlake.operators.frames import materialize
 from meterlake.operators.graph import page_rank, shortest_paths
+from meterlake.operators.joins import Lookup
 from meterlake.operators.order_statistics import lower_median
 from meterlake.operators.ranking import top_per_group
 from meterlake.plans import views
@@ -40,17 +41,13 @@ def flows_between_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def fare_outliers(trips: DataFrame, factor: float = 2.0, min_trips: int = 5) -> DataFrame:
-    """Trips whose total is more than ``factor`` times above or below the median of a well-driven route.
-
-    The medians are written out first. Their size is then known, and while it allows a broadcast the trips are
-    checked where they lie, without a shuffle.
-    """
+    """Trips whose total is more than ``factor`` times above or below the median of a well-driven route."""
     routed = trips.where(HAS_ROUTE).select(*TRIP_IDENTITY, "trip_distance", "total_amount")
     medians = lower_median(routed, ROUTE, "total_amount").where(F.col("group_rows") >= min_trips)
-    usual = materialize(medians.withColumnsRenamed({"group_rows": "route_trips", "median": "route_median"}))
+    usual = Lookup(medians.withColumnsRenamed({"group_rows": "route_trips", "median": "route_median"}), ROUTE)
     total, median = F.col("total_amount"), F.col("route_median")
     direction = F.when(total > median * factor, "high").when(total < median / factor, "low")
-    compared = routed.join(usual, list(ROUTE)).withColumn("direction", direction)
+    compared = usual.join(routed).withColumn("direction", direction)
     return compared.where("direction IS NOT NULL").select(*routed.columns, "route_trips", "route_median", "direction")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import HOUR, MINUTE, epoch_seconds
-from meterlake.operators.frames import materialize
+from meterlake.operators.joins import Lookup
 from meterlake.operators.long_series import running_totals
 
 _SLOT_SECONDS = 5 * MINUTE
@@ -27,7 +27,8 @@ def daily_peak_overlap(rows: DataFrame, start: str, end: str) -> DataFrame:
     events = rows.selectExpr(f"stack(2, {start}, 1, 0, {end}, 0, 1) AS (moment, starts, ends)")
     slotted = events.withColumn("slot", F.floor(epoch_seconds("moment") / _SLOT_SECONDS))
     moments = (
-        slotted.join(materialize(_possible_peak_slots(slotted)), "slot")
+        Lookup(_possible_peak_slots(slotted), ["slot"])
+        .join(slotted)
         .groupBy("slot", "open_before", "day_starts", "moment")
         .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
     )

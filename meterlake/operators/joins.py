@@ -4,11 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from meterlake.operators.frames import materialize
 from meterlake.operators.series import covered_steps
 
+BROADCAST_BYTES = 64 * 2**20
+_SALTS = 64
+
+
+class Lookup:
+    """A table to be joined to a great many rows, of which a large part may share one key.
+
+    It is computed once and measured on the way. Up to ``broadcast_bytes`` it is broadcast, and the rows stay
+    where they are. Beyond that it is repeated for a number of salts, over which the rows of each key are spread.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES):
+        size = Observation()
+        # As JSON a row takes about as much room as in memory, whereas its file may be a hundred times smaller.
+        as_text = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+        self.table = materialize(table.observe(size, as_text.alias("bytes")))
+        self.keys = keys
+        self.is_small = size.get["bytes"] <= broadcast_bytes
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left or semi join from scanned rows to the table, in which null matches null."""
+        if self.is_small:
+            return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
+        # The split that a row was read from tells even exact copies apart, and is the same when a task runs again.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        repeated = self.table.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+        return join_null_safe(salted, repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys in which null matches null."""

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import magnitude_block
-from meterlake.operators.frames import materialize
-from meterlake.operators.joins import join_null_safe
+from meterlake.operators.joins import Lookup, join_null_safe
 
 _SAMPLE_BLOCK_BITS = 12
 
@@ -53,7 +52,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     )
     # Draw i is at position (offset + i * n) DIV k. Solving that for i gives the draws that fall into a block.
     first, beyond = (f"({edge} * _draws - _offset + group_rows - 1) DIV group_rows" for edge in ("_start", "_end"))
-    wanted = materialize(
+    positions = (
         _block_spans(shuffled, strata)
         .withColumn("_draws", F.least("group_rows", F.lit(size)))
         .withColumn("_offset", F.pmod(F.xxhash64(F.lit(seed), *strata), F.col("group_rows")))
@@ -61,10 +60,11 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
         .selectExpr("*", f"explode(sequence({first}, {beyond} - 1)) AS _draw")
         .selectExpr(*strata, "_block", "group_rows", "_start", "(_offset + _draw * group_rows) DIV _draws AS _position")
     )
+    wanted = Lookup(positions, [*strata, "_block"])
     # Copies are counted before they meet the positions, of which a row with very many copies may cover dozens.
-    candidates = join_null_safe(shuffled, wanted, [*strata, "_block"], "left_semi")
+    candidates = wanted.join(shuffled, "left_semi")
     copies = candidates.groupBy("_hash", "_block", *rows.columns).agg(F.count("*").alias("_count"))
-    drawn = _rows_at_positions(copies, wanted, strata, ["_hash", *rows.columns])
+    drawn = _rows_at_positions(copies, wanted.table, strata, ["_hash", *rows.columns])
     return drawn.select(*rows.columns, "group_rows")
 
 

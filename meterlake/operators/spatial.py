@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.frames import materialize
+from meterlake.operators.joins import Lookup
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class PolygonIndex:
         self.area = area
         self.cells_per_side = cells_per_side
         outlines = polygons.select(F.col(identifier).alias("id"), F.col(boundary).alias("corners"))
-        self.cells = materialize(self._candidates_by_cell(outlines))
+        self.cells = Lookup(self._candidates_by_cell(outlines), ["_cell"])
 
     def locate(self, points: DataFrame, longitude: str, latitude: str, output: str) -> DataFrame:
         """Add the lowest id among the polygons that contain each point by the even-odd rule; null if none does."""
@@ -47,11 +47,8 @@ class PolygonIndex:
         level = f"{latitude} >= e.south AND {latitude} < e.north"
         crosses = f"{level} AND {longitude} < e.x + e.slope * ({latitude} - e.south)"
         containing = f"filter(_candidates, polygon -> size(filter(polygon.edges, e -> {crosses})) % 2 = 1)"
-        return (
-            points.withColumn("_cell", F.expr(self._cell(self._column(longitude), self._row(latitude))))
-            .join(self.cells, "_cell", "left")
-            .selectExpr(*points.columns, f"array_min({containing}.id) AS {output}")
-        )
+        placed = points.withColumn("_cell", F.expr(self._cell(self._column(longitude), self._row(latitude))))
+        return self.cells.join(placed, "left").selectExpr(*points.columns, f"array_min({containing}.id) AS {output}")
 
     def _candidates_by_cell(self, outlines: DataFrame) -> DataFrame:
         """Per cell, each polygon that starts in it or west of it, with the edges that a ray from there can cross."""

@@ -161,8 +161,9 @@ class Lakehouse:
             updates.unpersist()
 
     def _create(self, table: Table, rows: DataFrame) -> None:
-        """The catalog lists the table only once the write has succeeded."""
-        self._writer(table, rows).saveAsTable(
+        """Only a write that succeeds gets the table into the catalog, and leaves the marker for other applications."""
+        writer = self._writer(table, rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.saveAsTable(
             self.full_name(table), mode="overwrite", path=self.path(table), partitionOverwriteMode="static"
         )
 

@@ -51,8 +51,11 @@ class RawInputs:
 
     def fingerprint(self) -> int:
         """A number that changes when a file of trips, responses or downloads does. No content is read."""
+        paths = matching_paths(self.spark, f"{self.folder}/{{taxi_trips,gdp_responses,fx_downloads}}*")
+        if not paths:
+            raise FileNotFoundError(f"{self.folder} holds no raw inputs.")
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = files.load(f"{self.folder}/{{taxi_trips,gdp_responses,fx_downloads}}*")
+        listing = files.load(paths)
         return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
     def _table_or_files(

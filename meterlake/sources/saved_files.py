@@ -14,7 +14,7 @@ from meterlake.functions.clock import utc_wall_clock
 
 def read_gdp_files(spark: SparkSession, folder: str) -> DataFrame:
     """One response per file ``<folder>/<request>/*.json``; the pages of a request share a subfolder."""
-    return _whole_files(spark, f"{folder}/*", "*.json").select(
+    return _whole_files(spark, folder, "*.json").select(
         F.xxhash64("path").alias("response_id"),
         F.xxhash64(F.element_at("path", -2)).alias("request_id"),
         "fetched_at",
@@ -24,7 +24,7 @@ def read_gdp_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_fx_files(spark: SparkSession, folder: str) -> DataFrame:
     """One download per file ``<folder>/<currency>/<currency_denom>/*.csv``."""
-    return _whole_files(spark, f"{folder}/*/*", "*.csv").select(
+    return _whole_files(spark, folder, "*.csv").select(
         F.xxhash64("path").alias("download_id"),
         "fetched_at",
         F.element_at("path", -3).alias("currency"),
@@ -33,8 +33,8 @@ def read_fx_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _whole_files(spark: SparkSession, folders: str, names: str) -> DataFrame:
-    return spark.read.text(folders, wholetext=True, pathGlobFilter=names).select(
+def _whole_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    return spark.read.text(folder, wholetext=True, pathGlobFilter=names, recursiveFileLookup=True).select(
         F.split("_metadata.file_path", "/").alias("path"),
         utc_wall_clock(F.col("_metadata.file_modification_time")).alias("fetched_at"),
         F.col("value").alias("body"),

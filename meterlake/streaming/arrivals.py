@@ -1,12 +1,12 @@
-"""Streams of arriving files, and replaying recorded rows through them."""
+"""Streams of arriving files, and replaying recorded files through them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,30 +16,54 @@ from meterlake.sources.lakehouse import Lakehouse, Table
 # Takes the lakehouse, the arriving rows, and whether to stop once it has caught up.
 StartStream = Callable[[Lakehouse, DataFrame, bool], StreamingQuery]
 
-_REPLAY_PARTS = 3
+FILES_PER_BATCH = 1000
+_REPLAY_BATCHES = 3
+# Below this, a file of its own costs more than the task it gains.
+_ROWS_WORTH_A_FILE = 40_000
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 2000) -> DataFrame:
-    """The rows of Parquet files as they appear in a folder. A backlog is worked off in several batches."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def arriving_files(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int = FILES_PER_BATCH,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """The rows of all Parquet files, or the named ones, as they appear in a folder."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if names is not None:
+        escaped = (re.sub(r"\W", r"\\\g<0>", name) for name in names)
+        reader = reader.option("pathGlobFilter", "{" + ",".join(escaped) + "}")
+    return reader.parquet(folder)
 
 
-def replay(lake: Lakehouse, recorded: DataFrame, arrival: str, start: StartStream, table: Table) -> DataFrame:
-    """Feed all recorded rows, unchanged, through a streaming job, and return the table that it keeps.
+def replay(lake: Lakehouse, recorded: DataFrame, source: str, start: StartStream, table: Table) -> DataFrame:
+    """Feed all the rows recorded at ``source`` through a streaming job, and return the table that it keeps.
 
-    This rehearses a job before it goes live. The months of the ``arrival`` column, which is never null, are
-    dealt out to three parts and so come out of order. The job works off two parts in two batches, stops, and
-    is restarted from its checkpoint for the third.
+    This rehearses a job before it goes live. It gets the later files first, in two batches, is stopped, and
+    is restarted from its checkpoint for all the rest. The files are read where they lie; only a source with
+    too few of them for that is first copied into smaller ones.
     """
-    spark = lake.spark
-    month = F.trunc(F.col(arrival).cast("date"), "month")
-    months = recorded.agg(F.array_sort(F.collect_set(month))).first()[0]
-    *early, last = (recorded.where(month.isin(months[turn::_REPLAY_PARTS])) for turn in range(_REPLAY_PARTS))
+    spark, schema = lake.spark, recorded.schema
     with working_folder(spark) as landing:
-        for parts in (early, [last]):
-            for part in parts:
-                part.write.parquet(landing, mode="append")
-            files_per_batch = math.ceil(len(matching_paths(spark, f"{landing}/*.parquet")) / len(parts))
-            start(lake, arriving_files(spark, landing, recorded.schema, files_per_batch), True).awaitTermination()
+        if len(_file_names(spark, source)) < _REPLAY_BATCHES:
+            _copy_in_pieces(recorded, landing)
+            source = landing
+        names = _file_names(spark, source)
+        batch = min(max(len(names) // _REPLAY_BATCHES, 1), FILES_PER_BATCH)
+        start(lake, arriving_files(spark, source, schema, batch, names[-2 * batch :]), True).awaitTermination()
+        start(lake, arriving_files(spark, source, schema), True).awaitTermination()
     spark.catalog.refreshTable(lake.full_name(table))
     return lake.read(table)
+
+
+def _file_names(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(path.rpartition("/")[2] for path in matching_paths(spark, f"{folder}/*.parquet"))
+
+
+def _copy_in_pieces(rows: DataFrame, folder: str) -> None:
+    """Write at least one file for each batch and, given enough rows, one for each core in each batch."""
+    per_batch = math.ceil(rows.count() / _REPLAY_BATCHES)
+    per_core = per_batch // rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = min(per_batch, max(per_core, _ROWS_WORTH_A_FILE))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")

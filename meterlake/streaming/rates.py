@@ -55,4 +55,5 @@ def start_rate_board(lake: Lakehouse, arrivals: DataFrame, until_drained: bool =
 def stream_fx_latest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the rate downloads through the stream that keeps the board, and return the board."""
     run = Run.open(spark, input_dir)
-    return replay(run.lake, run.inputs.fx_downloads, "fetched_at", start_rate_board, LIVE_RATE_BOARD).drop("quotes")
+    downloads, source = run.inputs.fx_downloads, run.inputs.path("fx_downloads")
+    return replay(run.lake, downloads, source, start_rate_board, LIVE_RATE_BOARD).drop("quotes")

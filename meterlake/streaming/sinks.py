@@ -16,14 +16,15 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def append_stream(lake: Lakehouse, table: Table, rows: DataFrame, until_drained: bool) -> StreamingQuery:
     """Append rows to a table. Spark's file sink logs the files of each batch, and readers see no others."""
     writer = _writer(lake, table, table.with_partition(rows), until_drained).format(lake.storage_format)
-    with session_settings(lake.spark, _STATE_ON_DISK):
-        return writer.toTable(lake.full_name(table), partitionBy=table.partition, path=lake.path(table))
+    return writer.toTable(lake.full_name(table), partitionBy=table.partition, path=lake.path(table))
 
 
 def update_stream(

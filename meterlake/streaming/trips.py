@@ -5,6 +5,8 @@ Each ``start_`` function runs until it is stopped or, with ``until_drained``, un
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,12 +20,12 @@ from meterlake.plans.run import Run
 from meterlake.plans.tables import AGGREGATED_AT, CLEANED_AT, DIM_DATE, FACT_GRAIN, INGESTED_AT, SILVER_FX
 from meterlake.sources.lakehouse import Lakehouse, Table
 from meterlake.sources.schemas import PICKUP
-from meterlake.streaming.arrivals import replay
+from meterlake.streaming.arrivals import StartStream, replay
 from meterlake.streaming.sinks import append_stream, update_stream
 
 # A stream owns its table, so these stand beside the batch tables rather than in their place.
 LIVE_TRIPS = Table("live_silver_trips", partition="file_month")
-LIVE_RECORDS = Table("live_distinct_records")
+LIVE_RECORDS = Table("live_distinct_records", partition="first_seen_ms")
 LIVE_FACT = Table("live_fact_taxi_daily", FACT_GRAIN, "pickup_year", "year(pickup_date)")
 LIVE_DEMAND = Table(
     "live_zone_demand", ("pulocationid", "window_start"), "quarter", "year(window_start) * 10 + quarter(window_start)"
@@ -39,11 +41,21 @@ def start_silver_trips(lake: Lakehouse, arrivals: DataFrame, until_drained: bool
 
 
 def start_distinct_records(lake: Lakehouse, arrivals: DataFrame, until_drained: bool = False) -> StreamingQuery:
-    """Append each raw record the first time it comes, in whichever monthly file and however late its repeats."""
+    """Append each raw record the first time it comes, in whichever monthly file and however late its repeats.
+
+    ``dropDuplicates`` would send every copy of a record to one task, whereas an aggregate merges the copies
+    before the shuffle. A record is new if all its copies bear the time of one batch. That time also names the
+    batch's partition and stays the same when the batch is run again, which then replaces only itself.
+    """
     records = nan_to_null(arrivals.drop("file_month"))
-    # State compares bytes, and adding zero turns -0.0 into 0.0.
-    comparable = records.withColumns({name: F.col(name) + 0.0 for name, kind in records.dtypes if kind == "double"})
-    return append_stream(lake, LIVE_RECORDS, comparable.dropDuplicates(), until_drained)
+    new = (
+        records.withColumn("batch_ms", F.unix_millis(F.current_timestamp()))
+        .groupBy(*records.columns)
+        .agg(F.min("batch_ms").alias("first_seen_ms"), F.max("batch_ms").alias("last_seen_ms"))
+        .where("first_seen_ms = last_seen_ms")
+        .drop("last_seen_ms")
+    )
+    return update_stream(lake, LIVE_RECORDS, new, partial(lake.replace_partitions, LIVE_RECORDS), until_drained)
 
 
 def start_daily_fact(lake: Lakehouse, arrivals: DataFrame, until_drained: bool = False) -> StreamingQuery:
@@ -65,7 +77,7 @@ def start_zone_demand(lake: Lakehouse, arrivals: DataFrame, until_drained: bool
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .select("pulocationid", "window_start", "window_end", "trips", "total_passengers", "total_revenue")
     )
-    return update_stream(lake, LIVE_DEMAND, windows, lambda changed: lake.upsert(LIVE_DEMAND, changed), until_drained)
+    return update_stream(lake, LIVE_DEMAND, windows, partial(lake.upsert, LIVE_DEMAND), until_drained)
 
 
 def start_hourly_revenue(lake: Lakehouse, arrivals: DataFrame, until_drained: bool = False) -> StreamingQuery:
@@ -91,27 +103,27 @@ def start_hourly_revenue(lake: Lakehouse, arrivals: DataFrame, until_drained: bo
 def stream_silver_trips(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the trip files through the cleaning stream, and return its silver table."""
     run = Run.open(spark, input_dir)
-    return replay(run.lake, run.inputs.trips, "file_month", start_silver_trips, LIVE_TRIPS).select(*silver.TRIP_COLUMNS)
+    return _replay_trips(run, start_silver_trips, LIVE_TRIPS).select(*silver.TRIP_COLUMNS)
 
 
 def stream_trip_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the trip files through the stream that drops repeats, and return the distinct records."""
     run = Run.open(spark, input_dir)
-    return replay(run.lake, run.inputs.trips, "file_month", start_distinct_records, LIVE_RECORDS)
+    return _replay_trips(run, start_distinct_records, LIVE_RECORDS).drop(LIVE_RECORDS.partition)
 
 
 def stream_fact_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the trip files through the stream that keeps the daily fact, and return that fact."""
     run = Run.open(spark, input_dir)
     build_dim_date(run)
-    fact = replay(run.lake, run.inputs.trips, "file_month", start_daily_fact, LIVE_FACT)
+    fact = _replay_trips(run, start_daily_fact, LIVE_FACT)
     return fact.drop("taxi_fact_key", AGGREGATED_AT)
 
 
 def stream_zone_demand(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replay the trip files through the sliding-hour stream, and return each zone's windows."""
     run = Run.open(spark, input_dir)
-    return replay(run.lake, run.inputs.trips, "file_month", start_zone_demand, LIVE_DEMAND)
+    return _replay_trips(run, start_zone_demand, LIVE_DEMAND)
 
 
 def stream_revenue_eur(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -119,4 +131,8 @@ def stream_revenue_eur(spark: SparkSession, input_dir: str) -> DataFrame:
     run = Run.open(spark, input_dir)
     bronze.load_fx(run)
     silver.build_fx(run)
-    return replay(run.lake, run.inputs.trips, "file_month", start_hourly_revenue, LIVE_REVENUE)
+    return _replay_trips(run, start_hourly_revenue, LIVE_REVENUE)
+
+
+def _replay_trips(run: Run, start: StartStream, table: Table) -> DataFrame:
+    return replay(run.lake, run.inputs.trips, run.inputs.path("taxi_trips"), start, table)

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from meterlake.jobs import JOBS
+from meterlake.operators.joins import Lookup, join_null_safe
 from meterlake.plans import bronze, tables, views
 from meterlake.sources.fx_csv import fx_quotes
 from meterlake.sources.gdp_json import gdp_records
 from meterlake.sources.raw import RawInputs
 from tests.builders import FEBRUARY, trip
+from tests.comparison import values
 
 
 @pytest.fixture
@@ -64,3 +66,13 @@ def test_the_busiest_routes_are_limited_before_they_are_gathered(spark, odd_inpu
 @pytest.mark.parametrize("name", ["fare_long_series", "trip_type_profile", "trip_column_profile", "trip_file_drift"])
 def test_the_trips_are_scanned_once(spark, odd_input, final_plan, name):
     assert final_plan(JOBS[name](spark, odd_input)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_too_large_to_broadcast_is_salted_to_the_same_result(spark, final_plan, how):
+    rows = spark.range(900, numPartitions=6).selectExpr("IF(id % 3 = 0, NULL, id % 20) AS code")
+    table = spark.range(10).selectExpr("nullif(id, 0) AS code", "id * 10 AS price")
+    small, large = Lookup(table, ["code"]).join(rows, how), Lookup(table, ["code"], broadcast_bytes=50).join(rows, how)
+    assert "BroadcastHashJoin" in final_plan(small)
+    assert re.search(r"hashpartitioning\(.*_salt", final_plan(large))
+    assert values(small) == values(large) == values(join_null_safe(rows, table, ["code"], how))

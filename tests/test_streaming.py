@@ -10,7 +10,7 @@ from meterlake.plans.calendar import build_dim_date
 from meterlake.sources import schemas
 from meterlake.sources.lakehouse import Lakehouse
 from meterlake.streaming import trips as streams
-from meterlake.streaming.arrivals import arriving_files
+from meterlake.streaming.arrivals import arriving_files, replay
 from meterlake.streaming.rates import LIVE_RATE_BOARD, start_rate_board
 from tests.builders import FEBRUARY, NAN, arrow_table, download, rates, trip
 from tests.comparison import values
@@ -19,8 +19,8 @@ from tests.comparison import values
 class CrashAfterWriteLakehouse(Lakehouse):
     """Stores a batch, and then fails before the stream can note that it did."""
 
-    def upsert(self, *arguments):
-        super().upsert(*arguments)
+    def replace_partitions(self, *arguments, **options):
+        super().replace_partitions(*arguments, **options)
         raise OSError("crash made up for the test")
 
 
@@ -46,11 +46,29 @@ def test_a_batch_that_is_stored_twice_counts_once_and_late_trips_still_count(spa
     assert fact == [(20240115, 3, 30.0), (None, 1, 10.0)]
 
 
-def test_repeats_are_remembered_across_a_restart(lake, feed):
+def test_repeats_are_remembered_across_a_restart_and_a_crash(spark, lake, feed):
     feed(lake, streams.start_distinct_records, [trip(extra=0.0, mta_tax=None)] * 2)
     repeat, correction = trip(extra=-0.0, mta_tax=NAN, file_month=FEBRUARY), trip(extra=0.0, total_amount=11.0)
-    feed(lake, streams.start_distinct_records, [repeat, correction])
+    with pytest.raises(StreamingQueryException, match="crash made up"):
+        feed(CrashAfterWriteLakehouse(spark, lake.namespace), streams.start_distinct_records, [repeat, correction])
     assert values(lake.read(streams.LIVE_RECORDS), "total_amount") == [10.0, 11.0]
+    feed(lake, streams.start_distinct_records, [correction, trip(total_amount=12.0)])
+    assert values(lake.read(streams.LIVE_RECORDS), "total_amount") == [10.0, 11.0, 12.0]
+
+
+@pytest.mark.parametrize(("files", "sizes"), [(1, [4, 4, 4]), (4, [3, 3, 6])], ids=["copied", "in place"])
+def test_a_replay_takes_several_batches_and_a_restart_and_leaves_its_source(spark, lake, tmp_path, files, sizes):
+    for number in range(files):
+        pq.write_table(arrow_table([trip()] * (12 // files), schemas.TRIPS), tmp_path / f"trips, {number}.parquet")
+    queries = []
+
+    def start(*arguments):
+        queries.append(streams.start_silver_trips(*arguments))
+        return queries[-1]
+
+    stored = replay(lake, spark.read.parquet(str(tmp_path)), str(tmp_path), start, streams.LIVE_TRIPS)
+    assert [[batch.numInputRows for batch in query.recentProgress] for query in queries] == [sizes[:2], sizes[2:]]
+    assert stored.count() == 12 and len(list(tmp_path.iterdir())) == files
 
 
 def test_another_application_carries_on_appending_where_the_first_stopped(spark, lake, feed):
