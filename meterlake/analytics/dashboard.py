@@ -10,7 +10,7 @@ from meterlake.operators.frames import literal_rows
 from meterlake.plans import bronze, gold, silver, views
 from meterlake.plans.calendar import with_calendar
 from meterlake.plans.run import Run, run_together
-from meterlake.plans.tables import AUDIT_COLUMNS, BRONZE_FX, BRONZE_GDP, DIM_DATE, FACT_ENRICHED, SILVER_FX, SILVER_GDP
+from meterlake.plans.tables import BRONZE_FX, BRONZE_GDP, DIM_DATE, FACT_ENRICHED, SILVER_FX, SILVER_GDP
 from meterlake.reporting import report
 from meterlake.session import scratch_path
 from meterlake.sources.lakehouse import Lakehouse
@@ -22,7 +22,7 @@ def extracts(lake: Lakehouse) -> dict[str, DataFrame]:
     None has more than one row per day, month, year or payment code, however large the tables are.
     """
     fact = lake.read(FACT_ENRICHED)
-    rates = lake.read(SILVER_FX).where(views.DOLLARS_PER_EURO).drop(*AUDIT_COLUMNS)
+    rates = lake.read(SILVER_FX).where(views.DOLLARS_PER_EURO).select(*silver.SERIES_COLUMNS)
     figures = [
         F.expr("sum(trip_count) AS trips"),
         F.expr("sum(total_passengers) AS passengers"),

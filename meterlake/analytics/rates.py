@@ -9,13 +9,14 @@ from meterlake.functions.clock import month_start
 from meterlake.operators.ranking import top_per_group
 from meterlake.operators.series import along, smooth_exponentially
 from meterlake.plans import views
+from meterlake.plans.silver import SERIES_COLUMNS
 from meterlake.plans.tables import RATE_KEY
 from meterlake.sources.fx_csv import PAIR
 
 
 def latest_days(series: DataFrame, days: int = 10) -> DataFrame:
     """The last days of each pair's daily series, with ``recency`` 1 for the very last."""
-    return top_per_group(series, PAIR, [F.desc("date")], days, "recency")
+    return top_per_group(series.select(*SERIES_COLUMNS), PAIR, [F.desc("date")], days, "recency")
 
 
 def monthly_rates(history: DataFrame) -> DataFrame:

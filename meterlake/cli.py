@@ -83,8 +83,8 @@ def _load_trips(options: Namespace) -> DataFrame:
 
 
 def _load_rates(options: Namespace) -> DataFrame:
-    """Add rate downloads to the history, repair the daily series, and list the days that changed."""
-    return history.update_rates_since(_run(options), options.since)
+    """Merge rate downloads into the stored rate tables, and list the days that changed."""
+    return history.update_rates(_run(options), options.since)
 
 
 def _tables(options: Namespace) -> DataFrame:

@@ -70,9 +70,10 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, unique_id: str) -> DataFrame:
-    """Spread a scan whose splits would leave many cores idle. Larger inputs are not shuffled.
+    """Spread a small scan of texts evenly over the cores. Larger inputs are not shuffled.
 
-    Compressed text takes far more work per byte than Spark assumes when it sizes splits.
+    Parsing takes far more work per stored byte than Spark assumes when it sizes splits, and the splits of a
+    small input may all be empty but the one that holds its only row group.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_id) if rows.rdd.getNumPartitions() < 0.75 * cores else rows
+    return rows.repartition(cores, unique_id) if rows.rdd.getNumPartitions() < 2 * cores else rows

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.dedup import latest_per_key
@@ -25,9 +25,9 @@ from meterlake.sources.parquet import require_schema_in_every_file
 TRAILING_YEAR = timedelta(days=365)
 
 
-def in_trailing_year(as_of: date) -> Column:
-    """Whether a rate's date is recent enough for the bronze and silver tables."""
-    return F.col("date") >= as_of - TRAILING_YEAR
+def recent_quotes(downloads: DataFrame, as_of: date) -> DataFrame:
+    """The quotes from a year before ``as_of`` onwards."""
+    return fx_quotes(downloads).where(F.col("date") >= as_of - TRAILING_YEAR)
 
 
 def winning_quotes(quotes: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def winning_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def recent_rates(downloads: DataFrame, as_of: date) -> DataFrame:
-    """One rate per currency pair and quoted day, from a year before ``as_of`` onwards."""
-    return winning_quotes(fx_quotes(downloads).where(in_trailing_year(as_of))).select("date", "exchange_rate", *PAIR)
+    """One rate per currency pair and quoted day of the trailing year, with the download that it came from."""
+    return winning_quotes(recent_quotes(downloads, as_of)).drop("line_no")
 
 
 def load_trips(run: Run) -> int:
@@ -99,7 +99,7 @@ def bronze_fx_load(spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS
     """Parse the rate downloads, and return the stored rates of the trailing year."""
     run = Run.open(spark, input_dir, as_of=as_of)
     load_fx(run)
-    return run.lake.read(BRONZE_FX).drop(INGESTED_AT)
+    return run.lake.read(BRONZE_FX).select("date", "exchange_rate", *PAIR)
 
 
 def bronze_layer_run(

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import wall_clock
 from meterlake.operators.dedup import latest_per_key, value_versions
-from meterlake.operators.frames import materialize
-from meterlake.plans.bronze import in_trailing_year, winning_quotes
+from meterlake.operators.frames import materialize, union_all
+from meterlake.plans.bronze import recent_quotes, recent_rates, winning_quotes
 from meterlake.plans.run import Run
-from meterlake.plans.silver import RATE_COLUMNS, daily_rates, identified_records
+from meterlake.plans.silver import RATE_COLUMNS, SERIES_COLUMNS, daily_rates, identified_records
 from meterlake.plans.tables import (
-    AUDIT_COLUMNS,
+    BRONZE_FX,
     CLEANED_AT,
     FIGURE_KEY,
     FX_HISTORY,
@@ -23,7 +23,7 @@ from meterlake.plans.tables import (
     RATE_KEY,
     SILVER_FX,
 )
-from meterlake.sources.fx_csv import PAIR, fx_quotes
+from meterlake.sources.fx_csv import DOWNLOAD_ORDER, LINE_ORDER, PAIR, fx_quotes
 from meterlake.sources.gdp_json import RECORD_ORDER, gdp_records
 from meterlake.sources.lakehouse import Lakehouse
 
@@ -37,42 +37,53 @@ def upsert_rates(lake: Lakehouse, quotes: DataFrame) -> None:
     lake.upsert(FX_HISTORY, winning_quotes(quotes), lambda stored, batch: winning_quotes(stored.unionByName(batch)))
 
 
-def changed_days(series: DataFrame, stored: DataFrame) -> DataFrame:
-    """The days of a rate series that the stored one lacks or has with other rates, with their ``change_type``."""
-    rates = F.struct(*RATE_COLUMNS)
+def restated_days(stored: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The days of a daily series that further quotes add, change or confirm, as they should now be stored.
+
+    ``change_type`` is ``inserted``, ``updated``, or null where a newer download only confirms the rates. One
+    revised rate can move many later filled rates and averages, so the series is worked out again. Each stored
+    day carries its earlier values through that, which saves joining the two series to compare them.
+    """
+    rates, source = F.struct(*RATE_COLUMNS), F.struct(*DOWNLOAD_ORDER)
+    as_stored = F.struct(rates.alias("rates"), source.alias("source")).alias("stored")
+    known = stored.select(*RATE_KEY, "exchange_rate", *DOWNLOAD_ORDER, INGESTED_AT, as_stored)
+    winners = latest_per_key(union_all([known, quotes]), RATE_KEY, LINE_ORDER, F.max("stored").alias("before"))
+    before = F.col("before")
+    change = F.when(before.isNull(), "inserted").when(~rates.eqNullSafe(before["rates"]), "updated")
     return (
-        series.join(stored.select(*RATE_KEY, rates.alias("before")), list(RATE_KEY), "left")
-        .where(~rates.eqNullSafe(F.col("before")))
-        .selectExpr(*series.columns, "IF(before IS NULL, 'inserted', 'updated') AS change_type")
+        daily_rates(winners.drop("stored", "line_no"))
+        .withColumn("change_type", change)
+        .where(F.col("change_type").isNotNull() | ~source.eqNullSafe(before["source"]))
+        .drop("before")
     )
 
 
-def update_rates(run: Run, downloads: DataFrame) -> DataFrame:
-    """The daily job: add downloads to the history, repair ``silver_fx``, and return the days that changed.
+def repair_series(run: Run, downloads: DataFrame) -> DataFrame:
+    """Merge downloads into the stored ``silver_fx``, and return the days whose rates changed.
 
-    One revised rate can move many later filled rates and averages, so the series of each downloaded pair is
-    worked out again from the history, which must hold all earlier downloads. Other pairs are left alone.
+    Pairs that were not downloaded are left alone. Downloads may come in any order, and more than once.
     """
-    lake = run.lake
-    upsert_rates(lake, fx_quotes(downloads))
     pairs = downloads.selectExpr("currency AS base_currency", "currency_denom AS target_currency").distinct()
-    rates = lake.read(FX_HISTORY).where(in_trailing_year(run.as_of)).join(pairs, list(PAIR), "left_semi")
-    series = run.stamp(daily_rates(run.stamp(rates.select(*RATE_KEY, "exchange_rate"), INGESTED_AT)), CLEANED_AT)
-    if lake.exists(SILVER_FX):
-        changes = materialize(changed_days(series, lake.read(SILVER_FX)))
-        lake.upsert(SILVER_FX, changes.drop("change_type"))
-    else:
-        run.publish(SILVER_FX, series)
-        changes = lake.read(SILVER_FX).withColumn("change_type", F.lit("inserted"))
-    return changes.drop(*AUDIT_COLUMNS)
-
-
-def update_rates_since(run: Run, since: datetime | None) -> DataFrame:
-    """:func:`update_rates` with the input's downloads from a wall-clock time on; all of them for a new history."""
-    downloads = run.inputs.fx_downloads
-    if since and run.lake.exists(FX_HISTORY):
+    stored = run.lake.read(SILVER_FX).join(pairs, list(PAIR), "left_semi")
+    restated = materialize(restated_days(stored, run.stamp(recent_quotes(downloads, run.as_of), INGESTED_AT)))
+    run.lake.upsert(SILVER_FX, run.stamp(restated.drop("change_type"), CLEANED_AT))
+    return restated.where("change_type IS NOT NULL").select(*SERIES_COLUMNS, "change_type")
+
+
+def update_rates(run: Run, since: datetime | None = None) -> DataFrame:
+    """The daily job: merge the downloads fetched ``since`` a wall-clock time, or all, into the stored rate tables.
+
+    Needs ``bronze_fx`` and ``silver_fx``; ``fx_history`` is kept up if it has been built. Returns the days of the
+    daily series that changed.
+    """
+    lake, downloads = run.lake, run.inputs.fx_downloads
+    if since:
         downloads = downloads.where(F.col("fetched_at") >= wall_clock(since))
-    return update_rates(run, downloads)
+    quotes = run.stamp(recent_quotes(downloads, run.as_of), INGESTED_AT)
+    run.publish(BRONZE_FX, winning_quotes(union_all([lake.read(BRONZE_FX), quotes])).drop("line_no"))
+    if lake.exists(FX_HISTORY):
+        upsert_rates(lake, fx_quotes(downloads))
+    return repair_series(run, downloads)
 
 
 def gdp_versions(records: DataFrame) -> DataFrame:
@@ -115,8 +126,10 @@ def fx_history_upsert(spark: SparkSession, input_dir: str, batches: int = 3) ->
 def fx_series_repair(spark: SparkSession, input_dir: str, cutoff: datetime = datetime(2024, 10, 1)) -> DataFrame:
     """Store the rate series as it was known before ``cutoff``, bring it up to date, and list the changed days."""
     run = Run.open(spark, input_dir)
-    update_rates(run, run.inputs.fx_downloads.where(F.col("fetched_at") < wall_clock(cutoff)))
-    return update_rates_since(run, cutoff)
+    downloads, earlier = run.inputs.fx_downloads, F.col("fetched_at") < wall_clock(cutoff)
+    rates = run.stamp(recent_rates(downloads.where(earlier), run.as_of), INGESTED_AT)
+    run.publish(SILVER_FX, run.stamp(daily_rates(rates), CLEANED_AT))
+    return repair_series(run, downloads.where(~earlier))
 
 
 def gdp_revision_history(spark: SparkSession, input_dir: str) -> DataFrame:

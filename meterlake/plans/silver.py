@@ -45,6 +45,7 @@ _OUTCOME = ("total_amount", "trip_duration_minutes", "trip_type")
 TRIP_COLUMNS = (*_RIDE, "ratecodeid", "store_and_fwd_flag", *ROUTE, *_PAYMENT, *CHARGES, *_OUTCOME)
 GEO_TRIP_COLUMNS = (*_RIDE, *COORDINATES, *_PAYMENT, "fare_amount", "tip_amount", "tolls_amount", *_OUTCOME)
 RATE_COLUMNS = ("exchange_rate", "exchange_rate_filled", "exchange_rate_7d_avg")
+SERIES_COLUMNS = ("date", *RATE_COLUMNS, *PAIR)
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
@@ -85,14 +86,17 @@ def with_gdp_growth(figures: DataFrame) -> DataFrame:
 
 
 def daily_rates(rates: DataFrame) -> DataFrame:
-    """Give each pair a row for every day of its span, with the rate in force and its seven-day mean."""
+    """Give each pair a row for every day of its span, with the rate in force and its seven-day mean.
+
+    Any further columns are kept, and are null on the added days.
+    """
     series = along(PAIR, "date")
-    audit = [name for name in rates.columns if name in AUDIT_COLUMNS]
+    lineage = [name for name in rates.columns if name not in SERIES_COLUMNS]
     return (
         densify(rates, PAIR, "date")
         .withColumn("exchange_rate_filled", carried_forward("exchange_rate", series))
         .withColumn("exchange_rate_7d_avg", F.round(trailing_mean("exchange_rate_filled", series, 7), 4))
-        .select("date", *RATE_COLUMNS, *PAIR, *audit)
+        .select(*SERIES_COLUMNS, *lineage)
     )
 
 
@@ -204,7 +208,7 @@ def silver_fx_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     run = Run.open(spark, input_dir)
     bronze.load_fx(run)
     build_fx(run)
-    return run.lake.read(SILVER_FX).drop(*AUDIT_COLUMNS)
+    return run.lake.read(SILVER_FX).select(*SERIES_COLUMNS)
 
 
 def silver_layer_run(

@@ -32,7 +32,7 @@ DIM_DATE = Table("dim_date", ("date_id",))
 DIM_ZONE = Table("dim_zone", ("locationid",))
 DIM_CURRENCY = Table("dim_currency", ("currency_key",))
 DIM_GDP_COUNTRY = Table("dim_gdp_country", ("country_key",))
-FACT_DAILY = Table("fact_taxi_daily", FACT_GRAIN, "pickup_year", "year(pickup_date)")
+FACT_DAILY = Table("fact_taxi_daily", FACT_GRAIN, "pickup_year", "year(pickup_date)", small=True)
 FACT_ENRICHED = Table("fact_taxi_daily_enriched", FACT_GRAIN, "pickup_year", "year(pickup_date)")
 FACT_SUBTOTALS = Table("fact_taxi_daily_subtotals", ("file_month", *FACT_GRAIN), "file_month")
 ROUTE_SKETCHES = Table("route_sketches_daily", ("pickup_date",))

@@ -1,6 +1,6 @@
 """The cleaned data as unstored frames over the raw inputs, for reports that run without a lakehouse.
 
-They have the columns of the stored tables, so a report can take either. Spark reads only the columns and
+They have the data columns of the stored tables, so a report can take either. Spark reads only the columns and
 computes only the values that the report goes on to use.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.plans import bronze, gold, silver
 from meterlake.plans.run import DEFAULT_AS_OF
-from meterlake.sources.fx_csv import fx_quotes
+from meterlake.sources.fx_csv import DOWNLOAD_ORDER, fx_quotes
 from meterlake.sources.gdp_json import RECORD_ORDER, gdp_records
 from meterlake.sources.raw import RawInputs
 
@@ -44,7 +44,8 @@ def gdp(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def daily_rates(spark: SparkSession, input_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The rows of ``silver_fx``."""
-    return silver.daily_rates(bronze.recent_rates(RawInputs(spark, input_dir).fx_downloads, as_of))
+    rates = bronze.recent_rates(RawInputs(spark, input_dir).fx_downloads, as_of)
+    return silver.daily_rates(rates.drop(*DOWNLOAD_ORDER))
 
 
 def rate_history(spark: SparkSession, input_dir: str) -> DataFrame:

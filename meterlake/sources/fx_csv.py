@@ -19,7 +19,8 @@ RATE_HEADER = "OBS_VALUE"
 # A rate is units of base_currency per one target_currency: USD and EUR is dollars per euro.
 PAIR = ("base_currency", "target_currency")
 # Of several lines for one pair and date, the greatest in this order is the newest.
-LINE_ORDER = ("fetched_at", "download_id", "line_no")
+DOWNLOAD_ORDER = ("fetched_at", "download_id")
+LINE_ORDER = (*DOWNLOAD_ORDER, "line_no")
 
 
 def with_lines(downloads: DataFrame) -> DataFrame:

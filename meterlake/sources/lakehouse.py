@@ -27,13 +27,15 @@ class Table:
     """A stored table.
 
     ``key`` identifies a row, if anything does. ``partition`` is the column by which the files are split, and
-    ``partition_from`` the SQL expression that gives it when the rows do not bring it along.
+    ``partition_from`` the SQL expression that gives it when the rows do not bring it along. ``small`` marks
+    a table of few rows, which is worth a shuffle to keep frequent merges from scattering it over tiny files.
     """
 
     name: str
     key: tuple[str, ...] = ()
     partition: str | None = None
     partition_from: str | None = None
+    small: bool = False
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition, F.expr(self.partition_from)) if self.partition_from else rows
@@ -176,8 +178,8 @@ class Lakehouse:
 
     @staticmethod
     def _packed(table: Table, rows: DataFrame) -> DataFrame:
-        """Gather each partition into few files. Unlike a repartition, a rebalance splits large ones."""
-        return table.with_partition(rows).hint("rebalance", table.partition)
+        """Gather each partition of a small table. Unlike a repartition, a rebalance splits one that outgrows a task."""
+        return table.with_partition(rows).hint("rebalance", table.partition) if table.small else rows
 
     def _partitions(self, table: Table) -> list[str]:
         return [path.rpartition("=")[2] for path in matching_paths(self.spark, f"{self.path(table)}/*=*")]

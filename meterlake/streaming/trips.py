@@ -26,11 +26,15 @@ from meterlake.streaming.sinks import append_stream, update_stream
 # A stream owns its table, so these stand beside the batch tables rather than in their place.
 LIVE_TRIPS = Table("live_silver_trips", partition="file_month")
 LIVE_RECORDS = Table("live_distinct_records", partition="first_seen_ms")
-LIVE_FACT = Table("live_fact_taxi_daily", FACT_GRAIN, "pickup_year", "year(pickup_date)")
+LIVE_FACT = Table("live_fact_taxi_daily", FACT_GRAIN, "pickup_year", "year(pickup_date)", small=True)
 LIVE_DEMAND = Table(
-    "live_zone_demand", ("pulocationid", "window_start"), "quarter", "year(window_start) * 10 + quarter(window_start)"
+    "live_zone_demand",
+    ("pulocationid", "window_start"),
+    "quarter",
+    "year(window_start) * 10 + quarter(window_start)",
+    small=True,
 )
-LIVE_REVENUE = Table("live_hourly_revenue", ("hour_start",), "pickup_year", "year(hour_start)")
+LIVE_REVENUE = Table("live_hourly_revenue", ("hour_start",), "pickup_year", "year(hour_start)", small=True)
 
 
 def start_silver_trips(lake: Lakehouse, arrivals: DataFrame, until_drained: bool = False) -> StreamingQuery:

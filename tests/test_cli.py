@@ -37,7 +37,7 @@ def test_a_lakehouse_is_built_updated_queried_and_exported(command, tmp_path):
     assert command("load-rates", "--since", "2024-07-01", "--input", tmp_path, *lake).count() == 4
 
     assert values(command("reconcile", *lake), "in_step") == [True, True]
-    assert values(command("tables", "--prefix", "bronze_", *lake), "row_count") == [1, 2, 2]
+    assert values(command("tables", "--prefix", "bronze_", *lake), "row_count") == [2, 2, 2]
     statement = "SELECT date_id FROM fact_taxi_daily_enriched WHERE payment_type_name = :name"
     assert values(command("sql", statement, "--param", "name=Cash", *lake)) == [20240201]
 
