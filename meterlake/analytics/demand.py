@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from meterlake.analytics.measures import pickup_month, revenue, trip_count
 from meterlake.functions.clock import month_number
 from meterlake.functions.numbers import growth_pct, percent
+from meterlake.operators.frames import union_all
 from meterlake.operators.intervals import daily_peak_overlap
 from meterlake.operators.order_statistics import exact_quantiles
 from meterlake.operators.series import along, densify, steps_before, trailing_mean
 from meterlake.plans import views
+from meterlake.plans.layouts import with_zones
 from meterlake.plans.run import DEFAULT_CALENDAR
+from meterlake.sources.raw import RawInputs
 from meterlake.sources.schemas import DROPOFF, PICKUP
 
 _ZONE = ["pulocationid"]
@@ -48,6 +51,14 @@ def monthly_growth_by_zone(trips: DataFrame) -> DataFrame:
     )
 
 
+def yearly_shares_by_zone(trips: DataFrame) -> DataFrame:
+    """Each pickup zone's share of every year's trips, and its change in points since exactly the year before."""
+    yearly = trips.groupBy(*_ZONE, F.year("pickup_date").alias("pickup_year")).agg(trip_count(), revenue())
+    share = percent(F.col("trips"), F.sum("trips").over(Window.partitionBy("pickup_year")))
+    change = F.col("share_pct") - steps_before("share_pct", along(_ZONE, "pickup_year"), 1)
+    return yearly.withColumn("share_pct", share).withColumn("share_change_points", change)
+
+
 def demand_by_hour_of_week(trips: DataFrame) -> DataFrame:
     """Trips, revenue, share and mean duration for each of the 168 hours of the week, which starts on Sunday."""
     hours = trips.sparkSession.range(0, 7 * 24, numPartitions=1).selectExpr(
@@ -98,6 +109,12 @@ def zone_monthly_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     return monthly_growth_by_zone(views.trips(spark, input_dir))
 
 
+def zone_yearly_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How demand moved between pickup zones over the years of both trip layouts."""
+    older = with_zones(views.geo_trips(spark, input_dir), RawInputs(spark, input_dir).zones)
+    return yearly_shares_by_zone(union_all([views.trips(spark, input_dir), older]))
+
+
 def weekday_hour_demand(spark: SparkSession, input_dir: str) -> DataFrame:
     """Demand, revenue and trip duration for every hour of the week."""
     return demand_by_hour_of_week(views.trips(spark, input_dir))

@@ -4,6 +4,7 @@ from meterlake.plans.expected_sql import (
     CALENDAR_SQL,
     DAILY_FACT_SQL,
     FX_HISTORY_SQL,
+    GEO_TRIP_ZONES_SQL,
     SILVER_FX_SQL,
     SILVER_GDP_SQL,
     UNIFIED_TRIPS_SQL,
@@ -42,6 +43,17 @@ LEFT JOIN months y ON y.pulocationid IS NOT DISTINCT FROM this.pulocationid
                   AND y.pickup_month = this.pickup_month - INTERVAL 1 YEAR
 """
 
+ZONE_SHARES_SQL = f"""
+WITH years AS MATERIALIZED (
+    SELECT pulocationid, year(tpep_pickup_datetime)::INTEGER AS pickup_year, count(*) AS trips,
+           sum(total_amount) AS total_revenue, 100 * trips / sum(trips) OVER (PARTITION BY pickup_year) AS share_pct
+    FROM (({VALID_TRIPS_SQL}) UNION ALL BY NAME ({GEO_TRIP_ZONES_SQL})) GROUP BY pulocationid, pickup_year
+)
+SELECT this.*, this.share_pct - prior.share_pct AS share_change_points
+FROM years this LEFT JOIN years prior
+    ON prior.pulocationid IS NOT DISTINCT FROM this.pulocationid AND prior.pickup_year = this.pickup_year - 1
+"""
+
 HOURS_OF_WEEK_SQL = f"""
 SELECT (slot // 24 + 1)::INTEGER AS day_of_week, (slot % 24)::INTEGER AS pickup_hour, count(pickup_date) AS trips,
        coalesce(sum(total_amount), 0) AS total_revenue, 100 * trips / nullif(sum(trips) OVER (), 0) AS share_pct,

@@ -51,7 +51,7 @@ def minutes_between(start: str, end: str) -> Column:
     return F.rint(seconds_between(start, end) * (100 / MINUTE)) / 100
 
 
-def month_start(day: str) -> Column:
+def month_start(day: str | Column) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")
 

@@ -18,13 +18,13 @@ Rules = Mapping[str, str]
 
 def keep_valid(rows: DataFrame, rules: Rules) -> DataFrame:
     """The rows that pass every rule."""
-    return rows.where(_all_of(rules))
+    return rows.where(all_of(rules))
 
 
 def keep_invalid(rows: DataFrame, rules: Rules) -> DataFrame:
     """The other rows, each with the comma-separated names of its ``failed_rules``."""
     names = (F.when(F.expr(_fails(rule)), name) for name, rule in rules.items())
-    return rows.where(_fails(_all_of(rules))).withColumn("failed_rules", F.concat_ws(",", *names))
+    return rows.where(_fails(all_of(rules))).withColumn("failed_rules", F.concat_ws(",", *names))
 
 
 def rule_failures(rows: DataFrame, rules: Rules, keys: Sequence[str]) -> DataFrame:
@@ -52,7 +52,7 @@ def rule_failures(rows: DataFrame, rules: Rules, keys: Sequence[str]) -> DataFra
 
 def count_valid(rows: DataFrame, rules: Rules) -> DataFrame:
     """One row with the ``raw_count`` and the ``valid_count``, from a single pass."""
-    return rows.selectExpr("count(*) AS raw_count", f"count_if({_all_of(rules)}) AS valid_count")
+    return rows.selectExpr("count(*) AS raw_count", f"count_if({all_of(rules)}) AS valid_count")
 
 
 def with_rejection_rate(counts: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def with_rejection_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("removed_count", F.expr("raw_count - valid_count")).withColumn("removed_pct", tenths / 10)
 
 
-def _all_of(rules: Rules) -> str:
+def all_of(rules: Rules) -> str:
+    """The predicate for passing every rule."""
     return " AND ".join(f"({rule})" for rule in rules.values())
 
 

@@ -96,6 +96,20 @@ SELECT *, least(reversals, charges) AS matched, least(reversals, charges) * amou
 FROM sides WHERE reversals > 0
 """
 
+NET_REVENUE_SQL = f"""
+WITH kept AS (
+    SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month, total_amount,
+           EXISTS (FROM ({REVERSALS_SQL}) WHERE row({_SAME_TRIP}, amount) IS NOT DISTINCT FROM trip.charge) AS reversed
+    FROM (SELECT *, row({_SAME_TRIP}, total_amount) AS charge FROM ({DISTINCT_TRIPS_SQL})) AS trip
+), gross AS (
+    SELECT pickup_month, fsum(total_amount) AS silver_revenue FROM ({VALID_TRIPS_SQL}) GROUP BY pickup_month
+)
+SELECT pickup_month, silver_revenue, silver_revenue - fsum(total_amount) AS repeated_revenue,
+       sum(total_amount * reversed::INTEGER) AS reversed_revenue, sum(total_amount) - reversed_revenue AS net_revenue,
+       count(*) FILTER (WHERE NOT reversed) AS net_trips
+FROM kept JOIN gross USING (pickup_month) GROUP BY pickup_month, silver_revenue
+"""
+
 CHARGE_MISMATCHES_SQL = f"""
 WITH trips AS (
     SELECT *, total_amount - list_sum([0, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,

@@ -1,4 +1,4 @@
-"""Whether the stored layers agree with each other and cover the calendar."""
+"""Whether the stored layers agree with each other, cover the calendar and state the revenue rightly."""
 
 from __future__ import annotations
 
@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_start
+from meterlake.operators.dedup import latest_per_key
 from meterlake.operators.frames import union_all
+from meterlake.operators.validation import all_of
 from meterlake.plans import gold, views
 from meterlake.plans.calendar import build_dim_date, calendar_days
 from meterlake.plans.deliveries import load_deliveries
 from meterlake.plans.run import DEFAULT_CALENDAR, Run
 from meterlake.plans.tables import BRONZE_TRIPS, FACT_DAILY, SILVER_TRIPS
+from meterlake.plans.trip_rules import ZONE_LAYOUT
 from meterlake.sources.lakehouse import Lakehouse
-from meterlake.sources.schemas import PICKUP
+from meterlake.sources.raw import RawInputs
+from meterlake.sources.schemas import PICKUP, TRIP_IDENTITY
 
 _FIGURES = ("bronze_rows", "silver_rows", "fact_trips", "silver_revenue", "fact_revenue")
 
@@ -42,6 +46,33 @@ def calendar_coverage(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
     return covered.select(*dim_date.columns, "trips", "total_revenue")
 
 
+def revenue_bridge(raw_trips: DataFrame) -> DataFrame:
+    """Per pickup month, the steps from the revenue of the silver trips down to what riders were in the end charged.
+
+    Of a trip's valid records only one counts: that of the latest file and then with the highest total. If a
+    negative record of the same trip and amount exists, that one is reversed too.
+    """
+    amounts = (
+        raw_trips.where(f"total_amount < 0 OR ({all_of(ZONE_LAYOUT.rules)})")
+        .groupBy(*TRIP_IDENTITY, F.abs("total_amount").alias("amount"))
+        .agg(
+            F.expr("count_if(total_amount > 0) AS copies"),
+            F.expr("max(file_month) FILTER (WHERE total_amount > 0) AS latest_file"),
+            F.expr("any(total_amount < 0) AS reversed"),
+        )
+        .where("copies > 0")
+    )
+    recorded = F.expr("sum(copies * amount) AS recorded")
+    trips = latest_per_key(amounts, TRIP_IDENTITY, ["latest_file", "amount"], recorded)
+    return trips.groupBy(month_start(F.col(PICKUP).cast("date")).alias("pickup_month")).agg(
+        F.expr("sum(recorded) AS silver_revenue"),
+        F.expr("sum(recorded - amount) AS repeated_revenue"),
+        F.expr("sum(IF(reversed, amount, 0)) AS reversed_revenue"),
+        F.expr("sum(IF(reversed, 0, amount)) AS net_revenue"),
+        F.expr("count_if(NOT reversed) AS net_trips"),
+    )
+
+
 def layer_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reconcile a lakehouse in which the newest delivery has reached silver but not yet the fact."""
     run = Run.open(spark, input_dir)
@@ -54,3 +85,8 @@ def layer_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
 def dim_date_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """The calendar dimension with each day's trips, which shows the days for which no data came."""
     return calendar_coverage(calendar_days(spark, *DEFAULT_CALENDAR), views.daily_totals(spark, input_dir))
+
+
+def net_revenue_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
+    """By how much repeated, corrected and reversed records make the fact overstate each month's revenue."""
+    return revenue_bridge(RawInputs(spark, input_dir).trips)

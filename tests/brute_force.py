@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import json
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from datetime import date
 
 import numpy as np
 
@@ -23,3 +28,37 @@ def contains(corners: Sequence[tuple[float, float]], x: float, y: float) -> bool
     sides = zip(corners, [*corners[1:], corners[0]], strict=True)
     above = [(ax > x) != (bx > x) and ay + (by - ay) * (x - ax) / (bx - ax) > y for (ax, ay), (bx, by) in sides]
     return sum(above) % 2 == 1
+
+
+def read_rates(body: str | None) -> Iterator[tuple[date, float | None]]:
+    """The dated lines of a download, by Python's own CSV reader."""
+    lines = (body or "").removeprefix("\N{BYTE ORDER MARK}").split("\n")
+    header, *rows = (next(csv.reader([line])) for line in lines)
+    if {"TIME_PERIOD", "OBS_VALUE"} <= set(header):
+        for row in rows:
+            fields = dict(zip(header, row, strict=False))
+            day = fields.get("TIME_PERIOD", "").strip(" ")
+            with suppress(ValueError):
+                if date.fromisoformat(day).isoformat() == day:
+                    yield date.fromisoformat(day), _number(fields.get("OBS_VALUE"))
+
+
+def read_records(body: str | None) -> Iterator[tuple[str | None, int | None, float | None]]:
+    """The code, year and value of each record in an answer, by Python's own JSON reader."""
+    try:
+        answer = json.loads(body or "", parse_int=str, parse_float=str)
+    except ValueError:
+        return
+    match answer:
+        case [_, list(records), *_]:
+            for record in (record for record in records if isinstance(record, dict)):
+                year = str(record.get("date"))
+                is_year = len(year) == 4 and year.isascii() and year.isdigit()
+                yield record.get("countryiso3code"), int(year) if is_year else None, _number(record.get("value"))
+
+
+def _number(text: object) -> float | None:
+    with suppress(ValueError):
+        if isinstance(text, str) and set(text) <= set("0123456789+-.eE ") and math.isfinite(float(text)):
+            return float(text)
+    return None

@@ -55,8 +55,10 @@ STATEMENTS = {
     "fx_cross_rate_check": quality_sql.CROSS_RATES_SQL,
     "layer_reconciliation": quality_sql.STALE_FACT_RECONCILIATION_SQL,
     "dim_date_coverage": quality_sql.CALENDAR_COVERAGE_SQL,
+    "net_revenue_monthly": quality_sql.NET_REVENUE_SQL,
     "zone_daily_series": analytics_sql.ZONE_DAYS_SQL,
     "zone_monthly_growth": analytics_sql.ZONE_GROWTH_SQL,
+    "zone_yearly_shares": analytics_sql.ZONE_SHARES_SQL,
     "weekday_hour_demand": analytics_sql.HOURS_OF_WEEK_SQL,
     "trip_type_profile": analytics_sql.DURATION_PROFILE_SQL,
     "peak_concurrent_trips": analytics_sql.DAILY_PEAKS_SQL,

@@ -4,6 +4,7 @@ import csv
 import io
 import os
 import random
+from collections import Counter
 from datetime import UTC, date, timedelta
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from meterlake.sources.fx_csv import fx_quotes
 from meterlake.sources.gdp_json import gdp_pages, gdp_records
 from meterlake.sources.parquet import SchemaMismatch, read_declared, read_drifted, require_schema_in_every_file
 from meterlake.sources.raw import RawInputs
+from tests.brute_force import read_rates, read_records
 from tests.builders import NAN, answer, arrow_table, at, download, frame, rates, record, response, trip
 from tests.comparison import values
 
@@ -46,6 +48,25 @@ def test_rates_survive_a_round_trip_through_any_csv_dialect(spark):
     assert values(quotes_of(spark, *bodies), "download_id", "date", "exchange_rate") == written
 
 
+def test_the_sample_downloads_are_read_as_pythons_csv_reader_would(spark, larger_input):
+    downloads = RawInputs(spark, larger_input).fx_downloads
+    expected = [(n, *line) for n, body in values(downloads, "download_id", "body") for line in read_rates(body)]
+    assert Counter(values(fx_quotes(downloads), "download_id", "date", "exchange_rate")) == Counter(expected)
+
+
+def test_sample_and_randomly_damaged_answers_are_read_as_pythons_json_reader_would(spark, larger_input):
+    chance = random.Random(12)
+    bodies = values(RawInputs(spark, larger_input).gdp_responses, "body")
+    intact = answer(record("Aé", 2020, 12345678901234567.5), record("B", 2021, "1e5"), record("C", 2022, -3e-40))
+    for _ in range(5000):
+        place = chance.randrange(len(intact) + 1)
+        damage = "".join(chance.choices('[]{}",:\\ \t\n0e.-+/\'u', k=chance.randrange(3)))
+        bodies.append(intact[:place] + damage + intact[place + chance.randrange(3) :])
+    expected = [(n, *fields) for n, body in enumerate(bodies) for fields in read_records(body)]
+    found = values(gdp_records(responses_of(spark, *bodies)), "response_id", "country_code", "year", "gdp_usd")
+    assert Counter(found) == Counter(expected)
+
+
 def test_a_bad_date_drops_the_line_and_a_bad_rate_only_the_rate(spark):
     body = rates("2024-02-30,1", "2024-1-5,1", ",1", "", " 2024-01-02 , 1.5 ", '2024-01-03,"1,5"', "2024-01-04")
     assert values(quotes_of(spark, body), "date", "exchange_rate") == [
