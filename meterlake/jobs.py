@@ -18,18 +18,16 @@ from meterlake.streaming import trips as trip_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (
-    *(bronze, silver, gold, refresh, deliveries, history, dimensions, layouts),
-    *(trip_checks, feeds, reconciliation),
-    *(demand, revenue, routes, hotspots, rates, economies, estimates, dashboard),
-    *(trip_streams, rate_streams),
-    *(tariff, duration, tips, waiting_points, forecast, anomalies),
-)
+_PLANS = (bronze, silver, gold, refresh, deliveries, history, dimensions, layouts)
+_CHECKS = (trip_checks, feeds, reconciliation)
+_REPORTS = (demand, revenue, routes, hotspots, rates, economies, estimates, dashboard)
+_STREAMS = (trip_streams, rate_streams)
+_MODELS = (tariff, duration, tips, waiting_points, forecast, anomalies)
 
 # A job is a public function of a session and an input folder.
 JOBS: dict[str, Job] = {
     name: function
-    for module in _MODULES
+    for module in _PLANS + _CHECKS + _REPORTS + _STREAMS + _MODELS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
 }

@@ -7,6 +7,7 @@ usually move together.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import product
 
 import numpy as np
@@ -25,6 +26,13 @@ _MEASURES = {
     "fare": "coalesce(fare_amount, total_amount - zeroifnull(tip_amount) - zeroifnull(tolls_amount))",
     "total": "total_amount",
 }
+# How a mistake in each measure moves all of them. A wrong fare takes along the total, of which it is the larger part.
+_MISTAKES = {
+    "distance": {"distance": 1.0},
+    "duration": {"duration": 1.0},
+    "fare": {"fare": 1.0, "total": 0.75},
+    "total": {"total": 1.0},
+}
 _TARIFF = f"IF(ratecodeid IN ({METERED_TARIFF}, {FLAT_AIRPORT_TARIFF}), ratecodeid, 0) AS tariff"
 # Differences below about 5% do not matter. That is the grid of the training summary and the least spread.
 _RESOLUTION = 0.05
@@ -47,13 +55,12 @@ def score_anomalies(trips: DataFrame, refits: int = 2) -> DataFrame:
     for _ in range(refits):
         clouds = _fit_clouds(_scored(summary, clouds).where(F.col("anomaly_score") <= _NORMAL_SCORE))
 
-    # The measure that is farthest from what the other three would have led one to expect.
-    surprises = (f"struct(abs(pull_{m}) / sqrt(weight_{m}_{m}) AS size, '{m}' AS measure)" for m in _MEASURES)
+    suspects = (f"struct({_explained_by(moves)} AS size, '{name}' AS measure)" for name, moves in _MISTAKES.items())
     return _scored(measured, clouds).selectExpr(
         *trips.columns,
         "anomaly_score",
         f"anomaly_score > {ANOMALY_SCORE} AS is_anomaly",
-        f"greatest({', '.join(surprises)}).measure AS oddest_measure",
+        f"greatest({', '.join(suspects)}).measure AS oddest_measure",
     )
 
 
@@ -78,7 +85,15 @@ def _fit_clouds(summary: DataFrame) -> DataFrame:
 
 
 def _scored(measured: DataFrame, clouds: DataFrame) -> DataFrame:
+    """Add the score, and as ``pull`` the inverse covariance matrix times the row's deviation from the mean."""
     pulls = (" + ".join(f"weight_{a}_{b} * ({b} - mean_{b})" for b in _MEASURES) + f" AS pull_{a}" for a in _MEASURES)
     squared = " + ".join(f"pull_{m} * ({m} - mean_{m})" for m in _MEASURES)
     with_pulls = measured.join(F.broadcast(clouds), "tariff").selectExpr("*", *pulls)
     return with_pulls.selectExpr("*", f"sqrt(greatest({squared}, 0)) AS anomaly_score")
+
+
+def _explained_by(moves: Mapping[str, float]) -> str:
+    """SQL for the part of a row's score that lies in the direction in which a mistake moves the measures."""
+    pull = " + ".join(f"{move}D * pull_{name}" for name, move in moves.items())
+    weight = " + ".join(f"{moves[a] * moves[b]}D * weight_{a}_{b}" for a, b in product(moves, repeat=2))
+    return f"abs({pull}) / sqrt({weight})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,27 +19,24 @@ def fit_planes(rows: DataFrame, keys: Sequence[str], target: str, first: str, se
     because a feature is constant or one follows from the other. It is solved from means and covariances,
     which Spark aggregates in one pass whatever the size of a group. No input may be null.
     """
-    moments = (
-        rows.select(*keys, F.col(first).alias("a"), F.col(second).alias("b"), F.col(target).alias("y"))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("observations"),
-            *(F.avg(name).alias(f"mean_{name}") for name in "aby"),
-            *(F.covar_pop(*pair).alias(pair) for pair in ("aa", "ab", "bb", "ay", "yb", "yy")),
-        )
-    )
-    unique = (
-        f"sqrt(aa) > {_NOISE} * abs(mean_a) AND sqrt(bb) > {_NOISE} * abs(mean_b)"
-        f" AND aa * bb - ab * ab > {_NOISE} * aa * bb"
+    variables = {"a": first, "b": second, "y": target}
+    moments = rows.groupBy(*keys).agg(
+        F.count("*").alias("observations"),
+        *(F.avg(column).alias(f"mean_{name}") for name, column in variables.items()),
+        *(F.var_pop(column).alias(f"var_{name}") for name, column in variables.items()),
+        *(F.covar_pop(variables[p], variables[q]).alias(f"cov_{p}{q}") for p, q in combinations(variables, 2)),
     )
+    determinant = "var_a * var_b - cov_ab * cov_ab"
+    both_vary = f"sqrt(var_a) > {_NOISE} * abs(mean_a) AND sqrt(var_b) > {_NOISE} * abs(mean_b)"
+    independent = f"{determinant} > {_NOISE} * var_a * var_b"
     return (
-        moments.selectExpr("*", f"IF({unique}, aa * bb - ab * ab, NULL) AS determinant")
+        moments.selectExpr("*", f"IF({both_vary} AND {independent}, {determinant}, NULL) AS determinant")
         .selectExpr(
             "*",
-            "(ay * bb - yb * ab) / determinant AS first_slope",
-            "(yb * aa - ay * ab) / determinant AS second_slope",
+            "(cov_ay * var_b - cov_by * cov_ab) / determinant AS first_slope",
+            "(cov_by * var_a - cov_ay * cov_ab) / determinant AS second_slope",
         )
-        .selectExpr("*", "yy - first_slope * ay - second_slope * yb AS unexplained")
+        .selectExpr("*", "var_y - first_slope * cov_ay - second_slope * cov_by AS unexplained")
         .selectExpr(
             *keys,
             "observations",

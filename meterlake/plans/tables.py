@@ -1,5 +1,7 @@
 """The stored tables, with their keys and their layout on disk."""
 
+from dataclasses import replace
+
 from meterlake.sources.fx_csv import PAIR
 from meterlake.sources.lakehouse import Table
 
@@ -17,22 +19,24 @@ FIGURE_KEY = ("country_code", "year")
 # pickup, late trips and wrong clocks would make every task write many tiny files.
 BRONZE_TRIPS = Table("bronze_trips", partition="file_month")
 BRONZE_GDP = Table("bronze_gdp")
-BRONZE_FX = Table("bronze_fx", RATE_KEY)
+BRONZE_FX = Table("bronze_fx", key=RATE_KEY)
 
 SILVER_TRIPS = Table("silver_trips", partition="file_month")
 SILVER_TRIPS_GEO = Table("silver_trips_geo", partition="file_year", partition_from="year(file_month)")
 SILVER_TRIPS_ALL = Table("silver_trips_all_layouts", partition="layout")
-SILVER_GDP = Table("silver_gdp", FIGURE_KEY)
-SILVER_FX = Table("silver_fx", RATE_KEY, "rate_quarter", "trunc(date, 'quarter')")
+SILVER_GDP = Table("silver_gdp", key=FIGURE_KEY)
+SILVER_FX = Table("silver_fx", key=RATE_KEY, partition="rate_quarter", partition_from="trunc(date, 'quarter')")
 QUARANTINE_TRIPS = Table("quarantine_trips", partition="file_year", partition_from="year(file_month)")
-FX_HISTORY = Table("fx_history", RATE_KEY, "rate_year", "year(date)")
-GDP_HISTORY = Table("gdp_history", (*FIGURE_KEY, "version_no"))
+FX_HISTORY = Table("fx_history", key=RATE_KEY, partition="rate_year", partition_from="year(date)")
+GDP_HISTORY = Table("gdp_history", key=(*FIGURE_KEY, "version_no"))
 
-DIM_DATE = Table("dim_date", ("date_id",))
-DIM_ZONE = Table("dim_zone", ("locationid",))
-DIM_CURRENCY = Table("dim_currency", ("currency_key",))
-DIM_GDP_COUNTRY = Table("dim_gdp_country", ("country_key",))
-FACT_DAILY = Table("fact_taxi_daily", FACT_GRAIN, "pickup_year", "year(pickup_date)", small=True)
-FACT_ENRICHED = Table("fact_taxi_daily_enriched", FACT_GRAIN, "pickup_year", "year(pickup_date)")
-FACT_SUBTOTALS = Table("fact_taxi_daily_subtotals", ("file_month", *FACT_GRAIN), "file_month")
-ROUTE_SKETCHES = Table("route_sketches_daily", ("pickup_date",))
+DIM_DATE = Table("dim_date", key=("date_id",))
+DIM_ZONE = Table("dim_zone", key=("locationid",))
+DIM_CURRENCY = Table("dim_currency", key=("currency_key",))
+DIM_GDP_COUNTRY = Table("dim_gdp_country", key=("country_key",))
+FACT_DAILY = Table(
+    "fact_taxi_daily", key=FACT_GRAIN, partition="pickup_year", partition_from="year(pickup_date)", small=True
+)
+FACT_ENRICHED = replace(FACT_DAILY, name="fact_taxi_daily_enriched")
+FACT_SUBTOTALS = Table("fact_taxi_daily_subtotals", key=("file_month", *FACT_GRAIN), partition="file_month")
+ROUTE_SKETCHES = Table("route_sketches_daily", key=("pickup_date",))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,15 +14,18 @@ from pyspark.sql.types import StructType
 from meterlake.sources.files import matching_paths, working_folder
 from meterlake.sources.lakehouse import Lakehouse, Table
 
-# Takes the lakehouse, the arriving rows, and whether to stop once it has caught up.
-StartStream = Callable[[Lakehouse, DataFrame, bool], StreamingQuery]
-
 FILES_PER_BATCH = 1000
 _REPLAY_BATCHES = 3
 # Below this, a file of its own costs more than the task it gains.
 _ROWS_WORTH_A_FILE = 40_000
 
 
+class StartStream(Protocol):
+    """Starts a streaming job. It runs until it is stopped or, with ``until_drained``, until it has caught up."""
+
+    def __call__(self, lake: Lakehouse, arrivals: DataFrame, until_drained: bool = False) -> StreamingQuery: ...
+
+
 def arriving_files(
     spark: SparkSession,
     folder: str,
@@ -51,8 +55,9 @@ def replay(lake: Lakehouse, recorded: DataFrame, source: str, start: StartStream
             source = landing
         names = _file_names(spark, source)
         batch = min(max(len(names) // _REPLAY_BATCHES, 1), FILES_PER_BATCH)
-        start(lake, arriving_files(spark, source, schema, batch, names[-2 * batch :]), True).awaitTermination()
-        start(lake, arriving_files(spark, source, schema), True).awaitTermination()
+        later_files = arriving_files(spark, source, schema, files_per_batch=batch, names=names[-2 * batch :])
+        for arrivals in (later_files, arriving_files(spark, source, schema)):
+            start(lake, arrivals, until_drained=True).awaitTermination()
     spark.catalog.refreshTable(lake.full_name(table))
     return lake.read(table)
 

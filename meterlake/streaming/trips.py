@@ -1,10 +1,8 @@
-"""Tables kept current from a stream of raw trips.
-
-Each ``start_`` function runs until it is stopped or, with ``until_drained``, until it has caught up.
-"""
+"""Tables kept current from a stream of raw trips."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +15,34 @@ from meterlake.operators.frames import nan_to_null
 from meterlake.plans import bronze, gold, silver, views
 from meterlake.plans.calendar import build_dim_date
 from meterlake.plans.run import Run
-from meterlake.plans.tables import AGGREGATED_AT, CLEANED_AT, DIM_DATE, FACT_GRAIN, INGESTED_AT, SILVER_FX
+from meterlake.plans.tables import (
+    AGGREGATED_AT,
+    CLEANED_AT,
+    DIM_DATE,
+    FACT_ENRICHED,
+    INGESTED_AT,
+    SILVER_FX,
+    SILVER_TRIPS,
+)
 from meterlake.sources.lakehouse import Lakehouse, Table
 from meterlake.sources.schemas import PICKUP
 from meterlake.streaming.arrivals import StartStream, replay
 from meterlake.streaming.sinks import append_stream, update_stream
 
 # A stream owns its table, so these stand beside the batch tables rather than in their place.
-LIVE_TRIPS = Table("live_silver_trips", partition="file_month")
+LIVE_TRIPS = replace(SILVER_TRIPS, name="live_silver_trips")
+LIVE_FACT = replace(FACT_ENRICHED, name="live_fact_taxi_daily")
 LIVE_RECORDS = Table("live_distinct_records", partition="first_seen_ms")
-LIVE_FACT = Table("live_fact_taxi_daily", FACT_GRAIN, "pickup_year", "year(pickup_date)", small=True)
 LIVE_DEMAND = Table(
     "live_zone_demand",
-    ("pulocationid", "window_start"),
-    "quarter",
-    "year(window_start) * 10 + quarter(window_start)",
+    key=("pulocationid", "window_start"),
+    partition="quarter",
+    partition_from="year(window_start) * 10 + quarter(window_start)",
     small=True,
 )
-LIVE_REVENUE = Table("live_hourly_revenue", ("hour_start",), "pickup_year", "year(hour_start)", small=True)
+LIVE_REVENUE = Table(
+    "live_hourly_revenue", key=("hour_start",), partition="pickup_year", partition_from="year(hour_start)", small=True
+)
 
 
 def start_silver_trips(lake: Lakehouse, arrivals: DataFrame, until_drained: bool = False) -> StreamingQuery:

@@ -125,10 +125,11 @@ def test_planted_anomalies_stand_out_and_are_explained(spark):
 
     normal = [ride(chance.lognormvariate(1, 0.6)) for _ in range(2000)]
     planted = [ride(1.0, 7, trip_distance=15.0), ride(10.0, 8, seconds=30), ride(2.0, 9, total_amount=70.0)]
+    planted.append(ride(4.0, 10, seconds=960, fare_amount=150.0, total_amount=165.0))
     scored = anomalies.score_anomalies(cleaned(spark, normal + planted * 10))
     flagged = values(scored.where("is_anomaly"), "vendorid", "oddest_measure")
-    assert flagged[-30:] == sorted([(7, "distance"), (8, "duration"), (9, "total")] * 10)
-    assert len(flagged) - 30 <= 0.005 * len(normal)
+    assert flagged[-40:] == sorted([(7, "distance"), (8, "duration"), (9, "total"), (10, "fare")] * 10)
+    assert len(flagged) - 40 <= 0.005 * len(normal)
 
 
 def test_every_strange_trip_gets_a_finite_anomaly_score(spark):

@@ -62,8 +62,8 @@ def test_a_replay_takes_several_batches_and_a_restart_and_leaves_its_source(spar
         pq.write_table(arrow_table([trip()] * (12 // files), schemas.TRIPS), tmp_path / f"trips, {number}.parquet")
     queries = []
 
-    def start(*arguments):
-        queries.append(streams.start_silver_trips(*arguments))
+    def start(*arguments, **options):
+        queries.append(streams.start_silver_trips(*arguments, **options))
         return queries[-1]
 
     stored = replay(lake, spark.read.parquet(str(tmp_path)), str(tmp_path), start, streams.LIVE_TRIPS)
