@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -61,8 +62,15 @@ class Lakehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, storage_format: str = DEFAULT_FORMAT) -> Lakehouse:
-        """A new, empty lakehouse in the cluster's shared folder."""
-        return cls(spark, f"meterlake_{uuid.uuid4().hex}", scratch_path(spark, "lakehouse"), storage_format)
+        """A new, empty lakehouse in the cluster's shared folder, which lasts until the application exits."""
+        namespace = f"meterlake_{uuid.uuid4().hex}"
+
+        @atexit.register
+        def drop() -> None:
+            if SparkSession.getActiveSession() is spark:
+                spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
+
+        return cls(spark, namespace, scratch_path(spark, "lakehouse"), storage_format)
 
     def full_name(self, table: Table) -> str:
         return f"`{self.namespace}`.`{table.name}`"

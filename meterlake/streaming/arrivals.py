@@ -15,6 +15,8 @@ from meterlake.sources.files import matching_paths, working_folder
 from meterlake.sources.lakehouse import Lakehouse, Table
 
 FILES_PER_BATCH = 1000
+# By default Spark skips a file that was last modified a week before the newest one it has seen.
+_ANY_AGE = "36500d"
 _REPLAY_BATCHES = 3
 # Below this, a file of its own costs more than the task it gains.
 _ROWS_WORTH_A_FILE = 40_000
@@ -34,7 +36,7 @@ def arriving_files(
     names: Sequence[str] | None = None,
 ) -> DataFrame:
     """The rows of all Parquet files, or the named ones, as they appear in a folder."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     if names is not None:
         escaped = (re.sub(r"\W", r"\\\g<0>", name) for name in names)
         reader = reader.option("pathGlobFilter", "{" + ",".join(escaped) + "}")

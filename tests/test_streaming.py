@@ -1,5 +1,6 @@
 """Streams that fail, restart and see their input late."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from meterlake.sources.lakehouse import Lakehouse
 from meterlake.streaming import trips as streams
 from meterlake.streaming.arrivals import arriving_files, replay
 from meterlake.streaming.rates import LIVE_RATE_BOARD, start_rate_board
-from tests.builders import FEBRUARY, NAN, arrow_table, download, rates, trip
+from tests.builders import FEBRUARY, NAN, arrow_table, at, download, rates, trip
 from tests.comparison import values
 
 
@@ -59,7 +60,9 @@ def test_repeats_are_remembered_across_a_restart_and_a_crash(spark, lake, feed):
 @pytest.mark.parametrize(("files", "sizes"), [(1, [4, 4, 4]), (4, [3, 3, 6])], ids=["copied", "in place"])
 def test_a_replay_takes_several_batches_and_a_restart_and_leaves_its_source(spark, lake, tmp_path, files, sizes):
     for number in range(files):
-        pq.write_table(arrow_table([trip()] * (12 // files), schemas.TRIPS), tmp_path / f"trips, {number}.parquet")
+        path = tmp_path / f"trips, {number}.parquet"
+        pq.write_table(arrow_table([trip()] * (12 // files), schemas.TRIPS), path)
+        os.utime(path, (0, at(f"2024-0{number + 1}-01").timestamp()))
     queries = []
 
     def start(*arguments, **options):
