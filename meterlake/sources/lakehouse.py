@@ -21,6 +21,7 @@ from meterlake.sources.files import full_path, matching_paths
 DEFAULT_FORMAT = "parquet"
 # Formats without a log of their own, whose partitions the catalog has to be told about.
 _PLAIN_FORMATS = ("parquet", "orc")
+_SIGNS_OF_A_FINISHED_WRITE = "{_SUCCESS,_spark_metadata,_delta_log}"
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,8 @@ class Table:
 class Lakehouse:
     """Reads and writes the tables of one namespace.
 
-    A new namespace is created at ``location`` or, without one, in the session's warehouse folder.
+    A new namespace is created at ``location`` or, without one, in the session's warehouse folder. Tables that
+    another application wrote there are entered into this one's catalog when they are first needed.
     """
 
     def __init__(
@@ -58,7 +60,6 @@ class Lakehouse:
         self.namespace = namespace
         self.location = _open_namespace(spark, namespace, location)
         self.storage_format = storage_format
-        self._register_stored_tables()
 
     @classmethod
     def scratch(cls, spark: SparkSession, storage_format: str = DEFAULT_FORMAT) -> Lakehouse:
@@ -79,15 +80,25 @@ class Lakehouse:
         return f"{self.location}/{table.name}"
 
     def exists(self, table: Table) -> bool:
+        self._register(table)
         return self.spark.catalog.tableExists(self.full_name(table))
 
+    def refresh(self, table: Table) -> None:
+        """Take note of files and partitions that were written since this session last read the table."""
+        self._register(table)
+        if table.partition and self.storage_format in _PLAIN_FORMATS:
+            self.spark.catalog.recoverPartitions(self.full_name(table))
+        self.spark.catalog.refreshTable(self.full_name(table))
+
     def table_names(self, prefix: str = "") -> list[str]:
         """The names of the stored tables that start with ``prefix``."""
+        self._register_all()
         listed = self.spark.sql(f"SHOW TABLES IN `{self.namespace}` LIKE {{pattern}}", pattern=f"{prefix}*")
         return sorted(row.tableName.lower() for row in listed.collect() if not row.isTemporary)
 
     def read(self, table: Table, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The table's rows, or only those in the given partitions."""
+        self._register(table)
         rows = self.spark.table(self.full_name(table))
         if partitions is not None:
             rows = rows.where(F.col(table.partition).isin(list(partitions)))
@@ -95,6 +106,7 @@ class Lakehouse:
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL that names these tables without their namespace. ``:name`` markers are bound as values."""
+        self._register_all()
         previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.namespace)
         try:
@@ -138,12 +150,10 @@ class Lakehouse:
             return list(written.get["partitions"])
 
         self._writer(table, rows).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
-        if self.storage_format in _PLAIN_FORMATS:
-            self.spark.catalog.recoverPartitions(self.full_name(table))
         replaced = list(written.get["partitions"])
         for partition in set(map(str, expected)).difference(map(str, replaced)):
             self._empty_partition(table, partition, len(rows.columns) - 1)
-        self.spark.catalog.refreshTable(self.full_name(table))
+        self.refresh(table)
         return replaced
 
     def upsert(
@@ -197,21 +207,25 @@ class Lakehouse:
         target = f"{self.full_name(table)} PARTITION (`{table.partition}` = {{value}})"
         self.spark.sql(f"INSERT OVERWRITE {target} {nothing}", value=partition)
 
-    def _register_stored_tables(self) -> None:
-        """List the completely written tables of an earlier application, whose catalog may not have outlived it."""
-        markers = matching_paths(self.spark, f"{self.location}/*/{{_SUCCESS,_spark_metadata,_delta_log}}")
-        for table in {Table(marker.split("/")[-2]) for marker in markers}:
-            if self.exists(table):
-                continue
-            try:
-                self.spark.catalog.createTable(self.full_name(table), self.path(table), self.storage_format)
-            except AnalysisException as error:
-                # A partitioned table without rows has no file from which to learn its columns.
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-                continue
-            if self.storage_format in _PLAIN_FORMATS and self._partitions(table):
-                self.spark.catalog.recoverPartitions(self.full_name(table))
+    def _register(self, table: Table) -> None:
+        """Enter a table into the catalog if it is not there yet, but was completely written."""
+        catalog, name, path = self.spark.catalog, self.full_name(table), self.path(table)
+        if catalog.tableExists(name) or not matching_paths(self.spark, f"{path}/{_SIGNS_OF_A_FINISHED_WRITE}"):
+            return
+        try:
+            catalog.createTable(name, path, self.storage_format)
+        except AnalysisException as error:
+            # A partitioned table without rows has no file from which to learn its columns.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise
+        if self.storage_format in _PLAIN_FORMATS and self._partitions(table):
+            catalog.recoverPartitions(name)
+
+    def _register_all(self) -> None:
+        folders = (path.rpartition("/")[2] for path in matching_paths(self.spark, f"{self.location}/*"))
+        for name in filter(str.isidentifier, folders):
+            self._register(Table(name))
 
 
 def overlay(stored: DataFrame, updates: DataFrame, key: Iterable[str]) -> DataFrame:

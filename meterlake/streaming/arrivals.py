@@ -60,7 +60,7 @@ def replay(lake: Lakehouse, recorded: DataFrame, source: str, start: StartStream
         later_files = arriving_files(spark, source, schema, files_per_batch=batch, names=names[-2 * batch :])
         for arrivals in (later_files, arriving_files(spark, source, schema)):
             start(lake, arrivals, until_drained=True).awaitTermination()
-    spark.catalog.refreshTable(lake.full_name(table))
+    lake.refresh(table)
     return lake.read(table)
 
 

@@ -74,6 +74,7 @@ def start_daily_fact(lake: Lakehouse, arrivals: DataFrame, until_drained: bool =
     """Keep the enriched daily fact. Needs ``dim_date``; the state has one row per day and payment type."""
 
     def store(totals: DataFrame) -> None:
+        lake.refresh(DIM_DATE)
         fact = gold.with_payment_labels(gold.fact_rows(totals, lake.read(DIM_DATE)))
         lake.upsert(LIVE_FACT, fact.withColumn(AGGREGATED_AT, F.current_timestamp()))
 
@@ -95,10 +96,12 @@ def start_zone_demand(lake: Lakehouse, arrivals: DataFrame, until_drained: bool
 def start_hourly_revenue(lake: Lakehouse, arrivals: DataFrame, until_drained: bool = False) -> StreamingQuery:
     """Keep each hour's revenue in dollars and euros. Needs ``silver_fx``; the state has one row per hour.
 
-    All trips of an hour share a rate, so it is the hourly sums that are converted, not the trips.
+    All trips of an hour share a rate, so it is the hourly sums that are converted, not the trips. An hour is
+    converted anew, at the rate stored by then, whenever more of its trips arrive.
     """
 
     def store(hours: DataFrame) -> None:
+        lake.refresh(SILVER_FX)
         rates = lake.read(SILVER_FX).where(f"{views.DOLLARS_PER_EURO} AND exchange_rate_filled > 0")
         priced = hours.join(rates, F.expr("date(hour_start) = date"), "left").selectExpr(
             *hours.columns,

@@ -94,6 +94,14 @@ def test_another_catalog_finds_the_finished_tables_and_no_half_written_one(spark
     assert values(second.read(SPLIT)) == [(1, 1, "a"), (8, 1, "b")]
 
 
+def test_a_table_that_appeared_after_opening_is_merged_into_and_not_overwritten(spark, lake):
+    other = Lakehouse(spark, f"{lake.namespace}_other", lake.location)
+    other.replace(SPLIT, rows(lake, (1, 1, "a")))
+    rows(lake, (1, 1, "x")).write.csv(f"{lake.location}/not-a-table")
+    lake.upsert(SPLIT, rows(lake, (8, 1, "b")))
+    assert values(lake.sql("SELECT label FROM split")) == ["a", "b"]
+
+
 def test_a_namespace_keeps_its_folder(spark, lake, tmp_path):
     assert Lakehouse(spark, lake.namespace).location == lake.location
     with pytest.raises(ValueError, match="already keeps its tables"):

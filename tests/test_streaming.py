@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterlake.plans import bronze, silver
 from meterlake.plans.calendar import build_dim_date
 from meterlake.sources import schemas
 from meterlake.sources.lakehouse import Lakehouse
@@ -82,6 +83,16 @@ def test_another_application_carries_on_appending_where_the_first_stopped(spark,
     assert values(reopened.read(streams.LIVE_TRIPS), "total_amount") == [10.0, 10.0, 20.0]
 
 
+def test_a_stream_sees_the_rates_that_another_application_has_stored_since(spark, lake, new_run, feed):
+    streaming = Lakehouse(spark, f"{lake.namespace}_streaming", lake.location)
+    for pickup, lines in {"2024-01-15": ["2024-01-15,2"], "2024-04-02": ["2024-01-15,2", "2024-04-02,5"]}.items():
+        run = new_run(fx_downloads=[download(1, rates(*lines))])
+        bronze.load_fx(run)
+        silver.build_fx(run)
+        feed(streaming, streams.start_hourly_revenue, [trip(pickup)])
+    assert values(streaming.read(streams.LIVE_REVENUE), "revenue_eur") == [2.0, 5.0]
+
+
 def test_the_rate_board_ignores_blanks_and_older_fetches(lake, feed):
     batches = [
         download(1, rates("2024-01-02,1", "2024-01-05,3"), fetched="2024-02-01"),
