@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlake.session import scratch_path, shared_folder
+from meterlake.session import scratch_path, session_settings, shared_folder
+from meterlake.sources.files import working_folder
+
+# Without this, Spark keeps the files of a shuffle until its plan happens to be garbage-collected.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -46,9 +51,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     by the measured one, so a join broadcasts it only if it really is below
     ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles it with adaptive skew handling.
     """
-    path = scratch_path(rows.sparkSession, "frame")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "frame"))
+
+
+class Workspace(ExitStack):
+    """Holds the intermediate frames of one computation, and removes them when its ``with`` block ends."""
+
+    def __init__(self):
+        super().__init__()
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def store(self, rows: DataFrame, superseding: DataFrame | None = None) -> DataFrame:
+        """Like :func:`materialize`. The shuffles that led to the frame go at once, as does a frame it supersedes."""
+        folder = self.enter_context(ExitStack())
+        with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+            stored = _written(rows, f"{folder.enter_context(working_folder(rows.sparkSession))}/rows")
+        self._folders[stored] = folder
+        if superseding in self._folders:
+            self._folders.pop(superseding).close()
+        return stored
+
+
+def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` until the boolean column ``changed`` holds for no row, and return the state without it.
+
+    Each state is written to the shared folder, which keeps plans short and lets a lost executor cost no more than
+    the iteration under way. It is removed as soon as the next one is complete.
+    """
+    with Workspace() as workspace:
+        stored = None
+        while True:
+            seen = Observation()
+            stored = workspace.store(state.observe(seen, F.count_if("changed").alias("changes")), superseding=stored)
+            if not seen.get["changes"]:
+                return materialize(stored.drop("changed"))
+            state = step(stored)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -77,3 +114,8 @@ def use_all_cores(rows: DataFrame, unique_id: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, unique_id) if rows.rdd.getNumPartitions() < 2 * cores else rows
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,6 @@
 """Graph algorithms as repeated joins over an edge table with the columns ``source`` and ``target``.
 
-State between iterations is written to the cluster's shared folder, which keeps plans short and lets a lost
-executor cost no more than the iteration under way.
+State between iterations is written to the cluster's shared folder, where only the result stays.
 """
 
 from __future__ import annotations
@@ -9,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterlake.operators.frames import materialize, union_all
+from meterlake.operators.frames import Workspace, materialize, union_all, until_stable
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -20,28 +19,30 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     ``edges`` has one row per pair, with a positive ``weight``. A node without outgoing edges shares its score
     equally among all nodes.
     """
-    edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, weight_out, weight_in)")
-    sizes = Observation()
-    nodes = materialize(
-        ends.groupBy("node")
-        .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
-        .observe(sizes, F.count("*").alias("nodes"), F.expr("count_if(weight_out = 0)").alias("dead_ends"))
-    )
-    equal_share = 1 / max(sizes.get["nodes"], 1)
-    transitions = materialize(_transitions(edges, nodes, equal_share, damping))
-
-    pool = nodes.sparkSession.range(1).select(F.lit(sizes.get["dead_ends"] * equal_share).alias("score"))
-    scores = union_all([nodes.select("node", F.lit(equal_share).alias("score")), pool])
-    for iteration in range(1, iterations + 1):
-        scores = (
-            scores.join(transitions, F.expr("node <=> source"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("sum(restart + share * score)").alias("score"))
+    with Workspace() as workspace:
+        edges = workspace.store(edges)
+        ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, weight_out, weight_in)")
+        sizes = Observation()
+        nodes = workspace.store(
+            ends.groupBy("node")
+            .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
+            .observe(sizes, F.count("*").alias("nodes"), F.expr("count_if(weight_out = 0)").alias("dead_ends"))
         )
-        if iteration % _ITERATIONS_PER_WRITE == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "node")
+        equal_share = 1 / max(sizes.get["nodes"], 1)
+        transitions = workspace.store(_transitions(edges, nodes, equal_share, damping))
+
+        pool = nodes.sparkSession.range(1).select(F.lit(sizes.get["dead_ends"] * equal_share).alias("score"))
+        scores = union_all([nodes.select("node", F.lit(equal_share).alias("score")), pool])
+        stored = None
+        for iteration in range(1, iterations + 1):
+            scores = (
+                scores.join(transitions, F.expr("node <=> source"))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.expr("sum(restart + share * score)").alias("score"))
+            )
+            if iteration % _ITERATIONS_PER_WRITE == 0 and iteration < iterations:
+                scores = stored = workspace.store(scores, superseding=stored)
+        return materialize(nodes.join(scores, "node"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -51,9 +52,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths that have just improved by all best paths so far. That doubles the number of edges covered, so a
     chain of n edges takes about log2(n) iterations.
     """
-    best = materialize(edges.select("source", "target", "length", F.lit(True).alias("changed")))
-    changes = True
-    while changes:
+
+    def extend(best: DataFrame) -> DataFrame:
         onward = best.selectExpr("source AS via", "target", "length AS onward_length")
         extended = (
             best.where("changed")
@@ -66,12 +66,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .agg(F.expr("min(length + onward_length)").alias("length"))
         )
         known = best.selectExpr("source", "target", "length", "length AS known_length")
-        best, changes = _store_and_count_changes(
+        return (
             union_all([known, extended])
             .groupBy("source", "target")
             .agg(F.min("length").alias("length"), F.expr("NOT min(length) <=> min(known_length)").alias("changed"))
         )
-    return best.drop("changed")
+
+    return until_stable(edges.select("source", "target", "length", F.lit(True).alias("changed")), extend)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -81,12 +82,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     iteration a node and the node that it points to both adopt the least label nearby, and pointers are then
     followed one step further. Labels so leap along a chain instead of walking it link by link.
     """
-    edges = materialize(edges)
-    labels = materialize(
-        edges.groupBy(F.col("source").alias("node")).agg(F.min(F.least("source", "target")).alias("component"))
-    )
-    changes = True
-    while changes:
+
+    def spread(labels: DataFrame) -> DataFrame:
+        labels = labels.drop("changed")
         pointers = labels.selectExpr("node AS component", "component AS offer")
         followed = labels.join(pointers, "component")
         from_neighbours = (
@@ -95,13 +93,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("offer < component")
             .selectExpr("explode(array(source, component)) AS node", "offer")
         )
-        labels, changes = _store_and_count_changes(
+        return (
             union_all([followed, from_neighbours])
             .groupBy("node")
             .agg(F.min("offer").alias("offer"), F.expr("min(offer) < min(component)").alias("changed"))
+            .withColumnRenamed("offer", "component")
         )
-        labels = labels.selectExpr("node", "offer AS component")
-    return labels
+
+    with Workspace() as workspace:
+        edges = workspace.store(edges)
+        nearest = F.min(F.least("source", "target")).alias("component")
+        first = edges.groupBy(F.col("source").alias("node")).agg(nearest, F.lit(True).alias("changed"))
+        return until_stable(first, spread)
 
 
 def _transitions(edges: DataFrame, nodes: DataFrame, equal_share: float, damping: float) -> DataFrame:
@@ -125,9 +128,3 @@ def _transitions(edges: DataFrame, nodes: DataFrame, equal_share: float, damping
     # An empty edge from the pool to itself keeps it in existence when there are no dead ends.
     pool_loop = nodes.sparkSession.range(1).selectExpr("0D AS share", "0D AS restart")
     return union_all([flows, into_pool, pool_loop])
-
-
-def _store_and_count_changes(state: DataFrame) -> tuple[DataFrame, int]:
-    seen = Observation()
-    stored = materialize(state.observe(seen, F.count_if("changed").alias("changes")))
-    return stored, seen.get["changes"]

@@ -22,6 +22,14 @@ def full_path(spark: SparkSession, name: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to a folder the ending that their readers expect."""
+    for name in matching_paths(spark, f"{folder}/part-*{old}"):
+        file_system, path = _locate(spark, name)
+        if not file_system.rename(path, _locate(spark, name.removesuffix(old) + new)[1]):
+            raise OSError(f"Could not give {name} the ending {new}.")
+
+
 @contextmanager
 def working_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new, uniquely named folder that all executors can reach, and remove it when the block ends."""
