@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from meterlake.llm.corpus import WORD, free_name, let, or_empty, read_table, wor
 from meterlake.operators.frames import computed_once
 from meterlake.reporting import report
 
-REPEAT_WINDOW = 8
+_REPEAT_WINDOW = 8
 Measures = Mapping[str, Column]
 
 
@@ -160,7 +161,7 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        new = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(REPEAT_WINDOW)))
+        new = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(_REPEAT_WINDOW)))
         return F.aggregate(new, F.lit(0), lambda total, count: total + count)
 
     def count(hashes: Column) -> Column:
@@ -168,9 +169,17 @@ def _repeat_words(words: Column) -> Column:
         in_repeats = let(let(F.sort_array(windows), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), in_repeats).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)).otherwise(0)
+    def doubled(windows: Column, length: int) -> Column:
+        """Hash each window of ``length`` words together with the one that follows it."""
+
+        def paired(halves: Column) -> Column:
+            lefts, rights = (F.slice(halves, first, F.size(halves) - length) for first in (1, length + 1))
+            return F.zip_with(lefts, rights, lambda left, right: F.xxhash64(left, right))
+
+        return let(windows, paired)
+
+    hashes = reduce(doubled, (1, 2, 4), words)
+    return F.when(F.size(words) > _REPEAT_WINDOW, let(hashes, count)).otherwise(0)
 
 
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
