@@ -24,6 +24,8 @@ from meterlake.llm.batches import balanced_slices, flat_bytes, offsets_of
 from meterlake.llm.corpus import or_empty, read_table
 
 CONTEXT_TOKENS = 1024
+# So many bytes of text are cut into pieces at a time, and so many bytes of new pieces are encoded in one call.
+_CUT_BYTES = 4 * 2**20
 _ENCODE_BYTES = 256 * 2**10
 _REMEMBERED_BYTES = 16 * 2**20
 _BOUNDARY = re.compile(r"(?<=\S)[ \n](?=\S)")
@@ -65,7 +67,7 @@ def with_token_counts(
             return np.diff(offsets_of(lengths.of(pieces))[starts])
 
         for texts in batches:
-            yield pa.array(np.concatenate([count(texts[part]) for part in balanced_slices(texts)]))
+            yield pa.array(np.concatenate([count(texts[part]) for part in balanced_slices(texts, _CUT_BYTES)]))
 
     return docs.withColumn("n_tokens", count_tokens(or_empty(text_column)))
 
