@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterlake.llm.corpus import or_empty, read_table
 from meterlake.llm.toxicity_features import FOLDS, WORD_LISTS, Lexicon, learn_lexicon
 from meterlake.operators.frames import Workspace
+from meterlake.operators.joins import Lookup
 
 FLAG_FROM = 0.3
 # Every so many-th example of each class is kept from the trees, to calibrate them.
@@ -99,6 +100,6 @@ def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, input_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = fit_toxicity(docs.join(labels, "doc_id")).score(docs)
+    scored = fit_toxicity(Lookup(labels, ["doc_id"]).join(docs)).score(docs)
     predicted = (F.col("score") >= FLAG_FROM).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

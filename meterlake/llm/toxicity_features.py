@@ -44,6 +44,8 @@ _STEM_LENGTHS = (5, 7)
 _WEIGHT_TIERS = (0.2, 0.35, 0.6)
 # Rates are taken as if each text had so many more harmless words, so that one word does not decide a short text.
 _PRIOR_WORDS = 30
+# The terms of so many bytes of text are counted together before they leave Python.
+_COUNTED_BYTES = 4 * 2**20
 _STRETCHED = "|".join(letter * 3 for letter in string.ascii_lowercase)
 # Stands among the terms for "any text". No word can be spelled like it.
 _EVERY_TEXT = " "
@@ -113,7 +115,7 @@ def learn_lexicon(examples: DataFrame, word_lists: Mapping[str, Sequence[str]],
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in balanced_slices(batch["text"]):
+            for part in balanced_slices(batch["text"], _COUNTED_BYTES):
                 terms, counts = _texts_per_term(batch[part], listed)
                 yield pa.record_batch([terms, *counts], ["term", *cells])
 
