@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Working on texts takes some tens of times their size, so a task takes on this much of them at a time.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 # Odd multipliers for two independent rolling hashes.
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 

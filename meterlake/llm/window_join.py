@@ -1,33 +1,38 @@
 """A self-join of word windows: which windows of a corpus occur somewhere else too.
 
 There is a window for nearly every word, far too many to give each a row. So tasks hash their windows, deal them into
-buckets by a second hash, and send one row of packed arrays per bucket. The number of buckets grows with the corpus,
-so a bucket always fits in a task.
+buckets by a second hash, and send one row of packed arrays per bucket. The matches travel back the same way, in
+buckets of documents. The number of buckets grows with the corpus, so a bucket always fits in a task.
 
-Windows that repeat within a batch are settled there, and only one of them goes on to meet the others. A passage that
-fills a third of the corpus thus reaches its bucket once per batch.
+A window that repeats within a batch is settled there and in the task's later batches, and only one delegate goes on to
+meet the others. A passage that fills a third of the corpus thus reaches its bucket about once per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import Words, balanced_slices, flat_bytes, runs_of
 from meterlake.llm.corpus import shuffle_partitions
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
+# A task remembers its settled windows in a table of this many places, where a later one may displace an earlier.
+_REMEMBERED = 2**18
 # What an entry is in its bucket for: to look for an indexed one, to be found, or only to be handed on as a known
 # match or as its document's number of windows.
 _PROBE, _INDEXED, _SETTLED, _TALLY = np.arange(4, dtype=np.int8)
 
+Entries = Mapping[str, np.ndarray]
+Layout = Mapping[str, type]
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -40,9 +45,9 @@ class Windows:
 
 
 def bucket_count(texts: DataFrame) -> int:
-    """Enough buckets to occupy all tasks, and to keep each small if every word of ``text`` starts a window."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(2 * shuffle_partitions(texts), text_bytes // _TEXT_BYTES_PER_BUCKET)
+    """Equally many buckets for each task, and enough to keep each small if every word of ``text`` starts a window."""
+    text_bytes, tasks = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shuffle_partitions(texts)
+    return tasks * max(round(text_bytes / _TEXT_BYTES_PER_BUCKET / tasks), 1)
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,7 @@ class WindowJoin:
 
     With ``positions``, matches are reported by the word position at which they start. Without, each text is a set
     of windows, and matches are reported by their hash. A ``hash_type`` of 32 bits halves the hashes that are sent,
-    and lets about one window in a thousand match by chance. With 64 bits that is one in some 10^13.
+    and lets about one window in some thousands match by chance. With 64 bits that is one in some 10^13.
     """
 
     choose: Callable[[pa.RecordBatch], Windows]
@@ -62,55 +67,47 @@ class WindowJoin:
     def matches(self, texts: DataFrame) -> DataFrame:
         """Per ``doc`` of ``texts``, its number of ``windows`` and the sorted array of the ``matched`` ones.
 
-        Equal windows match if one of them is indexed. If none is, they match only where they share a batch.
+        Equal windows match if one of them is indexed. If none is, they may still match by sharing a task.
         """
-        columns = ", ".join(f"{name} binary" for name in self._layout())
-        found = f"doc long, windows long, matched array<{'int' if self.positions else 'long'}>"
-        return (
-            # What a task sends depends on its batches. Sorted, they are the same when the task has to run again.
-            texts.sortWithinPartitions("doc")
-            .mapInArrow(self._deal, f"bucket int, {columns}")
-            .groupBy("bucket")
-            .applyInArrow(lambda bucket: self._meet(bucket), found)
-            .groupBy("doc")
-            .agg(
-                F.max("windows").alias("windows"),
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set("matched")))).alias("matched"),
-            )
-        )
-
-    def _layout(self) -> dict[str, type]:
-        return {"doc": np.int64, "role": np.int8, "hash": self.hash_type} | (
-            {"position": np.int32} if self.positions else {}
-        )
+        result = f"doc long, windows long, matched array<{'int' if self.positions else 'long'}>"
+        # What a task sends depends on its batches. Sorted, they are the same when the task has to run again.
+        sent = texts.sortWithinPartitions("doc").mapInArrow(self._deal, _schema(self._outward()))
+        found = _by_bucket(sent).applyInArrow(lambda bucket: self._meet(bucket), _schema(self._homeward()))
+        return _by_bucket(found).applyInArrow(lambda bucket: self._gather(bucket), result)
+
+    def _outward(self) -> Layout:
+        layout = {"doc": np.int64, "role": np.int8, "hash": self.hash_type}
+        return layout | {"position": np.int32} if self.positions else layout
+
+    def _homeward(self) -> Layout:
+        return {"doc": np.int64, "role": np.int8, "value": np.int32 if self.positions else np.int64}
 
     def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remembered = np.zeros(_REMEMBERED, np.int64)
         for batch in batches:
             for part in balanced_slices(batch["text"]):
-                entries = self._entries(batch[part])
-                order = np.argsort(entries["bucket"].astype(np.min_scalar_type(self.buckets)), kind="stable")
-                buckets, offsets = runs_of(entries["bucket"][order])
-                packed = {
-                    name: _packed(entries[name].astype(kind, copy=False)[order], offsets)
-                    for name, kind in self._layout().items()
-                }
-                yield pa.record_batch({"bucket": buckets.astype(np.int32), **packed})
-
-    def _entries(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        """Every window, then one delegate for each group of settled windows, then a tally for each text."""
+                yield _pack(self._entries(batch[part], remembered), self._outward())
+
+    def _entries(self, batch: pa.RecordBatch, remembered: np.ndarray) -> Entries:
+        """Every window, then one delegate for each group of newly settled windows, then a tally for each text."""
         windows, docs = self.choose(batch), batch["doc"].to_numpy()
         hashes, routes = windows.words.window_hashes(windows.first, windows.length)
+        hashes = hashes.view(np.int64)
         rows, places = windows.words.row[windows.first], windows.words.position[windows.first]
         roles = np.where(np.broadcast_to(windows.indexed, len(rows)), _INDEXED, _PROBE)
         if not self.positions:
-            new = ~pd.Index(hashes + rows.astype(np.uint64)).duplicated()
+            new = ~pd.Index(hashes + rows).duplicated()
             hashes, routes, rows, places, roles = (values[new] for values in (hashes, routes, rows, places, roles))
 
-        settled = pd.Index(hashes).duplicated(keep=False)
-        delegates = np.flatnonzero(settled)[~pd.Index(hashes[settled]).duplicated()]
-        hashes = hashes.view(np.int64) >> (64 - np.iinfo(self.hash_type).bits)
-        by_hash = ((routes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).view(np.int64)
-        by_text = pd.util.hash_array(docs + TaskContext.get().partitionId()).view(np.int64) % self.buckets
+        slots = hashes & (_REMEMBERED - 1)
+        settled = remembered[slots] == hashes
+        fresh = np.flatnonzero(_is_repeated(hashes) & ~settled)
+        delegates = fresh[~pd.Index(hashes[fresh]).duplicated()]
+        settled[fresh], remembered[slots[delegates]] = True, hashes[delegates]
+
+        hashes = hashes >> (64 - np.iinfo(self.hash_type).bits)
+        by_hash = self._bucket_of(routes)
+        by_text = self._bucket_of(pd.util.hash_array(docs + TaskContext.get().partitionId()))
         parts = {
             "bucket": (np.where(settled, by_text[rows], by_hash), by_hash[delegates], by_text),
             "doc": (docs[rows], docs[rows[delegates]], docs),
@@ -118,26 +115,68 @@ class WindowJoin:
             "hash": (hashes, hashes[delegates], np.bincount(rows, minlength=len(docs))),
             "position": (places, places[delegates], np.zeros_like(docs)),
         }
-        return {name: np.concatenate(parts[name]) for name in ("bucket", *self._layout())}
+        return {name: np.concatenate(parts[name]) for name in ("bucket", *self._outward())}
 
     def _meet(self, bucket: pa.Table) -> pa.Table:
-        entries = {
-            name: flat_bytes(bucket[name].combine_chunks())[0].view(kind) for name, kind in self._layout().items()
-        }
-        docs, roles, hashes = entries["doc"], entries["role"], entries["hash"]
-        meeting = np.flatnonzero(roles <= _INDEXED)
-        repeated = meeting[pd.Index(hashes[meeting]).duplicated(keep=False)]
-        found = repeated[pd.Index(hashes[repeated]).isin(hashes[repeated][roles[repeated] == _INDEXED])]
-        hits = np.concatenate([found, np.flatnonzero(roles == _SETTLED)])
-
-        values = entries["position"][hits] if self.positions else hashes[hits].astype(np.int64)
-        by_doc = pa.table({"doc": docs[hits], "value": values}).group_by("doc", use_threads=False)
-        matched = by_doc.aggregate([("value", "distinct")]).rename_columns({"value_distinct": "matched"})
-        tallies = pa.table({"doc": docs[roles == _TALLY], "windows": hashes[roles == _TALLY].astype(np.int64)})
-        return pa.concat_tables([tallies, matched], promote_options="default")
-
-
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The runs between the offsets, each as one binary value."""
-    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+        entries = _unpack(bucket, self._outward())
+        roles, hashes = entries["role"], entries["hash"]
+        repeated = np.flatnonzero(roles <= _INDEXED)[_is_repeated(hashes[roles <= _INDEXED])]
+        returning = roles >= _SETTLED
+        returning[repeated] = pd.Index(hashes[repeated]).isin(hashes[repeated][roles[repeated] == _INDEXED])
+
+        docs, roles, hashes = entries["doc"][returning], np.maximum(roles[returning], _SETTLED), hashes[returning]
+        values = np.where(roles == _TALLY, hashes, entries["position"][returning]) if self.positions else hashes
+        found = {"bucket": self._bucket_of(pd.util.hash_array(docs)), "doc": docs, "role": roles, "value": values}
+        return pa.table(_pack(found, self._homeward()))
+
+    def _gather(self, bucket: pa.Table) -> pa.Table:
+        """Sorted and without repeats, the entries of each document are its matches and then its tally."""
+        docs, roles, values = _unpack(bucket, self._homeward()).values()
+        groups = 2 * pd.factorize(docs)[0] + (roles == _TALLY)
+        order = np.argsort(values)
+        order = order[_stable_order(groups[order])]
+        order = order[np.append((np.diff(groups[order]) != 0) | (np.diff(values[order]) != 0), True)]
+        ends = np.flatnonzero(roles[order] == _TALLY)
+        matched = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(values[order], ends))
+        return pa.table({"doc": docs[order[ends]], "windows": values[order[ends]].astype(np.int64), "matched": matched})
+
+    def _bucket_of(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int32)
+
+
+def _is_repeated(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return pd.Index(values).isin(ordered[1:][ordered[1:] == ordered[:-1]])
+
+
+def _stable_order(numbers: np.ndarray) -> np.ndarray:
+    """Numbers of up to 16 bits are sorted by radix, which is several times faster."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max())), kind="stable")
+
+
+def _by_bucket(packed: DataFrame) -> GroupedData:
+    return packed.repartitionById(shuffle_partitions(packed), F.col("bucket")).groupBy("bucket")
+
+
+def _schema(layout: Layout) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in layout)])
+
+
+def _pack(entries: Entries, layout: Layout) -> pa.RecordBatch:
+    """One row per ``bucket``, with the values of its entries as one binary for each field."""
+    order = _stable_order(entries["bucket"])
+    buckets, offsets = runs_of(entries["bucket"][order])
+
+    def packed(values: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values[order])]
+        return pa.Array.from_buffers(pa.large_binary(), len(buckets), buffers).cast(pa.binary())
+
+    fields = {name: packed(entries[name].astype(kind, copy=False)) for name, kind in layout.items()}
+    return pa.record_batch({"bucket": buckets, **fields})
+
+
+def _unpack(rows: pa.Table, layout: Layout) -> Entries:
+    return {
+        name: np.concatenate([flat_bytes(chunk)[0] for chunk in rows[name].chunks]).view(kind)
+        for name, kind in layout.items()
+    }
