@@ -19,7 +19,8 @@ def shingles(text, n):
 
 
 def all_links(sets, threshold):
-    similarities = ((a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x)
+    pairs = combinations(enumerate(sets), 2)
+    similarities = ((a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in pairs if x)
     return [link for link in similarities if link[2] >= threshold]
 
 

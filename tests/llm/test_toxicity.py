@@ -37,7 +37,8 @@ def test_unlisted_insults_are_learned_and_odd_rows_are_scored(spark):
     rng = random.Random(7)
 
     def text(toxic):
-        return " ".join(prose(rng, rng.randrange(20, 80)) + rng.choices(["zorkface", "blargling", "snerd"], k=3 * toxic))
+        harmless = prose(rng, rng.randrange(20, 80))
+        return " ".join(harmless + rng.choices(["zorkface", "blargling", "snerd"], k=3 * toxic))
 
     rows = [(text(number % 5 == 0), int(number % 5 == 0)) for number in range(300)]
     rows += [(None, 0), ("", 0), ("snerd", None), ("snerd", 7)]

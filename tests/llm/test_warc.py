@@ -76,7 +76,8 @@ def test_archives_of_other_tools_are_deduplicated_across_files(spark, tmp_path):
     http, payload = b"HTTP/1.0 200 OK\r\n\r\n", bytes(range(256))
     source, target = tmp_path / "in", str(tmp_path / "out")
     source.mkdir()
-    (source / "a.warc").write_bytes(foreign_record("request", 1, b"GET /") + foreign_record("response", 2, http + payload))
+    request = foreign_record("request", 1, b"GET /")
+    (source / "a.warc").write_bytes(request + foreign_record("response", 2, http + payload))
     orphan = foreign_record("revisit", 3, http, "WARC-Payload-Digest: sha1:ELSEWHERE\r\n")
     (source / "b.warc.gz").write_bytes(gzip.compress(foreign_record("response", 1, http + payload) + orphan))
 
