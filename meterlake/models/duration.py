@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.models.features import DEFAULT_SPLIT, ZONE_SLOTS, Features
+from meterlake.models.features import DEFAULT_SPLIT, Features
 from meterlake.plans import views
 from meterlake.reporting import report_rows
 from meterlake.sources.schemas import TRIP_IDENTITY
@@ -19,14 +19,14 @@ PLAUSIBLE_TRIP = (
 )
 
 FEATURES = Features(
-    categories={
-        # A distance of zero means that it was not measured, and gets the slot for null.
-        "floor(3 * log1p(nullif(trip_distance, 0)))": 14,
-        "pickup_hour": 24,
-        "int(weekday(pickup_date) >= 5)": 2,
-        "pulocationid": ZONE_SLOTS,
-        "dolocationid": ZONE_SLOTS,
-    },
+    categories=(
+        # A distance of zero means that it was not measured, and counts as null.
+        "floor(3 * log1p(nullif(trip_distance, 0)))",
+        "pickup_hour",
+        "int(weekday(pickup_date) >= 5)",
+        "pulocationid",
+        "dolocationid",
+    ),
     numbers=("log1p(trip_distance)",),
 )
 

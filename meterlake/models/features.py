@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import islice
@@ -17,20 +17,17 @@ from meterlake.operators.frames import materialize
 
 # Models learn from the pickups before this day and score those from then on, unless told otherwise.
 DEFAULT_SPLIT = date(2024, 10, 1)
-# Room for the city's zone ids.
-ZONE_SLOTS = 270
 
 
 @dataclass(frozen=True)
 class Features:
     """A model's inputs as SQL expressions.
 
-    ``categories`` maps whole-number expressions to their number of one-hot slots. Larger values wrap around,
-    and null has a slot of its own, so no pass is needed to list the values and none is ever unknown.
+    ``categories`` are whole numbers. Each value seen in training, null too, gets an effect; others have none.
     ``numbers`` must never be null, and should vary little among trips that share all categories.
     """
 
-    categories: Mapping[str, int]
+    categories: tuple[str, ...]
     numbers: tuple[str, ...]
 
     def fit(
@@ -39,13 +36,12 @@ class Features:
         """Learn a linear score and return it as an expression; None if there are no rows to learn from.
 
         Training sees one weighted row per combination of categories. ``shrinkage`` is a ridge penalty that does
-        not grow with the data: it keeps the effects of rare and unseen categories near zero, and fades for
-        common ones.
+        not grow with the data: it keeps the effects of rare values near zero, and fades for common ones.
         """
-        slots = {f"slot_{place}": slot for place, slot in enumerate(self._slots())}
+        slots = {f"slot_{place}": value for place, value in enumerate(self.categories)}
         numbers = {f"number_{place}": value for place, value in enumerate(self.numbers)}
         classes = [label] if isinstance(estimator, LogisticRegression) else []
-        groups = rows.groupBy(*(F.expr(f"{slot} AS {name}") for name, (slot, _) in slots.items()), *classes).agg(
+        groups = rows.groupBy(*(F.expr(f"{value} AS {name}") for name, value in slots.items()), *classes).agg(
             F.count("*").alias("weight"),
             F.avg(label).alias("label"),
             *(F.expr(f"avg({value}) AS {name}") for name, value in numbers.items()),
@@ -55,8 +51,10 @@ class Features:
         if not size.get["rows"]:
             return None
 
-        for name, (_, count) in slots.items():
-            training = training.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": count}})
+        seen = training.agg(*(F.sort_array(F.collect_set(name)) for name in slots)).first()
+        for name, values in zip(slots, seen, strict=True):
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 2}}
+            training = training.withColumn(name, F.expr(_slot(name, values))).withMetadata(name, nominal)
         encoded = [f"{name}_encoded" for name in slots]
         encoder = OneHotEncoder(inputCols=list(slots), outputCols=encoded, dropLast=False).fit(training)
         vectors = VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features")
@@ -64,16 +62,19 @@ class Features:
             weightCol="weight", regParam=shrinkage / size.get["rows"], standardization=False
         )
         model = penalized.fit(vectors.transform(encoder.transform(training)))
-        return self._score(model.intercept, model.coefficients.toArray().tolist())
+        return self._score(model.intercept, model.coefficients.toArray().tolist(), seen)
 
-    def _slots(self) -> list[tuple[str, int]]:
-        """For each category, the expression for a row's slot and the number of slots."""
-        return [(f"int(coalesce(pmod({value}, {n}), {n}))", n + 1) for value, n in self.categories.items()]
-
-    def _score(self, intercept: float, coefficients: list[float]) -> Column:
+    def _score(self, intercept: float, coefficients: list[float], seen: Sequence[list[int]]) -> Column:
         """One array lookup per category, which is far cheaper than building a feature vector for every trip."""
         weights = (f"{coefficient!r}D" for coefficient in coefficients)
         # The intercept is infinite when all training rows are of one class.
         terms = [f"double('{intercept!r}')", *(f"{next(weights)} * ({value})" for value in self.numbers)]
-        terms += [f"array({', '.join(islice(weights, count))})[{slot}]" for slot, count in self._slots()]
+        for category, values in zip(self.categories, seen, strict=True):
+            terms.append(f"array({', '.join(islice(weights, len(values) + 2))})[{_slot(category, values)}]")
         return F.expr(" + ".join(terms))
+
+
+def _slot(category: str, seen: list[int]) -> str:
+    """Seen values count from 1, and null follows them. No training row is in slot 0, so its effect is zero."""
+    listed = ", ".join(f"{value}L" for value in seen)
+    return f"int(coalesce(array_position(array({listed}), {category}), {len(seen) + 1}))"

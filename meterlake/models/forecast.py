@@ -10,49 +10,39 @@ from pyspark.sql import functions as F
 from meterlake.operators.frames import materialize
 from meterlake.plans import views
 
-HISTORY_WEEKS = 16
-# The city's volume moves with the seasons, and its many trips measure it well: recent weeks count most. A
-# zone's share of it is steadier but measured by fewer trips, so older weeks fade more slowly there.
-VOLUME_HALF_LIFE_WEEKS = 1.0
-SHARE_HALF_LIFE_WEEKS = 8.0
-# No day weighs more than this many times its zone's third busiest.
+# All weeks count, with a weight that halves every so many weeks into the past. A zone's usual week is measured by few
+# trips, so it fades slowly. The city's many trips measure the recent trend well, so there the last weeks count most.
+HALF_LIFE_WEEKS = {"usual": 8.0, "recent": 1.0}
+# For a zone's level on one weekday, the city's weekly pattern counts as much as this many of the zone's own trips.
+PATTERN_TRIPS = 8
+# A day after which demand fell back weighs at most this many times its zone's third busiest.
 SPIKE_FACTOR = 2
 
+_ZONE = "pulocationid"
+
 
 def forecast_demand(trips: DataFrame, start: date, weeks: int = 2) -> DataFrame:
     """Forecast daily trips from ``start`` on for every zone that had a pickup before, from earlier pickups only.
 
-    The forecast is the city's expected volume on that weekday times the zone's share. Beside it stand the
-    ``actual_trips``, as far as they are in the data, and as ``baseline_trips`` those on the same weekday of
-    the last week before ``start``.
+    The forecast is the zone's usual level on that weekday since its first trip, times the city's recent trend. The
+    fewer trips a zone has, the more its week takes the shape of the city's. Beside it stand the ``actual_trips``, as
+    far as they are in the data, and as ``baseline_trips`` those on the same weekday of the last week before ``start``.
     """
-    # Weeks and their days count from start. All that is too old to matter falls into one week without weight.
-    offset = F.datediff("pickup_date", F.lit(start))
-    week = F.greatest(F.floor(offset / 7), F.lit(-HISTORY_WEEKS - 1)).alias("week")
-    placed = trips.where(F.col("pulocationid").isNotNull() & (offset < 7 * weeks))
-    counts = materialize(placed.groupBy("pulocationid", week, F.pmod(offset, F.lit(7)).alias("day")).count())
-
-    past = _with_spikes_damped(counts.where("week < 0"))
-    # A day without a single trip in the city is a day without data, and takes no part in the mean.
-    weight = _week_weight(VOLUME_HALF_LIFE_WEEKS)
-    mean = F.try_divide(F.sum(weight * F.col("count")), F.sum_distinct(weight))
-    volume = past.groupBy("day").agg(mean.alias("volume"))
-    recent_trips = F.sum(_week_weight(SHARE_HALF_LIFE_WEEKS) * F.col("count"))
-    zones = past.groupBy("pulocationid").agg(recent_trips.alias("recent_trips"))
-    share = F.try_divide("recent_trips", past.agg(recent_trips).scalar())
-    last_week = counts.where("week = -1").selectExpr("pulocationid", "day", "count AS baseline")
+    placed = trips.select(_ZONE, F.datediff("pickup_date", F.lit(start)).alias("ahead")).dropna()
+    counts = materialize(placed.where(F.col("ahead") < 7 * weeks).groupBy(_ZONE, "ahead").count())
+    past = counts.where("ahead < 0").withColumn("day", F.expr("pmod(ahead, 7)"))
+    last_week = past.where("ahead >= -7").selectExpr(_ZONE, "day", "count AS baseline")
     return (
-        zones.selectExpr("*", f"explode(sequence(0, {7 * weeks - 1})) AS ahead")
-        .selectExpr("*", "ahead DIV 7 AS week", "ahead % 7 AS day")
-        .join(counts, ["pulocationid", "week", "day"], "left")
-        .join(last_week, ["pulocationid", "day"], "left")
-        .join(volume, "day", "left")
+        _weekday_forecasts(materialize(_weighted_weekdays(_with_spikes_damped(past))))
+        .withColumn("ahead", F.expr(f"explode(sequence(day, {7 * weeks - 1}, 7))"))
+        .join(counts, [_ZONE, "ahead"], "left")
+        .join(last_week, [_ZONE, "day"], "left")
         .select(
-            "pulocationid",
+            _ZONE,
             F.date_add(F.lit(start), "ahead").alias("pickup_date"),
             F.zeroifnull("count").alias("actual_trips"),
             F.zeroifnull("baseline").alias("baseline_trips"),
-            F.zeroifnull(share * F.col("volume")).alias("forecast_trips"),
+            "forecast_trips",
         )
     )
 
@@ -63,13 +53,45 @@ def zone_demand_forecast(spark: SparkSession, input_dir: str, start: date = date
 
 
 def _with_spikes_damped(past: DataFrame) -> DataFrame:
-    """Keep a one-off crowd, or a record sent over and over, from passing for a zone's usual demand."""
-    daily = F.when(F.col("week") >= -HISTORY_WEEKS, F.col("count"))
-    busiest_first = F.sort_array(F.collect_list(daily).over(Window.partitionBy("pulocationid")), asc=False)
-    third_busiest = F.coalesce(F.get(busiest_first, 2), F.lit(1))
-    return past.withColumn("count", F.least("count", SPIKE_FACTOR * third_busiest))
+    """Keep a one-off crowd, or a record sent over and over, from passing for a zone's usual demand.
+
+    A zone's last two days with trips are taken as they are, since they may be the start of a new level.
+    """
+    whole_zone = Window.partitionBy(_ZONE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    third_busiest = F.nth_value("count", 3).over(whole_zone.orderBy(F.desc("count")))
+    has_passed = F.lead("count", 2).over(Window.partitionBy(_ZONE).orderBy("ahead")).isNotNull()
+    return past.withColumn("count", F.least("count", F.when(has_passed, SPIKE_FACTOR * third_busiest)))
+
+
+def _weighted_weekdays(past: DataFrame) -> DataFrame:
+    """Per zone, ``day`` of the week and half-life: the weighted trips, and the weighted days since its first trip."""
+
+    def sums(name: str, half_life: float) -> list[Column]:
+        fading = F.lit(0.5 ** (1 / half_life))
+        trips = F.sum(F.col("count") * fading ** F.expr("(day - ahead) DIV 7 - 1"))
+        days = (1 - fading ** F.expr("(day - opened) DIV 7")) / (1 - fading)
+        return [F.zeroifnull(trips).alias(f"{name}_trips"), days.alias(f"{name}_days")]
+
+    zones = past.groupBy(_ZONE).agg(F.min("ahead").alias("opened"))
+    return (
+        zones.withColumn("day", F.expr("explode(sequence(0, 6))"))
+        .join(past, [_ZONE, "day"], "left")
+        .groupBy(_ZONE, "day", "opened")
+        .agg(*(column for entry in HALF_LIFE_WEEKS.items() for column in sums(*entry)))
+    )
+
+
+def _weekday_forecasts(weekdays: DataFrame) -> DataFrame:
+    city = weekdays.groupBy("day").agg(F.expr("try_divide(sum(usual_trips), max(usual_days)) AS volume"))
+    # A weekday that has not been seen yet is taken for an average one.
+    pattern = city.select("day", F.coalesce("volume", city.agg(F.avg("volume")).scalar()).alias("volume"))
 
+    def by_pattern(name: str) -> Column:
+        zone, volume = Window.partitionBy(_ZONE), F.col("volume")
+        city_trips = F.sum(F.col(f"{name}_days") * volume).over(zone)
+        return volume * F.try_divide(F.sum(f"{name}_trips").over(zone), city_trips)
 
-def _week_weight(half_life: float) -> Column:
-    """A weight that halves every ``half_life`` weeks into the past."""
-    return F.when(F.col("week") >= -HISTORY_WEEKS, F.pow(F.lit(2), F.col("week") / half_life))
+    levels = weekdays.join(pattern, "day").withColumns({name: by_pattern(name) for name in HALF_LIFE_WEEKS})
+    own = F.expr(f"usual * (usual_trips + {PATTERN_TRIPS}) / (usual * usual_days + {PATTERN_TRIPS})")
+    trend = levels.agg(F.expr("try_divide(sum(recent), sum(usual))")).scalar()
+    return levels.select(_ZONE, "day", F.zeroifnull(own * trend).alias("forecast_trips"))

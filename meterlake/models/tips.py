@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.labels import CARD_PAYMENT
-from meterlake.models.features import DEFAULT_SPLIT, ZONE_SLOTS, Features
+from meterlake.models.features import DEFAULT_SPLIT, Features
 from meterlake.plans import views
 from meterlake.reporting import report_rows
 from meterlake.sources.schemas import TRIP_IDENTITY
@@ -18,13 +18,13 @@ _ROC_STEPS = 10_000
 
 # Neither the tip nor the total is among them, since both give the answer away.
 FEATURES = Features(
-    categories={
-        "vendorid": 10,
-        "pickup_hour": 24,
-        "int(least(passenger_count, 7))": 8,
-        "floor(3 * log1p(fare_amount))": 24,
-        "pulocationid": ZONE_SLOTS,
-    },
+    categories=(
+        "vendorid",
+        "pickup_hour",
+        "int(least(passenger_count, 7))",
+        "floor(3 * log1p(fare_amount))",
+        "pulocationid",
+    ),
     numbers=("least(trip_duration_minutes, 120) / 30",),
 )
 

@@ -101,12 +101,38 @@ def test_a_steady_week_is_forecast_to_go_on(spark, weeks):
     others = [trip(monday), trip(monday, pulocationid=30), trip("2009-01-01", pulocationid=40), trip(pulocationid=None)]
     result = forecast.forecast_demand(cleaned(spark, steady + others), monday.date())
     assert values(result, "pulocationid") == [10] * 14 + [40] * 14
-    assert values(result.where("forecast_trips > 0")) == [
+    assert 0 < sum(values(result.where("pulocationid = 40"), "forecast_trips")) < 1e-9
+    assert values(result.where("forecast_trips > 1e-9")) == [
         (10, date(2024, 6, 3), 1, 4, pytest.approx(4)),
         (10, date(2024, 6, 10), 0, 4, pytest.approx(4)),
     ]
 
 
+@pytest.mark.parametrize(
+    "demand",
+    [
+        lambda day: {10: 30, 20: 10} if day % 7 < 5 else {10: 10, 20: 30},
+        lambda day: {10: 20, 20: 100 if day >= -2 else 0},
+    ],
+    ids=["opposite weeks", "a zone that has just opened"],
+)
+def test_zones_unlike_the_city_are_forecast_closely(spark, demand):
+    monday = at("2024-06-03")
+    days = [(monday + timedelta(day), zone, count) for day in range(-56, 14) for zone, count in demand(day).items()]
+    trips = [trip(day, pulocationid=zone) for day, zone, count in days for _ in range(count)]
+    result = forecast.forecast_demand(cleaned(spark, trips), monday.date())
+    actual, baseline, predicted = np.array(values(result, "actual_trips", "baseline_trips", "forecast_trips")).T
+    assert ((predicted - actual) ** 2).sum() <= max(0.5 * ((baseline - actual) ** 2).sum(), 0.01 * (actual**2).sum())
+
+
+def test_every_zone_seen_in_training_has_an_effect_of_its_own_and_others_none(spark):
+    training = [trip(seconds=seconds, pulocationid=zone) for zone, seconds in {1: 300, 271: 1200}.items()] * 200
+    later = cleaned(spark, [trip(pulocationid=zone) for zone in (1, 271, 541)])
+    scored = duration.predict_minutes(cleaned(spark, training), later)
+    minutes = dict(values(scored, "pulocationid", "predicted_minutes"))
+    assert minutes == pytest.approx({1: 5, 271: 20, 541: 10}, rel=0.05)
+
+
 def test_one_freak_day_hardly_moves_the_forecast(spark):
     monday = at("2024-06-03")
     steady = [trip(monday - timedelta(weeks=ago)) for ago in range(1, 17) for _ in range(4)]
