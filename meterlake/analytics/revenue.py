@@ -102,8 +102,7 @@ def in_every_currency(fact: DataFrame, daily_rates: DataFrame) -> DataFrame:
     dollars = per_euro.where("currency_code = 'USD'").selectExpr("pickup_date", "per_euro AS dollars_per_euro")
     days = fact.groupBy("pickup_date").agg(F.sum("total_revenue").alias("revenue")).join(dollars, "pickup_date")
     return (
-        # One narrow row per day of one rate series, however many trips and currencies there are.
-        per_euro.join(F.broadcast(days), "pickup_date")
+        per_euro.join(days, "pickup_date")
         .groupBy("currency_code", pickup_month())
         .agg(
             F.count("*").alias("days_converted"),

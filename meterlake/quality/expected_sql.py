@@ -97,17 +97,19 @@ FROM sides WHERE reversals > 0
 """
 
 NET_REVENUE_SQL = f"""
-WITH kept AS (
-    SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month, total_amount,
-           EXISTS (FROM ({REVERSALS_SQL}) WHERE row({_SAME_TRIP}, amount) IS NOT DISTINCT FROM trip.charge) AS reversed
-    FROM (SELECT *, row({_SAME_TRIP}, total_amount) AS charge FROM ({DISTINCT_TRIPS_SQL})) AS trip
-), gross AS (
-    SELECT pickup_month, fsum(total_amount) AS silver_revenue FROM ({VALID_TRIPS_SQL}) GROUP BY pickup_month
+WITH entries AS (
+    SELECT {_SAME_TRIP}, total_amount AS recorded, 0 AS charged, 0 AS refunded FROM ({VALID_TRIPS_SQL})
+    UNION ALL SELECT {_SAME_TRIP}, 0, total_amount, 0 FROM ({DISTINCT_TRIPS_SQL})
+    UNION ALL SELECT DISTINCT {_SAME_TRIP}, 0, 0, -total_amount FROM taxi_trips WHERE total_amount < 0
+), trips AS (
+    SELECT {_SAME_TRIP}, sum(recorded) AS gross, sum(charged) AS charge, sum(refunded) AS refund
+    FROM entries GROUP BY ALL
 )
-SELECT pickup_month, silver_revenue, silver_revenue - fsum(total_amount) AS repeated_revenue,
-       sum(total_amount * reversed::INTEGER) AS reversed_revenue, sum(total_amount) - reversed_revenue AS net_revenue,
-       count(*) FILTER (WHERE NOT reversed) AS net_trips
-FROM kept JOIN gross USING (pickup_month) GROUP BY pickup_month, silver_revenue
+SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS pickup_month, sum(gross) AS silver_revenue,
+       sum(gross - charge) AS repeated_revenue, sum(least(charge, refund)) AS reversed_revenue,
+       sum(charge) - reversed_revenue AS net_revenue, sum(refund) - reversed_revenue AS unmatched_refunds,
+       count(*) FILTER (WHERE round(charge - refund, 9) > 0) AS net_trips
+FROM trips GROUP BY pickup_month
 """
 
 CHARGE_MISMATCHES_SQL = f"""

@@ -105,8 +105,7 @@ def cross_rate_deviations(history: DataFrame, tolerated_pct: float = 1.0) -> Dat
     deviation = F.abs(growth_pct(F.col("per_dollar"), F.expr("per_euro / dollars_per_euro")))
     return (
         quoted.dropna()
-        # One narrow row per day of one rate series.
-        .join(F.broadcast(dollars), "date")
+        .join(dollars, "date")
         .groupBy("currency_code", month_start("date").alias("rate_month"))
         .agg(
             F.count("*").alias("days_compared"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_start
-from meterlake.operators.dedup import latest_per_key
 from meterlake.operators.frames import union_all
 from meterlake.operators.validation import all_of
 from meterlake.plans import gold, views
@@ -49,27 +48,28 @@ def calendar_coverage(dim_date: DataFrame, fact: DataFrame) -> DataFrame:
 def revenue_bridge(raw_trips: DataFrame) -> DataFrame:
     """Per pickup month, the steps from the revenue of the silver trips down to what riders were in the end charged.
 
-    Of a trip's valid records only one counts: that of the latest file and then with the highest total. If a
-    negative record of the same trip and amount exists, that one is reversed too.
+    Of a trip's valid records only one counts: that of the latest file and then with the highest total. Its negative
+    records are refunds, each distinct amount once, and reverse that charge in part or in full. What they exceed it by,
+    or refund of no valid trip at all, is shown as ``unmatched_refunds``. ``net_trips`` leaves out the fully reversed.
     """
     amounts = (
         raw_trips.where(f"total_amount < 0 OR ({all_of(ZONE_LAYOUT.rules)})")
-        .groupBy(*TRIP_IDENTITY, F.abs("total_amount").alias("amount"))
-        .agg(
-            F.expr("count_if(total_amount > 0) AS copies"),
-            F.expr("max(file_month) FILTER (WHERE total_amount > 0) AS latest_file"),
-            F.expr("any(total_amount < 0) AS reversed"),
-        )
-        .where("copies > 0")
+        .groupBy(*TRIP_IDENTITY, "total_amount")
+        .agg(F.count("*").alias("copies"), F.max("file_month").alias("latest_file"))
+    )
+    trips = amounts.groupBy(*TRIP_IDENTITY).agg(
+        F.expr("sum(copies * greatest(total_amount, 0)) AS recorded"),
+        F.expr("greatest(max((total_amount > 0, latest_file, total_amount)).total_amount, 0) AS charged"),
+        F.expr("sum(greatest(-total_amount, 0)) AS refunded"),
     )
-    recorded = F.expr("sum(copies * amount) AS recorded")
-    trips = latest_per_key(amounts, TRIP_IDENTITY, ["latest_file", "amount"], recorded)
     return trips.groupBy(month_start(F.col(PICKUP).cast("date")).alias("pickup_month")).agg(
         F.expr("sum(recorded) AS silver_revenue"),
-        F.expr("sum(recorded - amount) AS repeated_revenue"),
-        F.expr("sum(IF(reversed, amount, 0)) AS reversed_revenue"),
-        F.expr("sum(IF(reversed, 0, amount)) AS net_revenue"),
-        F.expr("count_if(NOT reversed) AS net_trips"),
+        F.expr("sum(recorded - charged) AS repeated_revenue"),
+        F.expr("sum(least(charged, refunded)) AS reversed_revenue"),
+        F.expr("sum(greatest(charged - refunded, 0)) AS net_revenue"),
+        F.expr("sum(greatest(refunded - charged, 0)) AS unmatched_refunds"),
+        # Several refunds may add up to a hair less than the charge that they reverse in full.
+        F.expr("count_if(charged > refunded * (1 + 1e-12)) AS net_trips"),
     )
 
 
