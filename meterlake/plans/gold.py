@@ -154,9 +154,9 @@ def run_gold(run: Run) -> DataFrame:
 
 
 def build_from_files(run: Run) -> int:
-    """Build the gold tables straight from the raw trip files, for runs that need no stored trips."""
-    build_dim_date(run)
-    publish_fact(run, subtotals(silver.clean_trips(run.inputs.trips)))
+    """Store the silver trips of the raw files and build the gold tables on them, for runs that need no bronze copy."""
+    run_together(run, {SILVER_TRIPS: silver.build_trips_from_files, DIM_DATE: build_dim_date})
+    build_fact(run)
     return build_enriched_fact(run)
 
 

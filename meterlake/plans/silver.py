@@ -22,6 +22,8 @@ from meterlake.plans.tables import (
     BRONZE_FX,
     BRONZE_GDP,
     BRONZE_TRIPS,
+    CHECK_FX_GAPS,
+    CHECK_GDP_GROWTH,
     CLEANED_AT,
     FIGURE_KEY,
     INGESTED_AT,
@@ -35,7 +37,6 @@ from meterlake.reporting import report_rows
 from meterlake.sources.fx_csv import PAIR
 from meterlake.sources.gdp_json import RECORD_ORDER
 from meterlake.sources.lakehouse import Lakehouse
-from meterlake.sources.parquet import require_schema_in_every_file
 from meterlake.sources.schemas import CHARGES, COORDINATES, DROPOFF, PICKUP, ROUTE
 
 # The published columns of the two trip tables and of the rate series.
@@ -116,6 +117,12 @@ def stored_trip_rows(run: Run, ingested: DataFrame) -> DataFrame:
     return run.stamp(clean_trips(ingested), CLEANED_AT).select(*TRIP_COLUMNS, INGESTED_AT, CLEANED_AT, "file_month")
 
 
+def stored_geo_trip_rows(run: Run, trips: DataFrame) -> DataFrame:
+    """The rows that ``silver_trips_geo`` keeps for the given raw trips."""
+    cleaned = clean_trips(trips).select(*GEO_TRIP_COLUMNS, "file_month")
+    return run.stamp(run.stamp(cleaned, INGESTED_AT), CLEANED_AT)
+
+
 def build_trips(run: Run) -> int:
     """Replace ``silver_trips`` by the valid trips of the stored bronze table."""
     return run.publish(SILVER_TRIPS, stored_trip_rows(run, run.lake.read(BRONZE_TRIPS)))
@@ -129,10 +136,8 @@ def build_trips_from_files(run: Run) -> int:
 def build_geo_trips(run: Run) -> int:
     """Clean the trips of the coordinate layout. These files no longer change, so they have no bronze copy."""
     trips = run.inputs.geo_trips
-    require_schema_in_every_file(trips)
     report_rows(f"{SILVER_TRIPS_GEO.name}: before cleaning", lambda: trips.selectExpr("count(*) AS rows_read"))
-    cleaned = clean_trips(trips).select(*GEO_TRIP_COLUMNS, "file_month")
-    return run.publish(SILVER_TRIPS_GEO, run.stamp(run.stamp(cleaned, INGESTED_AT), CLEANED_AT))
+    return run.publish(SILVER_TRIPS_GEO, stored_geo_trip_rows(run, trips))
 
 
 def build_gdp(run: Run) -> int:
@@ -159,11 +164,17 @@ def stored_rejection_rate(lake: Lakehouse) -> DataFrame:
 
 
 def report_quality(lake: Lakehouse) -> None:
-    """Report the share of rejected trips, the latest GDP growth, and the pairs with the most filled days."""
-    gdp, rates = lake.read(SILVER_GDP), lake.read(SILVER_FX)
+    """Report the share of rejected trips, the latest GDP growth, and the pairs with the most filled days.
+
+    The last two have rows for every economy and pair, so they are stored whole and logged as previews.
+    """
     report_rows("Trips removed by validation", lambda: stored_rejection_rate(lake))
-    report_rows("Latest GDP growth", lambda: latest_growth(gdp).orderBy("country_code", F.desc("year")))
-    report_rows("Days without a rate", lambda: rate_gaps(rates).orderBy(F.desc("missing_original"), *PAIR))
+    lake.replace(CHECK_GDP_GROWTH, latest_growth(lake.read(SILVER_GDP)))
+    lake.replace(CHECK_FX_GAPS, rate_gaps(lake.read(SILVER_FX)))
+    growth = lake.read(CHECK_GDP_GROWTH).orderBy("country_code", F.desc("year"))
+    gaps = lake.read(CHECK_FX_GAPS).orderBy(F.desc("missing_original"), *PAIR)
+    report_rows(f"Latest GDP growth, stored in {CHECK_GDP_GROWTH.name}", lambda: growth)
+    report_rows(f"Days without a rate, stored in {CHECK_FX_GAPS.name}", lambda: gaps)
 
 
 def run_silver(run: Run) -> DataFrame:

@@ -15,20 +15,29 @@ FACT_GRAIN = ("pickup_date", "payment_type")
 RATE_KEY = (*PAIR, "date")
 FIGURE_KEY = ("country_code", "year")
 
+
+def _rate_table(name: str, period: str) -> Table:
+    """Rates are split by period and by pair. Periods recur, so a mistyped year cannot multiply the partitions."""
+    return Table(name, key=RATE_KEY, partition="rate_part", partition_from=period, small=True, bucket_by=PAIR)
+
+
 # Trips are split by the monthly file that delivered them, since that is the unit which is loaded again. Split by
 # pickup, late trips and wrong clocks would make every task write many tiny files.
 BRONZE_TRIPS = Table("bronze_trips", partition="file_month")
 BRONZE_GDP = Table("bronze_gdp")
-BRONZE_FX = Table("bronze_fx", key=RATE_KEY)
+BRONZE_FX = _rate_table("bronze_fx", "quarter(date)")
 
 SILVER_TRIPS = Table("silver_trips", partition="file_month")
 SILVER_TRIPS_GEO = Table("silver_trips_geo", partition="file_year", partition_from="year(file_month)")
 SILVER_TRIPS_ALL = Table("silver_trips_all_layouts", partition="layout")
 SILVER_GDP = Table("silver_gdp", key=FIGURE_KEY)
-SILVER_FX = Table("silver_fx", key=RATE_KEY, partition="rate_quarter", partition_from="trunc(date, 'quarter')")
+SILVER_FX = _rate_table("silver_fx", "quarter(date)")
 QUARANTINE_TRIPS = Table("quarantine_trips", partition="file_year", partition_from="year(file_month)")
-FX_HISTORY = Table("fx_history", key=RATE_KEY, partition="rate_year", partition_from="year(date)")
+FX_HISTORY = _rate_table("fx_history", "year(date) % 10")
 GDP_HISTORY = Table("gdp_history", key=(*FIGURE_KEY, "version_no"))
+# The whole results of the silver layer's checks, of which the log shows only the first rows.
+CHECK_GDP_GROWTH = Table("check_gdp_latest_growth", key=FIGURE_KEY)
+CHECK_FX_GAPS = Table("check_fx_gaps", key=PAIR)
 
 DIM_DATE = Table("dim_date", key=("date_id",))
 DIM_ZONE = Table("dim_zone", key=("locationid",))
@@ -39,4 +48,6 @@ FACT_DAILY = Table(
 )
 FACT_ENRICHED = replace(FACT_DAILY, name="fact_taxi_daily_enriched")
 FACT_SUBTOTALS = Table("fact_taxi_daily_subtotals", key=("file_month", *FACT_GRAIN), partition="file_month")
+FACT_GDP = Table("fact_gdp_yearly", key=("country_key", "year"))
+FACT_FX = Table("fact_fx_daily", key=RATE_KEY)
 ROUTE_SKETCHES = Table("route_sketches_daily", key=("pickup_date",))

@@ -22,12 +22,17 @@ def report(message: str, level: int = logging.INFO) -> None:
 
 
 def report_rows(title: str, query: Callable[[], DataFrame], level: int = logging.INFO, most: int = 20) -> None:
-    """Report the first rows of a query. That costs a Spark job, so it is not run for a level that is switched off."""
+    """Report the first rows of a query, and how many it has if there are more.
+
+    That costs a Spark job, so it is not run for a level that is switched off.
+    """
     if not _is_heard(level):
         return
-    rows = query().limit(most)
-    texts = rows.selectExpr(*(f"coalesce(string(`{name}`), 'null')" for name in rows.columns))
-    table = [rows.columns, *texts.collect()]
+    rows = query()
+    texts = rows.limit(most + 1).selectExpr(*(f"coalesce(string(`{name}`), 'null')" for name in rows.columns)).collect()
+    if len(texts) > most:
+        title += f" (preview: {most} of {rows.count():,} rows)"
+    table = [rows.columns, *texts[:most]]
     widths = [max(map(len, column)) for column in zip(*table, strict=True)]
     report("\n".join([title, *("  ".join(map(str.rjust, line, widths)) for line in table)]), level)
 

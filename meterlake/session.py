@@ -21,8 +21,6 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that repeats a key keeps the last value instead of spoiling the whole answer.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

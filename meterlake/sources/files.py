@@ -22,6 +22,17 @@ def full_path(spark: SparkSession, name: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def is_folder(spark: SparkSession, name: str) -> bool:
+    file_system, path = _locate(spark, name)
+    return file_system.getFileStatus(path).isDirectory()
+
+
+def make_folder(spark: SparkSession, name: str) -> None:
+    file_system, path = _locate(spark, name)
+    if not file_system.mkdirs(path):
+        raise OSError(f"Could not make the folder {name}.")
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that Spark has just written to a folder the ending that their readers expect."""
     for name in matching_paths(spark, f"{folder}/part-*{old}"):

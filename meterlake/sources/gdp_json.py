@@ -1,9 +1,13 @@
-"""Unpack the statistics service's answers, which are JSON arrays of the form ``[metadata, records]``."""
+"""Unpack the statistics service's answers, which are JSON arrays of the form ``[metadata, records]``.
+
+Lists that mix types have no schema, so they are read level by level, each as a list of texts.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterlake.functions.text import parse_decimal, parse_year
 from meterlake.operators.frames import computed_once, use_all_cores
@@ -12,47 +16,59 @@ from meterlake.sources.schemas import GDP_RECORD
 # Of several records for one figure, the greatest in this order is the newest.
 RECORD_ORDER = ("fetched_at", "response_id", "record_no")
 
+_STRICT_AND_UNLIMITED = {
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    **dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1)),
+}
+# Read as text, a string loses its quotes, and one that opens with a bracket would pass for a list or an object. So
+# such strings get a mark in front, which is a code point that Unicode reserves for internal use.
+_QUOTED_BRACKET = r'(?<!\\)"(?=[\[{]|\\u00[57][bB])'
+_MARK = "\uffff"
+
 
 def gdp_records(responses: DataFrame) -> DataFrame:
     """One typed row per record object. Unreadable bodies give no rows; unreadable fields are null."""
-    records = F.try_variant_get("answer", "$[1]", f"array<{GDP_RECORD.simpleString()}>")
-    return (
+    texts = (
         _with_answer(responses)
-        .select("response_id", "fetched_at", F.posexplode(records).alias("record_no", "record"))
-        .where("record IS NOT NULL")
-        .select(
-            "response_id",
-            "fetched_at",
-            F.col("record.countryiso3code").alias("country_code"),
-            parse_year(F.col("record.date")).alias("year"),
-            parse_decimal(F.col("record.value")).alias("gdp_usd"),
-            F.col("record.country.value").alias("country_name"),
-            "record_no",
-        )
+        .select("response_id", "fetched_at", F.posexplode(_records()).alias("record_no", "text"))
+        .where(F.col("text").startswith("{"))
+    )
+    country = _parsed(F.col("record.country"), "{", "value string")
+    return computed_once(texts, record=_parsed(F.col("text"), "{", GDP_RECORD)).select(
+        "response_id",
+        "fetched_at",
+        F.ltrim("record.countryiso3code", F.lit(_MARK)).alias("country_code"),
+        parse_year(F.col("record.date")).alias("year"),
+        parse_decimal(F.col("record.value")).alias("gdp_usd"),
+        F.ltrim(country["value"], F.lit(_MARK)).alias("country_name"),
+        "record_no",
     )
 
 
 def gdp_pages(responses: DataFrame) -> DataFrame:
     """Per response, its paging metadata and the length of its record list; null where the body has none."""
+    metadata = F.get("answer", 0)
+    paging = (_parsed(metadata, "{", f"{name} bigint")[name].alias(name) for name in ("page", "pages", "total"))
     return _with_answer(responses).select(
-        "response_id",
-        "request_id",
-        *(_whole_number(f"$[0].{name}").alias(name) for name in ("page", "pages", "total")),
-        F.array_size(F.try_variant_get("answer", "$[1]", "array<boolean>")).alias("records"),
+        "response_id", "request_id", *paging, F.array_size(_records()).alias("records")
     )
 
 
 def _with_answer(responses: DataFrame) -> DataFrame:
-    """Add the parsed body as ``answer``; null unless the whole body is one JSON value."""
+    """Add the elements of the body as ``answer``; null unless the whole body is one JSON list."""
     # The parser stops after the first value and ignores what follows. Inside a list it has to read on, and
     # finds the end marker in second place only if nothing does follow. No body can forge its own hash.
-    marker = F.xxhash64("body")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), marker.cast("string"), F.lit("]")))
-    complete = F.try_variant_get("wrapped", "$[1]", "bigint") == marker
+    marker = F.xxhash64("body").cast("string")
+    marked = F.regexp_replace("body", _QUOTED_BRACKET, f'"{_MARK}')
+    listed = F.concat(F.lit("["), marked, F.lit(",["), marker, F.lit("]]"))
+    wrapped = F.from_json(listed, "array<array<string>>", _STRICT_AND_UNLIMITED)
     parsed = computed_once(use_all_cores(responses, "response_id"), wrapped=wrapped)
-    return parsed.withColumn("answer", F.when(complete, F.try_variant_get("wrapped", "$[0]", "variant")))
+    return parsed.withColumn("answer", F.when(F.get("wrapped", 1) == F.array(marker), F.get("wrapped", 0)))
+
+
+def _records() -> Column:
+    return _parsed(F.get("answer", 1), "[", "array<string>")
 
 
-def _whole_number(path: str) -> Column:
-    # As JSON text a string keeps its quotes and a fraction its point, so neither passes the cast.
-    return F.to_json(F.try_variant_get("answer", path, "variant")).try_cast("bigint")
+def _parsed(text: Column, opening: str, schema: StructType | str) -> Column:
+    return F.from_json(F.when(text.startswith(opening), text), schema, _STRICT_AND_UNLIMITED)

@@ -6,6 +6,7 @@ import atexit
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
 
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from meterlake.operators.frames import checkpointed
 from meterlake.operators.joins import join_null_safe
 from meterlake.session import scratch_path
-from meterlake.sources.files import full_path, matching_paths
+from meterlake.sources.files import full_path, make_folder, matching_paths
 
 DEFAULT_FORMAT = "parquet"
+DEFAULT_BUCKETS = 8
 # Formats without a log of their own, whose partitions the catalog has to be told about.
 _PLAIN_FORMATS = ("parquet", "orc")
 _SIGNS_OF_A_FINISHED_WRITE = "{_SUCCESS,_spark_metadata,_delta_log}"
@@ -31,6 +33,7 @@ class Table:
     ``key`` identifies a row, if anything does. ``partition`` is the column by which the files are split, and
     ``partition_from`` the SQL expression that gives it when the rows do not bring it along. ``small`` marks
     a table of few rows, which is worth a shuffle to keep frequent merges from scattering it over tiny files.
+    ``bucket_by`` splits each derived partition further by a hash of those columns, into the lakehouse's buckets.
     """
 
     name: str
@@ -38,9 +41,7 @@ class Table:
     partition: str | None = None
     partition_from: str | None = None
     small: bool = False
-
-    def with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partition, F.expr(self.partition_from)) if self.partition_from else rows
+    bucket_by: tuple[str, ...] = ()
 
     def without_partition(self, rows: DataFrame) -> DataFrame:
         return rows.drop(self.partition) if self.partition_from else rows
@@ -51,15 +52,34 @@ class Lakehouse:
 
     A new namespace is created at ``location`` or, without one, in the session's warehouse folder. Tables that
     another application wrote there are entered into this one's catalog when they are first needed.
+
+    The more ``buckets``, the less an update of a few keys rewrites. Their number is fixed when it is first used.
     """
 
     def __init__(
-        self, spark: SparkSession, namespace: str, location: str | None = None, storage_format: str = DEFAULT_FORMAT
+        self,
+        spark: SparkSession,
+        namespace: str,
+        location: str | None = None,
+        storage_format: str = DEFAULT_FORMAT,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.namespace = namespace
         self.location = _open_namespace(spark, namespace, location)
         self.storage_format = storage_format
+        self._wanted_buckets = buckets
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets, which an empty folder's name records for every later application."""
+        marker = f"{self.location}/_buckets-"
+        recorded = [int(path.rpartition("-")[2]) for path in matching_paths(self.spark, f"{marker}*")]
+        count = self._wanted_buckets or min(recorded, default=DEFAULT_BUCKETS)
+        if recorded not in ([], [count]):
+            raise ValueError(f"The tables in {self.location} have {recorded[0]} buckets, not {count}.")
+        make_folder(self.spark, f"{marker}{count}")
+        return count
 
     @classmethod
     def scratch(cls, spark: SparkSession, storage_format: str = DEFAULT_FORMAT) -> Lakehouse:
@@ -79,6 +99,18 @@ class Lakehouse:
     def path(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
 
+    def with_partition(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not table.partition_from:
+            return rows
+        value = F.expr(table.partition_from)
+        if table.bucket_by:
+            value = value * self.buckets + F.pmod(F.hash(*table.bucket_by), F.lit(self.buckets))
+        return rows.withColumn(table.partition, value)
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[Any]:
+        """The partitions in which the rows would fall."""
+        return self.with_partition(table, rows).agg(F.collect_set(table.partition)).first()[0]
+
     def exists(self, table: Table) -> bool:
         self._register(table)
         return self.spark.catalog.tableExists(self.full_name(table))
@@ -120,7 +152,8 @@ class Lakehouse:
         If the rows cannot be computed, the earlier table stays as it was.
         """
         counted = Observation()
-        rows = table.with_partition(rows).observe(counted, F.count("*").alias("rows"))
+        rows = self._packed(table, rows) if table.bucket_by else rows
+        rows = self.with_partition(table, rows).observe(counted, F.count("*").alias("rows"))
         if self.storage_format not in _PLAIN_FORMATS or not self.exists(table):
             self._create(table, rows)
         elif table.partition and set(rows.dtypes) == set(self.spark.table(self.full_name(table)).dtypes):
@@ -132,10 +165,11 @@ class Lakehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, which is created if need be."""
+        rows = self.with_partition(table, rows)
         if self.exists(table):
-            self._writer(table, table.with_partition(rows)).saveAsTable(self.full_name(table), mode="append")
+            self._writer(table, rows).saveAsTable(self.full_name(table), mode="append")
         else:
-            self._create(table, table.with_partition(rows))
+            self._create(table, rows)
 
     def replace_partitions(self, table: Table, rows: DataFrame, expected: Iterable[Any] = ()) -> list[Any]:
         """Replace the partitions in which ``rows`` fall, leave the others alone, and return the replaced ones.
@@ -144,7 +178,7 @@ class Lakehouse:
         computed from the table itself. Partitions that are ``expected`` but receive no rows are emptied.
         """
         written = Observation()
-        rows = table.with_partition(rows).observe(written, F.collect_set(table.partition).alias("partitions"))
+        rows = self.with_partition(table, rows).observe(written, F.collect_set(table.partition).alias("partitions"))
         if not self.exists(table):
             self._create(table, rows)
             return list(written.get["partitions"])
@@ -153,7 +187,7 @@ class Lakehouse:
         replaced = list(written.get["partitions"])
         for partition in set(map(str, expected)).difference(map(str, replaced)):
             self._empty_partition(table, partition, len(rows.columns) - 1)
-        self.refresh(table)
+        self._register_partitions(table, replaced)
         return replaced
 
     def upsert(
@@ -161,8 +195,9 @@ class Lakehouse:
         table: Table,
         updates: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        removed: DataFrame | None = None,
     ) -> None:
-        """Merge rows into a partitioned table, rewriting only the partitions in which they fall.
+        """Merge rows into a partitioned table and take out the ``removed`` keys, rewriting only their partitions.
 
         ``merge(stored, updates)`` gives the new content of those partitions. By default an update takes the
         place of the stored row with the same key, so applying it twice does no harm.
@@ -172,9 +207,11 @@ class Lakehouse:
             return
         updates = updates.persist()
         try:
-            touched = table.with_partition(updates).agg(F.collect_set(table.partition)).first()[0]
-            if touched:
+            keys = updates if removed is None else updates.select(*table.key).union(removed.select(*table.key))
+            if touched := self.partitions_of(table, keys):
                 stored = self.read(table, touched)
+                if removed is not None:
+                    stored = join_null_safe(stored, removed.select(*table.key), table.key, "left_anti")
                 merged = merge(stored, updates) if merge else overlay(stored, updates, table.key)
                 self.replace_partitions(table, self._packed(table, merged), expected=touched)
         finally:
@@ -194,10 +231,22 @@ class Lakehouse:
         ordered = rows.sortWithinPartitions(table.partition, *table.key) if table.key else rows
         return ordered.write.format(self.storage_format).partitionBy(table.partition)
 
-    @staticmethod
-    def _packed(table: Table, rows: DataFrame) -> DataFrame:
+    def _packed(self, table: Table, rows: DataFrame) -> DataFrame:
         """Gather each partition of a small table. Unlike a repartition, a rebalance splits one that outgrows a task."""
-        return table.with_partition(rows).hint("rebalance", table.partition) if table.small else rows
+        if not table.small:
+            return rows
+        rows = self.with_partition(table, rows)
+        # A rebalance needs adaptive execution, which the batches of a stateful stream do not have.
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        return rows.hint("rebalance", table.partition) if adaptive else rows.repartition(table.partition)
+
+    def _register_partitions(self, table: Table, partitions: list[Any]) -> None:
+        """Tell the catalog of the partitions just written, without listing the others."""
+        if partitions and self.storage_format in _PLAIN_FORMATS:
+            values = {f"p{place}": None if value is None else str(value) for place, value in enumerate(partitions)}
+            added = " ".join(f"PARTITION (`{table.partition}` = {{{name}}})" for name in values)
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {added}", **values)
+        self.spark.catalog.refreshTable(self.full_name(table))
 
     def _partitions(self, table: Table) -> list[str]:
         return [path.rpartition("=")[2] for path in matching_paths(self.spark, f"{self.path(table)}/*=*")]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterlake.functions.clock import utc_wall_clock
-from meterlake.operators.frames import literal_rows, nan_to_null, union_all
+from meterlake.operators.frames import nan_to_null, union_all
+from meterlake.sources.files import is_folder, matching_paths
 
-_FEW_FILES = 64
-_FOOTER_THREADS = 16
+# Spark fills a column that a file lacks with nulls, unless the schema gives it a default. These defaults lie far
+# outside any real value, so they give such a file away, and the statistics in other files' footers rule them out.
+_SIGNS_OF_ABSENCE = {
+    "bigint": "-9223372036854775783L",
+    "int": "-2147483629",
+    "double": "-1.797693134862E308D",
+    "string": "'\\u0001absent'",
+    "date": "DATE '0001-01-07'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-07 00:00:00.000007'",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -32,44 +41,50 @@ def require_schema(found: T.StructType, declared: T.StructType, source: str) ->
         raise SchemaMismatch(f"{source}: {'; '.join(problems)}")
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read the declared columns, after checking from the file footers that the input has them."""
-    require_schema(spark.read.option("mergeSchema", True).parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, wanted: Column | None = None) -> DataFrame:
+    """Read the declared columns of all rows, or the ``wanted`` ones, after checking that their files have them.
 
+    Executors check the files, in one job however many there are, and report only a mismatch.
+    """
+    require_schema(spark.read.parquet(path).schema, schema, path)
+    wanted = F.lit(True) if wanted is None else wanted
+    if is_folder(spark, path):
+        in_paths = {name.rpartition("/")[2].partition("=")[0] for name in matching_paths(spark, f"{path}/*=*")}
+        stored = T.StructType([field for field in schema if field.name not in in_paths])
+        rows = spark.read.schema(showing_absence(schema)).parquet(path).where(wanted)
+        if problem := rows.where(_lacks_any(stored)).agg(F.min(_complaint(stored))).first()[0]:
+            raise SchemaMismatch(unquote(problem))
+    return spark.read.schema(schema).parquet(path).where(wanted)
 
-def require_schema_in_every_file(rows: DataFrame) -> None:
-    """Check each file behind :func:`read_declared`, since Spark fills a column that only some lack with nulls."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if len(files) < 2:
-        return
-    for example, *_ in group_by_schema(spark, files):
-        stored_in_file = T.StructType([field for field in rows.schema if f"/{field.name}=" not in example])
-        require_schema(spark.read.parquet(example).schema, stored_in_file, example)
 
+def showing_absence(schema: T.StructType) -> T.StructType:
+    """The schema with which to read files for :func:`refusing_absence`."""
 
-def group_by_schema(spark: SparkSession, uris: list[str]) -> list[list[str]]:
-    """Group the paths of Parquet files that have the same columns and types.
+    def marked(field: T.StructField) -> T.StructField:
+        sign = _SIGNS_OF_ABSENCE.get(field.dataType.simpleString())
+        return T.StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": sign} if sign else None)
 
-    Executors read the footers. For many files that is one job with pyarrow. A few files, and those on a file
-    system that only Spark can reach, get a small job each.
-    """
-    forms = _footer_digests(spark, uris) if len(uris) > _FEW_FILES else {}
-    groups: dict[str, list[str]] = {}
-    with ThreadPoolExecutor(_FOOTER_THREADS) as pool:
-        described = pool.map(lambda uri: forms.get(uri) or spark.read.parquet(unquote(uri)).schema.json(), uris)
-        for uri, form in zip(uris, described, strict=True):
-            groups.setdefault(form, []).append(unquote(uri))
-    return list(groups.values())
+    return T.StructType(list(map(marked, schema)))
+
+
+def refusing_absence(rows: DataFrame) -> DataFrame:
+    """Make a job fail at the first row from a file that lacks a column. This also works for a stream."""
+    complete = F.when(_lacks_any(rows.schema), F.raise_error(_complaint(rows.schema))).otherwise(True)
+    # A cast leaves the defaults behind, which no table made from these rows should inherit.
+    return rows.where(complete).select(*(F.col(name).cast(kind).alias(name) for name, kind in rows.dtypes))
 
 
-def read_drifted(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def read_drifted(spark: SparkSession, folder: str, schema: T.StructType, required: Collection[str] = ()) -> DataFrame:
     """Read all Parquet files below a folder into one schema, plus the ``source_file`` name of each row.
 
-    Files with the same schema share one scan, so the plan grows with the number of forms, not of files.
+    Files with the same schema share one scan, so the plan grows with the number of forms, not of files. A column
+    that a file lacks is null, unless it is ``required``.
     """
-    files = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder).inputFiles()
-    scans = [spark.read.parquet(*paths) for paths in group_by_schema(spark, files)]
+    forms = _files_by_form(spark, folder)
+    scans = [spark.read.parquet(*paths) for paths in forms]
+    for scan, (example, *_) in zip(scans, forms, strict=True):
+        if absent := sorted(set(required).difference(map(str.lower, scan.columns))):
+            raise SchemaMismatch(f"{example}: {', '.join(absent)} absent")
     return union_all(
         nan_to_null(scan.withColumn("source_file", F.col("_metadata.file_name"))).select(
             *(_conformed(scan.schema, field) for field in schema), "source_file"
@@ -78,27 +93,54 @@ def read_drifted(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     )
 
 
-def _footer_digests(spark: SparkSession, uris: list[str]) -> dict[str, str | None]:
-    """A digest of each file's columns and types; None if pyarrow cannot read it."""
+def _absences(schema: T.StructType) -> dict[str, str]:
+    signs = {field.name: _SIGNS_OF_ABSENCE.get(field.dataType.simpleString()) for field in schema}
+    return {name: f"{name} = {sign}" for name, sign in signs.items() if sign}
+
+
+def _lacks_any(schema: T.StructType) -> Column:
+    return F.expr(" OR ".join(_absences(schema).values()))
+
+
+def _complaint(schema: T.StructType) -> Column:
+    absent = F.concat_ws(", ", *(F.when(F.expr(test), name) for name, test in _absences(schema).items()))
+    return F.format_string("%s: %s absent", "_metadata.file_path", absent)
+
+
+def _files_by_form(spark: SparkSession, folder: str) -> list[list[str]]:
+    """Group the Parquet files below a folder by their columns and types, which executors read from the footers.
+
+    Where pyarrow cannot reach the file system, one more job has Spark hand it the files.
+    """
 
     def describe(batches):
         # Self-contained, so that executors need pyarrow but not this package.
         import pyarrow as pa
         from pyarrow import fs, parquet
 
-        def columns(uri):
+        def footer(path, content=None):
+            if content is not None:
+                return parquet.read_metadata(pa.BufferReader(content))
             try:
-                system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-                footer = parquet.read_metadata(path, filesystem=system)
+                system, name = fs.FileSystem.from_uri(path.removeprefix("file:").replace("s3a://", "s3://", 1))
+                return parquet.read_metadata(name, filesystem=system)
             except (OSError, pa.ArrowException):
                 return None
-            return repr([(column.path, column.physical_type, str(column.logical_type)) for column in footer.schema])
+
+        def form(found):
+            return found and repr([(each.path, each.physical_type, str(each.logical_type)) for each in found.schema])
 
         for batch in batches:
-            yield batch.append_column("columns", pa.array(map(columns, batch["uri"].to_pylist()), pa.string()))
+            forms = [form(footer(**file)) for file in batch.to_pylist()]
+            yield pa.record_batch({"path": batch["path"], "form": pa.array(forms, pa.string())})
+
+    def grouped(*columns: str) -> dict[str | None, list[str]]:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select(*columns)
+        described = files.mapInArrow(describe, "path string, form string")
+        return dict(described.groupBy("form").agg(F.collect_list("path")).collect())
 
-    files = literal_rows(spark, [(uri,) for uri in uris], "uri string")
-    return dict(files.mapInArrow(describe, "uri string, columns string").select("uri", F.md5("columns")).collect())
+    groups = grouped("path")
+    return list((grouped("path", "content") if None in groups else groups).values())
 
 
 def _conformed(found: T.StructType, declared: T.StructField) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from meterlake.sources.saved_files import read_fx_files, read_gdp_files
 
 
 class RawInputs:
-    """The raw tables in one folder, each checked against its declared schema when first used.
+    """The raw tables in one folder, each checked file by file against its declared schema when first used.
 
     A table is the Parquet file or folder ``<name>.parquet``. Responses and downloads may instead be plain
     files below ``<name>/``; see :mod:`meterlake.sources.saved_files`.
@@ -30,6 +31,12 @@ class RawInputs:
     def trips(self) -> DataFrame:
         return read_declared(self.spark, self.path("taxi_trips"), schemas.TRIPS)
 
+    def trips_of(self, months: Sequence[date] | None) -> DataFrame:
+        """The trips of some deliveries, or of all. Only the files that hold them are checked."""
+        if months is None:
+            return self.trips
+        return read_declared(self.spark, self.path("taxi_trips"), schemas.TRIPS, F.col("file_month").isin(list(months)))
+
     @cached_property
     def geo_trips(self) -> DataFrame:
         return read_declared(self.spark, self.path("taxi_trips_geo"), schemas.GEO_TRIPS)

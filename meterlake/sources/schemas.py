@@ -71,12 +71,12 @@ GDP_RESPONSES = _schema(
     body=T.StringType(),
 )
 
-# One record inside a response body. Values are taken as text, since the service mixes numbers and texts.
+# One record inside a response body. All is taken as text, since the service mixes numbers, texts and objects.
 GDP_RECORD = _schema(
     countryiso3code=T.StringType(),
     date=T.StringType(),
     value=T.StringType(),
-    country=_schema(value=T.StringType()),
+    country=T.StringType(),
 )
 
 FX_DOWNLOADS = _schema(

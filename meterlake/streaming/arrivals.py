@@ -6,13 +6,15 @@ import math
 import re
 from collections.abc import Sequence
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from meterlake.sources.files import matching_paths, working_folder
+from meterlake.sources.files import working_folder
 from meterlake.sources.lakehouse import Lakehouse, Table
+from meterlake.sources.parquet import refusing_absence, showing_absence
 
 FILES_PER_BATCH = 1000
 # By default Spark skips a file that was last modified a week before the newest one it has seen.
@@ -35,12 +37,15 @@ def arriving_files(
     files_per_batch: int = FILES_PER_BATCH,
     names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows of all Parquet files, or the named ones, as they appear in a folder."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    """The rows of all Parquet files, or the named ones, as they appear in a folder or its partitions.
+
+    A file that lacks a column fails its batch before that is stored.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     if names is not None:
         escaped = (re.sub(r"\W", r"\\\g<0>", name) for name in names)
         reader = reader.option("pathGlobFilter", "{" + ",".join(escaped) + "}")
-    return reader.parquet(folder)
+    return refusing_absence(reader.schema(showing_absence(schema)).parquet(folder))
 
 
 def replay(lake: Lakehouse, recorded: DataFrame, source: str, start: StartStream, table: Table) -> DataFrame:
@@ -52,10 +57,9 @@ def replay(lake: Lakehouse, recorded: DataFrame, source: str, start: StartStream
     """
     spark, schema = lake.spark, recorded.schema
     with working_folder(spark) as landing:
-        if len(_file_names(spark, source)) < _REPLAY_BATCHES:
+        if len(names := _file_names(recorded)) < _REPLAY_BATCHES:
             _copy_in_pieces(recorded, landing)
-            source = landing
-        names = _file_names(spark, source)
+            source, names = landing, _file_names(spark.read.schema(schema).parquet(landing))
         batch = min(max(len(names) // _REPLAY_BATCHES, 1), FILES_PER_BATCH)
         later_files = arriving_files(spark, source, schema, files_per_batch=batch, names=names[-2 * batch :])
         for arrivals in (later_files, arriving_files(spark, source, schema)):
@@ -64,8 +68,8 @@ def replay(lake: Lakehouse, recorded: DataFrame, source: str, start: StartStream
     return lake.read(table)
 
 
-def _file_names(spark: SparkSession, folder: str) -> list[str]:
-    return sorted(path.rpartition("/")[2] for path in matching_paths(spark, f"{folder}/*.parquet"))
+def _file_names(rows: DataFrame) -> list[str]:
+    return sorted(unquote(path.rpartition("/")[2]) for path in rows.inputFiles() if path.endswith(".parquet"))
 
 
 def _copy_in_pieces(rows: DataFrame, folder: str) -> None:

@@ -23,7 +23,7 @@ _STATE_ON_DISK = {
 
 def append_stream(lake: Lakehouse, table: Table, rows: DataFrame, until_drained: bool) -> StreamingQuery:
     """Append rows to a table. Spark's file sink logs the files of each batch, and readers see no others."""
-    writer = _writer(lake, table, table.with_partition(rows), until_drained).format(lake.storage_format)
+    writer = _writer(lake, table, lake.with_partition(table, rows), until_drained).format(lake.storage_format)
     return writer.toTable(lake.full_name(table), partitionBy=table.partition, path=lake.path(table))
 
 

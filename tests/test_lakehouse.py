@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from meterlake.operators.frames import literal_rows, materialize
+from meterlake.operators.frames import literal_rows, materialize, until_stable
 from meterlake.session import session_settings, shared_folder
 from meterlake.sources.files import matching_paths, working_folder
 from meterlake.sources.lakehouse import Lakehouse, Table
@@ -132,6 +132,16 @@ def test_a_working_folder_takes_only_itself_away(spark):
     assert matching_paths(spark, folder) == [] and neighbour.count() == 3
 
 
+def test_an_iteration_keeps_one_state_at_a_time_and_leaves_only_its_result(spark):
+    def step(state):
+        folders.append(len(matching_paths(spark, f"{shared_folder(spark)}/*/working-*")))
+        return state.selectExpr("id + 1 AS id", "id < 2 AS changed")
+
+    folders = []
+    assert values(until_stable(spark.range(1).withColumn("changed", F.lit(True)), step)) == [3]
+    assert folders == [1, 1, 1] and not matching_paths(spark, f"{shared_folder(spark)}/*/working-*")
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_temporary_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -92,6 +92,16 @@ def test_the_silver_layer_is_built_from_stored_bronze_and_stamped_once(new_run,
     assert all(text in reports.text for text in ("33.3", "Latest GDP growth", "Days without a rate"))
 
 
+def test_the_silver_checks_are_stored_whole_and_logged_as_previews(new_run, lake, reports):
+    figures = answer(*(record(f"E{number}", year, 1e9) for number in range(25) for year in (2020, 2021)))
+    quotes = [download(number, rates("2024-01-02,1"), pair=f"C{number}/EUR") for number in range(30)]
+    run = new_run(gdp_responses=[response(1, figures)], fx_downloads=quotes)
+    bronze.run_bronze(run)
+    silver.run_silver(run)
+    assert (lake.read(tables.CHECK_GDP_GROWTH).count(), lake.read(tables.CHECK_FX_GAPS).count()) == (25, 30)
+    assert "preview: 20 of 25 rows" in reports.text and "preview: 20 of 30 rows" in reports.text
+
+
 @pytest.mark.parametrize("builds", [1, 2])
 def test_silver_gdp_is_stored_in_order_with_growth_across_missing_years(new_run, lake, builds):
     run = new_run(**ALL_SOURCES)

@@ -49,7 +49,8 @@ def test_reading_one_delivery_skips_the_files_of_the_others(new_run, lake, final
 
 def test_filters_do_not_make_a_body_be_parsed_again(spark, odd_input, final_plan):
     inputs = RawInputs(spark, odd_input)
-    assert final_plan(gdp_records(inputs.gdp_responses).where("year > 2000")).count("parseJson") == 1
+    records = gdp_records(inputs.gdp_responses)
+    assert final_plan(records.where("year > 2000")).count("from_json") == final_plan(records).count("from_json") == 4
     assert final_plan(fx_quotes(inputs.fx_downloads).where("exchange_rate > 0")).count("arrays_zip") == 1
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import os
 import random
 from collections import Counter
@@ -11,11 +12,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from meterlake.sources import schemas
 from meterlake.sources.fx_csv import fx_quotes
 from meterlake.sources.gdp_json import gdp_pages, gdp_records
-from meterlake.sources.parquet import SchemaMismatch, read_declared, read_drifted, require_schema_in_every_file
+from meterlake.sources.parquet import SchemaMismatch, read_declared, read_drifted
 from meterlake.sources.raw import RawInputs
 from tests.brute_force import read_rates, read_records
 from tests.builders import NAN, answer, arrow_table, at, download, frame, rates, record, response, trip
@@ -103,6 +105,22 @@ def test_a_body_that_is_not_one_whole_answer_gives_no_records(spark):
     assert set(values(gdp_pages(broken), "page", "records")) == {(None, None)}
 
 
+def test_a_repeated_key_and_a_huge_unused_field_spoil_no_answer(spark):
+    good = answer(record("A", 2020, 1), record("A", 2021, 2))
+    repeating = responses_of(spark, good.replace('"date"', '"unit": "", "unit": "x", "date"'))
+    filler = F.repeat(F.col("response_id").cast("string"), 130 * 2**20)
+    padding = F.concat(F.lit(good[:-1] + ', "'), filler, F.lit('"]'))
+    assert values(gdp_pages(repeating), "page", "records") == [(1, 2)]
+    for responses in (repeating, repeating.withColumn("body", padding)):
+        assert values(gdp_records(responses), "gdp_usd") == [1.0, 2.0]
+
+
+def test_json_inside_a_string_stays_a_string(spark):
+    one = record("[A", 2020, 1, name='{"B"')
+    responses = responses_of(spark, json.dumps([{}, json.dumps([one])]), answer(json.dumps(one), one))
+    assert values(gdp_records(responses), "record_no", "country_code", "country_name") == [(1, "[A", '{"B"')]
+
+
 def test_answers_may_be_kept_as_plain_files(spark, tmp_path):
     files = {
         "fx_downloads/USD/EUR/a.csv": rates("2024-01-02,1.1"),
@@ -134,8 +152,20 @@ def test_a_column_that_only_one_file_lacks_is_noticed(spark, tmp_path, files):
     for number in range(files):
         pq.write_table(trips, tmp_path / f"{number}.parquet")
     pq.write_table(trips.drop_columns("extra"), tmp_path / "short one.parquet")
+    spark.sparkContext.setJobGroup(tmp_path.name, "")
     with pytest.raises(SchemaMismatch, match="short one.parquet: extra"):
-        require_schema_in_every_file(read_declared(spark, str(tmp_path), schemas.TRIPS))
+        read_declared(spark, str(tmp_path), schemas.TRIPS)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(tmp_path.name)) <= 4
+
+
+def test_absent_columns_of_every_type_are_told_from_null_ones(spark, tmp_path):
+    nulls = arrow_table([{}], schemas.TRIPS)
+    pq.write_table(nulls, tmp_path / "a.parquet")
+    assert read_declared(spark, str(tmp_path), schemas.TRIPS).count() == 1
+    pq.write_table(nulls.select(["vendorid"]), tmp_path / "b.parquet")
+    with pytest.raises(SchemaMismatch, match=f"b.parquet: {', '.join(schemas.TRIPS.names[1:])} absent"):
+        read_declared(spark, str(tmp_path), schemas.TRIPS)
 
 
 def test_drifted_files_are_conformed_each_by_its_own_schema(spark, tmp_path):
