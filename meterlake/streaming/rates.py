@@ -15,9 +15,7 @@ from meterlake.sources.lakehouse import Lakehouse, Table
 from meterlake.streaming.arrivals import replay
 from meterlake.streaming.sinks import update_stream
 
-LIVE_RATE_BOARD = Table(
-    "live_rate_board", key=PAIR, partition="bucket", partition_from="pmod(hash(base_currency), 4)", small=True
-)
+LIVE_RATE_BOARD = Table("live_rate_board", key=PAIR, partition="bucket", partition_from="0", small=True, bucket_by=PAIR)
 
 
 def rate_board(quotes: DataFrame) -> DataFrame:

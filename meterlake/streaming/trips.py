@@ -36,8 +36,8 @@ LIVE_RECORDS = Table("live_distinct_records", partition="first_seen_ms")
 LIVE_DEMAND = Table(
     "live_zone_demand",
     key=("pulocationid", "window_start"),
-    partition="quarter",
-    partition_from="year(window_start) * 10 + quarter(window_start)",
+    partition="week",
+    partition_from="extract(YEAROFWEEK FROM window_start) * 100 + weekofyear(window_start)",
     small=True,
 )
 LIVE_REVENUE = Table(

@@ -11,6 +11,7 @@ from meterlake.plans import bronze, silver
 from meterlake.plans.calendar import build_dim_date
 from meterlake.sources import schemas
 from meterlake.sources.lakehouse import Lakehouse
+from meterlake.sources.parquet import read_declared
 from meterlake.streaming import trips as streams
 from meterlake.streaming.arrivals import arriving_files, replay
 from meterlake.streaming.rates import LIVE_RATE_BOARD, start_rate_board
@@ -75,6 +76,40 @@ def test_a_replay_takes_several_batches_and_a_restart_and_leaves_its_source(spar
     assert stored.count() == 12 and len(list(tmp_path.iterdir())) == files
 
 
+def test_a_source_partitioned_by_delivery_is_streamed_where_it_lies(spark, lake, tmp_path):
+    for month in range(1, 4):
+        folder = tmp_path / f"file_month=2024-0{month}-01"
+        folder.mkdir()
+        pq.write_table(arrow_table([trip()], schemas.TRIPS).drop_columns("file_month"), folder / f"{month}.parquet")
+    queries = []
+
+    def start(*arguments, **options):
+        queries.append(streams.start_silver_trips(*arguments, **options))
+        return queries[-1]
+
+    stored = replay(lake, read_declared(spark, str(tmp_path), schemas.TRIPS), str(tmp_path), start, streams.LIVE_TRIPS)
+    assert values(stored, "file_month") == [date(2024, month, 1) for month in range(1, 4)]
+    assert all(str(tmp_path) in query.lastProgress.sources[0].description for query in queries)
+
+
+def test_a_stream_stops_at_a_file_that_lacks_a_column(lake, feed, tmp_path):
+    feed(lake, streams.start_silver_trips, [trip()])
+    pq.write_table(arrow_table([trip()], schemas.TRIPS).drop_columns("passenger_count"), tmp_path / "short.parquet")
+    with pytest.raises(StreamingQueryException, match="short.parquet: passenger_count absent"):
+        feed(lake, streams.start_silver_trips, [trip()])
+    lake.refresh(streams.LIVE_TRIPS)
+    assert lake.read(streams.LIVE_TRIPS).count() == 1
+
+
+def test_a_late_trip_rewrites_only_its_week_and_lists_no_other(spark, lake, feed, monkeypatch):
+    feed(lake, streams.start_zone_demand, [trip("2024-01-09 08:00"), trip("2024-01-16 08:00")])
+    files = set(lake.read(streams.LIVE_DEMAND).inputFiles())
+    monkeypatch.setattr(spark.catalog, "recoverPartitions", None)
+    feed(lake, streams.start_zone_demand, [trip("2024-01-10 08:00"), trip("2024-01-24 08:00")])
+    assert len(files & set(lake.read(streams.LIVE_DEMAND).inputFiles())) == 1
+    assert lake.read(streams.LIVE_DEMAND).count() == 8
+
+
 def test_another_application_carries_on_appending_where_the_first_stopped(spark, lake, feed):
     feed(lake, streams.start_silver_trips, [trip(), trip(), trip(total_amount=0.0)])
     reopened = Lakehouse(spark, f"{lake.namespace}_reopened", lake.location)
