@@ -13,13 +13,14 @@ from meterlake.operators.frames import materialize
 from meterlake.operators.ranking import rank_descending
 from meterlake.operators.series import along, carried_forward, densify, steps_before
 from meterlake.plans import views
-from meterlake.plans.history import gdp_as_known_at, gdp_versions
+from meterlake.plans.history import gdp_as_known_at, gdp_revision_history
 from meterlake.plans.layouts import unify_layouts
 from meterlake.plans.silver import with_gdp_growth
 from meterlake.plans.tables import FIGURE_KEY
-from meterlake.sources.gdp_json import gdp_records
 from meterlake.sources.raw import RawInputs
 
+DEFAULT_MOMENT = datetime(2024, 7, 1)
+
 
 def complete_years(gdp: DataFrame) -> DataFrame:
     """Every year of each economy's span, with GDP carried over the holes.
@@ -48,8 +49,7 @@ def rank_economies(gdp: DataFrame, rate_history: DataFrame) -> DataFrame:
     )
     return (
         rank_descending(figures, ["year"], "gdp_usd", "gdp_rank")
-        # One row per four-digit year.
-        .join(F.broadcast(totals.join(rates, "year", "left")), "year")
+        .join(totals.join(rates, "year", "left"), "year")
         .select(
             *figures.columns,
             F.col("gdp_rank").cast("int"),
@@ -60,11 +60,17 @@ def rank_economies(gdp: DataFrame, rate_history: DataFrame) -> DataFrame:
     )
 
 
-def revenue_against_gdp(trips: DataFrame, gdp: DataFrame) -> DataFrame:
-    """Each year's taxi revenue and its growth on exactly the year before, beside the home economy's."""
+def gdp_at(versions: DataFrame, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
+    """The rows of the silver GDP table as they stood at a wall-clock time, from the history of their versions."""
+    return with_gdp_growth(gdp_as_known_at(versions, moment))
+
+
+def revenue_against_gdp(trips: DataFrame, gdp: DataFrame, economy: str = "USA") -> DataFrame:
+    """Each year's taxi revenue and its growth on exactly the year before, beside an economy's."""
     yearly = trips.groupBy(F.year("pickup_date").alias("year")).agg(trip_count(), revenue())
     year_before = steps_before("total_revenue", along([], "year"), 1)
-    home = gdp.where(views.HOME_ECONOMY).selectExpr("year", "gdp_usd", "yoy_growth_pct AS gdp_growth_pct")
+    chosen = gdp.where(F.col("country_code") == economy)
+    home = chosen.selectExpr("year", "gdp_usd", "yoy_growth_pct AS gdp_growth_pct")
     return (
         yearly.withColumn("revenue_growth_pct", growth_pct(F.col("total_revenue"), year_before))
         .join(home, "year", "left")
@@ -82,13 +88,12 @@ def gdp_eur_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     return rank_economies(views.gdp(spark, input_dir), views.rate_history(spark, input_dir))
 
 
-def gdp_point_in_time(spark: SparkSession, input_dir: str, moment: datetime = datetime(2024, 7, 1)) -> DataFrame:
+def gdp_point_in_time(spark: SparkSession, input_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
     """The silver GDP table as it would have been at an earlier moment, before later revisions."""
-    versions = gdp_versions(gdp_records(RawInputs(spark, input_dir).gdp_responses))
-    return with_gdp_growth(gdp_as_known_at(versions, moment))
+    return gdp_at(gdp_revision_history(spark, input_dir), moment)
 
 
-def annual_revenue_vs_gdp(spark: SparkSession, input_dir: str) -> DataFrame:
+def annual_revenue_vs_gdp(spark: SparkSession, input_dir: str, economy: str = "USA") -> DataFrame:
     """Yearly revenue over both trip layouts, compared with the home economy's GDP."""
     inputs = RawInputs(spark, input_dir)
-    return revenue_against_gdp(unify_layouts(inputs.trips, inputs.geo_trips), views.gdp(spark, input_dir))
+    return revenue_against_gdp(unify_layouts(inputs.trips, inputs.geo_trips), views.gdp(spark, input_dir), economy)

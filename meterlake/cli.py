@@ -12,9 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.analytics.dashboard import export_dashboard
 from meterlake.analytics.estimates import build_route_sketches
-from meterlake.jobs import JOBS, STORED_REPORTS, stored_report
-from meterlake.plans import bronze, deliveries, dimensions, gold, history, layouts, refresh, silver, tables
+from meterlake.jobs import JOBS, STORED_REPORTS, parse_parameters, stored_report
+from meterlake.plans import (
+    bronze,
+    deliveries,
+    dimensions,
+    economy_mart,
+    gold,
+    history,
+    incremental,
+    layouts,
+    rate_updates,
+    refresh,
+    silver,
+    tables,
+)
 from meterlake.plans.run import DEFAULT_AS_OF, DEFAULT_CALENDAR, Run
+from meterlake.plans.trip_rules import VALIDATED_COLUMNS
 from meterlake.quality.reconciliation import reconcile
 from meterlake.quality.trips import build_quarantine
 from meterlake.session import build_session
@@ -28,6 +42,7 @@ from meterlake.streaming.arrivals import arriving_files
 _RUNS = {
     "refresh": refresh.full_refresh,
     "resume": refresh.resume_refresh,
+    "update": incremental.incremental_run,
     "bronze": bronze.run_bronze,
     "silver": silver.run_silver,
     "gold": gold.run_gold,
@@ -41,6 +56,8 @@ _STEPS = {
     tables.DIM_ZONE.name: dimensions.build_dim_zone,
     tables.DIM_CURRENCY.name: dimensions.build_dim_currency,
     tables.DIM_GDP_COUNTRY.name: dimensions.build_dim_gdp_country,
+    tables.FACT_GDP.name: economy_mart.build_gdp_fact,
+    tables.FACT_FX.name: economy_mart.build_rate_fact,
     tables.ROUTE_SKETCHES.name: build_route_sketches,
 }
 # The table that a stream keeps: the schema of the files it reads, and the function that starts it.
@@ -78,13 +95,21 @@ def _build(options: Namespace) -> None:
 def _load_trips(options: Namespace) -> DataFrame:
     """Take monthly trip files through all layers. A file delivered again replaces only itself."""
     run = _run(options)
-    trips = deliveries.read_trip_files(run.lake.spark, options.input) if options.any_vintage else run.inputs.trips
+    if options.any_vintage:
+        trips = deliveries.read_trip_files(run.lake.spark, options.input, required=VALIDATED_COLUMNS)
+    else:
+        trips = run.inputs.trips_of(options.months)
     return deliveries.update_trips(run, trips, options.months)
 
 
+def _restate(options: Namespace) -> DataFrame:
+    """Replace one stored delivery by the corrected files in --input, and show the fact before and after."""
+    return deliveries.restate_delivery(_run(options), options.input, options.month)
+
+
 def _load_rates(options: Namespace) -> DataFrame:
-    """Merge rate downloads into the stored rate tables, and list the days that changed."""
-    return history.update_rates(_run(options), options.since)
+    """Merge rate downloads into the stored rate tables, drop expired days, and list the days that changed."""
+    return rate_updates.update_rates(_run(options), options.since)
 
 
 def _tables(options: Namespace) -> DataFrame:
@@ -105,7 +130,8 @@ def _sql(options: Namespace) -> DataFrame:
 
 def _report(options: Namespace) -> DataFrame:
     """Run a report on the stored tables."""
-    return stored_report(_lake(options), options.name)
+    parameters = parse_parameters(STORED_REPORTS[options.name][0], dict(options.param))
+    return stored_report(_lake(options), options.name, **parameters)
 
 
 def _dashboard(options: Namespace) -> DataFrame:
@@ -122,7 +148,8 @@ def _stream(options: Namespace) -> None:
 
 def _job(options: Namespace) -> DataFrame:
     """Run a self-contained job on an input folder, without touching any lakehouse."""
-    return JOBS[options.name](_session(options), options.input)
+    job = JOBS[options.name]
+    return job(_session(options), options.input, **parse_parameters(job, dict(options.param)))
 
 
 def _jobs(_: Namespace) -> None:
@@ -137,7 +164,7 @@ def _session(options: Namespace) -> SparkSession:
 
 
 def _lake(options: Namespace) -> Lakehouse:
-    return Lakehouse(_session(options), options.namespace, options.location, options.format)
+    return Lakehouse(_session(options), options.namespace, options.location, options.format, options.buckets)
 
 
 def _run(options: Namespace) -> Run:
@@ -146,7 +173,7 @@ def _run(options: Namespace) -> Run:
 
 
 def _parser() -> ArgumentParser:
-    general, source, lake, period = _shared_options()
+    general, source, lake, period, values = _shared_options()
     parser = ArgumentParser(prog="meterlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -164,17 +191,19 @@ def _parser() -> ArgumentParser:
     trips.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="the files to load; default: all")
     trips.add_argument("--any-vintage", action="store_true", help="--input holds only trip files, of differing schemas")
 
+    add("restate", _restate, source, lake, period).add_argument("month", type=_month, metavar="YYYY-MM")
+
     rates = add("load-rates", _load_rates, source, lake, period)
     rates.add_argument("--since", type=datetime.fromisoformat, help="skip downloads fetched before this time")
 
     add("tables", _tables, lake).add_argument("--prefix", default="", help="only tables whose name starts with this")
     add("reconcile", _reconcile, lake)
 
-    sql = add("sql", _sql, lake)
+    sql = add("sql", _sql, lake, values)
     sql.add_argument("statement", help="may name the tables without their namespace, and hold :name markers")
-    sql.add_argument("--param", action="append", type=_pair, default=[], metavar="NAME=VALUE", help="a marker's value")
 
-    add("report", _report, lake).add_argument("name", choices=STORED_REPORTS, metavar="NAME", help="%(choices)s")
+    report = add("report", _report, lake, values)
+    report.add_argument("name", choices=STORED_REPORTS, metavar="NAME", help="%(choices)s")
     add("dashboard", _dashboard, lake).add_argument("folder", help="a folder that holds no earlier export")
 
     stream = add("stream", _stream, lake)
@@ -182,13 +211,14 @@ def _parser() -> ArgumentParser:
     stream.add_argument("folder", help="where the files arrive")
     stream.add_argument("--until-drained", action="store_true", help="stop once all present files are consumed")
 
-    add("job", _job, source).add_argument("name", choices=JOBS, metavar="NAME", help="as listed by 'meterlake jobs'")
+    job = add("job", _job, source, values)
+    job.add_argument("name", choices=JOBS, metavar="NAME", help="as listed by 'meterlake jobs'")
     add("jobs", _jobs)
     return parser
 
 
 def _shared_options() -> tuple[ArgumentParser, ...]:
-    general, source, lake, period = (ArgumentParser(add_help=False) for _ in range(4))
+    general, source, lake, period, values = (ArgumentParser(add_help=False) for _ in range(5))
     general.add_argument("--master", help="the Spark master; default: as given to spark-submit, else this machine")
     general.add_argument("--conf", action="append", type=_pair, default=[], metavar="KEY=VALUE", help="a Spark setting")
     general.add_argument("--log-level", choices=["DEBUG", "INFO", "WARNING"], default="INFO")
@@ -198,10 +228,12 @@ def _shared_options() -> tuple[ArgumentParser, ...]:
     lake.add_argument("--namespace", default="meterlake", help="the catalog namespace; default: %(default)s")
     lake.add_argument("--location", help="the folder of the tables; default: below spark.sql.warehouse.dir")
     lake.add_argument("--format", default=DEFAULT_FORMAT, help="the storage format; default: %(default)s")
+    lake.add_argument("--buckets", type=int, help="into how many groups a new lakehouse splits the currency pairs")
     day = date.fromisoformat
     period.add_argument("--as-of", type=day, default=DEFAULT_AS_OF, help="rates are kept from a year before this day")
     period.add_argument("--calendar", type=day, nargs=2, default=DEFAULT_CALENDAR, metavar=("FIRST", "LAST"))
-    return general, source, lake, period
+    values.add_argument("--param", action="append", type=_pair, default=[], metavar="NAME=VALUE", help="a parameter")
+    return general, source, lake, period, values
 
 
 def _summary(function: Callable) -> str:

@@ -3,13 +3,30 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
+from types import UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.analytics import dashboard, demand, economies, estimates, hotspots, rates, revenue, routes
 from meterlake.models import anomalies, duration, forecast, tariff, tips, waiting_points
-from meterlake.plans import bronze, deliveries, dimensions, gold, history, layouts, refresh, silver, tables
+from meterlake.plans import (
+    bronze,
+    deliveries,
+    dimensions,
+    economy_mart,
+    gold,
+    history,
+    incremental,
+    layouts,
+    rate_updates,
+    refresh,
+    silver,
+    tables,
+)
 from meterlake.quality import feeds, reconciliation
 from meterlake.quality import trips as trip_checks
 from meterlake.sources.lakehouse import Lakehouse
@@ -18,7 +35,8 @@ from meterlake.streaming import trips as trip_streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_PLANS = (bronze, silver, gold, refresh, deliveries, history, dimensions, layouts)
+_PLANS = (bronze, silver, gold, refresh, history, dimensions, layouts, economy_mart)
+_UPDATES = (deliveries, rate_updates, incremental)
 _CHECKS = (trip_checks, feeds, reconciliation)
 _REPORTS = (demand, revenue, routes, hotspots, rates, economies, estimates, dashboard)
 _STREAMS = (trip_streams, rate_streams)
@@ -27,7 +45,7 @@ _MODELS = (tariff, duration, tips, waiting_points, forecast, anomalies)
 # A job is a public function of a session and an input folder.
 JOBS: dict[str, Job] = {
     name: function
-    for module in _PLANS + _CHECKS + _REPORTS + _STREAMS + _MODELS
+    for module in _PLANS + _UPDATES + _CHECKS + _REPORTS + _STREAMS + _MODELS
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
 }
@@ -53,6 +71,7 @@ STORED_REPORTS = {
     "route_fare_outliers": (routes.fare_outliers, tables.SILVER_TRIPS),
     "zone_flow_rank": (routes.rank_zones, tables.SILVER_TRIPS),
     "pickup_hotspots": (hotspots.hotspots, tables.SILVER_TRIPS_GEO),
+    "approx_distinct_routes": (estimates.distinct_routes, tables.ROUTE_SKETCHES),
     "trip_dedup": (trip_checks.one_record_per_trip, tables.SILVER_TRIPS),
     "trip_late_arrivals": (trip_checks.late_arrivals, tables.SILVER_TRIPS),
     "trip_file_drift": (trip_checks.file_drift, tables.SILVER_TRIPS),
@@ -66,12 +85,34 @@ STORED_REPORTS = {
     "gdp_latest_growth": (silver.latest_growth, tables.SILVER_GDP),
     "gdp_year_grid": (economies.complete_years, tables.SILVER_GDP),
     "gdp_eur_ranking": (economies.rank_economies, tables.SILVER_GDP, tables.FX_HISTORY),
+    "gdp_point_in_time": (economies.gdp_at, tables.GDP_HISTORY),
+    "economy_mart_run": (economy_mart.economy_report, *economy_mart.REPORT_TABLES),
 }
 
 
-def stored_report(lake: Lakehouse, name: str) -> DataFrame:
+def stored_report(lake: Lakehouse, name: str, **parameters: Any) -> DataFrame:
     """What the job of that name returns, from the stored tables instead of the raw inputs."""
     transformation, *inputs = STORED_REPORTS[name]
     if missing := [table.name for table in inputs if not lake.exists(table)]:
         raise LookupError(f"{name} needs {' and '.join(missing)} to be built first.")
-    return transformation(*(lake.read(table).drop(*tables.AUDIT_COLUMNS) for table in inputs))
+    return transformation(*(lake.read(table).drop(*tables.AUDIT_COLUMNS) for table in inputs), **parameters)
+
+
+def parse_parameters(function: Callable, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Read values for a job's or a report's optional parameters. Lists are split at commas, and mappings are JSON."""
+    declared = inspect.signature(function).parameters.values()
+    optional = [parameter.name for parameter in declared if parameter.default is not parameter.empty]
+    if unknown := sorted(set(texts) - set(optional)):
+        raise ValueError(f"There is no parameter {unknown[0]}; the choice is: {', '.join(optional) or 'none'}.")
+    kinds = get_type_hints(function)
+    return {name: _parse(text, kinds[name]) for name, text in texts.items()}
+
+
+def _parse(text: str, kind: Any) -> Any:
+    if get_origin(kind) is UnionType:
+        return _parse(text, get_args(kind)[0]) if text else None
+    if get_origin(kind) is Mapping:
+        return json.loads(text)
+    if get_origin(kind):
+        return tuple(_parse(part, get_args(kind)[0]) for part in text.split(","))
+    return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)

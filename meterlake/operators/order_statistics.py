@@ -29,13 +29,13 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
         below, above = (F.max(F.when(F.col("_position") == bound(place), F.col(value))) for bound in (F.floor, F.ceil))
         return F.when(above == below, below).otherwise(below + (above - below) * (place - F.floor(place)))
 
-    found = _values_at(rows, keys, value, [bound(place) for place in places.values() for bound in (F.floor, F.ceil)])
+    found = values_at(rows, keys, value, [bound(place) for place in places.values() for bound in (F.floor, F.ceil)])
     return found.groupBy(*keys, "group_rows").agg(*(interpolated(place).alias(name) for name, place in places.items()))
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, its ``group_rows`` non-null values and their ``median``; the lower middle one if there are two."""
-    found = _values_at(rows, keys, value, [F.expr("(group_rows - 1) DIV 2")])
+    found = values_at(rows, keys, value, [F.expr("(group_rows - 1) DIV 2")])
     return found.select(*keys, "group_rows", F.col(value).alias("median"))
 
 
@@ -68,7 +68,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     return drawn.select(*rows.columns, "group_rows")
 
 
-def _values_at(rows: DataFrame, keys: Sequence[str], value: str, positions: Sequence[Column]) -> DataFrame:
+def values_at(rows: DataFrame, keys: Sequence[str], value: str, positions: Sequence[Column]) -> DataFrame:
     """One row per group and ``_position``, with the value there. ``positions`` are expressed in ``group_rows``."""
     histogram = (
         rows.where(F.col(value).isNotNull())

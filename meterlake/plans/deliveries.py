@@ -6,7 +6,7 @@ them can be repeated after a failure or a correction.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,16 @@ from meterlake.plans.tables import (
     BRONZE_TRIPS,
     DIM_DATE,
     FACT_DAILY,
+    FACT_ENRICHED,
     FACT_GRAIN,
     FACT_SUBTOTALS,
     INGESTED_AT,
     SILVER_TRIPS,
 )
+from meterlake.reporting import report_rows
 from meterlake.sources import schemas
-from meterlake.sources.lakehouse import Lakehouse, overlay
-from meterlake.sources.parquet import read_drifted
+from meterlake.sources.lakehouse import Lakehouse
+from meterlake.sources.parquet import read_declared, read_drifted
 
 _MONTH_IN_FILE_NAME = r"(?<!\d)\d{4}-\d{2}(?!\p{Alnum})"
 
@@ -44,26 +46,32 @@ def deliveries(trips: DataFrame, months: Sequence[date] | None) -> DataFrame:
     return trips if months is None else trips.where(F.col("file_month").isin(list(months)))
 
 
-def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read monthly files of any vintage into the declared schema.
+def read_trip_files(spark: SparkSession, folder: str, required: Collection[str] = ()) -> DataFrame:
+    """Read monthly files of any vintage into the declared schema, refusing one that lacks a ``required`` column.
 
     Rows without a ``file_month`` take it from a ``yyyy-MM`` in their file's name. If that has none either, the
     job fails, since no later load could replace such rows.
     """
     named_month = F.regexp_substr("source_file", F.lit(_MONTH_IN_FILE_NAME)).try_cast("date")
     undated = F.raise_error(F.concat("source_file", F.lit(" has no file_month, and no yyyy-MM in its name.")))
-    trips = read_drifted(spark, folder, schemas.TRIPS)
+    trips = read_drifted(spark, folder, schemas.TRIPS, required)
     return trips.withColumn("file_month", F.coalesce("file_month", named_month, undated)).drop("source_file")
 
 
-def load_bronze_deliveries(run: Run, trips: DataFrame) -> list[date]:
-    """Store whole deliveries of raw trips in ``bronze_trips``, and return their months."""
-    return run.lake.replace_partitions(BRONZE_TRIPS, run.stamp(nan_to_null(trips), INGESTED_AT))
+def load_bronze_deliveries(run: Run, trips: DataFrame, replaced: Sequence[date] = ()) -> list[date]:
+    """Store whole deliveries of raw trips in ``bronze_trips``, and return their months.
+
+    The ``replaced`` deliveries are among them even if they have no trips, and are then emptied.
+    """
+    rows = run.stamp(nan_to_null(trips), INGESTED_AT)
+    return sorted({*replaced, *run.lake.replace_partitions(BRONZE_TRIPS, rows, expected=replaced)})
 
 
-def load_deliveries(run: Run, trips: DataFrame, months: Sequence[date] | None = None) -> list[date]:
-    """Store the given deliveries of raw trips, or all, in bronze and silver, and return those that had rows."""
-    loaded = load_bronze_deliveries(run, deliveries(trips, months))
+def load_deliveries(
+    run: Run, trips: DataFrame, months: Sequence[date] | None = None, even_if_empty: bool = False
+) -> list[date]:
+    """Store the given deliveries of raw trips, or all, in bronze and silver, and return those that were stored."""
+    loaded = load_bronze_deliveries(run, deliveries(trips, months), months if even_if_empty else ())
     valid = silver.stored_trip_rows(run, run.lake.read(BRONZE_TRIPS, loaded))
     run.lake.replace_partitions(SILVER_TRIPS, valid, expected=loaded)
     return loaded
@@ -76,7 +84,7 @@ def start_fact(run: Run, trips: DataFrame) -> None:
 
 
 def merge_into_fact(run: Run, trips: DataFrame, months: Sequence[date]) -> None:
-    """Merge the given deliveries of silver trips into the stored fact, without reading any other trips.
+    """Merge the given deliveries of silver trips into the stored facts, without reading any other trips.
 
     A fact row that they touch, or that their earlier copies touched, is restated from the subtotals of all
     deliveries. Nothing is added to a stored figure, so merging a delivery again cannot count it twice.
@@ -86,27 +94,55 @@ def merge_into_fact(run: Run, trips: DataFrame, months: Sequence[date]) -> None:
     others = lake.read(FACT_SUBTOTALS).where(~F.col("file_month").isin(list(months)))
     touched = union_all([lake.read(FACT_SUBTOTALS, months).select(*FACT_GRAIN), incoming])
     totals = gold.combine_subtotals(union_all([touched, join_null_safe(others, touched, FACT_GRAIN, "left_semi")]))
-    restated = run.stamp(gold.fact_rows(totals, lake.read(DIM_DATE)), AGGREGATED_AT)
+    restated = materialize(run.stamp(gold.fact_rows(totals, lake.read(DIM_DATE)), AGGREGATED_AT))
 
     # A row has no trip count if a corrected delivery took away its last trips. The subtotals are written last,
     # so that a retry still finds which rows the earlier copy touched.
-    lake.upsert(FACT_DAILY, restated, lambda stored, rows: overlay(stored, rows, FACT_GRAIN).where("trip_count > 0"))
+    kept, emptied = restated.where("trip_count > 0"), restated.where("trip_count IS NULL")
+    lake.upsert(FACT_DAILY, kept, removed=emptied)
+    if lake.exists(FACT_ENRICHED):
+        lake.upsert(FACT_ENRICHED, gold.with_payment_labels(kept), removed=emptied)
     lake.replace_partitions(FACT_SUBTOTALS, incoming, expected=months)
 
 
-def update_trips(run: Run, trips: DataFrame, months: Sequence[date] | None = None) -> DataFrame:
-    """The monthly job: take the given deliveries of raw trips, or all, through the three layers and report on them."""
-    mergeable = _subtotals_match_fact(run.lake)
-    loaded = load_deliveries(run, trips, months)
+def update_trips(
+    run: Run, trips: DataFrame, months: Sequence[date] | None = None, even_if_empty: bool = False
+) -> DataFrame:
+    """The monthly job: take the given deliveries of raw trips, or all, through the three layers and report on them.
+
+    A given month without trips is left as it is stored, unless it is to be replaced ``even_if_empty``.
+    """
+    mergeable = _subtotals_match_facts(run.lake)
+    loaded = load_deliveries(run, trips, months, even_if_empty)
     if mergeable:
         merge_into_fact(run, run.lake.read(SILVER_TRIPS), loaded)
     else:
         build_dim_date(run)
         start_fact(run, run.lake.read(SILVER_TRIPS))
-    gold.build_enriched_fact(run)
+        gold.build_enriched_fact(run)
     return deliveries(delivery_report(run.lake), loaded)
 
 
+def restate_delivery(run: Run, files: str, month: date) -> DataFrame:
+    """Replace a stored delivery by the corrected copy in ``files``, and return the enriched fact before and after.
+
+    ``previous_trips`` and ``previous_revenue`` are 0 for a new row. A row that has lost all its trips has a
+    ``trip_count`` of 0 and no other figures. A copy with a file that does not fit the schema changes nothing.
+    """
+    lake = run.lake
+    corrected = read_declared(lake.spark, files, schemas.TRIPS)
+    if others := set(delivered_months(corrected)) - {month}:
+        raise ValueError(f"{files} should hold the delivery of {month} only, but has that of {min(others)}.")
+    figures = "trip_count AS previous_trips", "total_revenue AS previous_revenue"
+    before = materialize(lake.read(FACT_ENRICHED).selectExpr(*FACT_GRAIN, *figures))
+    update_trips(run, corrected, [month], even_if_empty=True)
+    report_rows(f"{SILVER_TRIPS.name}: sample of {month}", lambda: lake.read(SILVER_TRIPS, [month]).limit(5))
+
+    after = lake.read(FACT_ENRICHED).drop(AGGREGATED_AT)
+    both = [join_null_safe(after, before, FACT_GRAIN, "left"), join_null_safe(before, after, FACT_GRAIN, "left_anti")]
+    return union_all(both).fillna(0, ["trip_count", "previous_trips", "previous_revenue"])
+
+
 def delivery_report(lake: Lakehouse) -> DataFrame:
     """Per stored delivery: its bronze rows, its silver rows and their revenue."""
     raw = lake.read(BRONZE_TRIPS).groupBy("file_month").agg(F.count("*").alias("bronze_rows"))
@@ -143,10 +179,9 @@ def fact_daily_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     return fact_changes(run.lake, months[-1:]).drop("taxi_fact_key", AGGREGATED_AT)
 
 
-def _subtotals_match_fact(lake: Lakehouse) -> bool:
-    """Whether one run wrote both last. A full rebuild or a broken merge leaves the subtotals behind the fact."""
-    tables = (FACT_DAILY, FACT_SUBTOTALS)
+def _subtotals_match_facts(lake: Lakehouse) -> bool:
+    """Whether one run wrote them all last. A full rebuild or a broken merge leaves the subtotals behind the facts."""
+    tables = (FACT_DAILY, FACT_ENRICHED, FACT_SUBTOTALS)
     if not all(lake.exists(table) for table in (*tables, DIM_DATE)):
         return False
-    fact_written, subtotals_written = (lake.read(table).agg(F.max(AGGREGATED_AT)).first() for table in tables)
-    return fact_written == subtotals_written
+    return len(set(union_all(lake.read(table).agg(F.max(AGGREGATED_AT)) for table in tables).collect())) == 1

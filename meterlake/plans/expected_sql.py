@@ -309,3 +309,62 @@ SELECT country_code, year, (row_number() OVER versions)::INTEGER AS version_no,
        lead(fetched_at) OVER versions AS valid_to, valid_to IS NULL AS is_current
 FROM changes WINDOW versions AS (PARTITION BY country_code, year ORDER BY fetched_at)
 """
+
+
+def _over(statement: str, **conditions: str) -> str:
+    """The statement as it comes out if the named raw tables hold only the rows that meet their conditions."""
+    narrowed = ", ".join(f"{table} AS (FROM main.{table} {condition})" for table, condition in conditions.items())
+    return f"WITH {narrowed} FROM ({statement})"
+
+
+def _series_as_of(day: str, downloads: str = "") -> str:
+    series = SILVER_FX_SQL.replace("DATE '2024-01-01'", f"DATE '{day}' - 365")
+    return f"SELECT DATE '{day}' AS as_of, * FROM ({_over(series, fx_downloads=downloads)})"
+
+
+ADVANCING_SERIES_SQL = f"""
+{_series_as_of("2024-09-30", "WHERE fetched_at < TIMESTAMP '2024-10-01'")}
+UNION ALL {_series_as_of("2024-12-31")}
+UNION ALL {_series_as_of("2025-09-30")}
+"""
+
+_TABLE_CONTROLS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count, sum({figure}) AS control_total FROM ({statement})"
+    for table, figure, statement in [
+        ("bronze_trips", "total_amount", BRONZE_TRIPS_SQL),
+        ("bronze_gdp", "gdp_usd", BRONZE_GDP_SQL),
+        ("bronze_fx", "exchange_rate", BRONZE_FX_SQL),
+        ("silver_trips", "total_amount", SILVER_TRIPS_SQL),
+        ("silver_trips_geo", "total_amount", SILVER_GEO_TRIPS_SQL),
+        ("silver_gdp", "gdp_usd", SILVER_GDP_SQL),
+        ("silver_fx", "exchange_rate_filled", SILVER_FX_SQL),
+        ("dim_date", "NULL::DOUBLE", CALENDAR_SQL),
+        ("fact_taxi_daily", "total_revenue", DAILY_FACT_SQL),
+        ("fact_taxi_daily_enriched", "total_revenue", DAILY_FACT_SQL),
+    ]
+)
+_CONTROLS_BEFORE_THE_NEWEST = _over(
+    _TABLE_CONTROLS,
+    taxi_trips="QUALIFY file_month < max(file_month) OVER ()",
+    taxi_trips_geo="QUALIFY file_month < max(file_month) OVER ()",
+    gdp_responses="QUALIFY row_number() OVER (ORDER BY response_id) <= 9 * count(*) OVER () // 10",
+    fx_downloads="QUALIFY row_number() OVER (ORDER BY download_id) <= 9 * count(*) OVER () // 10",
+)
+
+SCHEDULED_RUNS_SQL = f"""
+SELECT 1 AS run_no, * FROM ({_CONTROLS_BEFORE_THE_NEWEST}) UNION ALL SELECT unnest([2, 3]), * FROM ({_TABLE_CONTROLS})
+"""
+
+ECONOMY_REPORT_SQL = f"""
+WITH revenue AS (
+    SELECT year(pickup_date) AS year, sum(total_amount) AS total_revenue FROM ({VALID_TRIPS_SQL}) GROUP BY ALL
+), rates AS (
+    SELECT year(date) AS year, avg(exchange_rate) AS avg_rate FROM ({FX_HISTORY_SQL})
+    WHERE base_currency = 'USD' AND target_currency = 'EUR' AND exchange_rate > 0 GROUP BY ALL
+)
+SELECT country_code, country_name, year::INTEGER AS year, gdp_usd, yoy_growth_pct, total_revenue, avg_rate,
+       gdp_usd / avg_rate AS gdp_converted, total_revenue / avg_rate AS revenue_converted,
+       total_revenue / nullif(gdp_usd, 0) * 1e6 AS revenue_per_million_gdp
+FROM (SELECT country_code, country_name, unnest(range(2019, 2025)) AS year FROM ({ECONOMIES_SQL}))
+LEFT JOIN ({SILVER_GDP_SQL}) USING (country_code, year) LEFT JOIN revenue USING (year) LEFT JOIN rates USING (year)
+"""

@@ -1,4 +1,4 @@
-"""Keeping up with revisions of rates and GDP figures."""
+"""The full histories of rates and GDP figures."""
 
 from __future__ import annotations
 
@@ -9,81 +9,12 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import wall_clock
 from meterlake.operators.dedup import latest_per_key, value_versions
-from meterlake.operators.frames import materialize, union_all
-from meterlake.plans.bronze import recent_quotes, recent_rates, winning_quotes
+from meterlake.plans.bronze import winning_quotes
 from meterlake.plans.run import Run
-from meterlake.plans.silver import RATE_COLUMNS, SERIES_COLUMNS, daily_rates, identified_records
-from meterlake.plans.tables import (
-    BRONZE_FX,
-    CLEANED_AT,
-    FIGURE_KEY,
-    FX_HISTORY,
-    GDP_HISTORY,
-    INGESTED_AT,
-    RATE_KEY,
-    SILVER_FX,
-)
-from meterlake.sources.fx_csv import DOWNLOAD_ORDER, LINE_ORDER, PAIR, fx_quotes
+from meterlake.plans.silver import identified_records
+from meterlake.plans.tables import FIGURE_KEY, FX_HISTORY, GDP_HISTORY
+from meterlake.sources.fx_csv import fx_quotes
 from meterlake.sources.gdp_json import RECORD_ORDER, gdp_records
-from meterlake.sources.lakehouse import Lakehouse
-
-
-def upsert_rates(lake: Lakehouse, quotes: DataFrame) -> None:
-    """Merge quotes into ``fx_history``.
-
-    A stored rate remembers the line it came from and gives way only to a newer one. Batches may therefore
-    overlap, arrive out of order or be applied twice.
-    """
-    lake.upsert(FX_HISTORY, winning_quotes(quotes), lambda stored, batch: winning_quotes(stored.unionByName(batch)))
-
-
-def restated_days(stored: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The days of a daily series that further quotes add, change or confirm, as they should now be stored.
-
-    ``change_type`` is ``inserted``, ``updated``, or null where a newer download only confirms the rates. One
-    revised rate can move many later filled rates and averages, so the series is worked out again. Each stored
-    day carries its earlier values through that, which saves joining the two series to compare them.
-    """
-    rates, source = F.struct(*RATE_COLUMNS), F.struct(*DOWNLOAD_ORDER)
-    as_stored = F.struct(rates.alias("rates"), source.alias("source")).alias("stored")
-    known = stored.select(*RATE_KEY, "exchange_rate", *DOWNLOAD_ORDER, INGESTED_AT, as_stored)
-    winners = latest_per_key(union_all([known, quotes]), RATE_KEY, LINE_ORDER, F.max("stored").alias("before"))
-    before = F.col("before")
-    change = F.when(before.isNull(), "inserted").when(~rates.eqNullSafe(before["rates"]), "updated")
-    return (
-        daily_rates(winners.drop("stored", "line_no"))
-        .withColumn("change_type", change)
-        .where(F.col("change_type").isNotNull() | ~source.eqNullSafe(before["source"]))
-        .drop("before")
-    )
-
-
-def repair_series(run: Run, downloads: DataFrame) -> DataFrame:
-    """Merge downloads into the stored ``silver_fx``, and return the days whose rates changed.
-
-    Pairs that were not downloaded are left alone. Downloads may come in any order, and more than once.
-    """
-    pairs = downloads.selectExpr("currency AS base_currency", "currency_denom AS target_currency").distinct()
-    stored = run.lake.read(SILVER_FX).join(pairs, list(PAIR), "left_semi")
-    restated = materialize(restated_days(stored, run.stamp(recent_quotes(downloads, run.as_of), INGESTED_AT)))
-    run.lake.upsert(SILVER_FX, run.stamp(restated.drop("change_type"), CLEANED_AT))
-    return restated.where("change_type IS NOT NULL").select(*SERIES_COLUMNS, "change_type")
-
-
-def update_rates(run: Run, since: datetime | None = None) -> DataFrame:
-    """The daily job: merge the downloads fetched ``since`` a wall-clock time, or all, into the stored rate tables.
-
-    Needs ``bronze_fx`` and ``silver_fx``; ``fx_history`` is kept up if it has been built. Returns the days of the
-    daily series that changed.
-    """
-    lake, downloads = run.lake, run.inputs.fx_downloads
-    if since:
-        downloads = downloads.where(F.col("fetched_at") >= wall_clock(since))
-    quotes = run.stamp(recent_quotes(downloads, run.as_of), INGESTED_AT)
-    run.publish(BRONZE_FX, winning_quotes(union_all([lake.read(BRONZE_FX), quotes])).drop("line_no"))
-    if lake.exists(FX_HISTORY):
-        upsert_rates(lake, fx_quotes(downloads))
-    return repair_series(run, downloads)
 
 
 def gdp_versions(records: DataFrame) -> DataFrame:
@@ -111,27 +42,6 @@ def build_gdp_history(run: Run) -> int:
     return run.publish(GDP_HISTORY, gdp_versions(gdp_records(run.inputs.gdp_responses)))
 
 
-def fx_history_upsert(spark: SparkSession, input_dir: str, batches: int = 3) -> DataFrame:
-    """Apply all downloads to the rate history in batches, in order of arrival, and return the stored history."""
-    run = Run.open(spark, input_dir)
-    downloads = run.inputs.fx_downloads
-    first, last = downloads.selectExpr("coalesce(min(download_id), 0)", "coalesce(max(download_id), 0)").first()
-    width = (last - first) // batches + 1
-    for start in range(first, last + 1, width):
-        batch = downloads.where(F.col("download_id").between(start, min(start + width - 1, last)))
-        upsert_rates(run.lake, fx_quotes(batch))
-    return run.lake.read(FX_HISTORY).select(*RATE_KEY, "exchange_rate", "download_id", "fetched_at")
-
-
-def fx_series_repair(spark: SparkSession, input_dir: str, cutoff: datetime = datetime(2024, 10, 1)) -> DataFrame:
-    """Store the rate series as it was known before ``cutoff``, bring it up to date, and list the changed days."""
-    run = Run.open(spark, input_dir)
-    downloads, earlier = run.inputs.fx_downloads, F.col("fetched_at") < wall_clock(cutoff)
-    rates = run.stamp(recent_rates(downloads.where(earlier), run.as_of), INGESTED_AT)
-    run.publish(SILVER_FX, run.stamp(daily_rates(rates), CLEANED_AT))
-    return repair_series(run, downloads.where(~earlier))
-
-
 def gdp_revision_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store every published version of each GDP figure, and return them."""
     run = Run.open(spark, input_dir)

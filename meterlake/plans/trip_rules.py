@@ -24,6 +24,8 @@ _COMMON_RULES = {
     "total_positive": "total_amount > 0 AND NOT isnan(total_amount)",
     "passengers_positive": "passenger_count > 0 AND NOT isnan(passenger_count)",
 }
+# Without any one of these, no trip of a zone-layout file can be valid.
+VALIDATED_COLUMNS = (PICKUP, DROPOFF, "total_amount", "passenger_count", "trip_distance")
 
 
 @dataclass(frozen=True)

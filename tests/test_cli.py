@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterlake.cli import main
-from meterlake.jobs import JOBS
+from meterlake.jobs import JOBS, parse_parameters
 from meterlake.sources import schemas
 from tests.builders import FEBRUARY, MARCH, answer, arrow_table, download, rates, record, response, trip, write_inputs
 from tests.comparison import values
@@ -41,6 +41,10 @@ def test_a_lakehouse_is_built_updated_queried_and_exported(command, tmp_path):
     statement = "SELECT date_id FROM fact_taxi_daily_enriched WHERE payment_type_name = :name"
     assert values(command("sql", statement, "--param", "name=Cash", *lake)) == [20240201]
 
+    main(["build", "gdp_history", "--input", write_inputs(tmp_path, gdp_responses=gdp), *map(str, lake)])
+    for moment, figures in {"2024-05-31": 0, "2024-06-01": 2}.items():
+        assert command("report", "gdp_point_in_time", "--param", f"moment={moment}", *lake).count() == figures
+
     exported = {}
     for name, size in values(command("dashboard", tmp_path / "site", *lake), "extract_name", "row_count"):
         (path,) = (tmp_path / "site" / name).glob("*.csv")
@@ -73,6 +77,14 @@ def test_jobs_are_listed_and_run_by_name(spark, command, tmp_path, capsys):
     assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
 
 
+def test_parameters_are_read_by_their_declared_types():
+    texts = {"economies": "USA,XBZ", "years": "2020,2021"}
+    assert parse_parameters(JOBS["economy_mart_run"], texts) == {"economies": ("USA", "XBZ"), "years": (2020, 2021)}
+    assert parse_parameters(JOBS["tip_model"], {"split": "2024-03-01"}) == {"split": MARCH}
+    with pytest.raises(ValueError, match="the choice is: split"):
+        parse_parameters(JOBS["tip_model"], {"start": "2024-03-01"})
+
+
 @pytest.mark.parametrize("arguments", [[], ["refresh"], ["job", "none", "--input", "."], ["sql", "x", "--param", "y"]])
 def test_wrong_usage_is_refused(arguments):
     with pytest.raises(SystemExit, match="2"):

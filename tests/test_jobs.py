@@ -33,6 +33,9 @@ STATEMENTS = {
     "fact_daily_merge": plans_sql.MERGED_FACT_SQL,
     "fx_history_upsert": plans_sql.FX_HISTORY_SQL,
     "fx_series_repair": plans_sql.REPAIRED_DAYS_SQL,
+    "fx_trailing_year_advance": plans_sql.ADVANCING_SERIES_SQL,
+    "lakehouse_incremental_run": plans_sql.SCHEDULED_RUNS_SQL,
+    "economy_mart_run": plans_sql.ECONOMY_REPORT_SQL,
     "gdp_revision_history": plans_sql.GDP_VERSIONS_SQL,
     "trips_unified_layouts": plans_sql.UNIFIED_TRIPS_SQL,
     "trips_geo_zone_backfill": plans_sql.GEO_TRIP_ZONES_SQL,
@@ -95,6 +98,7 @@ ROWS_WITHOUT_INPUT = {
     "silver_layer_run": 4,
     "gold_layer_run": 3,
     "lakehouse_full_refresh": 10,
+    "lakehouse_incremental_run": 30,
     "trip_rejection_rate": 1,
     "dim_date_coverage": 2922,
     "weekday_hour_demand": 168,
@@ -137,13 +141,22 @@ def stored_lake(spark, odd_input):
     lake = Lakehouse.scratch(spark)
     options = ["--input", odd_input, "--namespace", lake.namespace, "--log-level", "WARNING"]
     main(["refresh", *options])
-    main(["build", "dim_zone", "fx_history", "silver_trips_all_layouts", *options])
+    main(["build", "dim_zone", "fx_history", "silver_trips_all_layouts", "gdp_history", "route_sketches_daily", *options])
+    main(["build", "dim_gdp_country", "dim_currency", "fact_gdp_yearly", "fact_fx_daily", *options])
     return lake
 
 
-@pytest.mark.parametrize("name", STORED_REPORTS)
+@pytest.mark.parametrize("name", [name for name in STORED_REPORTS if name != "approx_distinct_routes"])
 def test_report_on_stored_tables_agrees_with_the_same_sql(stored_lake, odd_input, name):
-    assert_same_rows(stored_report(stored_lake, name), run_sql(STATEMENTS[name], odd_input))
+    parameters = {"economies": None} if name == "economy_mart_run" else {}
+    assert_same_rows(stored_report(stored_lake, name, **parameters), run_sql(STATEMENTS[name], odd_input))
+
+
+def test_stored_sketches_give_the_estimates_of_the_job(spark, stored_lake, odd_input):
+    name = "approx_distinct_routes"
+    stored, fresh = stored_report(stored_lake, name), JOBS[name](spark, odd_input)
+    as_doubles = (rows.withColumn("distinct_routes", rows.distinct_routes * 1.0) for rows in (stored, fresh))
+    assert_same_rows(*as_doubles, tolerance=0.02)
 
 
 def test_a_report_names_the_tables_that_it_lacks(lake):
