@@ -52,9 +52,8 @@ def mix_sources(
         raise ValueError("A block has at least one row, and dry_weight lies from 0 to below 1.")
     if not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("Weights must be finite and not negative.")
-    target = F.pow("rows", exponent) if weights is None else F.lit(0.0)
-    for source, weight in (weights or {}).items():
-        target = F.when(F.col("source").eqNullSafe(source), float(weight)).otherwise(target)
+    given = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in (weights or {}).items())
+    target = F.pow("rows", exponent) if weights is None else F.coalesce(*given, F.lit(0.0))
 
     rank, plan = (free_name(docs, name) for name in ("rank", "plan"))
     with Workspace() as workspace:

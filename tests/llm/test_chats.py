@@ -8,9 +8,10 @@ from tests.comparison import values
 from tests.llm import corpora
 
 SCHEMA = "conv_id long, turn long, role string, text string"
+QUESTION = "My kettle leaks at the lid. Can it be\nrepaired?"
 # Each message with the turn that it replies to, the level of the quote that says so, and its own content.
 THREAD = [
-    ("My kettle leaks at the lid. Can it be\nrepaired?", None, None, "My kettle leaks at the lid. Can it be\nrepaired?"),
+    (QUESTION, None, None, QUESTION),
     ("On Monday, Kim wrote:\r\n> MY kettle leaks\r\n> at the lid.\r\n\r\nTry a new seal.", 0, 1, "Try a new seal."),
     ("Buy another one.\n\n>Can it be repaired?", 0, 1, "Buy another one."),
     ("> Kim wrote:\n> > My kettle leaks at the lid.\n> Try a new seal.\nWhich size?", 1, 1, "Which size?"),
