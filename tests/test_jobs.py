@@ -141,8 +141,9 @@ def stored_lake(spark, odd_input):
     lake = Lakehouse.scratch(spark)
     options = ["--input", odd_input, "--namespace", lake.namespace, "--log-level", "WARNING"]
     main(["refresh", *options])
-    main(["build", "dim_zone", "fx_history", "silver_trips_all_layouts", "gdp_history", "route_sketches_daily", *options])
+    main(["build", "dim_zone", "fx_history", "silver_trips_all_layouts", "gdp_history", *options])
     main(["build", "dim_gdp_country", "dim_currency", "fact_gdp_yearly", "fact_fx_daily", *options])
+    main(["build", "route_sketches_daily", *options])
     return lake
 
 
