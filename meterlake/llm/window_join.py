@@ -151,7 +151,7 @@ def _is_repeated(values: np.ndarray) -> np.ndarray:
 
 def _stable_order(numbers: np.ndarray) -> np.ndarray:
     """Numbers of up to 16 bits are sorted by radix, which is several times faster."""
-    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max())), kind="stable")
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
 
 
 def _by_bucket(packed: DataFrame) -> GroupedData:
