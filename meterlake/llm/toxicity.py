@@ -96,10 +96,13 @@ def fit_toxicity(
 
 
 def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per document, its toxicity score and flag. The labels of a quarter of the documents are held out."""
+    """Per document, its toxicity score and flag. The labels of a quarter of the documents are held out.
+
+    No fixed word list takes part, so the model knows nothing but what the other labels teach it.
+    """
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, input_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = fit_toxicity(Lookup(labels, ["doc_id"]).join(docs)).score(docs)
+    scored = fit_toxicity(Lookup(labels, ["doc_id"]).join(docs), word_lists={}).score(docs)
     predicted = (F.col("score") >= FLAG_FROM).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
