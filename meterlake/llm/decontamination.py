@@ -70,7 +70,10 @@ def with_contamination(
     key, found = free_name(docs, "key"), free_name(docs, "found")
     keyed = docs.withColumn(key, row_key(docs, id_column, text_column))
     windows = _windows(keyed.select(F.col(key).alias("doc"), F.col(text_column).alias("text")), window)
-    hits = Lookup(_item_windows(benchmark, window), ["hash"]).join(windows.select("doc", "start", "hash"))
+    items = Lookup(_item_windows(benchmark, window), ["hash"])
+    # Bare hashes can be broadcast for a far larger benchmark than its slots can. Then only hits are ever shuffled.
+    hashes = Lookup(items.table.select("hash").distinct(), ["hash"])
+    hits = items.join(hashes.join(windows.select("doc", "start", "hash")))
     long_enough = (F.col("covered") >= min_tokens) | (F.col("coverage") >= min_coverage)
     occurrences = _occurrences(hits, window).where(long_enough)
     per_doc = occurrences.groupBy("doc").agg(F.collect_list(F.struct("item_id", "start", "end", "coverage", "slots")))

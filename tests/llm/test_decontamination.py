@@ -1,11 +1,13 @@
 """Finding benchmark questions, as they are and with other values. The questions are made up for the test."""
 
 import random
+from functools import partial
 
 import pytest
 
 from meterlake.llm.decontamination import with_contamination
 from meterlake.operators.frames import literal_rows
+from meterlake.operators.joins import Lookup
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -69,3 +71,11 @@ def test_a_match_says_where_the_item_stands(rows):
 def test_other_columns_stay_and_no_python_runs(checked):
     corpora.assert_clashing_columns_kept(checked)
     corpora.assert_runs_no_python(checked)
+
+
+def test_a_benchmark_of_which_only_the_hashes_can_be_broadcast_gives_the_same_matches(spark, monkeypatch):
+    monkeypatch.setattr("meterlake.llm.decontamination.Lookup", partial(Lookup, broadcast_bytes=5000))
+    docs = documents(spark, [text for text, _ in CASES.values()])
+    checked = with_contamination(docs, literal_rows(spark, ITEMS, "item_id long, text string"))
+    found = sorted(checked.select("doc_id", "matches.kind").collect())
+    assert [kinds for _, kinds in found] == [kinds for _, kinds in CASES.values()]
