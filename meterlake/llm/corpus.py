@@ -62,19 +62,33 @@ def row_key(rows: DataFrame, id_column: str, *content: str) -> Column:
 def shuffled_numbers(rows: DataFrame, group: str, name: str, seed: int) -> DataFrame:
     """Number the rows of each group from 0, without gaps, in the order of a seeded hash of their plain columns.
 
-    The range of the hash is cut into cells. Counting rows per cell gives each cell's first number, and only cells
-    are sorted, so a hot group is spread over all tasks. Null is a group, and equal rows get consecutive numbers.
+    The range of the hash is cut into cells, so a hot group is spread over all tasks. Null is a group, and equal rows
+    get consecutive numbers.
     """
     plain = [
         rows[place]
         for place, field in enumerate(rows.schema)
         if isinstance(field.dataType, T.AtomicType) and not isinstance(field.dataType, T.VariantType)
     ]
-    draw, cell, first = (free_name(rows, working) for working in ("draw", "cell", "first"))
+    draw = F.xxhash64(F.lit(seed), *plain)
     bits = (_CELLS_PER_PARTITION * shuffle_partitions(rows)).bit_length()
-    drawn = rows.withColumn(draw, F.xxhash64(F.lit(seed), *plain))
-    drawn = drawn.withColumn(cell, F.struct(F.col(group).alias("group"), F.shiftright(draw, 64 - bits).alias("range")))
+    return _numbered(rows, group, name, F.shiftright(draw, 64 - bits), draw)
+
+
+def stored_numbers(rows: DataFrame, group: str, name: str) -> DataFrame:
+    """Number the rows of each group from 0, without gaps, by the names of their files and their order in them.
+
+    Each split of a file is a cell, so the rows should come straight from a scan. Other rows all share one cell.
+    """
+    split = F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("offset"))
+    return _numbered(rows, group, name, split, F.monotonically_increasing_id())
+
+
+def _numbered(rows: DataFrame, group: str, name: str, coarse: Column, fine: Column) -> DataFrame:
+    """Counting a group's rows per ``coarse`` cell gives each cell's first number, and only cells are sorted."""
+    order, cell, first = (free_name(rows, working) for working in ("order", "cell", "first"))
+    placed = rows.withColumns({cell: F.struct(F.col(group).alias("group"), coarse.alias("range")), order: fine})
     so_far = Window.partitionBy(f"{cell}.group").orderBy(f"{cell}.range")
-    firsts = drawn.groupBy(cell).count().select(cell, (F.sum("count").over(so_far) - F.col("count")).alias(first))
-    number = F.col(first) + F.row_number().over(Window.partitionBy(cell).orderBy(draw)) - 1
-    return drawn.join(firsts, cell).withColumn(name, number).drop(draw, cell, first)
+    firsts = placed.groupBy(cell).count().select(cell, (F.sum("count").over(so_far) - F.col("count")).alias(first))
+    number = F.col(first) + F.row_number().over(Window.partitionBy(cell).orderBy(order)) - 1
+    return placed.join(firsts, cell).withColumn(name, number).drop(order, cell, first)

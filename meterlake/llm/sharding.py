@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm.corpus import or_empty, read_table, shuffled_numbers
+from meterlake.llm.corpus import or_empty, read_table, shuffled_numbers, stored_numbers
 
 SHARDS = 8
 _FRACTION_BITS = 52
@@ -39,14 +39,21 @@ def shard_of(key: Column | str, shards: int | Mapping[int, float], seed: int = 0
 
 
 def with_shards(
-    rows: DataFrame, shards: int | Mapping[int, float] = SHARDS, key_column: str = "doc_id", seed: int = 0
+    rows: DataFrame,
+    shards: int | Mapping[int, float] = SHARDS,
+    key_column: str = "doc_id",
+    seed: int = 0,
+    keep_order: bool = False,
 ) -> DataFrame:
-    """Add each row's ``shard``, see :func:`shard_of`, and its ``slot`` there: a seeded shuffle, gapless from 0.
+    """Add each row's ``shard``, see :func:`shard_of`, and its ``slot`` there, gapless from 0.
+
+    Slots are a seeded shuffle. With ``keep_order``, for rows read straight from files, they follow the stored order.
 
     Rows with equal keys, null included, share a shard, and each has a slot of its own, even if it repeats another.
     Texts of any length, empty or null, have no bearing on the shard. Columns named like the new ones are replaced.
     """
-    return shuffled_numbers(rows.withColumn("shard", shard_of(key_column, shards, seed)), "shard", "slot", seed)
+    dealt = rows.withColumn("shard", shard_of(key_column, shards, seed))
+    return stored_numbers(dealt, "shard", "slot") if keep_order else shuffled_numbers(dealt, "shard", "slot", seed)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

@@ -13,7 +13,7 @@ from meterlake.operators.frames import literal_rows
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "Émile émile \x00 \x1c 日本語 🙂", "  two\twords\n"]
 # The working names of the operators, which a caller's columns may have too.
-CLASHING = "key found pieces doc words verdict draw cell first rank plan count row hash tokens features size".split()
+CLASHING = "key found pieces doc words verdict order cell first rank plan count row hash tokens features size".split()
 _SYLLABLES = [consonant + vowel for consonant in "bdfglmnprstv" for vowel in "aeiou"]
 
 

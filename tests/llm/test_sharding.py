@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.llm.sharding import shard_of, with_shards, write_shards
+from meterlake.session import session_settings
 from tests.comparison import values
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -40,6 +42,25 @@ def test_slots_are_gapless_and_do_not_depend_on_the_partitions(spark):
     corpora.assert_runs_no_python(sharded)
 
 
+def test_slots_can_keep_the_stored_order_across_files_and_their_splits(spark, tmp_path):
+    # The later file is the larger one, which Spark reads first.
+    for name, numbers in (("a", range(300)), ("b", range(300, 2000))):
+        rows = pa.table({"number": numbers, "doc_id": [number if number % 3 else None for number in numbers]})
+        pq.write_table(rows, tmp_path / f"{name}.parquet", row_group_size=100)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        docs = corpora.with_clashing_columns(spark.read.parquet(str(tmp_path)), "slot")
+        sharded = with_shards(docs, 3, keep_order=True)
+        places = values(sharded, "shard", "number", "slot")
+    assert [slot for *_, slot in places] == [slot for n in Counter(p[0] for p in places).values() for slot in range(n)]
+    assert len(places) == 2000
+    corpora.assert_clashing_columns_kept(sharded)
+
+
+def test_rows_that_come_from_no_file_keep_their_own_order(spark):
+    rows = spark.range(50, numPartitions=3).toDF("doc_id")
+    assert values(with_shards(rows, 1, keep_order=True), "doc_id", "slot") == [(number, number) for number in range(50)]
+
+
 def test_written_shards_hold_their_rows_in_slot_order(spark, tmp_path):
     write_shards(with_shards(documents(spark, ["text"] * 100), 2), str(tmp_path / "out"), rows_per_file=16)
     files = [sorted(tmp_path.glob(f"out/shard={shard}/part=*/*.parquet")) for shard in range(2)]
