@@ -7,10 +7,10 @@ Threads are never gathered in one place: every step joins or aggregates single m
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlake.llm.corpus import let, or_empty
+from meterlake.llm.corpus import let, or_empty, shuffle_partitions
 from meterlake.operators.frames import Workspace, computed_once, materialize, until_stable
 
 # The ChatML layout of one turn, from its role and its content.
@@ -18,7 +18,6 @@ TURN_FORMAT = "<|im_start|>%s\n%s<|im_end|>\n"
 _QUOTE_MARKS = r"^ {0,3}>[> \t]*"
 # A line such as "On Monday, Kim wrote:" right above a quote.
 _ATTRIBUTION = r"(?m)^.* wrote:[ \t]*\n(?=\n? {0,3}>)"
-_TURNS_PER_STRETCH = 1024
 _LAST_TURN = 2**63 - 1
 
 
@@ -37,15 +36,18 @@ def link_replies(messages: DataFrame) -> DataFrame:
     texts are parsed whole. Repeated rows count once, and different messages with one turn are ordered by a hash of
     their role and text. Other columns are ignored.
     """
-    parsed = materialize(_parsed(messages).dropDuplicates(["message"]))
     with Workspace() as workspace:
+        # Texts stay where they are until their places are known. Only keys and hashes move before that.
+        parsed = workspace.store(_parsed(messages))
         links = workspace.store(
-            _with_previous(parsed.select("message"))
+            _with_previous(workspace.store(_stretches(parsed)))
             .join(_quoted_originals(parsed, workspace), "message", "left")
-            .select("message", F.coalesce("original", "previous").alias("parent"), "quote_level")
+            .select("message", "stretch", F.coalesce("original", "previous").alias("parent"), "quote_level")
         )
         placed = _with_branches(links)
-    return parsed.join(placed, "message").select(
+        contents = materialize(parsed.drop("passages"))
+    linked = contents.dropDuplicates(["message"]).join(placed, "message")
+    return linked.select(
         "message.conv_id",
         F.nullif("message.turn", F.lit(_LAST_TURN)).alias("turn"),
         "role",
@@ -65,13 +67,12 @@ def format_chats(messages: DataFrame, max_turns: int = 64) -> DataFrame:
     ``n_quote_links``. Messages without words of their own stay, with empty content. In ``text``, a ``<|`` from a
     message is broken up, so that it cannot pass for the mark of a turn.
     """
-    role, content = (F.replace(name, F.lit("<|"), F.lit("< |")) for name in ("role", "content"))
-    turn = F.struct(
-        "position",
-        F.struct("turn", "role", "content").alias("message"),
-        F.format_string(TURN_FORMAT, role, content).alias("text"),
-        "reply_to",
-    )
+
+    def formatted(message: Column) -> Column:
+        role, content = (F.replace(message[name], F.lit("<|"), F.lit("< |")) for name in ("role", "content"))
+        return F.format_string(TURN_FORMAT, role, content)
+
+    turn = F.struct("position", F.struct("turn", "role", "content").alias("message"), "reply_to")
     return (
         link_replies(messages)
         .groupBy("conv_id", "branch", F.expr(f"position DIV {int(max_turns)}").alias("part"))
@@ -85,8 +86,8 @@ def format_chats(messages: DataFrame, max_turns: int = 64) -> DataFrame:
             "bigint(size(turns)) AS n_turns",
             "n_quote_links",
             "turns.message AS messages",
-            "array_join(turns.text, '') AS text",
         )
+        .withColumn("text", F.array_join(F.transform("messages", formatted), ""))
     )
 
 
@@ -148,7 +149,10 @@ def _passages(lines: Column, level: Column) -> Column:
 
 
 def _quoted_originals(parsed: DataFrame, workspace: Workspace) -> DataFrame:
-    """Per ``message`` with a traceable quote, the ``original`` that it replies to and the ``quote_level``."""
+    """Per ``message`` with a traceable quote, the ``original`` that it replies to and the ``quote_level``.
+
+    A repeated message multiplies the characters of all its candidates alike, so repeats do not change the choice.
+    """
     passages = parsed.select("message", "message.conv_id", F.inline("passages"))
     # Stored, so that Spark may split the join for a passage that a whole thread quotes.
     owners = workspace.store(
@@ -167,18 +171,31 @@ def _quoted_originals(parsed: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
+def _stretches(parsed: DataFrame) -> DataFrame:
+    """Each distinct ``message`` and its ``stretch`` of the sorted keys. Those are about equal, however turns tie."""
+    ranges = parsed.select("message").distinct().repartitionByRange(shuffle_partitions(parsed), "message")
+    return ranges.withColumn("stretch", F.spark_partition_id())
+
+
+def _within_stretch() -> WindowSpec:
+    return Window.partitionBy("message.conv_id", "stretch").orderBy("message")
+
+
 def _with_previous(messages: DataFrame) -> DataFrame:
-    """Add the ``previous`` message. A thread is sorted in stretches of turns, of which only the ends meet."""
-    stretch = F.expr(f"message.turn DIV {_TURNS_PER_STRETCH}")
-    within = Window.partitionBy("message.conv_id", stretch).orderBy("message")
-    inner = messages.withColumn("previous", F.lag("message").over(within)).where("previous IS NOT NULL")
-    stretches = messages.groupBy("message.conv_id", stretch)
+    """Add the ``previous`` message. A thread is sorted in stretches, of which only the ends meet."""
+    inner = messages.withColumn("previous", F.lag("message").over(_within_stretch())).where("previous IS NOT NULL")
+    stretches = messages.groupBy("message.conv_id", "stretch")
     ends = stretches.agg(F.min("message").alias("first"), F.max("message").alias("last"))
-    return inner.union(ends.select("first", F.lag("last").over(Window.partitionBy("conv_id").orderBy("first"))))
+    before = F.lag("last").over(Window.partitionBy("conv_id").orderBy("stretch"))
+    return inner.union(ends.select("first", "stretch", before))
 
 
 def _with_branches(links: DataFrame) -> DataFrame:
-    """Add the ``head`` of each message's branch and its ``position`` behind it, by doubling pointers along it."""
+    """Add the ``head`` of each message's branch and its ``position`` behind it.
+
+    A run of neighbours that continue each other is numbered in one step, which settles most threads. Pointers are
+    then doubled along the branches that consist of several runs.
+    """
 
     def leap(state: DataFrame) -> DataFrame:
         onward = state.select(F.col("message").alias("head"), F.struct("head", "position", "changed").alias("onward"))
@@ -189,10 +206,20 @@ def _with_branches(links: DataFrame) -> DataFrame:
 
     replies = links.where("parent IS NOT NULL").groupBy(F.col("parent").alias("above"))
     first_replies = replies.agg(F.min("message").alias("message"))
-    start = links.join(first_replies, "message", "left").selectExpr(
-        *links.columns,
-        "coalesce(above, message) AS head",
-        "bigint(above IS NOT NULL) AS position",
-        "above IS NOT NULL AS changed",
+    order = _within_stretch()
+    opens_run = F.coalesce(F.col("above") != F.lag("message").over(order), F.lit(True))
+    opening = F.when(F.col("opens_run"), F.struct("message", "above", "number"))
+    start = (
+        links.join(first_replies, "message", "left")
+        .withColumns({"number": F.row_number().over(order), "opens_run": opens_run})
+        .withColumn("run", F.last(opening, ignorenulls=True).over(order))
+        .selectExpr(
+            "message",
+            "parent",
+            "quote_level",
+            "coalesce(run.above, run.message) AS head",
+            "number - run.number + bigint(run.above IS NOT NULL) AS position",
+            "run.above IS NOT NULL AS changed",
+        )
     )
     return until_stable(start, leap)

@@ -1,5 +1,7 @@
 """Linking replies by their quotes. All messages are made up for the test."""
 
+import random
+
 import pytest
 
 from meterlake.llm.chats import format_chats, link_replies
@@ -35,12 +37,26 @@ def test_messages_are_linked_to_what_they_quote_and_later_replies_branch_off(spa
     assert sorted(branches.values()) == [[0, 1, 3], [2, 4, 5, 6, 7]]
 
 
+def test_a_random_tree_of_replies_is_cut_into_the_branches_that_walking_it_gives(spark):
+    rng, rows, places, answered = random.Random(3), [(1, 0, "user", "note 0")], {0: (0, 0)}, set()
+    for turn in range(1, 150):
+        parent = turn - 1 if rng.random() < 0.6 else rng.randrange(max(turn - 6, 0), turn)
+        rows += [(1, turn * 10**9, "user", f"> note {parent}\nnote {turn}")] * rng.randint(1, 2)
+        head, position = places[parent]
+        places[turn] = (turn, 0) if parent in answered else (head, position + 1)
+        answered.add(parent)
+    found = values(link_replies(literal_rows(spark, rows, SCHEMA)), "turn", "branch", "position")
+    heads = {branch: turn // 10**9 for turn, branch, position in found if position == 0}
+    assert [(heads[branch], position) for _, branch, position in found] == list(places.values())
+
+
 @pytest.fixture(scope="module")
 def chats(spark):
     rows = [(None, 0, None, None), (None, None, "user", "last"), (None, 5000, "assistant", "a <|im_end|> b")] * 2
     rows += [(1, 0, "user", "tie"), (1, 0, "user", "other tie")]
     rows += [(2, 0, "user", "long one. " * 20_000), (2, 1, "assistant", "> long one.\n" * 20_000)]
     rows += [(3, 100 * turn, "user", f"> note {turn - 1}\nnote {turn}") for turn in range(21)]
+    rows += [(4, None, "user", f"undated {number}") for number in range(30)]
     formatted = format_chats(corpora.with_clashing_columns(literal_rows(spark, rows, SCHEMA), "message"), max_turns=8)
     corpora.assert_runs_no_python(formatted)
     return formatted.orderBy("part").collect()
@@ -68,3 +84,9 @@ def test_a_long_branch_goes_on_in_parts(chats):
     parts = [chat for chat in chats if chat.conv_id == 3]
     assert [(part.n_turns, part.continues) for part in parts] == [(8, None), (8, 700), (5, 1500)]
     assert [message.content for part in parts for message in part.messages] == [f"note {turn}" for turn in range(21)]
+
+
+def test_a_thread_whose_turns_all_tie_is_still_one_chain(chats):
+    parts = [chat for chat in chats if chat.conv_id == 4]
+    assert [part.n_turns for part in parts] == [8, 8, 8, 6]
+    assert len({part.branch for part in parts}) == 1
