@@ -42,6 +42,8 @@ FOLDS = 4
 # A word also counts through its beginnings of these lengths, which its inflections and compounds share.
 _STEM_LENGTHS = (5, 7)
 _WEIGHT_TIERS = (0.2, 0.35, 0.6)
+# A term leads a text if it weighs at least this part of the text's weightiest word.
+_LEADING_SHARE = 0.6
 # Rates are taken as if each text had so many more harmless words, so that one word does not decide a short text.
 _PRIOR_WORDS = 30
 # The terms of so many bytes of text are counted together before they leave Python.
@@ -72,13 +74,31 @@ class Lexicon:
 
         return toxicity_features(or_empty(text), F.lit(FOLDS) if fold is None else fold)
 
+    def leads(self, texts: pa.Array, folds: np.ndarray) -> np.ndarray:
+        """For each row of the weights and each term, how many of the texts outside that fold the term leads."""
+        words, size = Words(texts), len(self.terms)
+        places, _, by_fold = self._look_up(_plain_forms(words.vocabulary)[0])
+        places = places[:, words.codes]
+        rows, terms = np.divmod(pd.unique((words.row * size + places)[places >= 0]), max(size, 1))
+        counts = np.zeros(self.weights.shape, np.int64)
+        for fold, weights in enumerate(self.weights):
+            weightiest = np.zeros(len(texts))
+            np.maximum.at(weightiest, words.row, by_fold[fold, words.codes])
+            leading = (weights[terms] >= _LEADING_SHARE * weightiest[rows]) & (folds[rows] != fold)
+            counts[fold] = np.bincount(terms[leading], minlength=size)
+        return counts
+
+    def _look_up(self, plain: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """For some words: the places of their terms or -1, whether each list has them, and their weights by fold."""
+        places = np.array([pc.index_in(form, self.terms).fill_null(-1).to_numpy() for form in _terms(plain)])
+        listed = [_among(plain, entries) for entries in self.word_lists.values()]
+        learned = np.pad(self.weights, ((0, 0), (0, 1)))[:, places].max(axis=1)
+        return places, listed, np.maximum(learned, np.any(listed, axis=0))
+
     def _measure(self, texts: pa.Array, folds: np.ndarray) -> np.ndarray:
         words = Words(texts)
         plain, disguised = _plain_forms(words.vocabulary)
-        listed = [_among(plain, entries) for entries in self.word_lists.values()]
-        known = np.pad(self.weights, ((0, 0), (0, 1)))
-        places = (pc.index_in(form, self.terms).fill_null(-1).to_numpy() for form in _terms(plain))
-        by_fold = np.maximum(np.max([known[:, place] for place in places], axis=0), np.any(listed, axis=0))
+        _, listed, by_fold = self._look_up(plain)
         weights = by_fold[folds[words.row], words.codes]
 
         def rate(values: np.ndarray) -> np.ndarray:
@@ -135,7 +155,29 @@ def learn_lexicon(examples: DataFrame, word_lists: Mapping[str, Sequence[str]],
         telling = counts.where(weight(FOLDS) > _WEIGHT_TIERS[0] / 2).orderBy(weight(FOLDS).desc(), "term").limit(size)
         table = telling.select("term", *(weight(fold).alias(f"fold_{fold}") for fold in range(FOLDS + 1))).toArrow()
     weights = np.array([column.to_numpy() for column in table.columns[1:]])
-    return Lexicon(word_lists, table["term"].combine_chunks(), weights)
+    return _without_bystanders(Lexicon(word_lists, table["term"].combine_chunks(), weights), examples)
+
+
+def _without_bystanders(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
+    """Keep a weight only where its term leads two toxic examples or more.
+
+    Among a great many rare words, some fall into toxic texts by chance, or because such a text has copies. They stand
+    beside far weightier words there, and would only make clean texts look suspicious.
+    """
+
+    def count_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(lexicon.weights.size, np.int64)
+        for batch in batches:
+            for part in balanced_slices(batch["text"]):
+                counts += lexicon.leads(batch["text"][part], batch["fold"][part].to_numpy()).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "texts": counts[counts > 0]})
+
+    counted = examples.where("label = 1").mapInArrow(count_leads, "cell long, texts long")
+    cells = counted.groupBy("cell").agg(F.sum("texts").alias("texts")).where("texts > 1").toArrow()["cell"].to_numpy()
+    weights = np.zeros(lexicon.weights.shape)
+    weights.flat[cells] = lexicon.weights.flat[cells]
+    used = weights.any(axis=0)
+    return Lexicon(lexicon.word_lists, lexicon.terms.filter(used), weights[:, used])
 
 
 def _wilson_lower_bound(hits: Column, misses: Column, z: float = 1.96) -> Column:
