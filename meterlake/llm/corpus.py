@@ -59,6 +59,11 @@ def row_key(rows: DataFrame, id_column: str, *content: str) -> Column:
     return F.col(id_column).cast("long") if has_unique_ids(rows, id_column) else content_key(id_column, *content)
 
 
+def in_sample(rows: DataFrame, column: str, size: int) -> Column:
+    """True for about ``size`` rows, or for all if there are no more. A hash of ``column`` decides, so runs agree."""
+    return F.pmod(F.xxhash64(column), F.lit(max(rows.count(), 1))) < size
+
+
 def shuffled_numbers(rows: DataFrame, group: str, name: str, seed: int) -> DataFrame:
     """Number the rows of each group from 0, without gaps, in the order of a seeded hash of their plain columns.
 

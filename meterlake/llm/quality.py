@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm.corpus import WORD, free_name, let, or_empty, read_table, words_of
+from meterlake.llm.corpus import WORD, free_name, in_sample, let, or_empty, read_table, words_of
 from meterlake.operators.frames import computed_once
 from meterlake.reporting import report
 
@@ -96,9 +96,8 @@ def judge_quality(
         measured = computed_once(measured, **{name: known[name] for name in shown})
         known |= {name: F.col(name) for name in shown}
 
-    # The sample is drawn before the words are split, and by content, so that it is the same in every run.
-    sampled = F.pmod(F.xxhash64(text_column), F.lit(max(docs.count(), 1))) < sample_rows
-    cascade = order_rules(measured.where(sampled), rules, known)
+    # Spark moves this filter ahead of the splitting of words.
+    cascade = order_rules(measured.where(in_sample(docs, text_column, sample_rows)), rules, known)
     steps = (f"{step.rule.name} ({step.rejection_rate:.1%}, {step.microseconds:.0f} µs)" for step in cascade)
     report(f"Quality rules in order: {', '.join(steps)}")
 

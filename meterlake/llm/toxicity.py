@@ -11,7 +11,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.corpus import or_empty, read_table
+from meterlake.llm.corpus import in_sample, or_empty, read_table
 from meterlake.llm.toxicity_features import FOLDS, WORD_LISTS, Lexicon, learn_lexicon
 from meterlake.operators.frames import Workspace
 from meterlake.operators.joins import Lookup
@@ -70,7 +70,8 @@ def fit_toxicity(
     with Workspace() as workspace:
         examples = workspace.store(examples)
         lexicon = learn_lexicon(examples, word_lists, lexicon_size)
-        measured = examples.select(
+        # Drawn first, since a limit alone would send the best rows of every partition to one task.
+        measured = examples.where(in_sample(examples, "text", max_examples)).select(
             F.xxhash64("text").alias("draw"), "label", lexicon.features("text", F.col("fold")).alias("features")
         )
         sample = workspace.store(
@@ -95,14 +96,16 @@ def fit_toxicity(
         return ToxicityModel(lexicon, prior, trees, isotonic.fit(trees.transform(calibrating)))
 
 
-def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
+def document_toxicity(spark: SparkSession, input_dir: str, max_labels: int = 500_000) -> DataFrame:
     """Per document, its toxicity score and flag. The labels of a quarter of the documents are held out.
 
-    No fixed word list takes part, so the model knows nothing but what the other labels teach it.
+    The model is fitted on at most ``max_labels`` of the other labels, drawn by a hash of their id. So few travel to
+    their texts, and the corpus is not shuffled. No fixed word list takes part: the model knows only what they teach it.
     """
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, input_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = fit_toxicity(Lookup(labels, ["doc_id"]).join(docs), word_lists={}).score(docs)
+    drawn = labels.where(in_sample(labels, "doc_id", max_labels)).orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    scored = fit_toxicity(Lookup(drawn, ["doc_id"]).join(docs), word_lists={}).score(docs)
     predicted = (F.col("score") >= FLAG_FROM).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

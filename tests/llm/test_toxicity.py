@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.llm.corpus import read_table
+from meterlake.llm.corpus import in_sample, read_table
 from meterlake.llm.toxicity import document_toxicity, fit_toxicity
 from meterlake.llm.toxicity_features import FOLDS, Lexicon, learn_lexicon
 from meterlake.operators.frames import literal_rows
@@ -33,6 +33,19 @@ def test_a_word_known_only_from_one_fold_means_nothing_to_that_fold(spark):
     assert weights["zork"][0] == 0 < weights["zork"][FOLDS] == weights["blarg"][0] < weights["blarg"][FOLDS]
 
 
+def test_a_rare_word_is_suspected_only_where_no_weightier_one_explains_the_text(spark):
+    rows = [("blarg", 1, fold) for fold in range(FOLDS)] * 5 + [("hello", 0, fold) for fold in range(FOLDS)] * 50
+    rows += [("blarg lamp", 1, 0), ("snerd", 1, 0)] * 3 + [("", 1, 1)]
+    lexicon = learn_lexicon(literal_rows(spark, rows, "text string, label int, fold long"), {}, size=10)
+    assert set(lexicon.terms.to_pylist()) == {"blarg", "snerd"}
+
+
+def test_a_sample_has_about_its_size_or_all_rows(spark):
+    rows = spark.range(5000)
+    sizes = [rows.where(in_sample(rows, "id", size)).count() for size in (500, 5000)]
+    assert sizes == [pytest.approx(500, rel=0.15), 5000]
+
+
 def test_unlisted_insults_are_learned_and_odd_rows_are_scored(spark):
     rng = random.Random(7)
 
