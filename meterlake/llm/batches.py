@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +34,16 @@ def balanced_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator
     return (slice(start, end) for start, end in pairwise(np.unique(np.searchsorted(offsets, marks)).tolist()))
 
 
+def pooled(parts: Iterable[Mapping[str, np.ndarray]], least: int) -> Iterator[Mapping[str, np.ndarray]]:
+    """Join parts of equally long columns end to end, until each pool but the last has at ``least`` so many rows."""
+    parts = iter(parts)
+    for first in parts:
+        pool, column = [first], next(iter(first))
+        while sum(len(part[column]) for part in pool) < least and (following := next(parts, None)):
+            pool.append(following)
+        yield first if len(pool) == 1 else {name: np.concatenate([part[name] for part in pool]) for name in first}
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries, end to end, and the offsets of the values in them."""
     values = values.cast(pa.large_binary())

@@ -20,10 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import Words, balanced_slices, flat_bytes, runs_of
+from meterlake.llm.batches import Words, balanced_slices, flat_bytes, pooled, runs_of
 from meterlake.llm.corpus import shuffle_partitions
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
+# With many buckets, a task pools its batches to send about this many entries a row, but never holds far over the most.
+_ENTRIES_PER_ROW, _MOST_POOLED = 32, 2**21
 # A task remembers its settled windows in a table of this many places, where a later one may displace an earlier.
 _REMEMBERED = 2**18
 # What an entry is in its bucket for: to look for an indexed one, to be found, or only to be handed on as a known
@@ -84,9 +86,10 @@ class WindowJoin:
 
     def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered = np.zeros(_REMEMBERED, np.int64)
-        for batch in batches:
-            for part in balanced_slices(batch["text"]):
-                yield _pack(self._entries(batch[part], remembered), self._outward())
+        parts = (batch[part] for batch in batches for part in balanced_slices(batch["text"]))
+        entries = (self._entries(part, remembered) for part in parts)
+        for pool in pooled(entries, min(_ENTRIES_PER_ROW * self.buckets, _MOST_POOLED)):
+            yield _pack(pool, self._outward())
 
     def _entries(self, batch: pa.RecordBatch, remembered: np.ndarray) -> Entries:
         """Every window, then one delegate for each group of newly settled windows, then a tally for each text."""
