@@ -38,14 +38,20 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest mix in which each source, null too, weighs the square root of its number of rows."""
+    """Keep the longest mix in which each source, null too, weighs the square root of its number of rows.
+
+    The rows are returned in the order of the schedule, so that every stretch of the result follows the weights.
+    """
     mixed = mix_sources(docs.select("doc_id", "source", F.struct("*").alias("row")))
-    return mixed.where("selected").select("row.*")
+    return mixed.where("selected").orderBy("position").select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``, replacing columns of those names. Equal ids, null too, share a shard."""
-    return with_shards(docs)
+    """Add each row's ``shard`` and ``slot``, replacing columns of those names. Equal ids, null too, share a shard.
+
+    Within each shard, the slots keep the order of the mix.
+    """
+    return with_shards(docs, keep_order=True)
 
 
 STAGES = [
