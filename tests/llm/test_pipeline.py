@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -45,6 +46,17 @@ def test_the_hot_source_is_cut_to_its_weight_and_all_the_rest_is_sharded(stages)
     assert len({(row.shard, row.slot) for row in rows}) == len(rows) == stages["source_mixing"].count()
 
 
+def test_the_mix_is_stored_interleaved_and_each_shard_keeps_its_order(stages):
+    files = sorted(stages["source_mixing"].inputFiles())
+    stored = [row for file in files for row in pq.read_table(file, columns=["doc_id", "source"]).to_pylist()]
+    hot = [row["source"] == "hot" for row in stored]
+    # 100 rows against 25 weigh two to one. A block has four rows, and the last one of the small source is short.
+    assert all(abs(sum(hot[:length]) - length * 2 / 3) < 4 for length in range(len(hot) - 8))
+    places = {row["doc_id"]: place for place, row in enumerate(stored)}
+    slots = [(row.shard, row.slot, places[row.doc_id]) for row in stages["sharding"].collect()]
+    assert sorted(slots) == sorted(slots, key=lambda slot: (slot[0], slot[2]))
+
+
 def test_columns_pass_through_unchanged(stages):
     *earlier, last = stages.values()
     assert all(rows.dtypes == stages["input"].dtypes for rows in earlier)
