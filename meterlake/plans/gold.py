@@ -149,6 +149,7 @@ def run_gold(run: Run) -> DataFrame:
     """
     for step in STEPS.values():
         step(run)
+    report_rows(f"{DIM_DATE.name}: the first week", lambda: run.lake.read(DIM_DATE).orderBy("date_id").limit(7))
     report_quality(run.lake)
     return control_totals(run.lake)
 

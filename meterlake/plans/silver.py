@@ -177,9 +177,20 @@ def report_quality(lake: Lakehouse) -> None:
     report_rows(f"Days without a rate, stored in {CHECK_FX_GAPS.name}", lambda: gaps)
 
 
+def report_previews(lake: Lakehouse) -> None:
+    """Show what cleaning has made: some trips with their derived columns, and the latest GDP figures and rates."""
+    trips = lake.read(SILVER_TRIPS).select(*TRIP_COLUMNS).limit(5)
+    figures = lake.read(SILVER_GDP).drop(*AUDIT_COLUMNS).orderBy(F.desc("year"), "country_code").limit(10)
+    rates = lake.read(SILVER_FX).select(*SERIES_COLUMNS).orderBy(F.desc("date"), *PAIR).limit(10)
+    report_rows(f"{SILVER_TRIPS.name}: up to five trips", lambda: trips)
+    report_rows(f"{SILVER_GDP.name}: up to ten of the latest figures", lambda: figures)
+    report_rows(f"{SILVER_FX.name}: up to ten of the latest days", lambda: rates)
+
+
 def run_silver(run: Run) -> DataFrame:
     """Build all four tables from the stored bronze layer, check them, and report the rows read and stored."""
     run_together(run, STEPS)
+    report_previews(run.lake)
     report_quality(run.lake)
     sources = {
         SILVER_TRIPS.name: run.lake.read(BRONZE_TRIPS),

@@ -90,6 +90,7 @@ def test_the_silver_layer_is_built_from_stored_bronze_and_stamped_once(new_run,
         (date(2024, 1, 8), 2.0, 2.0, 1.25, loading.started_at),
     ]
     assert all(text in reports.text for text in ("33.3", "Latest GDP growth", "Days without a rate"))
+    assert all(f"{table}: up to" in reports.text for table in ("silver_trips", "silver_gdp", "silver_fx"))
 
 
 def test_the_silver_checks_are_stored_whole_and_logged_as_previews(new_run, lake, reports):
@@ -132,6 +133,7 @@ def test_a_later_gold_run_enriches_its_own_fact_and_keeps_the_keys(new_run, lake
     ]
     assert keys[0] < keys[1]
     assert "Revenue by payment type" in reports.text
+    assert "dim_date: the first week" in reports.text and "2019-01-07" in reports.text
 
 
 def test_a_failed_fact_is_not_enriched(new_run, lake):
