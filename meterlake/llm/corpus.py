@@ -64,11 +64,11 @@ def in_sample(rows: DataFrame, column: str, size: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(max(rows.count(), 1))) < size
 
 
-def shuffled_numbers(rows: DataFrame, group: str, name: str, seed: int) -> DataFrame:
+def shuffled_numbers(rows: DataFrame, group: str, name: str, seed: int, size: Column | int = 1) -> DataFrame:
     """Number the rows of each group from 0, without gaps, in the order of a seeded hash of their plain columns.
 
     The range of the hash is cut into cells, so a hot group is spread over all tasks. Null is a group, and equal rows
-    get consecutive numbers.
+    get consecutive numbers. Each row takes up ``size`` numbers, and is given the first of them.
     """
     plain = [
         rows[place]
@@ -77,7 +77,7 @@ def shuffled_numbers(rows: DataFrame, group: str, name: str, seed: int) -> DataF
     ]
     draw = F.xxhash64(F.lit(seed), *plain)
     bits = (_CELLS_PER_PARTITION * shuffle_partitions(rows)).bit_length()
-    return _numbered(rows, group, name, F.shiftright(draw, 64 - bits), draw)
+    return _numbered(rows, group, name, F.shiftright(draw, 64 - bits), draw, F.lit(size))
 
 
 def stored_numbers(rows: DataFrame, group: str, name: str) -> DataFrame:
@@ -86,14 +86,16 @@ def stored_numbers(rows: DataFrame, group: str, name: str) -> DataFrame:
     Each split of a file is a cell, so the rows should come straight from a scan. Other rows all share one cell.
     """
     split = F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("offset"))
-    return _numbered(rows, group, name, split, F.monotonically_increasing_id())
+    return _numbered(rows, group, name, split, F.monotonically_increasing_id(), F.lit(1))
 
 
-def _numbered(rows: DataFrame, group: str, name: str, coarse: Column, fine: Column) -> DataFrame:
-    """Counting a group's rows per ``coarse`` cell gives each cell's first number, and only cells are sorted."""
+def _numbered(rows: DataFrame, group: str, name: str, coarse: Column, fine: Column, size: Column) -> DataFrame:
+    """Summing a group's sizes per ``coarse`` cell gives each cell's first number, and only cells are sorted."""
     order, cell, first = (free_name(rows, working) for working in ("order", "cell", "first"))
     placed = rows.withColumns({cell: F.struct(F.col(group).alias("group"), coarse.alias("range")), order: fine})
     so_far = Window.partitionBy(f"{cell}.group").orderBy(f"{cell}.range")
-    firsts = placed.groupBy(cell).count().select(cell, (F.sum("count").over(so_far) - F.col("count")).alias(first))
-    number = F.col(first) + F.row_number().over(Window.partitionBy(cell).orderBy(order)) - 1
+    totals = placed.groupBy(cell).agg(F.sum(size).alias("total"))
+    firsts = totals.select(cell, (F.sum("total").over(so_far) - F.col("total")).alias(first))
+    within_cell = Window.partitionBy(cell).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = F.col(first) + F.sum(size).over(within_cell) - size
     return placed.join(firsts, cell).withColumn(name, number).drop(order, cell, first)

@@ -34,6 +34,7 @@ def mix_sources(
     source_column: str = "source",
     seed: int = 0,
     cycle_slots: int = CYCLE_SLOTS,
+    size_column: str | None = None,
 ) -> DataFrame:
     """Give every row its place in a mix whose sources follow the target weights all along its length.
 
@@ -45,19 +46,24 @@ def mix_sources(
     No row is used twice, so the mix ends when sources with more than ``dry_weight`` of the weight have run dry; up to
     then their slots stay empty. Rows before the end are ``selected``. A source's last block may be short.
 
+    With a ``size_column``, such as a count of tokens, weights, blocks and positions are in its units instead of rows.
+    A null size, or one below 1, counts as 1. Rows are never cut: each stands where it starts and uses up the blocks
+    that it reaches into, so a source can also be ahead by the rest of one row.
+
     Null is a source. One without a positive weight is not selected and has no place. Repeated rows are placed one by
-    one, and a row counts as one whether its text is null, empty or long. Columns named like the new ones are replaced.
+    one, and texts, whether null, empty or long, have no weight. Columns named like the new ones are replaced.
     """
     if block_size < 1 or not 0 <= dry_weight < 1:
         raise ValueError("A block has at least one row, and dry_weight lies from 0 to below 1.")
     if not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("Weights must be finite and not negative.")
     given = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in (weights or {}).items())
-    target = F.pow("rows", exponent) if weights is None else F.coalesce(*given, F.lit(0.0))
+    target = F.pow("size", exponent) if weights is None else F.coalesce(*given, F.lit(0.0))
+    size = F.greatest(F.col(size_column).cast("long"), F.lit(1)) if size_column else F.lit(1)
 
     rank, plan = (free_name(docs, name) for name in ("rank", "plan"))
     with Workspace() as workspace:
-        counts = docs.groupBy(F.col(source_column).alias("source")).agg(F.count("*").alias("rows"))
+        counts = docs.groupBy(F.col(source_column).alias("source")).agg(F.sum(size).alias("size"))
         sources = workspace.store(counts.withColumn("target", target).where("target > 0"))
         count, total = sources.agg(F.count("*"), F.sum("target")).first()
         if count > cycle_slots:
@@ -65,11 +71,11 @@ def mix_sources(
         shares = sources.select(
             "source",
             F.greatest(F.round(F.col("target") / F.lit(total) * cycle_slots).cast("long"), F.lit(1)).alias("share"),
-            F.ceil(F.col("rows") / block_size).alias("blocks"),
+            F.ceil(F.col("size") / block_size).alias("blocks"),
         )
         plans = Lookup(_with_end(_one_cycle(shares), dry_weight).toDF(source_column, plan), [source_column])
 
-    planned = plans.join(shuffled_numbers(docs, source_column, rank, seed), "left")
+    planned = plans.join(shuffled_numbers(docs, source_column, rank, seed, size), "left")
     block, cycle = _quotient(F.col(rank), F.lit(block_size)), F.col(plan)
     slot = _slot(block, cycle)
     places = {

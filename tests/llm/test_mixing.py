@@ -65,6 +65,21 @@ def test_null_unweighted_and_absent_sources_and_repeated_rows(spark):
     corpora.assert_clashing_columns_kept(mixed)
 
 
+def test_a_mix_by_tokens_follows_the_weights_however_long_the_documents_of_a_source_are(spark):
+    weights, block_size = {"books": 0.25, "posts": 0.75}, 16
+    lengths = {"books": [40, 55, 90] * 20, "posts": [3, 7, 11, None, 0] * 300}
+    rows = [(number, source, tokens) for source in lengths for number, tokens in enumerate(lengths[source])]
+    docs = literal_rows(spark, rows, "doc_id long, source string, size long")
+    mixed = mix_sources(docs, weights, block_size=block_size, cycle_slots=4, size_column="size")
+
+    served = dict.fromkeys(weights, 0)
+    for position, source, tokens in values(mixed.where("selected"), "position", "source", "size"):
+        assert abs(served[source] - weights[source] * position) < block_size
+        served[source] += tokens or 1
+    assert served == {"posts": 23 * 300, "books": pytest.approx(23 * 100, abs=90 + block_size)}
+    corpora.assert_runs_no_python(mixed)
+
+
 @pytest.mark.parametrize("arguments", [{"cycle_slots": 1}, {"block_size": 0}, {"weights": {"a": -1}}])
 def test_senseless_parameters_are_refused(spark, arguments):
     with pytest.raises(ValueError):
