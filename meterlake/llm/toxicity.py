@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.corpus import in_sample, or_empty, read_table
 from meterlake.llm.toxicity_features import FOLDS, WORD_LISTS, Lexicon, learn_lexicon
-from meterlake.operators.frames import Workspace
+from meterlake.operators.frames import Workspace, literal_rows
 from meterlake.operators.joins import Lookup
 
 FLAG_FROM = 0.3
@@ -21,6 +24,7 @@ FLAG_FROM = 0.3
 _CALIBRATION_STEP = 4
 # Isotonic regression gives whole ranges of texts one score. This much of the trees' own keeps them in order.
 _TIE_BREAK = 0.01
+_SAVED = "word_lists string, terms array<string>, weights array<array<double>>, prior double, has_trees boolean"
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,25 @@ class ToxicityModel:
         score = (1 - _TIE_BREAK) * F.col("calibrated") + _TIE_BREAK * vector_to_array("probability")[1]
         return scored.select(F.col("row").withField("score", score).alias("row")).select("row.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later applications can score without the labels."""
+        lexicon, has_trees = self.lexicon, self.trees is not None
+        row = json.dumps(dict(lexicon.word_lists)), lexicon.terms.to_pylist(), lexicon.weights.tolist()
+        literal_rows(spark, [(*row, self.prior, has_trees)], _SAVED).write.parquet(f"{path}/lexicon")
+        if has_trees:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read what :meth:`save` wrote."""
+        saved = spark.read.parquet(f"{path}/lexicon").first()
+        lexicon = Lexicon(json.loads(saved.word_lists), pa.array(saved.terms, pa.string()), np.array(saved.weights))
+        if not saved.has_trees:
+            return cls(lexicon, saved.prior)
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        return cls(lexicon, saved.prior, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
+
 
 def fit_toxicity(
     labelled: DataFrame,

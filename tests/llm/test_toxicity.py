@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.llm.corpus import in_sample, read_table
-from meterlake.llm.toxicity import document_toxicity, fit_toxicity
+from meterlake.llm.toxicity import ToxicityModel, document_toxicity, fit_toxicity
 from meterlake.llm.toxicity_features import FOLDS, Lexicon, learn_lexicon
 from meterlake.operators.frames import literal_rows
 from tests.comparison import values
@@ -46,7 +46,7 @@ def test_a_sample_has_about_its_size_or_all_rows(spark):
     assert sizes == [pytest.approx(500, rel=0.15), 5000]
 
 
-def test_unlisted_insults_are_learned_and_odd_rows_are_scored(spark):
+def test_unlisted_insults_are_learned_and_odd_rows_are_scored_also_by_the_saved_model(spark, tmp_path):
     rng = random.Random(7)
 
     def text(toxic):
@@ -64,10 +64,16 @@ def test_unlisted_insults_are_learned_and_odd_rows_are_scored(spark):
     assert 0 <= min(scores) <= max(scores[len(toxic) :]) < 0.3 <= min(scores[: len(toxic)]) <= max(scores) <= 1
     corpora.assert_clashing_columns_kept(scored)
 
+    model.save(spark, str(tmp_path))
+    again = ToxicityModel.load(spark, str(tmp_path)).score(documents(spark, toxic + clean))
+    assert [score for _, score in values(again, "doc_id", "score")] == scores
 
-def test_with_one_label_only_every_text_scores_alike(spark):
+
+def test_with_one_label_only_every_text_scores_alike(spark, tmp_path):
     model = fit_toxicity(documents(spark, ["a b", "a b", None]).withColumn("toxic", F.lit(True)))
-    assert values(model.score(documents(spark, ["c", None])), "score") == [1.0, 1.0]
+    model.save(spark, str(tmp_path))
+    for each in (model, ToxicityModel.load(spark, str(tmp_path))):
+        assert values(each.score(documents(spark, ["c", None])), "score") == [1.0, 1.0]
 
 
 def test_held_out_documents_are_flagged_well_and_their_scores_are_calibrated(spark, data_dir):
