@@ -125,9 +125,10 @@ def _lines(text: Column) -> Column:
 
 
 def _passages(lines: Column, level: Column) -> Column:
-    """The ``hash`` and ``chars`` of the passages at one ``level``: each sentence, each line, and all of it together.
+    """The ``hash`` and ``chars`` of the passages at one ``level``: each sentence, and all of it together.
 
     Only letters and digits count, in lower case. Sentences run on over line ends, up to a blank or foreign line.
+    One that does so also counts line by line, for quotes that keep only some of its lines.
     """
 
     def passage(kind: str, letters: Column) -> Column:
@@ -137,15 +138,21 @@ def _passages(lines: Column, level: Column) -> Column:
     def without(text: Column, mark: str) -> Column:
         return F.replace(text, F.lit(mark))
 
+    def stopped_at(text: Column, mark: str) -> Column:
+        return F.replace(text, F.lit(mark), F.lit("."))
+
     def cut(plain: Column) -> Column:
-        sentences = F.split(without(F.replace(plain, F.lit("\n\n"), F.lit(".")), "\n"), r"\.")
-        parts = F.array_union(sentences, F.split(without(plain, "."), "\n"))
+        sentences = F.split(without(stopped_at(plain, "\n\n"), "\n"), r"\.")
+        by_line = F.split(stopped_at(plain, "\n"), r"\.")
+        parts = F.array_union(by_line, F.when(plain.contains("\n"), sentences).otherwise(F.array()))
         whole = passage("whole", without(without(plain, "."), "\n"))
         found = F.array_append(F.transform(parts, lambda part: passage("part", part)), whole)
         return F.filter(found, lambda one: one["chars"] > 0)
 
     text = F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["body"])), "\n", "")
-    return let(F.regexp_replace(F.regexp_replace(F.lower(text), "[!?]", "."), r"[^\p{L}\p{N}.\n]+", ""), cut)
+    # Spaces go first, which leaves the regular expression few matches.
+    compact = stopped_at(stopped_at(without(F.lower(F.btrim(text, F.lit("\n"))), " "), "!"), "?")
+    return let(F.regexp_replace(compact, r"[^\p{L}\p{N}.\n]+", ""), cut)
 
 
 def _quoted_originals(parsed: DataFrame, workspace: Workspace) -> DataFrame:

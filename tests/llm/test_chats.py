@@ -37,6 +37,12 @@ def test_messages_are_linked_to_what_they_quote_and_later_replies_branch_off(spa
     assert sorted(branches.values()) == [[0, 1, 3], [2, 4, 5, 6, 7]]
 
 
+def test_a_quote_of_part_of_a_wrapped_sentence_finds_its_original(spark):
+    texts = [QUESTION, "No idea.", "> Can it be\nOnly with a new lid.", "> repaired?\nNot at home."]
+    linked = link_replies(literal_rows(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)], SCHEMA))
+    assert values(linked, "turn", "reply_to", "quote_level") == [(0, None, None), (1, 0, None), (2, 0, 1), (3, 0, 1)]
+
+
 def test_a_random_tree_of_replies_is_cut_into_the_branches_that_walking_it_gives(spark):
     rng, rows, places, answered = random.Random(3), [(1, 0, "user", "note 0")], {0: (0, 0)}, set()
     for turn in range(1, 150):
