@@ -7,6 +7,9 @@ all stages, and long texts are worked on whole.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,9 @@ from meterlake.llm.decontamination import drop_contaminated
 from meterlake.llm.jaccard import drop_near_duplicates
 from meterlake.llm.mixing import mix_sources
 from meterlake.llm.quality import drop_low_quality
-from meterlake.llm.sharding import with_shards
+from meterlake.llm.sharding import with_shards, write_shards
 from meterlake.operators.frames import Workspace, materialize
+from meterlake.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = workspace.store(stage(spark, docs, sf_dir), superseding=docs)
         return materialize(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    options = parser.parse_args(arguments)
+    write_shards(run(build_session(), options.input), options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -67,3 +67,13 @@ def test_an_empty_corpus_passes_through(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
     assert result.isEmpty()
+
+
+def test_the_command_writes_gapless_shards_of_distinct_documents(spark, odd_corpus, tmp_path):
+    output = str(tmp_path / "shards")
+    corpus_pipeline.main(["--input", odd_corpus, "--output", output])
+    rows = spark.read.parquet(output).collect()
+    assert 0 < len(rows) == len({row.text for row in rows})
+    for shard in range(8):
+        slots = sorted(row.slot for row in rows if row.shard == shard)
+        assert slots == list(range(len(slots)))
