@@ -46,6 +46,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among the ``unwanted`` ones, however many those are. Null matches null.
+
+    Stored keys compress so well that Spark would take millions of them for a small table, and gather them on one
+    machine to broadcast them. A merge join leaves them spread out, and can spill.
+    """
+    return join_null_safe(rows, unwanted.select(*keys).hint("merge"), keys, "left_anti")
+
+
 def join_as_of(rows: DataFrame, day: str, series: DataFrame, keys: Sequence[str], series_day: str) -> DataFrame:
     """Give each row the latest observation on or before its day; null if there is none.
 

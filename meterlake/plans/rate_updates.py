@@ -150,5 +150,7 @@ def _upsert_newer(lake: Lakehouse, table: Table, rates: DataFrame, removed: Data
         rates = workspace.store(rates)
         source = F.struct(*(name for name in LINE_ORDER if name in rates.columns))
         stored = lake.read(table, lake.partitions_of(table, rates)).select(*RATE_KEY, source.alias("stored"))
-        newer = rates.join(stored, list(RATE_KEY), "left").where(F.isnull("stored") | (source > F.col("stored")))
+        # The size of their files says little of how many the stored rates are, so they must not be broadcast.
+        compared = rates.join(stored.hint("merge"), list(RATE_KEY), "left")
+        newer = compared.where(F.isnull("stored") | (source > F.col("stored")))
         lake.upsert(table, newer.drop("stored"), removed=removed)

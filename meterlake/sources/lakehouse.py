@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.frames import checkpointed
-from meterlake.operators.joins import join_null_safe
+from meterlake.operators.joins import without_keys
 from meterlake.session import scratch_path
 from meterlake.sources.files import full_path, make_folder, matching_paths
 
@@ -211,7 +211,7 @@ class Lakehouse:
             if touched := self.partitions_of(table, keys):
                 stored = self.read(table, touched)
                 if removed is not None:
-                    stored = join_null_safe(stored, removed.select(*table.key), table.key, "left_anti")
+                    stored = without_keys(stored, removed, table.key)
                 merged = merge(stored, updates) if merge else overlay(stored, updates, table.key)
                 self.replace_partitions(table, self._packed(table, merged), expected=touched)
         finally:
@@ -279,8 +279,7 @@ class Lakehouse:
 
 def overlay(stored: DataFrame, updates: DataFrame, key: Iterable[str]) -> DataFrame:
     """The updates, and the stored rows whose key they do not have. A null in a key matches a null."""
-    key = list(key)
-    return join_null_safe(stored, updates.select(*key), key, "left_anti").unionByName(updates)
+    return without_keys(stored, updates, list(key)).unionByName(updates)
 
 
 def _open_namespace(spark: SparkSession, namespace: str, location: str | None) -> str:

@@ -1,5 +1,6 @@
 """Updates of the rate tables end where a rebuild would, and write only what they change."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -11,6 +12,7 @@ from meterlake.sources.fx_csv import fx_quotes
 from meterlake.sources.lakehouse import Lakehouse
 from tests.builders import at, download, frame, rates
 from tests.comparison import assert_same_rows, values
+from tests.executed_plans import executed_plans
 
 RATE_TABLES = (tables.BRONZE_FX, tables.SILVER_FX, tables.FX_HISTORY)
 
@@ -95,3 +97,11 @@ def test_the_number_of_buckets_stays_as_it_was_first_used(spark, lake):
     assert Lakehouse(spark, lake.namespace, buckets=3).buckets == lake.buckets == 3
     with pytest.raises(ValueError, match="have 3 buckets, not 4"):
         assert Lakehouse(spark, lake.namespace, buckets=4).buckets
+
+
+def test_revised_and_expired_days_are_never_broadcast(spark, new_run, lake):
+    rate_updates.update_rates(new_run(fx_downloads=[download(1, rates("2024-06-28,1", "2024-07-01,2"))]))
+    later = replace(new_run(fx_downloads=[download(2, rates("2024-07-01,3"))]), as_of=date(2025, 6, 30))
+    plans = "".join(executed_plans(spark, lambda: rate_updates.update_rates(later)))
+    assert set(re.findall(r"(\w+Join).*\nLeft keys .*\bdate#", plans)) == {"SortMergeJoin"}
+    assert values(lake.read(tables.SILVER_FX), "exchange_rate") == [3.0]
