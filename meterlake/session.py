@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,10 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# One entry for every open ``session_settings`` block and each setting that it holds.
+_held_settings: list[tuple[SparkSession, str]] = []
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
@@ -56,13 +61,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a ``with`` block, those settings that the session has not chosen itself."""
-    applied = _set_where_unset(spark, settings)
+    """Apply, for the length of a ``with`` block, those settings that the session has not chosen itself.
+
+    Steps that run side by side share the session, so a setting stays until the last block that asked for it ends.
+    """
+    with _settings_lock:
+        applied = _set_where_unset(spark, settings)
+        held = [name for name in settings if name in applied or (spark, name) in _held_settings]
+        _held_settings.extend((spark, name) for name in held)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _settings_lock:
+            for name in held:
+                _held_settings.remove((spark, name))
+                if (spark, name) not in _held_settings:
+                    spark.conf.unset(name)
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

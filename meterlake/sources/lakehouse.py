@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import atexit
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.frames import checkpointed
 from meterlake.operators.joins import without_keys
-from meterlake.session import scratch_path
+from meterlake.session import scratch_path, session_settings
 from meterlake.sources.files import full_path, make_folder, matching_paths
 
 DEFAULT_FORMAT = "parquet"
@@ -24,6 +25,9 @@ DEFAULT_BUCKETS = 8
 # Formats without a log of their own, whose partitions the catalog has to be told about.
 _PLAIN_FORMATS = ("parquet", "orc")
 _SIGNS_OF_A_FINISHED_WRITE = "{_SUCCESS,_spark_metadata,_delta_log}"
+# Without this, a task holds and sorts all its rows only to write one partition after the other. With it, a task
+# sorts only what is left once it has met this many partitions, which are four years of monthly deliveries.
+_OPEN_FILE_PER_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
 
 
 @dataclass(frozen=True)
@@ -167,7 +171,8 @@ class Lakehouse:
         """Add rows to a table, which is created if need be."""
         rows = self.with_partition(table, rows)
         if self.exists(table):
-            self._writer(table, rows).saveAsTable(self.full_name(table), mode="append")
+            with self._writer(table, rows) as writer:
+                writer.saveAsTable(self.full_name(table), mode="append")
         else:
             self._create(table, rows)
 
@@ -183,7 +188,8 @@ class Lakehouse:
             self._create(table, rows)
             return list(written.get["partitions"])
 
-        self._writer(table, rows).save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
+        with self._writer(table, rows) as writer:
+            writer.save(self.path(table), mode="overwrite", partitionOverwriteMode="dynamic")
         replaced = list(written.get["partitions"])
         for partition in set(map(str, expected)).difference(map(str, replaced)):
             self._empty_partition(table, partition, len(rows.columns) - 1)
@@ -219,17 +225,22 @@ class Lakehouse:
 
     def _create(self, table: Table, rows: DataFrame) -> None:
         """Only a write that succeeds gets the table into the catalog, and leaves the marker for other applications."""
-        writer = self._writer(table, rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.saveAsTable(
-            self.full_name(table), mode="overwrite", path=self.path(table), partitionOverwriteMode="static"
-        )
-
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        with self._writer(table, rows) as writer:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).saveAsTable(
+                self.full_name(table), mode="overwrite", path=self.path(table), partitionOverwriteMode="static"
+            )
+
+    @contextmanager
+    def _writer(self, table: Table, rows: DataFrame) -> Iterator[DataFrameWriter]:
+        """Partitions of a table with a key are stored in key order. All other rows go straight to their files."""
         if not table.partition:
-            return rows.write.format(self.storage_format)
-        # The writer sorts each task's rows by partition anyway, so files in key order come almost for free.
-        ordered = rows.sortWithinPartitions(table.partition, *table.key) if table.key else rows
-        return ordered.write.format(self.storage_format).partitionBy(table.partition)
+            yield rows.write.format(self.storage_format)
+        elif table.key:
+            ordered = rows.sortWithinPartitions(table.partition, *table.key)
+            yield ordered.write.format(self.storage_format).partitionBy(table.partition)
+        else:
+            with session_settings(rows.sparkSession, _OPEN_FILE_PER_PARTITION):
+                yield rows.write.format(self.storage_format).partitionBy(table.partition)
 
     def _packed(self, table: Table, rows: DataFrame) -> DataFrame:
         """Gather each partition of a small table. Unlike a repartition, a rebalance splits one that outgrows a task."""

@@ -1,5 +1,6 @@
 """Storing, replacing, merging and finding tables."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -154,3 +155,20 @@ def test_temporary_settings_yield_to_those_of_the_session(spark):
     with session_settings(spark, {chosen: "3", open_choice: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(open_choice)) == ("8", "5")
     assert (spark.conf.get(chosen), spark.conf.get(open_choice)) == ("8", "0")
+
+
+def test_a_temporary_setting_stays_until_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(session_settings(spark, {name: "5"}))
+        first.close()
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name) == "0"
+
+
+def test_a_task_with_more_partitions_than_open_files_stores_every_row(spark, lake):
+    days = spark.range(600, numPartitions=1).selectExpr("id", "int(id % 60) AS day")
+    table = Table("scattered", partition="day")
+    assert lake.replace(table, days) == 600
+    assert values(lake.read(table)) == values(days)
