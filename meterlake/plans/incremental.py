@@ -18,7 +18,7 @@ from meterlake.operators.order_statistics import values_at
 from meterlake.plans import silver, tables
 from meterlake.plans.deliveries import delivered_months, deliveries, update_trips
 from meterlake.plans.rate_updates import merge_downloads
-from meterlake.plans.run import Run
+from meterlake.plans.run import Run, run_together
 from meterlake.sources.gdp_json import gdp_records
 from meterlake.sources.lakehouse import Lakehouse, Table
 
@@ -45,9 +45,14 @@ class _Source:
     name: str
     arrival: str
     load: Callable[[Run, DataFrame, DataFrame], None]
+    # The last of the tables that it feeds. No two sources feed the same one.
+    table: Table
     # Whether its tables change with the date alone.
     expires: bool = False
 
+    def step(self, rows: DataFrame, new: DataFrame) -> Callable[[Run], None]:
+        return lambda run: self.load(run, rows, new)
+
 
 def _load_trips(run: Run, trips: DataFrame, new: DataFrame) -> None:
     update_trips(run, trips, delivered_months(new))
@@ -76,33 +81,41 @@ def _load_downloads(run: Run, downloads: DataFrame, new: DataFrame) -> None:
 
 
 _SOURCES = (
-    _Source("trips", "file_month", _load_trips),
-    _Source("geo_trips", "file_month", _load_geo_trips),
-    _Source("gdp_responses", "response_id", _load_responses),
-    _Source("fx_downloads", "download_id", _load_downloads, expires=True),
+    _Source("trips", "file_month", _load_trips, tables.FACT_ENRICHED),
+    _Source("geo_trips", "file_month", _load_geo_trips, tables.SILVER_TRIPS_GEO),
+    _Source("gdp_responses", "response_id", _load_responses, tables.SILVER_GDP),
+    _Source("fx_downloads", "download_id", _load_downloads, tables.SILVER_FX, expires=True),
 )
 
 
 def incremental_run(run: Run, inputs: Sequence[DataFrame] | None = None) -> DataFrame:
     """Load whatever has newly arrived, and report each core table's rows and control total.
 
+    The sources are loaded side by side, and one that fails does not hold back the others.
     ``inputs`` may stand in for the run's trips, older trips, responses and downloads.
     """
+
+    def record(table: Table, _: int | None) -> None:
+        if table in arrivals:
+            lake.append(LOADED_ARRIVALS, arrivals[table])
+
     lake = run.lake
     # Opening the inputs checks their files, so that happens for all before anything is written.
     inputs = inputs or [getattr(run.inputs, source.name) for source in _SOURCES]
     is_first = not all(map(lake.exists, CONTROLS))
-    for source, rows in zip(_SOURCES, inputs, strict=True):
-        new = rows.select(source.arrival).distinct().withColumn("arrival", F.col(source.arrival).cast("string"))
-        if lake.exists(LOADED_ARRIVALS) and not is_first:
-            new = new.join(lake.read(LOADED_ARRIVALS, [source.name]), "arrival", "left_anti")
-        with Workspace() as workspace:
+    steps, arrivals = {}, {}
+    with Workspace() as workspace:
+        for source, rows in zip(_SOURCES, inputs, strict=True):
+            new = rows.select(source.arrival).distinct().withColumn("arrival", F.col(source.arrival).cast("string"))
+            if lake.exists(LOADED_ARRIVALS) and not is_first:
+                new = new.join(lake.read(LOADED_ARRIVALS, [source.name]).hint("merge"), "arrival", "left_anti")
             new = workspace.store(new)
             has_news = not new.isEmpty()
             if has_news or is_first or source.expires:
-                source.load(run, rows, new.drop("arrival"))
+                steps[source.table] = source.step(rows, new.drop("arrival"))
             if has_news:
-                lake.append(LOADED_ARRIVALS, new.select("arrival", F.lit(source.name).alias("source")))
+                arrivals[source.table] = new.select("arrival", F.lit(source.name).alias("source"))
+        run_together(run, steps, record)
     return materialize(table_controls(lake))
 
 

@@ -26,7 +26,9 @@ def upsert_rates(lake: Lakehouse, quotes: DataFrame) -> None:
     A stored rate remembers the line it came from and gives way only to a newer one. Batches may therefore
     overlap, arrive out of order or be applied twice.
     """
-    _upsert_newer(lake, FX_HISTORY, winning_quotes(quotes))
+    winners = winning_quotes(quotes)
+    with Workspace() as workspace:
+        _upsert_newer(lake, FX_HISTORY, workspace.store(winners) if lake.exists(FX_HISTORY) else winners)
 
 
 def restated_days(stored: DataFrame, quotes: DataFrame, first_day: date) -> DataFrame:
@@ -57,21 +59,25 @@ def restated_days(stored: DataFrame, quotes: DataFrame, first_day: date) -> Data
     )
 
 
-def repair_series(run: Run, downloads: DataFrame) -> DataFrame:
+def repair_series(run: Run, downloads: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """Merge downloads into ``silver_fx``, drop what has left the trailing year, and return the days that changed.
 
     Pairs with neither downloads nor expired days are left alone. Downloads may come in any order, and more than once.
+    A caller that has the ``winners`` among their recent quotes at hand spares them being parsed again.
     """
     lake, first_day = run.lake, run.as_of - TRAILING_YEAR
     if not lake.exists(SILVER_FX):
-        rates = run.stamp(recent_rates(downloads, run.as_of), INGESTED_AT)
-        run.publish(SILVER_FX, run.stamp(daily_rates(rates), CLEANED_AT))
+        rates = recent_rates(downloads, run.as_of) if winners is None else winners.drop("line_no")
+        run.publish(SILVER_FX, run.stamp(daily_rates(run.stamp(rates, INGESTED_AT)), CLEANED_AT))
         return lake.read(SILVER_FX).select(*SERIES_COLUMNS, F.lit("inserted").alias("change_type"))
 
     downloaded = downloads.selectExpr("currency AS base_currency", "currency_denom AS target_currency")
     expiring = lake.read(SILVER_FX).where(F.col("date") < first_day).select(*PAIR)
-    stored = lake.read(SILVER_FX).join(downloaded.union(expiring).distinct(), list(PAIR), "left_semi")
-    quotes = run.stamp(recent_quotes(downloads, run.as_of), INGESTED_AT)
+    pairs = downloaded.union(expiring)
+    if pairs.isEmpty():
+        return lake.read(SILVER_FX).select(*SERIES_COLUMNS, F.lit(None).cast("string").alias("change_type")).limit(0)
+    stored = lake.read(SILVER_FX).join(pairs.distinct(), list(PAIR), "left_semi")
+    quotes = run.stamp(recent_quotes(downloads, run.as_of) if winners is None else winners, INGESTED_AT)
     restated = materialize(restated_days(stored, quotes, first_day))
     expired = F.col("change_type").eqNullSafe("expired")
     kept = run.stamp(restated.where(~expired).drop("change_type"), CLEANED_AT)
@@ -88,10 +94,12 @@ def merge_downloads(run: Run, downloads: DataFrame) -> DataFrame:
     lake = run.lake
     too_old = F.col("date") < run.as_of - TRAILING_YEAR
     expired = lake.read(BRONZE_FX).where(too_old) if lake.exists(BRONZE_FX) else None
-    _upsert_newer(lake, BRONZE_FX, run.stamp(recent_rates(downloads, run.as_of), INGESTED_AT), expired)
-    if lake.exists(FX_HISTORY):
-        upsert_rates(lake, fx_quotes(downloads))
-    changes = repair_series(run, downloads)
+    with Workspace() as workspace:
+        winners = workspace.store(winning_quotes(recent_quotes(downloads, run.as_of)))
+        _upsert_newer(lake, BRONZE_FX, run.stamp(winners.drop("line_no"), INGESTED_AT), expired)
+        if lake.exists(FX_HISTORY):
+            upsert_rates(lake, fx_quotes(downloads))
+        changes = repair_series(run, downloads, winners)
     series = lake.read(SILVER_FX).select(*SERIES_COLUMNS)
     report_rows(f"{SILVER_FX.name}: latest days", lambda: series.orderBy(F.desc("date"), *PAIR).limit(10))
     return changes
@@ -142,15 +150,16 @@ def fx_trailing_year_advance(
 
 
 def _upsert_newer(lake: Lakehouse, table: Table, rates: DataFrame, removed: DataFrame | None = None) -> None:
-    """Store those of the rates, one per pair and date, that come from a later download than the stored ones."""
+    """Store those of the rates, one per pair and date, that come from a later download than the stored ones.
+
+    The rates are read twice unless the table is new.
+    """
     if not lake.exists(table):
         lake.upsert(table, rates)
         return
-    with Workspace() as workspace:
-        rates = workspace.store(rates)
-        source = F.struct(*(name for name in LINE_ORDER if name in rates.columns))
-        stored = lake.read(table, lake.partitions_of(table, rates)).select(*RATE_KEY, source.alias("stored"))
-        # The size of their files says little of how many the stored rates are, so they must not be broadcast.
-        compared = rates.join(stored.hint("merge"), list(RATE_KEY), "left")
-        newer = compared.where(F.isnull("stored") | (source > F.col("stored")))
-        lake.upsert(table, newer.drop("stored"), removed=removed)
+    source = F.struct(*(name for name in LINE_ORDER if name in rates.columns))
+    stored = lake.read(table, lake.partitions_of(table, rates)).select(*RATE_KEY, source.alias("stored"))
+    # The size of their files says little of how many the stored rates are, so they must not be broadcast.
+    compared = rates.join(stored.hint("merge"), list(RATE_KEY), "left")
+    newer = compared.where(F.isnull("stored") | (source > F.col("stored")))
+    lake.upsert(table, newer.drop("stored"), removed=removed)

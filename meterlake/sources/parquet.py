@@ -52,7 +52,7 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, wanted:
         in_paths = {name.rpartition("/")[2].partition("=")[0] for name in matching_paths(spark, f"{path}/*=*")}
         stored = T.StructType([field for field in schema if field.name not in in_paths])
         rows = spark.read.schema(showing_absence(schema)).parquet(path).where(wanted)
-        if problem := rows.where(_lacks_any(stored)).agg(F.min(_complaint(stored))).first()[0]:
+        if problem := _first_complaint(rows, stored):
             raise SchemaMismatch(unquote(problem))
     return spark.read.schema(schema).parquet(path).where(wanted)
 
@@ -102,9 +102,36 @@ def _lacks_any(schema: T.StructType) -> Column:
     return F.expr(" OR ".join(_absences(schema).values()))
 
 
+def _first_complaint(rows: DataFrame, schema: T.StructType) -> str | None:
+    """The first of the rows' files that lacks any columns, and which they are; None if all are complete.
+
+    Spark does not hold wall-clock times against a footer's statistics, and one such test among the others would
+    have it read every column of every row. So these times get a scan of their own.
+    """
+    times = [field for field in schema if isinstance(field.dataType, T.TimestampNTZType)]
+    groups = T.StructType(times), T.StructType([field for field in schema if field not in times])
+    scans = union_all(
+        rows.where(_lacks_any(group)).select(
+            F.lit(number).alias("scan"), F.struct("_metadata.file_path", _absent(group).alias("names")).alias("gap")
+        )
+        for number, group in enumerate(groups)
+        if _absences(group)
+    )
+    gaps = [gap for _, gap in scans.groupBy("scan").agg(F.min("gap")).collect()]
+    if not gaps:
+        return None
+    first = min(gap.file_path for gap in gaps)
+    absent = {name for gap in gaps if gap.file_path == first for name in gap.names}
+    return f"{first}: {', '.join(name for name in schema.names if name in absent)} absent"
+
+
+def _absent(schema: T.StructType) -> Column:
+    """For each column, its name if the row's file lacks it, and null otherwise."""
+    return F.array(*(F.when(F.expr(test), name) for name, test in _absences(schema).items()))
+
+
 def _complaint(schema: T.StructType) -> Column:
-    absent = F.concat_ws(", ", *(F.when(F.expr(test), name) for name, test in _absences(schema).items()))
-    return F.format_string("%s: %s absent", "_metadata.file_path", absent)
+    return F.format_string("%s: %s absent", "_metadata.file_path", F.concat_ws(", ", _absent(schema)))
 
 
 def _files_by_form(spark: SparkSession, folder: str) -> list[list[str]]:
