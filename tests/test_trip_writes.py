@@ -11,6 +11,7 @@ from tests.executed_plans import executed_plans
 
 STORING_TRIPS = [
     "trips_unified_layouts",
+    "dashboard_extracts",
     "fact_daily_build",
     "bronze_trips_load",
 ]
