@@ -14,6 +14,7 @@ STORING_TRIPS = [
     "dashboard_extracts",
     "fact_daily_build",
     "fact_daily_enriched",
+    "gold_layer_run",
     "bronze_trips_load",
 ]
 
