@@ -15,6 +15,7 @@ STORING_TRIPS = [
     "fact_daily_build",
     "fact_daily_enriched",
     "gold_layer_run",
+    "gold_sql_report",
     "bronze_trips_load",
 ]
 
