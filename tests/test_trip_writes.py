@@ -16,6 +16,7 @@ STORING_TRIPS = [
     "fact_daily_enriched",
     "gold_layer_run",
     "gold_sql_report",
+    "payment_summary",
     "bronze_trips_load",
 ]
 
