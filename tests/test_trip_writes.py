@@ -17,6 +17,7 @@ STORING_TRIPS = [
     "gold_layer_run",
     "gold_sql_report",
     "payment_summary",
+    "bronze_layer_run",
     "bronze_trips_load",
 ]
 
