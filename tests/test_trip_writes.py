@@ -18,6 +18,7 @@ STORING_TRIPS = [
     "gold_sql_report",
     "payment_summary",
     "bronze_layer_run",
+    "bronze_table_check",
     "bronze_trips_load",
 ]
 
