@@ -20,6 +20,7 @@ STORING_TRIPS = [
     "bronze_layer_run",
     "bronze_table_check",
     "bronze_trips_load",
+    "layer_reconciliation",
 ]
 
 
