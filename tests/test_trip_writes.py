@@ -21,6 +21,7 @@ STORING_TRIPS = [
     "bronze_table_check",
     "bronze_trips_load",
     "layer_reconciliation",
+    "silver_layer_run",
 ]
 
 
