@@ -23,6 +23,7 @@ STORING_TRIPS = [
     "layer_reconciliation",
     "silver_layer_run",
     "silver_trips_clean",
+    "trips_monthly_load",
 ]
 
 
