@@ -28,6 +28,9 @@ _SIGNS_OF_A_FINISHED_WRITE = "{_SUCCESS,_spark_metadata,_delta_log}"
 # Without this, a task holds and sorts all its rows only to write one partition after the other. With it, a task
 # sorts only what is left once it has met this many partitions, which are four years of monthly deliveries.
 _OPEN_FILE_PER_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
+# What a task buffers for its open files, and sorts beyond them, grows with its split. In a sort, trips take over ten
+# times the room that they take in their files, so Spark's usual 128 MB are too much.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 @dataclass(frozen=True)
@@ -239,7 +242,7 @@ class Lakehouse:
             ordered = rows.sortWithinPartitions(table.partition, *table.key)
             yield ordered.write.format(self.storage_format).partitionBy(table.partition)
         else:
-            with session_settings(rows.sparkSession, _OPEN_FILE_PER_PARTITION):
+            with session_settings(rows.sparkSession, _OPEN_FILE_PER_PARTITION | _SMALL_SPLITS):
                 yield rows.write.format(self.storage_format).partitionBy(table.partition)
 
     def _packed(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterlake.jobs import JOBS
-from meterlake.sources.schemas import DROPOFF
-from tests.builders import FEBRUARY, geo_trip, trip, write_inputs
+from meterlake.session import session_settings, shared_folder
+from meterlake.sources.files import matching_paths
+from meterlake.sources.schemas import DROPOFF, TRIPS
+from tests.builders import FEBRUARY, JANUARY, RAW_SCHEMAS, arrow_table, geo_trip, trip, write_inputs
 from tests.executed_plans import executed_plans
 
 STORING_TRIPS = [
@@ -25,6 +28,11 @@ STORING_TRIPS = [
     "silver_trips_clean",
     "trips_monthly_load",
 ]
+SPLITTING_TRIPS = [
+    "fact_daily_build",
+]
+# Spark plans as if there were one core, and as if every file held 32 MB.
+LARGE_FILES_ON_ONE_CORE = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "32m"}
 
 
 def assert_stores_trips_unsorted(spark, folder, job):
@@ -36,3 +44,26 @@ def assert_stores_trips_unsorted(spark, folder, job):
 @pytest.mark.parametrize("name", STORING_TRIPS)
 def test_trips_are_stored_without_being_sorted(spark, tmp_path, name):
     assert_stores_trips_unsorted(spark, tmp_path, JOBS[name])
+
+
+def assert_stores_one_large_file_per_task(spark, folder, job):
+    for name, schema in RAW_SCHEMAS.items():
+        if name != "taxi_trips":
+            pq.write_table(arrow_table([], schema), folder / f"{name}.parquet")
+    (trips := folder / "taxi_trips.parquet").mkdir()
+    for number, month in enumerate([JANUARY, FEBRUARY, FEBRUARY, FEBRUARY]):
+        pq.write_table(arrow_table([trip(file_month=month)], TRIPS), trips / f"{number}.parquet")
+
+    lakehouses = f"{shared_folder(spark)}/*/lakehouse-*"
+    earlier = matching_paths(spark, lakehouses)
+    with session_settings(spark, LARGE_FILES_ON_ONE_CORE):
+        job(spark, str(folder))
+    [location] = set(matching_paths(spark, lakehouses)).difference(earlier)
+    stored = matching_paths(spark, f"{location}/*_trips/*/*.parquet")
+    trips_per_file = [pq.read_metadata(path.removeprefix("file:")).num_rows for path in stored]
+    assert stored and trips_per_file == [1, 1, 1, 1] * len(matching_paths(spark, f"{location}/*_trips"))
+
+
+@pytest.mark.parametrize("name", SPLITTING_TRIPS)
+def test_more_trips_make_more_tasks_and_not_larger_ones(spark, tmp_path, name):
+    assert_stores_one_large_file_per_task(spark, tmp_path, JOBS[name])
