@@ -39,6 +39,7 @@ SPLITTING_TRIPS = [
     "bronze_table_check",
     "bronze_trips_load",
     "layer_reconciliation",
+    "silver_layer_run",
 ]
 # Spark plans as if there were one core, and as if every file held 32 MB.
 LARGE_FILES_ON_ONE_CORE = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "32m"}
