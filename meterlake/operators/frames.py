@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import reduce
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -116,6 +117,15 @@ def use_all_cores(rows: DataFrame, unique_id: str) -> DataFrame:
     return rows.repartition(cores, unique_id) if rows.rdd.getNumPartitions() < 2 * cores else rows
 
 
+def spread_by(stored: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Shuffle by key so that more rows make more tasks, whatever the session's number of shuffle partitions.
+
+    A window over the same keys needs no further shuffle. The rows are counted first, so they should be stored ones.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(cores, ceil(stored.count() / rows_per_task)), *keys)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

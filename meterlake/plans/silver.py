@@ -11,7 +11,7 @@ from meterlake.functions.clock import minutes_between
 from meterlake.functions.labels import SILVER_PAYMENT_LABELS, duration_band
 from meterlake.functions.numbers import growth_pct
 from meterlake.operators.dedup import latest_per_key
-from meterlake.operators.frames import nan_to_null, row_counts
+from meterlake.operators.frames import nan_to_null, row_counts, spread_by
 from meterlake.operators.ranking import top_per_group
 from meterlake.operators.series import along, carried_forward, densify, gap_report, trailing_mean
 from meterlake.operators.validation import keep_valid, with_rejection_rate
@@ -48,6 +48,9 @@ GEO_TRIP_COLUMNS = (*_RIDE, *COORDINATES, *_PAYMENT, "fare_amount", "tip_amount"
 RATE_COLUMNS = ("exchange_rate", "exchange_rate_filled", "exchange_rate_7d_avg")
 SERIES_COLUMNS = ("date", *RATE_COLUMNS, *PAIR)
 
+# A task that fills series holds its rates in two sorts at once, one without the added days and one with them.
+RATES_PER_TASK = 250_000
+
 
 def clean_trips(trips: DataFrame) -> DataFrame:
     """Keep the trips that pass the rules of their layout, and add times of day, duration and labels.
@@ -151,7 +154,8 @@ def build_gdp(run: Run) -> int:
 
 def build_fx(run: Run) -> int:
     """Replace ``silver_fx`` by the daily series of the stored bronze rates."""
-    return run.publish(SILVER_FX, run.stamp(daily_rates(run.lake.read(BRONZE_FX)), CLEANED_AT))
+    rates = spread_by(run.lake.read(BRONZE_FX), PAIR, RATES_PER_TASK)
+    return run.publish(SILVER_FX, run.stamp(daily_rates(rates), CLEANED_AT))
 
 
 STEPS = {SILVER_TRIPS: build_trips, SILVER_TRIPS_GEO: build_geo_trips, SILVER_GDP: build_gdp, SILVER_FX: build_fx}

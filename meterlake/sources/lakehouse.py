@@ -31,6 +31,8 @@ _OPEN_FILE_PER_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
 # What a task buffers for its open files, and sorts beyond them, grows with its split. In a sort, trips take over ten
 # times the room that they take in their files, so Spark's usual 128 MB are too much.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+# The same holds for a task's share of a shuffle, which Spark measures compressed and usually lets grow to 64 MB.
+_SMALL_SHUFFLE_SHARES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 
 @dataclass(frozen=True)
@@ -240,7 +242,8 @@ class Lakehouse:
             yield rows.write.format(self.storage_format)
         elif table.key:
             ordered = rows.sortWithinPartitions(table.partition, *table.key)
-            yield ordered.write.format(self.storage_format).partitionBy(table.partition)
+            with session_settings(rows.sparkSession, _SMALL_SHUFFLE_SHARES):
+                yield ordered.write.format(self.storage_format).partitionBy(table.partition)
         else:
             with session_settings(rows.sparkSession, _OPEN_FILE_PER_PARTITION | _SMALL_SPLITS):
                 yield rows.write.format(self.storage_format).partitionBy(table.partition)
