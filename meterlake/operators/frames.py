@@ -18,6 +18,9 @@ from meterlake.sources.files import working_folder
 
 # Without this, Spark keeps the files of a shuffle until its plan happens to be garbage-collected.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The rows parsed from stored texts take over ten times their room in a sort.
+TEXT_BYTES_PER_TASK = 8 * 2**20
+_USUAL_SPLIT_BYTES = 128 * 2**20
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -108,13 +111,18 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, unique_id: str) -> DataFrame:
-    """Spread a small scan of texts evenly over the cores. Larger inputs are not shuffled.
+    """Spread a small scan of texts evenly over the cores, in tasks of bounded size. Larger inputs are not shuffled.
 
     Parsing takes far more work per stored byte than Spark assumes when it sizes splits, and the splits of a
     small input may all be empty but the one that holds its only row group.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_id) if rows.rdd.getNumPartitions() < 2 * cores else rows
+    splits = rows.rdd.getNumPartitions()
+    if splits >= 2 * cores:
+        return rows
+    # For rows that do not come straight from files, Spark's estimate can be any number of times too high.
+    size = min(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes(), splits * _USUAL_SPLIT_BYTES)
+    return rows.repartition(max(cores, ceil(size / TEXT_BYTES_PER_TASK)), unique_id)
 
 
 def spread_by(stored: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:

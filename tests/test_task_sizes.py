@@ -3,6 +3,7 @@
 import re
 
 from meterlake.jobs import JOBS
+from meterlake.operators import frames
 from meterlake.plans import silver
 from meterlake.session import session_settings
 from meterlake.sources.lakehouse import Table
@@ -46,3 +47,16 @@ def test_a_large_partition_is_sorted_by_several_tasks(spark, lake):
         lake.upsert(table, rows)
     per_file = [row["count"] for row in lake.read(table).groupBy("_metadata.file_name").count().collect()]
     assert sum(per_file) == 60_000 and max(per_file) <= 30_000
+
+
+def test_more_downloads_make_more_tasks_parse_them(spark, tmp_path, monkeypatch):
+    inputs = write_inputs(tmp_path, fx_downloads=one_rate_per_pair(1000))
+    tasks = spark.sparkContext.defaultParallelism + 9
+    monkeypatch.setattr(frames, "TEXT_BYTES_PER_TASK", (tmp_path / "fx_downloads.parquet").stat().st_size // tasks)
+    [width] = shuffle_widths(executed_plans(spark, lambda: JOBS["bronze_layer_run"](spark, inputs)), "download_id")
+    assert width >= tasks
+
+
+def test_texts_of_unknown_size_are_taken_to_fill_their_splits(spark):
+    texts = spark.sparkContext.parallelize([(1, "text")], 1).toDF("id long, body string")
+    assert frames.use_all_cores(texts, "id").rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, 16)
