@@ -33,6 +33,7 @@ _OPEN_FILE_PER_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 # The same holds for a task's share of a shuffle, which Spark measures compressed and usually lets grow to 64 MB.
 _SMALL_SHUFFLE_SHARES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+_SMALL_TASKS = _SMALL_SPLITS | _SMALL_SHUFFLE_SHARES
 
 
 @dataclass(frozen=True)
@@ -242,7 +243,7 @@ class Lakehouse:
             yield rows.write.format(self.storage_format)
         elif table.key:
             ordered = rows.sortWithinPartitions(table.partition, *table.key)
-            with session_settings(rows.sparkSession, _SMALL_SHUFFLE_SHARES):
+            with session_settings(rows.sparkSession, _SMALL_TASKS):
                 yield ordered.write.format(self.storage_format).partitionBy(table.partition)
         else:
             with session_settings(rows.sparkSession, _OPEN_FILE_PER_PARTITION | _SMALL_SPLITS):

@@ -1,13 +1,18 @@
 """More rates and GDP figures make more tasks and not larger ones, so the memory of a task stays bounded."""
 
 import re
+import uuid
+
+import pyarrow.parquet as pq
 
 from meterlake.jobs import JOBS
 from meterlake.operators import frames
-from meterlake.plans import silver
+from meterlake.plans import bronze, silver
+from meterlake.plans.run import Run
 from meterlake.session import session_settings
 from meterlake.sources.lakehouse import Table
-from tests.builders import download, rates, trip, write_inputs
+from meterlake.sources.schemas import FX_DOWNLOADS
+from tests.builders import arrow_table, download, rates, trip, write_inputs
 from tests.executed_plans import executed_plans
 
 # Spark plans as it does once every core has work: tasks are as large as they may be.
@@ -15,6 +20,8 @@ ALL_CORES_BUSY = {
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.files.minPartitionNum": "1",
 }
+# And as if every file held 32 MB.
+LARGE_FILES = ALL_CORES_BUSY | {"spark.sql.files.openCostInBytes": "32m"}
 
 
 def one_rate_per_pair(pairs):
@@ -26,6 +33,20 @@ def shuffle_widths(plans, *keys):
     return set(map(int, re.findall(rf"hashpartitioning\({columns}(\d+)\)", "".join(plans))))
 
 
+def widest_stage(spark, job):
+    """The most tasks in any stage of the job."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds)
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def assert_fills_series_in_bounded_tasks(spark, folder, monkeypatch, job):
     monkeypatch.setattr(silver, "RATES_PER_TASK", 2)
     tasks = spark.sparkContext.defaultParallelism + 9
@@ -60,3 +81,14 @@ def test_more_downloads_make_more_tasks_parse_them(spark, tmp_path, monkeypatch)
 def test_texts_of_unknown_size_are_taken_to_fill_their_splits(spark):
     texts = spark.sparkContext.parallelize([(1, "text")], 1).toDF("id long, body string")
     assert frames.use_all_cores(texts, "id").rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, 16)
+
+
+def test_downloads_too_many_to_shuffle_are_parsed_one_large_file_per_task(spark, tmp_path):
+    files = 8 * spark.sparkContext.defaultParallelism
+    (folder := tmp_path / "fx_downloads.parquet").mkdir()
+    for number, row in enumerate(one_rate_per_pair(files)):
+        pq.write_table(arrow_table([row], FX_DOWNLOADS), folder / f"{number}.parquet")
+    run = Run.open(spark, str(tmp_path))
+    assert run.inputs.fx_downloads.count() == files
+    with session_settings(spark, LARGE_FILES):
+        assert widest_stage(spark, lambda: bronze.load_fx(run)) == files
