@@ -9,10 +9,12 @@ from meterlake.jobs import JOBS
 from meterlake.operators import frames
 from meterlake.plans import bronze, silver
 from meterlake.plans.run import Run
+from meterlake.plans.tables import BRONZE_GDP, INGESTED_AT, SILVER_GDP
 from meterlake.session import session_settings
+from meterlake.sources.gdp_json import gdp_records
 from meterlake.sources.lakehouse import Table
 from meterlake.sources.schemas import FX_DOWNLOADS
-from tests.builders import arrow_table, download, rates, trip, write_inputs
+from tests.builders import answer, arrow_table, download, rates, record, response, trip, write_inputs
 from tests.executed_plans import executed_plans
 
 # Spark plans as it does once every core has work: tasks are as large as they may be.
@@ -92,3 +94,12 @@ def test_downloads_too_many_to_shuffle_are_parsed_one_large_file_per_task(spark,
     assert run.inputs.fx_downloads.count() == files
     with session_settings(spark, LARGE_FILES):
         assert widest_stage(spark, lambda: bronze.load_fx(run)) == files
+
+
+def test_gdp_records_are_sorted_one_large_file_per_task_also_when_rebuilding(spark, new_run, lake):
+    files = spark.sparkContext.defaultParallelism + 9
+    run = new_run(gdp_responses=[response(1, answer(*(record(f"C{number}", 2020, 1) for number in range(files))))])
+    lake.replace(BRONZE_GDP, run.stamp(gdp_records(run.inputs.gdp_responses), INGESTED_AT).repartition(files))
+    with session_settings(spark, LARGE_FILES):
+        assert [widest_stage(spark, lambda: silver.build_gdp(run)) for _ in range(2)] == [files, files]
+    assert lake.read(SILVER_GDP).count() == files
