Leave old rate days out at the scan

Symptom: fx_trailing_year_advance read and shuffled the stored rate tables several times a run, mostly for days that were about to expire.
Evidence: On the large input it read 30,906,735 rows and shuffled 652 MB, with 44 exchanges and 12 merge joins. Old days went through three shuffles, were written out, and were then joined back to their own table to delete them.
Fix: A date filter drops old days from both tables, and the report of the latest days tries recent files first. Expired days are listed from one span per pair. What remains is restated after one shuffle by pair and merged by one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1411 -> 1218 s, shuffle 7.76 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.70 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 6385 -> 4984 s, shuffle 49.87 -> 24.71 GB, spill 0.08 -> 0.00 GB, read 28.05 -> 23.39 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 1007 -> 738 MB; with hot keys, at 1 GB of input CPU 1490 -> 1071 s, shuffle 6.85 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import wall_clock
 from meterlake.operators.dedup import latest_per_key
-from meterlake.operators.frames import Workspace, materialize, union_all
+from meterlake.operators.frames import Workspace, literal_rows, materialize, union_all
 from meterlake.plans.bronze import TRAILING_YEAR, recent_quotes, recent_rates, winning_quotes
 from meterlake.plans.run import Run
 from meterlake.plans.silver import RATE_COLUMNS, SERIES_COLUMNS, daily_rates
 from meterlake.plans.tables import BRONZE_FX, CLEANED_AT, FX_HISTORY, INGESTED_AT, RATE_KEY, SILVER_FX
 from meterlake.reporting import report_rows
 from meterlake.sources.fx_csv import DOWNLOAD_ORDER, LINE_ORDER, PAIR, fx_quotes
-from meterlake.sources.lakehouse import Lakehouse, Table
+from meterlake.sources.lakehouse import Lakehouse, Table, overlay
 
 
 def upsert_rates(lake: Lakehouse, quotes: DataFrame) -> None:
@@ -38,23 +39,25 @@ def restated_days(stored: DataFrame, quotes: DataFrame, first_day: date) -> Data
     ``expired``, or null where a newer download only confirms the rates. One revised or expired rate can move many
     later filled rates and averages, so the series is worked out again. Each stored day carries its earlier values
     through that, which saves joining the two series to compare them.
+
+    One shuffle by pair serves all steps. With one quote per pair and date, the calendar bounds what a pair brings.
     """
-    rates, source = F.struct(*RATE_COLUMNS), F.struct(*DOWNLOAD_ORDER)
-    as_stored = F.struct(rates.alias("rates"), source.alias("source")).alias("stored")
+    as_stored = F.struct(*RATE_COLUMNS, *DOWNLOAD_ORDER).alias("stored")
     known = stored.select(*RATE_KEY, "exchange_rate", *DOWNLOAD_ORDER, INGESTED_AT, as_stored)
-    winners = latest_per_key(union_all([known, quotes]), RATE_KEY, LINE_ORDER, F.max("stored").alias("before"))
+    by_pair = union_all([known, quotes]).repartition(*PAIR)
+    winners = latest_per_key(by_pair, RATE_KEY, LINE_ORDER, F.max("stored").alias("before"))
     before, is_recent = F.col("before"), F.col("date") >= first_day
     start = F.min(F.when(is_recent & F.isnotnull("download_id"), F.col("date"))).over(Window.partitionBy(*PAIR))
     change = (
         F.when(start.isNull() | (F.col("date") < start), "expired")
         .when(before.isNull(), "inserted")
-        .when(~rates.eqNullSafe(before["rates"]), "updated")
+        .when(_differs(RATE_COLUMNS, before), "updated")
     )
     remaining = winners.drop("stored", "line_no").withColumn("exchange_rate", F.when(is_recent, F.col("exchange_rate")))
     return (
         daily_rates(remaining)
         .withColumn("change_type", change)
-        .where(F.col("change_type").isNotNull() | ~source.eqNullSafe(before["source"]))
+        .where(F.col("change_type").isNotNull() | _differs(DOWNLOAD_ORDER, before))
         .drop("before")
     )
 
@@ -71,18 +74,26 @@ def repair_series(run: Run, downloads: DataFrame, winners: DataFrame | None = No
         run.publish(SILVER_FX, run.stamp(daily_rates(run.stamp(rates, INGESTED_AT)), CLEANED_AT))
         return lake.read(SILVER_FX).select(*SERIES_COLUMNS, F.lit("inserted").alias("change_type"))
 
+    series = lake.read(SILVER_FX)
+    # Days without a pair match no pair below, so they are neither worked out again nor dropped.
+    too_old = (F.col("date") < first_day) & F.isnotnull("base_currency") & F.isnotnull("target_currency")
     downloaded = downloads.selectExpr("currency AS base_currency", "currency_denom AS target_currency")
-    expiring = lake.read(SILVER_FX).where(F.col("date") < first_day).select(*PAIR)
-    pairs = downloaded.union(expiring)
-    if pairs.isEmpty():
-        return lake.read(SILVER_FX).select(*SERIES_COLUMNS, F.lit(None).cast("string").alias("change_type")).limit(0)
-    stored = lake.read(SILVER_FX).join(pairs.distinct(), list(PAIR), "left_semi")
-    quotes = run.stamp(recent_quotes(downloads, run.as_of) if winners is None else winners, INGESTED_AT)
-    restated = materialize(restated_days(stored, quotes, first_day))
-    expired = F.col("change_type").eqNullSafe("expired")
-    kept = run.stamp(restated.where(~expired).drop("change_type"), CLEANED_AT)
-    lake.upsert(SILVER_FX, kept, removed=restated.where(expired))
-    return restated.where("change_type IS NOT NULL").select(*SERIES_COLUMNS, "change_type")
+    expiring = series.where(too_old)
+    if downloaded.union(expiring.select(*PAIR)).isEmpty():
+        return series.select(*SERIES_COLUMNS, F.lit(None).cast("string").alias("change_type")).limit(0)
+
+    # Old days feed nothing and a series has no gaps, so their span is all that is needed of them. Only the last one
+    # is restated, since the days from there to the pair's next quote expire too.
+    spans = materialize(expiring.groupBy(*PAIR).agg(F.min("date").alias("first"), F.max("date").alias("last")))
+    old_days = spans.withColumns({"date": F.explode(F.sequence("first", "last")), "change_type": F.lit("expired")})
+    pairs = downloaded.union(spans.select(*PAIR)).distinct()
+    recent = series.where(F.col("date") >= first_day).join(pairs, list(PAIR), "left_semi")
+    stored = union_all([recent, spans.selectExpr(*PAIR, "last AS date")])
+    winners = winning_quotes(recent_quotes(downloads, run.as_of)) if winners is None else winners
+    restated = materialize(restated_days(stored, run.stamp(winners, INGESTED_AT), first_day))
+    lake.upsert(SILVER_FX, run.stamp(restated, CLEANED_AT), _with_restated, removed=old_days, remaining=~too_old)
+    changes = union_all([restated.where("change_type IS NOT NULL"), old_days.where("date < last")])
+    return changes.select(*SERIES_COLUMNS, "change_type")
 
 
 def merge_downloads(run: Run, downloads: DataFrame) -> DataFrame:
@@ -92,16 +103,15 @@ def merge_downloads(run: Run, downloads: DataFrame) -> DataFrame:
     are gone for good, so only a rebuild can move ``as_of`` back.
     """
     lake = run.lake
-    too_old = F.col("date") < run.as_of - TRAILING_YEAR
-    expired = lake.read(BRONZE_FX).where(too_old) if lake.exists(BRONZE_FX) else None
+    is_recent = F.col("date") >= run.as_of - TRAILING_YEAR
     with Workspace() as workspace:
         winners = workspace.store(winning_quotes(recent_quotes(downloads, run.as_of)))
-        _upsert_newer(lake, BRONZE_FX, run.stamp(winners.drop("line_no"), INGESTED_AT), expired)
+        _upsert_newer(lake, BRONZE_FX, run.stamp(winners.drop("line_no"), INGESTED_AT), is_recent)
         if lake.exists(FX_HISTORY):
             upsert_rates(lake, fx_quotes(downloads))
         changes = repair_series(run, downloads, winners)
     series = lake.read(SILVER_FX).select(*SERIES_COLUMNS)
-    report_rows(f"{SILVER_FX.name}: latest days", lambda: series.orderBy(F.desc("date"), *PAIR).limit(10))
+    report_rows(f"{SILVER_FX.name}: latest days", lambda: _latest_days(series, run.as_of))
     return changes
 
 
@@ -149,17 +159,40 @@ def fx_trailing_year_advance(
     return union_all(states)
 
 
-def _upsert_newer(lake: Lakehouse, table: Table, rates: DataFrame, removed: DataFrame | None = None) -> None:
+def _upsert_newer(lake: Lakehouse, table: Table, rates: DataFrame, period: Column | None = None) -> None:
     """Store those of the rates, one per pair and date, that come from a later download than the stored ones.
 
-    The rates are read twice unless the table is new.
+    With a ``period``, which all the rates must lie in, the stored ones outside it are dropped. The rates are read
+    twice unless the table is new.
     """
     if not lake.exists(table):
         lake.upsert(table, rates)
         return
     source = F.struct(*(name for name in LINE_ORDER if name in rates.columns))
-    stored = lake.read(table, lake.partitions_of(table, rates)).select(*RATE_KEY, source.alias("stored"))
+    stored, expired = lake.read(table, lake.partitions_of(table, rates)), None
+    if period is not None:
+        stored, expired = stored.where(period), lake.read(table).where(~period)
     # The size of their files says little of how many the stored rates are, so they must not be broadcast.
-    compared = rates.join(stored.hint("merge"), list(RATE_KEY), "left")
+    compared = rates.join(stored.select(*RATE_KEY, source.alias("stored")).hint("merge"), list(RATE_KEY), "left")
     newer = compared.where(F.isnull("stored") | (source > F.col("stored")))
-    lake.upsert(table, newer.drop("stored"), removed=removed)
+    lake.upsert(table, newer.drop("stored"), removed=expired, remaining=period)
+
+
+def _with_restated(stored: DataFrame, restated: DataFrame) -> DataFrame:
+    """A series after :func:`restated_days`. Changed and expired days alike leave it through one join."""
+    merged = overlay(stored.withColumn("change_type", F.lit(None).cast("string")), restated, RATE_KEY)
+    return merged.where(~F.col("change_type").eqNullSafe("expired")).drop("change_type")
+
+
+def _latest_days(series: DataFrame, as_of: date, count: int = 10) -> DataFrame:
+    """The newest rows of a stored series. Files of earlier days are read only if it has too few rows near ``as_of``."""
+    newest_first = series.orderBy(F.desc("date"), *PAIR)
+    current = newest_first.where(F.col("date") > as_of - timedelta(days=count)).take(count)
+    if len(current) < count:
+        return newest_first.limit(count)
+    return literal_rows(series.sparkSession, current, series.schema.toDDL())
+
+
+def _differs(names: Sequence[str], before: Column) -> Column:
+    """Whether any of the named columns differs from the field of that name in ``before``."""
+    return ~F.struct(*names).eqNullSafe(F.struct(*(before[name].alias(name) for name in names)))

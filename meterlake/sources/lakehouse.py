@@ -12,7 +12,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.frames import checkpointed
@@ -209,11 +209,15 @@ class Lakehouse:
         updates: DataFrame,
         merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         removed: DataFrame | None = None,
+        remaining: Column | None = None,
     ) -> None:
         """Merge rows into a partitioned table and take out the ``removed`` keys, rewriting only their partitions.
 
         ``merge(stored, updates)`` gives the new content of those partitions. By default an update takes the
         place of the stored row with the same key, so applying it twice does no harm.
+
+        ``remaining`` is a condition that holds for all stored rows but the removed ones, if the caller has one.
+        The scan then leaves those out, which spares a join.
         """
         if not self.exists(table):
             self.replace_partitions(table, self._packed(table, updates))
@@ -223,7 +227,9 @@ class Lakehouse:
             keys = updates if removed is None else updates.select(*table.key).union(removed.select(*table.key))
             if touched := self.partitions_of(table, keys):
                 stored = self.read(table, touched)
-                if removed is not None:
+                if remaining is not None:
+                    stored = stored.where(remaining)
+                elif removed is not None:
                     stored = without_keys(stored, removed, table.key)
                 merged = merge(stored, updates) if merge else overlay(stored, updates, table.key)
                 self.replace_partitions(table, self._packed(table, merged), expected=touched)

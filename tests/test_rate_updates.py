@@ -105,3 +105,56 @@ def test_revised_and_expired_days_are_never_broadcast(spark, new_run, lake):
     plans = "".join(executed_plans(spark, lambda: rate_updates.update_rates(later)))
     assert set(re.findall(r"(\w+Join).*\nLeft keys .*\bdate#", plans)) == {"SortMergeJoin"}
     assert values(lake.read(tables.SILVER_FX), "exchange_rate") == [3.0]
+
+
+def test_old_days_are_filtered_out_and_a_series_is_restated_in_one_shuffle(spark, new_run, lake):
+    known = download(1, rates("2024-06-28,1", "2024-07-01,2", "2024-07-20,4"))
+    rate_updates.update_rates(new_run(fx_downloads=[known]))
+    later = replace(new_run(fx_downloads=[download(2, rates("2024-07-01,3"))]), as_of=date(2025, 6, 30))
+    plans = executed_plans(spark, lambda: rate_updates.update_rates(later))
+
+    for table in (tables.BRONZE_FX, tables.SILVER_FX):
+        [write] = [plan for plan in plans if f"Arguments: {lake.path(table)}," in plan and "Join" in plan]
+        assert len(set(re.findall(r"Right keys .*\nJoin type: LeftAnti", write))) == 1
+        assert "GreaterThanOrEqual(date,2024-06-30)" in write
+    [restatement] = [plan for plan in plans if "_until#" in plan]
+    assert not re.search(r"hashpartitioning\([^)]*date#", restatement)
+
+
+def test_every_day_before_the_new_start_of_a_series_is_listed_as_expired(new_run, lake):
+    known = [download(1, rates("2024-06-26,1", "2024-06-28,2")), download(2, rates("2024-02-01,5"), pair="OLD/EUR")]
+    rate_updates.update_rates(new_run(fx_downloads=known))
+    later = replace(new_run(fx_downloads=[download(3, rates("2024-07-02,3"))]), as_of=date(2025, 6, 30))
+    changes = rate_updates.update_rates(later)
+
+    expired = [date(2024, 2, 1), *(date(2024, 6, day) for day in range(26, 31)), date(2024, 7, 1)]
+    assert values(changes, "date", *silver.RATE_COLUMNS, "change_type") == [
+        *((day, None, None, None, "expired") for day in expired),
+        (date(2024, 7, 2), 3.0, 3.0, 3.0, "inserted"),
+    ]
+    for table in (tables.BRONZE_FX, tables.SILVER_FX):
+        assert values(lake.read(table), "date") == [date(2024, 7, 2)]
+
+
+def test_the_year_moves_on_over_repeated_empty_and_unlabelled_downloads(new_run, lake):
+    # These broken downloads are made up for the test.
+    twice, unlabelled = download(1, rates("2024-06-29,1", "2024-06-30,")), download(2, rates("2024-06-29,7"))
+    rate_updates.update_rates(new_run(fx_downloads=[twice, twice, unlabelled | {"currency": None}]))
+    arrivals = [download(3, None), download(4, ""), *[download(5, rates("2024-07-01,2", "2024-07-01,3"))] * 2]
+    rate_updates.update_rates(replace(new_run(fx_downloads=arrivals), as_of=date(2025, 6, 30)))
+
+    recent = [(date(2024, 6, 30), "USD", None), (date(2024, 7, 1), "USD", 3.0)]
+    columns = "date", "base_currency", "exchange_rate"
+    assert values(lake.read(tables.BRONZE_FX), *columns) == recent
+    assert values(lake.read(tables.SILVER_FX), *columns) == [(date(2024, 6, 29), None, 7.0), *recent]
+
+
+@pytest.mark.parametrize("as_of, whole_scans", [(date(2024, 7, 20), 0), (date(2024, 7, 21), 1), (date(2025, 1, 1), 1)])
+def test_the_latest_days_are_sought_among_old_ones_only_if_need_be(spark, new_run, reports, as_of, whole_scans):
+    run = replace(new_run(fx_downloads=[download(1, rates("2024-02-01,1", "2024-07-20,2"))]), as_of=as_of)
+    plans = executed_plans(spark, lambda: rate_updates.update_rates(run))
+
+    shown = [line.split() for line in reports.messages[-1].splitlines()[2:]]
+    assert [row[0] for row in shown] == [f"2024-07-{day}" for day in range(20, 10, -1)]
+    assert shown[1][1:] == ["null", "1.0", "1.0", "USD", "EUR"]
+    assert sum("TakeOrdered" in plan and "GreaterThan(date," not in plan for plan in plans) == whole_scans
