@@ -7,7 +7,7 @@ them can be repeated after a failure or a correction.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ from meterlake.sources.lakehouse import Lakehouse
 from meterlake.sources.parquet import read_declared, read_drifted
 
 _MONTH_IN_FILE_NAME = r"(?<!\d)\d{4}-\d{2}(?!\p{Alnum})"
+# Keeps a filter short when a delivery has a mistyped year.
+_LONGEST_LISTED_SPAN = timedelta(days=3653)
 
 
 def delivered_months(trips: DataFrame) -> list[date]:
@@ -46,6 +48,24 @@ def deliveries(trips: DataFrame, months: Sequence[date] | None) -> DataFrame:
     return trips if months is None else trips.where(F.col("file_month").isin(list(months)))
 
 
+def other_deliveries(trips: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The trips of all deliveries but the given ones, leaving unread the row groups that hold only those.
+
+    Parquet skips row groups for a list of wanted values, but not for a long one of unwanted values. So the days
+    between the given ones are named too. Beyond the span that is listed, rows are read and then dropped.
+    """
+    others = trips.where(~F.col("file_month").isin(list(months)))
+    if not months:
+        return others
+    last = max(months)
+    span = min(last - min(months), _LONGEST_LISTED_SPAN)
+    wanted = (F.col("file_month") < last - span) | (F.col("file_month") > last)
+    if between := {last - timedelta(days=back) for back in range(span.days + 1)}.difference(months):
+        days = ", ".join(f"DATE '{day}'" for day in sorted(between))
+        wanted |= F.expr(f"file_month IN ({days})")
+    return others.where(wanted)
+
+
 def read_trip_files(spark: SparkSession, folder: str, required: Collection[str] = ()) -> DataFrame:
     """Read monthly files of any vintage into the declared schema, refusing one that lacks a ``required`` column.
 

@@ -10,17 +10,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.frames import Workspace, materialize, union_all
 from meterlake.operators.order_statistics import values_at
 from meterlake.plans import silver, tables
-from meterlake.plans.deliveries import delivered_months, deliveries, update_trips
+from meterlake.plans.deliveries import delivered_months, deliveries, other_deliveries, update_trips
 from meterlake.plans.rate_updates import merge_downloads
 from meterlake.plans.run import Run, run_together
+from meterlake.session import session_settings
 from meterlake.sources.gdp_json import gdp_records
-from meterlake.sources.lakehouse import Lakehouse, Table
+from meterlake.sources.lakehouse import SMALL_SPLITS, Lakehouse, Table
 
 LOADED_ARRIVALS = Table("loaded_arrivals", partition="source")
 # The core tables, and what adds up to the control total of each.
@@ -68,16 +69,25 @@ def _load_geo_trips(run: Run, trips: DataFrame, new: DataFrame) -> None:
 
 
 def _load_responses(run: Run, responses: DataFrame, new: DataFrame) -> None:
-    if run.lake.exists(tables.BRONZE_GDP):
-        # A refresh, or a run that failed later on, may have stored their records already.
-        new = new.join(run.lake.read(tables.BRONZE_GDP).select("response_id").distinct(), "response_id", "left_anti")
-    records = gdp_records(responses.join(new, "response_id", "left_semi"))
-    run.lake.append(tables.BRONZE_GDP, run.stamp(records, tables.INGESTED_AT))
+    """New responses are picked out once, and stored for the steps that follow. To a first load, all are new."""
+    responses = responses.where("response_id IS NOT NULL")
+    with Workspace() as workspace:
+        if run.lake.exists(tables.BRONZE_GDP):
+            # A refresh, or a run that failed later on, may have stored their records already.
+            stored = run.lake.read(tables.BRONZE_GDP).select("response_id").distinct()
+            new = new.join(stored, "response_id", "left_anti")
+            responses = workspace.store(responses.join(new, "response_id", "left_semi"))
+        run.lake.append(tables.BRONZE_GDP, run.stamp(gdp_records(responses), tables.INGESTED_AT))
     silver.build_gdp(run)
 
 
 def _load_downloads(run: Run, downloads: DataFrame, new: DataFrame) -> None:
-    merge_downloads(run, downloads.join(new, "download_id", "left_semi"))
+    """New downloads are picked out like responses. The task that parses a split also sorts it, so splits are small."""
+    downloads = downloads.where("download_id IS NOT NULL")
+    with Workspace() as workspace, session_settings(run.lake.spark, SMALL_SPLITS):
+        if run.lake.exists(tables.BRONZE_FX):
+            downloads = workspace.store(downloads.join(new, "download_id", "left_semi"))
+        merge_downloads(run, downloads)
 
 
 _SOURCES = (
@@ -88,6 +98,16 @@ _SOURCES = (
 )
 
 
+def _new_arrivals(source: _Source, rows: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """The arrivals among the rows that are not ``loaded``, each also as the text ``arrival`` that records it."""
+    new = rows.select(source.arrival).distinct().withColumn("arrival", F.col(source.arrival).cast("string"))
+    if loaded is None:
+        return new
+    if source.arrival == "file_month":
+        return other_deliveries(new, delivered_months(loaded.selectExpr("date(arrival) AS file_month")))
+    return new.join(loaded.hint("merge"), "arrival", "left_anti")
+
+
 def incremental_run(run: Run, inputs: Sequence[DataFrame] | None = None) -> DataFrame:
     """Load whatever has newly arrived, and report each core table's rows and control total.
 
@@ -103,14 +123,14 @@ def incremental_run(run: Run, inputs: Sequence[DataFrame] | None = None) -> Data
     # Opening the inputs checks their files, so that happens for all before anything is written.
     inputs = inputs or [getattr(run.inputs, source.name) for source in _SOURCES]
     is_first = not all(map(lake.exists, CONTROLS))
+    has_record = lake.exists(LOADED_ARRIVALS) and not is_first
     steps, arrivals = {}, {}
     with Workspace() as workspace:
         for source, rows in zip(_SOURCES, inputs, strict=True):
-            new = rows.select(source.arrival).distinct().withColumn("arrival", F.col(source.arrival).cast("string"))
-            if lake.exists(LOADED_ARRIVALS) and not is_first:
-                new = new.join(lake.read(LOADED_ARRIVALS, [source.name]).hint("merge"), "arrival", "left_anti")
-            new = workspace.store(new)
-            has_news = not new.isEmpty()
+            found = Observation()
+            new = _new_arrivals(source, rows, lake.read(LOADED_ARRIVALS, [source.name]) if has_record else None)
+            new = workspace.store(new.observe(found, F.count("*").alias("arrivals")))
+            has_news = found.get["arrivals"] > 0
             if has_news or is_first or source.expires:
                 steps[source.table] = source.step(rows, new.drop("arrival"))
             if has_news:

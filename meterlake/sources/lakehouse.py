@@ -30,10 +30,10 @@ _SIGNS_OF_A_FINISHED_WRITE = "{_SUCCESS,_spark_metadata,_delta_log}"
 _OPEN_FILE_PER_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
 # What a task buffers for its open files, and sorts beyond them, grows with its split. In a sort, trips take over ten
 # times the room that they take in their files, so Spark's usual 128 MB are too much.
-_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 # The same holds for a task's share of a shuffle, which Spark measures compressed and usually lets grow to 64 MB.
 _SMALL_SHUFFLE_SHARES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
-_SMALL_TASKS = _SMALL_SPLITS | _SMALL_SHUFFLE_SHARES
+_SMALL_TASKS = SMALL_SPLITS | _SMALL_SHUFFLE_SHARES
 
 
 @dataclass(frozen=True)
@@ -254,7 +254,7 @@ class Lakehouse:
             with session_settings(rows.sparkSession, _SMALL_TASKS):
                 yield ordered.write.format(self.storage_format).partitionBy(table.partition)
         else:
-            with session_settings(rows.sparkSession, _OPEN_FILE_PER_PARTITION | _SMALL_SPLITS):
+            with session_settings(rows.sparkSession, _OPEN_FILE_PER_PARTITION | SMALL_SPLITS):
                 yield rows.write.format(self.storage_format).partitionBy(table.partition)
 
     def _packed(self, table: Table, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""The plans of the queries and writes that a job runs on the way to its result."""
+"""The plans of the queries and writes that a job runs on the way to its result, and the rows that they read."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -19,3 +20,17 @@ def executed_plans(spark: SparkSession, job: Callable[[], object]) -> list[str]:
     before = latest(1)[0].executionId()
     job()
     return [query.physicalPlanDescription() for query in latest(latest(1)[0].executionId() - before)]
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that all its scans read."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), spark._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
