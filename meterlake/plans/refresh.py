@@ -7,6 +7,7 @@ that a later attempt needs, so it may run in another application.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.dedup import latest_per_key
-from meterlake.operators.frames import literal_rows, row_counts
+from meterlake.operators.frames import literal_rows
 from meterlake.plans import bronze, gold, silver, tables
 from meterlake.plans.run import DEFAULT_AS_OF, DEFAULT_CALENDAR, Run, run_together
 from meterlake.sources.lakehouse import DEFAULT_FORMAT, Lakehouse, Table
@@ -46,11 +47,18 @@ class _Attempt:
         entry = (self.refresh_no, self.number, self.settings, LAYER_OF.get(table), table and table.name, row_count)
         self.run.lake.append(REFRESH_LOG, literal_rows(self.run.lake.spark, [entry], _LOG_COLUMNS))
 
-    def build_all_but(self, finished: set[str]) -> DataFrame:
+    def build_all_but(self, finished: Mapping[str, int]) -> DataFrame:
+        """Build all tables but the ``finished`` ones, which are given by name with their row counts, and report."""
+
+        def built(table: Table, row_count: int) -> None:
+            self.record(table, row_count)
+            sizes[table.name] = row_count
+
+        sizes = dict(finished)
         self.record()
         for stage in _STAGES:
-            run_together(self.run, {table: STEPS[table] for table in stage if table.name not in finished}, self.record)
-        silver.report_quality(self.run.lake)
+            run_together(self.run, {table: STEPS[table] for table in stage if table.name not in finished}, built)
+        silver.report_quality(self.run.lake, sizes)
         gold.report_quality(self.run.lake)
         return _built_tables(self.run.lake, self.refresh_no)
 
@@ -61,7 +69,7 @@ def full_refresh(run: Run) -> DataFrame:
     A stage starts only if all before it succeeded, so nothing is built on a failed or stale input.
     """
     previous = _last_attempt(run.lake)
-    return _Attempt(run, previous.refresh_no + 1 if previous else 1, 1, _settings(run)).build_all_but(set())
+    return _Attempt(run, previous.refresh_no + 1 if previous else 1, 1, _settings(run)).build_all_but({})
 
 
 def resume_refresh(run: Run) -> DataFrame:
@@ -115,9 +123,8 @@ def _built_tables(lake: Lakehouse, refresh_no: int) -> DataFrame:
     return latest.selectExpr("layer", "table_name", "attempt AS built_in_attempt", "row_count")
 
 
-def _intact_tables(lake: Lakehouse, refresh_no: int) -> set[str]:
-    stored = {table.name: lake.read(table) for table in LAYER_OF if lake.exists(table)}
-    if not stored:
-        return set()
-    as_logged = row_counts(stored).join(_built_tables(lake, refresh_no), ["table_name", "row_count"], "left_semi")
-    return {row.table_name for row in as_logged.collect()}
+def _intact_tables(lake: Lakehouse, refresh_no: int) -> dict[str, int]:
+    """The row counts of the logged tables that still have them. In a join, Spark would read the log once per table."""
+    logged = dict(_built_tables(lake, refresh_no).select("table_name", "row_count").collect())
+    stored = lake.sizes(table for table in LAYER_OF if table.name in logged)
+    return {name: count for name, count in stored.items() if count == logged[name]}

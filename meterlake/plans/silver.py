@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,18 +162,24 @@ def build_fx(run: Run) -> int:
 STEPS = {SILVER_TRIPS: build_trips, SILVER_TRIPS_GEO: build_geo_trips, SILVER_GDP: build_gdp, SILVER_FX: build_fx}
 
 
-def stored_rejection_rate(lake: Lakehouse) -> DataFrame:
-    """How many of the stored bronze trips did not reach the silver table."""
-    raw, valid = (lake.read(table).agg(F.count("*")).scalar() for table in (BRONZE_TRIPS, SILVER_TRIPS))
+def stored_rejection_rate(lake: Lakehouse, sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """How many of the stored bronze trips did not reach the silver table.
+
+    A caller that has just written or counted both tables spares them a count by giving their ``sizes``, by name.
+    """
+    raw, valid = (
+        F.lit(sizes[table.name]).cast("bigint") if sizes else lake.read(table).agg(F.count("*")).scalar()
+        for table in (BRONZE_TRIPS, SILVER_TRIPS)
+    )
     return with_rejection_rate(lake.spark.range(1).select(raw.alias("raw_count"), valid.alias("valid_count")))
 
 
-def report_quality(lake: Lakehouse) -> None:
+def report_quality(lake: Lakehouse, sizes: Mapping[str, int] | None = None) -> None:
     """Report the share of rejected trips, the latest GDP growth, and the pairs with the most filled days.
 
     The last two have rows for every economy and pair, so they are stored whole and logged as previews.
     """
-    report_rows("Trips removed by validation", lambda: stored_rejection_rate(lake))
+    report_rows("Trips removed by validation", lambda: stored_rejection_rate(lake, sizes))
     lake.replace(CHECK_GDP_GROWTH, latest_growth(lake.read(SILVER_GDP)))
     lake.replace(CHECK_FX_GAPS, rate_gaps(lake.read(SILVER_FX)))
     growth = lake.read(CHECK_GDP_GROWTH).orderBy("country_code", F.desc("year"))

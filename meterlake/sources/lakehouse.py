@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.frames import checkpointed
+from meterlake.operators.frames import checkpointed, row_counts
 from meterlake.operators.joins import without_keys
 from meterlake.session import scratch_path, session_settings
 from meterlake.sources.files import full_path, make_folder, matching_paths
@@ -34,6 +34,11 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 # The same holds for a task's share of a shuffle, which Spark measures compressed and usually lets grow to 64 MB.
 _SMALL_SHUFFLE_SHARES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 _SMALL_TASKS = SMALL_SPLITS | _SMALL_SHUFFLE_SHARES
+# Spark's newer Parquet reader takes counts from the footers. Catalog tables get the older one, which goes row by row.
+_COUNTS_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -146,6 +151,23 @@ class Lakehouse:
             rows = rows.where(F.col(table.partition).isin(list(partitions)))
         return table.without_partition(rows)
 
+    def sizes(self, tables: Iterable[Table]) -> dict[str, int]:
+        """The row count of each of the tables that exists, by name. For Parquet, the work grows only with the files."""
+
+        def countable(table: Table) -> DataFrame:
+            rows = self.read(table)
+            if self.storage_format == "parquet" and matching_paths(self.spark, self.path(table)):
+                return self.spark.read.schema(rows.schema).parquet(self.path(table))
+            return rows
+
+        stored = list(filter(self.exists, tables))
+        if not stored:
+            return {}
+        with session_settings(self.spark, _COUNTS_FROM_FOOTERS):
+            counts = row_counts({table.name: countable(table) for table in stored}).collect()
+        # Without any file, the sum of the footers is null.
+        return {name: count or 0 for name, count in counts}
+
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run SQL that names these tables without their namespace. ``:name`` markers are bound as values."""
         self._register_all()

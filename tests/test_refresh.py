@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from meterlake.plans.refresh import LAYER_OF, full_refresh, lakehouse_full_refresh, resume_refresh
 from meterlake.plans.run import Run
-from meterlake.plans.tables import FACT_DAILY, FACT_ENRICHED, SILVER_TRIPS
-from meterlake.sources.lakehouse import Lakehouse
+from meterlake.plans.silver import stored_rejection_rate
+from meterlake.plans.tables import BRONZE_TRIPS, FACT_DAILY, FACT_ENRICHED, SILVER_TRIPS
+from meterlake.sources.lakehouse import Lakehouse, Table
 from meterlake.sources.raw import RawInputs
 from tests.builders import answer, download, geo_trip, rates, record, response, trip, write_inputs
 from tests.comparison import values
+from tests.executed_plans import executed_plans, rows_read
 
 OTHER_SOURCES = {
     "taxi_trips_geo": [geo_trip()],
@@ -71,3 +73,44 @@ def test_a_refresh_takes_its_namespace_format_and_periods_from_the_caller(spark,
     trips = spark.table(f"chosen.{SILVER_TRIPS.name}")
     assert trips.inputFiles()[0].endswith(".orc")
     assert values(trips.selectExpr("string(tpep_pickup_datetime) AS pickup")) == ["2024-03-10 02:30:00"]
+
+
+def test_resuming_reads_no_finished_trips_and_still_reports_their_rejection_rate(spark, new_run, reports):
+    run = new_run(taxi_trips=[trip(), trip(), trip(), trip(total_amount=None)] * 250, **OTHER_SOURCES)
+    full_refresh(run)
+    reports.clear()
+
+    assert 0 < rows_read(spark, lambda: resume_refresh(run)) < 200
+    [rejections] = [message for message in reports.messages if message.startswith("Trips removed")]
+    assert rejections.splitlines()[-1].split() == ["1000", "750", "250", "25.0"]
+    assert not any("Join" in plan for plan in executed_plans(spark, lambda: resume_refresh(run)))
+
+
+def test_resuming_keeps_empty_tables_and_rebuilds_one_that_lost_rows(lake, new_run, reports):
+    # The repeated trip and the missing values are made up for the test.
+    trips = [trip(), trip(), trip(payment_type=None), trip(total_amount=None)]
+    run = new_run(taxi_trips=trips, gdp_responses=[response(1, None)], fx_downloads=[download(1, None)] * 2)
+    full_refresh(run)
+    lake.replace(SILVER_TRIPS, lake.read(SILVER_TRIPS).distinct())
+    reports.clear()
+
+    rebuilt = resume_refresh(run).where("built_in_attempt = 2")
+    assert values(rebuilt, "table_name", "row_count") == [(SILVER_TRIPS.name, 3)]
+    [rejections] = [message for message in reports.messages if message.startswith("Trips removed")]
+    assert rejections.splitlines()[-1].split() == ["4", "3", "1", "25.0"]
+
+
+@pytest.mark.parametrize("storage_format", ["parquet", "orc"])
+def test_sizes_leave_out_emptied_partitions_and_missing_tables(spark, storage_format):
+    lake = Lakehouse.scratch(spark, storage_format)
+    split, empty = Table("split", partition="part"), Table("empty", partition="part")
+    rows = spark.range(9).selectExpr("id", "int(id % 3) AS part")
+    for table, wanted in ((split, "true"), (split, "part > 0"), (empty, "id < 0")):
+        lake.replace(table, rows.where(wanted))
+    assert lake.sizes([split, empty, Table("missing")]) == {"split": 6, "empty": 0}
+    assert lake.sizes([Table("missing")]) == {}
+
+
+def test_the_rejection_rate_holds_for_billions_of_trips(lake):
+    sizes = {BRONZE_TRIPS.name: 2 * 10**9, SILVER_TRIPS.name: 10**9}
+    assert values(stored_rejection_rate(lake, sizes), "removed_pct") == [50.0]
